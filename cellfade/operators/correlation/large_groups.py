@@ -1,0 +1,268 @@
+"""Exact correlations of groups that are too large for one task.
+
+Each function returns one row per group and pair: the keys, ``pair_no``, ``r`` and ``n_rows``.
+"""
+
+import itertools
+import math
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cellfade.functions.sql import quoted
+from cellfade.operators.batches import (
+    Batches,
+    flat,
+    key_of,
+    keyed_batch,
+    keyed_schema,
+    runs,
+    to_lists,
+    to_matrix,
+    uncut,
+)
+from cellfade.operators.correlation.kernels import Pairs, Ranking, Sides, kendall_counts, masked_sides, pair_products
+from cellfade.operators.correlation.row_blocks import Block, Cuts, RowBlocks, cuts_of, pack, range_numbers, unpack
+from cellfade.operators.moments import MOMENTS_TYPE, Moments, centre, merge_moments
+from cellfade.operators.skew import HeavyKeys
+
+# A range to be ranked holds one variable where a group holds all, so it may have more rows.
+_RANGE_ROWS_PER_GROUP_ROW = 10
+
+# With ranges of at least this many times the square root of a group's rows, the table of counts by
+# range and range stays far smaller than the group.
+_RANGE_ROWS_PER_ROOT = 8
+
+_PIECE = ("variable_no", "range_no", "piece_no")
+
+
+def large_group_correlations(rows: DataFrame, heavy: HeavyKeys, method: str, width: int, pairs: Pairs) -> DataFrame:
+    """Correlate ``rows``, which hold the keys and ``values`` of the heavy groups."""
+    rows = heavy.clustered(rows)
+    if method == "pearson":
+        return _pearson(rows, heavy.keys, pairs)
+    blocks = RowBlocks.cut(rows, heavy.keys, width, heavy.limit)
+    sizes = (heavy.limit, heavy.row_counts[0], heavy.total_rows())
+    if method == "kendall":
+        found = _kendall(blocks, pairs, *sizes)
+    else:
+        table = heavy.join_heavy(blocks.table, blocks.missing_patterns(), "inner")
+        found = block_spearman(replace(blocks, table=table), pairs, *sizes)
+    # A group in which a variable is never present sends nothing for it, but still owes a row per pair.
+    owed = heavy.listed.selectExpr("*", f"explode(sequence(0, {len(pairs) - 1})) AS pair_no", "0L AS n_rows")
+    both = found.unionByName(owed, allowMissingColumns=True)
+    return both.groupBy(*quoted(heavy.keys), "pair_no").agg(F.max("r").alias("r"), F.max("n_rows").alias("n_rows"))
+
+
+def _finish(sums: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    r = "IF(xx > 0 AND yy > 0, greatest(-1D, least(1D, xy / sqrt(xx * yy))), NULL)"
+    return sums.selectExpr(*quoted(keys), "int(pair_no) AS pair_no", f"{r} AS r", "bigint(n_rows) AS n_rows")
+
+
+def _pearson(rows: DataFrame, keys: tuple[str, ...], pairs: Pairs) -> DataFrame:
+    """Summarise each batch of rows by the moments of every pair, and merge these pair by pair."""
+
+    def pair_moments(values: np.ndarray, sides: Sides, keep: np.ndarray) -> pa.StructArray:
+        mean, deviations = centre(values[sides.variable], keep)
+        squares, products = (deviations**2).sum(-1), pair_products(deviations, sides.pairs)
+        x, y = sides.pairs.left, sides.pairs.right
+        scatter = np.column_stack([squares[x], products, products, squares[y]])
+        return Moments(keep.sum(-1)[x], np.column_stack([mean[x], mean[y]]), scatter).to_arrow()
+
+    def summarise(batches: Batches) -> Batches:
+        pair_no = np.arange(len(pairs))
+        for run in runs(batches, keys):
+            values = to_matrix(run["values"]).T.copy()
+            moments = pa.concat_arrays([pair_moments(values, *part) for part in masked_sides(values, pairs)])
+            yield keyed_batch(run, keys, np.zeros_like(pair_no), pair_no=pair_no, moments=moments)
+
+    schema = keyed_schema(rows, keys, f"pair_no bigint, moments {MOMENTS_TYPE}")
+    summaries = rows.sortWithinPartitions(*quoted(keys)).mapInArrow(summarise, schema)
+    sums = merge_moments(summaries, ["moments"], [*keys, "pair_no"]).selectExpr(
+        "*", "moments.n AS n_rows", "moments.scatter[0] AS xx", "moments.scatter[1] AS xy", "moments.scatter[3] AS yy"
+    )
+    return _finish(sums, keys)
+
+
+def block_spearman(blocks: RowBlocks, pairs: Pairs, row_limit: int, largest_group: int, total_rows: int) -> DataFrame:
+    """Spearman's r of blocks that carry their group's missing ``patterns``.
+
+    Values travel to their ranges, are ranked there once per pattern and return to their blocks, where
+    the products of ranks are summed. What lies in the other ranges enters as a running count.
+    """
+    keys, width, table = blocks.keys, blocks.width, blocks.table
+    cuts = blocks.cut_points(row_limit * _RANGE_ROWS_PER_GROUP_ROW, largest_group, total_rows)
+
+    def payload(block: Block):
+        pattern, masks = _patterns_and_masks(block)
+        return lambda variable, rows, bounds: {
+            "block_no": np.full(len(bounds) - 1, block.number),
+            "pattern_no": np.full(len(bounds) - 1, pattern[variable]),
+            "rows": pack(rows.astype(np.int32), bounds),
+            "values": pack(block.values[variable, rows], bounds),
+            "masks": pack(masks[rows], bounds),
+        }
+
+    def rank(slices: pa.Table, offsets: pa.Table) -> pa.Table:
+        values = unpack(slices["values"], float)
+        keep = unpack(slices["masks"], bool).reshape(len(values), -1).T
+        ranks = Ranking(values[None]).centred_among(np.array([0]), keep)
+        ranks[offsets["pattern_no"].to_numpy()] += offsets["offset"].to_numpy()[:, None]
+        bounds = np.append(0, np.cumsum(_slice_lengths(slices)))
+        packed = pack(np.where(keep, ranks, np.nan).T, bounds)
+        return slices.select([*keys, "block_no", "variable_no", "pattern_no", "rows"]).append_column("ranks", packed)
+
+    def multiply(batches: Batches) -> Batches:
+        whole_blocks = runs(uncut(batches, ["block_no"]), ["block_no"])
+        for _, of_group in itertools.groupby(whole_blocks, lambda block: key_of(block, keys)):
+            sums = np.zeros((4, 1, len(pairs)))
+            for block in of_group:
+                sums[:, 0] += _rank_products(block, width, pairs)
+            columns = dict(zip(("xy", "xx", "yy", "n_rows"), map(to_lists, sums)))
+            yield keyed_batch(block, keys, np.array([0]), **columns)
+
+    piece = [*quoted(keys), *_PIECE]
+    place = "block_no bigint, variable_no bigint, pattern_no bigint, rows binary"
+    arrays = "xy array<double>, xx array<double>, yy array<double>, n_rows array<double>"
+    sums = (
+        blocks.slices(cuts, payload, "block_no bigint, pattern_no bigint, rows binary, values binary, masks binary")
+        .groupBy(*piece)
+        .cogroup(_rank_offsets(blocks, cuts).groupBy(*piece))
+        .applyInArrow(rank, keyed_schema(table, keys, f"{place}, ranks binary"))
+        .repartition("block_no")
+        .sortWithinPartitions(*quoted(keys), "block_no")
+        .mapInArrow(multiply, keyed_schema(table, keys, arrays))
+        .selectExpr(*quoted(keys), "posexplode(arrays_zip(xy, xx, yy, n_rows)) AS (pair_no, part)")
+        .groupBy(*quoted(keys), "pair_no")
+        .agg(*(F.sum(f"part.{name}").alias(name) for name in ("xy", "xx", "yy", "n_rows")))
+    )
+    return _finish(sums, keys)
+
+
+def _patterns_and_masks(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The pattern number of each variable, and for each row whether each pattern is present in it."""
+    _, example, pattern = np.unique(flat(block.record["patterns"]), return_index=True, return_inverse=True)
+    return pattern, ~np.isnan(block.values[example]).T
+
+
+def _slice_lengths(slices: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.binary_length(slices["rows"]).to_numpy() // np.dtype(np.int32).itemsize
+
+
+def _rank_offsets(blocks: RowBlocks, cuts: Broadcast[Cuts]) -> DataFrame:
+    """For each piece of a range and each pattern: rows in lower ranges minus rows in higher ones."""
+
+    def payload(block: Block):
+        masks = _patterns_and_masks(block)[1].astype(np.int64)
+        return lambda _, rows, bounds: {"counts": to_lists(np.add.reduceat(masks[rows], bounds[:-1]))}
+
+    piece = [*quoted(blocks.keys), *_PIECE]
+    axis = Window.partitionBy(*quoted(blocks.keys), "variable_no", "pattern_no").orderBy("range_no")
+    below, up_to, in_all = (
+        F.sum("n").over(axis.rangeBetween(Window.unboundedPreceding, end))
+        for end in (-1, Window.currentRow, Window.unboundedFollowing)
+    )
+    return (
+        blocks.slices(cuts, payload, "counts array<bigint>")
+        .where(F.lit(bool(cuts.value)))
+        .selectExpr(*piece, "posexplode(counts) AS (pattern_no, n)")
+        .groupBy(*piece, "pattern_no")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("offset", F.coalesce(below, F.lit(0)) + up_to - in_all)
+    )
+
+
+def _rank_products(block: pa.RecordBatch, width: int, pairs: Pairs) -> np.ndarray:
+    """One block's share of each pair's sums of xy, xx, yy and rows."""
+    rows, variable = unpack(block["rows"], np.int32), block["variable_no"].to_numpy()
+    returned = unpack(block["ranks"], float).reshape(len(rows), -1)
+    ranks = np.full((width, returned.shape[1], rows.max() + 1), np.nan)
+    ranks[variable.repeat(_slice_lengths(block)), :, rows] = returned
+    pattern = np.zeros(width, dtype=np.int64)
+    pattern[variable] = block["pattern_no"].to_numpy()
+    sides = Sides.of(pairs, pattern)
+    ranks = ranks[sides.variable, sides.partner_pattern]
+    missing = np.isnan(ranks)
+    ranks[missing] = 0
+    squares, x, y = np.einsum("sn,sn->s", ranks, ranks), sides.pairs.left, sides.pairs.right
+    sums = np.stack([pair_products(ranks, sides.pairs), squares[x], squares[y], (~missing).sum(-1)[x]])
+    return sums * (np.isin(pairs.left, variable) & np.isin(pairs.right, variable))
+
+
+def _kendall(blocks: RowBlocks, pairs: Pairs, row_limit: int, largest_group: int, total_rows: int) -> DataFrame:
+    """Kendall's tau-b, counting every row pair once without listing any.
+
+    Row pairs within one range of the left variable are counted in that range. Of the others, those
+    within one range of the right variable are counted there. For the rest, the numbers of the ranges
+    tell the order on both sides, so running sums over a table of counts settle them.
+    """
+    keys, width = blocks.keys, blocks.width
+    range_rows = max(row_limit, _RANGE_ROWS_PER_ROOT * math.isqrt(largest_group))
+    cuts = blocks.cut_points(range_rows, largest_group, total_rows)
+
+    def payload(block: Block):
+        return lambda _, rows, bounds: {"values": pack(block.values.T[rows], bounds)}
+
+    def count(slices: pa.Table) -> pa.Table:
+        first = slices.slice(0, 1).to_batches()[0]
+        points = [cuts_of(cuts.value, key_of(first, keys), variable) for variable in range(width)]
+        values = unpack(slices["values"], float).reshape(-1, width).T
+        terms = _range_terms(values, first["variable_no"][0].as_py(), points, pairs)
+        rows = np.zeros(len(terms["term"]), dtype=int)
+        return pa.table(keyed_batch(first, [*keys, "range_no"], rows, **terms))
+
+    columns = "pair_no bigint, term string, lane bigint, inside double, weight double, passed_on double"
+    terms = (
+        blocks.slices(cuts, payload, "values binary")
+        .groupBy(*quoted(keys), *_PIECE)
+        .applyInArrow(count, keyed_schema(blocks.table, keys, f"range_no bigint, {columns}"))
+    )
+    lane = Window.partitionBy(*quoted(keys), "pair_no", "term", "lane").orderBy("range_no")
+    from_below = F.coalesce(F.sum("passed_on").over(lane.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    sums = (
+        terms.withColumn("share", F.col("inside") + F.col("weight") * from_below)
+        .groupBy(*quoted(keys), "pair_no")
+        .agg(
+            *(F.expr(f"sum(IF(term = '{term}', share, 0)) AS {term}") for term in ("xy", "xx", "yy")),
+            F.expr("sum(IF(term = 'xx', weight, 0)) AS n_rows"),
+        )
+    )
+    return _finish(sums, keys)
+
+
+def _range_terms(values: np.ndarray, variable: int, points: list[np.ndarray], pairs: Pairs) -> dict[str, pa.Array]:
+    """What the rows in one range of ``variable`` add to the counts of its pairs.
+
+    The terms are the balance of concordant row pairs (xy) and the row pairs untied on the left (xx)
+    and right (yy). Each record adds ``inside`` plus ``weight`` times all that lower ranges have
+    ``passed_on`` in the same lane.
+    """
+    width, present = len(values), ~np.isnan(values)
+    ranges = np.stack([range_numbers(*axis) for axis in zip(points, values)])
+    as_left, as_right = np.flatnonzero(pairs.left == variable), np.flatnonzero(pairs.right == variable)
+    pair_numbers = np.concatenate([as_left, as_right])
+    partners = np.concatenate([pairs.right[as_left], width + pairs.left[as_right]])
+    records = []
+    if len(partners):
+        series = np.concatenate([values, np.where(present, ranges, np.nan)])
+        balances, untied, _ = kendall_counts(series, Pairs(np.full_like(partners, variable), partners))
+        for pair_no, partner, balance, own_untied in zip(pair_numbers, partners, balances, untied):
+            n = float(present[partner % width].sum())
+            records.append((pair_no, "xx" if partner < width else "yy", 0, own_untied, n, n))
+            records.append((pair_no, "xy", -1, balance, 0.0, 0.0))
+            if partner < width:
+                counts = np.bincount(ranges[partner], present[partner], 2 * len(points[partner]) + 1)
+                lower_minus_higher = 2 * counts.cumsum() - counts - n
+                lanes = enumerate(zip(counts, lower_minus_higher))
+                records += [(pair_no, "xy", lane, 0.0, *shares) for lane, shares in lanes]
+    types = {"pair_no": pa.int64(), "term": pa.string(), "lane": pa.int64()}
+    names = (*types, "inside", "weight", "passed_on")
+    return {
+        name: pa.array([record[position] for record in records], types.get(name, pa.float64()))
+        for position, name in enumerate(names)
+    }

@@ -1,0 +1,188 @@
+"""Rows of groups too large for one task, cut into blocks and dealt out by ranges of values.
+
+Ranks and row orders need equal and neighbouring values to meet. Each variable's axis is cut into
+ranges of about equal row counts, and every block sends each range its slice as one record, so the
+shuffles move packed arrays and not single cells.
+"""
+
+import hashlib
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cellfade.functions.sql import quoted
+from cellfade.operators.batches import Batches, key_of, keyed_batch, keyed_schema, runs, to_lists, to_matrix
+from cellfade.sources.workspace import materialize
+
+# Cut points per variable over all groups together. This bounds the broadcast, whatever the number of
+# rows: beyond it the ranges grow instead.
+MAX_CUTS = 32_768
+_SAMPLES_PER_CUT = 32
+
+# A block may hold a rank for each of its rows, variables and partner variables.
+_BLOCK_SIZE = 1 << 25
+_MIN_BLOCK_ROWS = 256
+
+_NO_CUTS = np.empty(0)
+
+Cuts = dict[tuple, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Block:
+    """A block inside a task: its one-row record, and its values as (variable, row)."""
+
+    record: pa.RecordBatch
+    key: tuple
+    number: int
+    values: np.ndarray
+
+
+# Given a block, returns a function from (variable, rows, bounds of the slices) to the slices' columns.
+Payload = Callable[[Block], Callable[[int, np.ndarray, np.ndarray], dict]]
+
+
+def pack(array: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Cut an array along its first axis into byte strings."""
+    array = np.ascontiguousarray(array)
+    offsets = (bounds * array[:1].nbytes).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(array)])
+
+
+def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The contents of byte strings made by ``pack``, end to end."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=dtype)
+
+
+def range_numbers(cuts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Number the ranges in rising order. A value that is a cut point has a range to itself."""
+    return np.searchsorted(cuts, values, "left") + np.searchsorted(cuts, values, "right")
+
+
+def cuts_of(cuts: Cuts, key: tuple, variable: int) -> np.ndarray:
+    return cuts.get((*key, variable), _NO_CUTS)
+
+
+def _blocks(batches: Batches, keys: Sequence[str], width: int) -> Iterator[Block]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            record = batch.slice(row, 1)
+            values = unpack(record["values"], float).reshape(width, -1)
+            yield Block(record, key_of(record, keys), record["block_no"][0].as_py(), values)
+
+
+@dataclass(frozen=True)
+class RowBlocks:
+    """``table`` has the keys, ``block_no`` and the packed ``values`` of a bounded number of rows."""
+
+    table: DataFrame
+    keys: tuple[str, ...]
+    width: int
+
+    @classmethod
+    def cut(cls, rows: DataFrame, keys: Sequence[str], width: int, row_limit: int) -> "RowBlocks":
+        """Cut rows of keys and ``values`` into blocks.
+
+        They are checkpointed, because later stages address a row by its block and its place in it.
+        """
+        size = min(row_limit, max(_MIN_BLOCK_ROWS, _BLOCK_SIZE // width**2))
+
+        def blocks(batches: Batches) -> Batches:
+            for run in runs(batches, keys):
+                for part in np.array_split(to_matrix(run["values"]), -(-run.num_rows // size)):
+                    yield keyed_batch(run, keys, np.array([0]), values=pa.array([part.T.tobytes()]))
+
+        table = rows.sortWithinPartitions(*quoted(keys)).mapInArrow(blocks, keyed_schema(rows, keys, "values binary"))
+        return cls(materialize(table.withColumn("block_no", F.monotonically_increasing_id())), tuple(keys), width)
+
+    def missing_patterns(self) -> DataFrame:
+        """Per group, ``patterns``: for each variable a 64-bit digest of the rows in which it is missing."""
+        keys, width = self.keys, self.width
+
+        def digest(batches: Batches) -> Batches:
+            for block in _blocks(batches, keys, width):
+                salt = block.number.to_bytes(8, "little")
+                masks = np.packbits(np.isnan(block.values), axis=1)
+                digests = b"".join(hashlib.blake2b(mask, digest_size=8, salt=salt).digest() for mask in masks)
+                digests = to_lists(np.frombuffer(digests, dtype=np.int64)[None])
+                yield keyed_batch(block.record, keys, np.array([0]), digests=digests)
+
+        return (
+            self.table.mapInArrow(digest, keyed_schema(self.table, keys, "digests array<bigint>"))
+            .selectExpr(*quoted(keys), "posexplode(digests) AS (variable_no, digest)")
+            .groupBy(*quoted(keys), "variable_no")
+            .agg(F.bit_xor("digest").alias("digest"))
+            .groupBy(*quoted(keys))
+            .agg(F.expr("sort_array(collect_list(struct(variable_no, digest))).digest AS patterns"))
+        )
+
+    def cut_points(self, range_rows: int, largest_group: int, total_rows: int) -> Broadcast[Cuts]:
+        """Sorted cut points per group and variable, about ``range_rows`` rows apart.
+
+        They come from a sample and decide only how work is shared, never a result. A frequent value
+        is repeated among them in proportion to its rows.
+        """
+        keys, width, context = self.keys, self.width, self.table.sparkSession.sparkContext
+        range_rows = max(range_rows, -(-total_rows // MAX_CUTS))
+        if largest_group <= range_rows:
+            return context.broadcast({})
+        step = min(_SAMPLES_PER_CUT, range_rows)
+
+        def sample(batches: Batches) -> Batches:
+            for block in _blocks(batches, keys, width):
+                drawn = np.random.default_rng(block.number).random(block.values.shape[1]) < step / range_rows
+                values = to_lists(block.values.T[drawn])
+                yield keyed_batch(block.record, keys, np.zeros(len(values), dtype=int), values=values)
+
+        points = (
+            self.table.mapInArrow(sample, keyed_schema(self.table, keys, "values array<double>"))
+            .selectExpr(*quoted(keys), "posexplode(values) AS (variable_no, value)")
+            .groupBy(*quoted(keys), "variable_no")
+            .agg(F.expr(f"filter(sort_array(collect_list(value)), (v, i) -> (i + 1) % {step} = 0) AS cuts"))
+            .where("size(cuts) > 0")
+        )
+        return context.broadcast({tuple(row[:-1]): np.array(row["cuts"]) for row in points.collect()})
+
+    def slices(self, cuts: Broadcast[Cuts], payload: Payload, schema: str) -> DataFrame:
+        """One record per block, variable and range in which the block has values.
+
+        It has the keys, ``variable_no``, ``range_no``, ``piece_no`` and the payload's columns. Only a
+        range that holds a single, frequent value is split into several pieces.
+        """
+        keys, width = self.keys, self.width
+
+        def of_block(block: Block) -> Batches:
+            columns_of = payload(block)
+            ticket = np.random.default_rng(block.number).integers(1 << 31)
+            for variable, values in enumerate(block.values):
+                rows = np.flatnonzero(~np.isnan(values))
+                if not len(rows):
+                    continue
+                points = cuts_of(cuts.value, block.key, variable)
+                numbers = range_numbers(points, values[rows])
+                order = np.argsort(numbers, kind="stable")
+                range_no, starts = np.unique(numbers[order], return_index=True)
+                rows = rows[order]
+                repeats = range_no - 2 * np.searchsorted(points, values[rows[starts]])
+                yield keyed_batch(
+                    block.record,
+                    keys,
+                    np.zeros_like(starts),
+                    variable_no=np.full_like(starts, variable),
+                    range_no=range_no,
+                    piece_no=ticket % np.maximum(repeats, 1),
+                    **columns_of(variable, rows, np.append(starts, len(rows))),
+                )
+
+        def of_blocks(batches: Batches) -> Batches:
+            for block in _blocks(batches, keys, width):
+                if parts := list(of_block(block)):
+                    yield pa.concat_batches(parts)
+
+        columns = f"variable_no bigint, range_no bigint, piece_no bigint, {schema}"
+        return self.table.mapInArrow(of_blocks, keyed_schema(self.table, keys, columns))

@@ -8,7 +8,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._name = path
+        self.path = path
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -39,14 +39,14 @@ class Location:
         finally:
             stream.close()
         if not self._files.rename(draft, self._path):
-            raise OSError(f"cannot create {self._name}")
+            raise OSError(f"cannot create {self.path}")
 
     def signature(self) -> str:
         """Text that changes when a file here is added, removed or rewritten. No content is read."""
         if self.is_file():
             status = self._files.getFileStatus(self._path)
             return f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}"
-        listing = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._name)
+        listing = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
         count, digest = listing.selectExpr(
             "count(*)", "bit_xor(xxhash64(path, length, modificationTime))"
         ).first()

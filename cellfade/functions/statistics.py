@@ -12,6 +12,11 @@ def pearson(x: str, y: str) -> str:
     return f"IF({varies(x)} AND {varies(y)}, {ratio}, NULL)"
 
 
+def correlation_from_sums(xy: str, xx: str, yy: str) -> str:
+    """A correlation from the sums of centred products and squares."""
+    return f"IF({xx} > 0 AND {yy} > 0, greatest(-1D, least(1D, {xy} / sqrt({xx} * {yy}))), NULL)"
+
+
 def slope(y: str, x: str) -> str:
     """The least-squares slope of ``y`` on ``x``, for two columns that are null in the same rows."""
     return f"IF({varies(x)}, try_divide(covar_pop({x}, {y}), var_pop({x})), NULL)"

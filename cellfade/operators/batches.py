@@ -31,7 +31,13 @@ def keyed_batch(source: pa.RecordBatch, keys: Sequence[str], rows: np.ndarray, /
     return pa.record_batch({key: source[key].take(rows) for key in keys} | others)
 
 
+def with_columns(source: pa.RecordBatch, keep: Sequence[str], others: dict) -> pa.RecordBatch:
+    """The ``keep`` columns of ``source``, followed by further columns."""
+    return pa.record_batch({name: source[name] for name in keep} | others)
+
+
 def key_of(batch: pa.RecordBatch, keys: Sequence[str], row: int = 0) -> tuple:
+    """The keys of one row as Python values."""
     return tuple(batch[key][row].as_py() for key in keys)
 
 

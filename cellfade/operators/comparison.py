@@ -1,18 +1,24 @@
 """What compression does to a group's link with health and to the collinearity between groups."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellfade.functions.sql import quote, quoted, rounded, texts
+from cellfade.functions.sql import quote, rounded, texts
 from cellfade.operators.batches import local_table
-from cellfade.operators.correlation import CorrelationMatrix, correlation_arrays, mean_correlation, mean_matrix, upper_pairs
+from cellfade.operators.correlation import (
+    CorrelationMatrix,
+    correlation_arrays,
+    mean_correlation,
+    mean_matrix,
+    upper_pairs,
+)
 from cellfade.operators.grouping import DECIMALS, FeatureGroup
-from cellfade.operators.pca import vehicle_pca_scores
-from cellfade.operators.pls import pls_scores
-from cellfade.operators.scores import score_columns
-from cellfade.operators.skew import null_safe_join
+from cellfade.operators.pca import pca_score
+from cellfade.operators.pls import pls_score
+from cellfade.operators.scores import Score, score_columns, vehicle_scores
 from cellfade.operators.variables import numeric_columns
 from cellfade.schema import ORIGIN, READOUT_ID, TARGET, VEHICLE
 from cellfade.sources.workspace import materialize
@@ -23,8 +29,9 @@ _COMPARISON_DECIMALS = 6
 
 def feature_correlation(features: DataFrame, target: str = TARGET) -> CorrelationMatrix:
     """The mean per-vehicle Spearman matrix of a feature table, without empty variables."""
-    steady = _rounded_scores(features, target, DECIMALS)
-    return mean_correlation(steady, numeric_columns(features), "spearman", _vehicle(features)).without_empty_variables()
+    steady = _rounded(features, score_columns(features, target), DECIMALS)
+    vehicle = [ORIGIN, VEHICLE] if ORIGIN in features.columns else [VEHICLE]
+    return mean_correlation(steady, numeric_columns(features), "spearman", vehicle).without_empty_variables()
 
 
 def compare_methods(readouts: DataFrame, groups: Sequence[FeatureGroup], target: str = TARGET) -> DataFrame:
@@ -32,25 +39,19 @@ def compare_methods(readouts: DataFrame, groups: Sequence[FeatureGroup], target:
 
     The means of the Spearman correlation are over the vehicles in which all three are defined.
     """
-    tables = {
-        "seed": _raw_seeds(readouts, groups, target),
-        "pca": materialize(vehicle_pca_scores(readouts, groups, target).drop(READOUT_ID)),
-        "pls": materialize(pls_scores(readouts, groups, target).drop(READOUT_ID)),
+    methods = {
+        "seed": [_raw_seed(group) for group in groups],
+        "pca": [pca_score(group) for group in groups],
+        "pls": [pls_score(group, target) for group in groups],
     }
-    joined = None
-    for method, table in tables.items():
-        pairs = [(score, target) for score in score_columns(table, target)]
-        arrays = correlation_arrays(_rounded_scores(table, target, _COMPARISON_DECIMALS), pairs, "spearman")
-        arrays = arrays.selectExpr(VEHICLE, f"r AS {method}")
-        joined = arrays if joined is None else null_safe_join(joined, arrays, [VEHICLE], "inner")
-    every_group = local_table(readouts.sparkSession, zip(range(len(groups))), "group_no int")
+    table = _score_table(readouts, methods["seed"], methods["pca"] + methods["pls"], target, _COMPARISON_DECIMALS)
+    pairs = {method: [(score.name, target) for score in scores] for method, scores in methods.items()}
+    every_group = local_table(readouts.sparkSession, zip(range(len(groups))), "pair_no int")
     return (
-        joined.selectExpr(f"posexplode(arrays_zip({', '.join(tables)})) AS (group_no, r)")
-        .select("group_no", "r.*")
-        .dropna()
+        _where_all_are_defined(table, pairs)
         .unionByName(every_group, allowMissingColumns=True)
-        .unpivot("group_no", list(tables), "method", "r")
-        .groupBy(F.expr(f"{texts(group.seed for group in groups)}[group_no] AS seed"), "method")
+        .unpivot("pair_no", list(methods), "method", "r")
+        .groupBy(F.expr(f"{texts(group.seed for group in groups)}[pair_no] AS seed"), "method")
         .agg(F.expr("count(r) AS n_vehicles"), F.expr("avg(r) AS mean_r"), F.expr("avg(abs(r)) AS mean_abs_r"))
     )
 
@@ -60,32 +61,34 @@ def compare_collinearity(readouts: DataFrame, groups: Sequence[FeatureGroup], ta
 
     Each cell's two means are over the same vehicles: those in which both are defined.
     """
-    scores = materialize(pls_scores(readouts, groups, target).drop(READOUT_ID))
-
-    def per_vehicle(table: DataFrame, name: str) -> DataFrame:
-        arrays = correlation_arrays(table, upper_pairs(numeric_columns(table)), "spearman")
-        return arrays.selectExpr(VEHICLE, f"r AS {name}")
-
-    after = per_vehicle(_rounded_scores(scores, target, DECIMALS), "r_scores")
-    before = per_vehicle(_raw_seeds(readouts, groups, target), "r_raw")
-    totals = (
-        null_safe_join(after, before, [VEHICLE], "inner")
-        .selectExpr("posexplode(arrays_zip(r_scores, r_raw)) AS (pair_no, cell)")
-        .selectExpr("pair_no", "cell.*", "1L AS n_vehicles")
-        .dropna()
-    )
-    return mean_matrix(totals, numeric_columns(scores)).cells
+    seeds, scores = [_raw_seed(group) for group in groups], [pls_score(group, target) for group in groups]
+    before, after = ([target, *(score.name for score in columns)] for columns in (seeds, scores))
+    table = _score_table(readouts, seeds, scores, target, DECIMALS)
+    both = _where_all_are_defined(table, {"r_scores": upper_pairs(after), "r_raw": upper_pairs(before)})
+    return mean_matrix(both.selectExpr("*", "1L AS n_vehicles"), after).cells
+
 
+def _raw_seed(group: FeatureGroup) -> Score:
+    return Score(group.seed, (group.seed,), lambda moments: (np.zeros_like(moments.mean), np.ones_like(moments.mean)))
 
-def _vehicle(features: DataFrame) -> list[str]:
-    return [ORIGIN, VEHICLE] if ORIGIN in features.columns else [VEHICLE]
 
+def _score_table(readouts: DataFrame, raw: list[Score], fitted: list[Score], target: str, decimals: int) -> DataFrame:
+    table = materialize(vehicle_scores(readouts, raw + fitted, target).drop(READOUT_ID))
+    return _rounded(table, [score.name for score in fitted], decimals)
 
-def _raw_seeds(readouts: DataFrame, groups: Sequence[FeatureGroup], target: str) -> DataFrame:
-    identified = readouts.where(f"{READOUT_ID} IS NOT NULL")
-    return identified.selectExpr(*quoted([VEHICLE, target, *(group.seed for group in groups)]))
+
+def _where_all_are_defined(table: DataFrame, pairs: Mapping[str, Sequence[tuple[str, str]]]) -> DataFrame:
+    """Correlate equally long lists of pairs, giving a row per vehicle and ``pair_no`` and a column per list."""
+    arrays = correlation_arrays(table, [pair for listed in pairs.values() for pair in listed], "spearman")
+    length = len(next(iter(pairs.values())))
+    return (
+        arrays.select(*(F.slice("r", 1 + k * length, length).alias(name) for k, name in enumerate(pairs)))
+        .select(F.posexplode(F.arrays_zip(*pairs)).alias("pair_no", "cell"))
+        .select("pair_no", "cell.*")
+        .dropna()
+    )
 
 
-def _rounded_scores(features: DataFrame, target: str, decimals: int) -> DataFrame:
+def _rounded(table: DataFrame, scores: Sequence[str], decimals: int) -> DataFrame:
     """Round the scores, so that noise in their last digits does not break ties when they are ranked."""
-    return features.withColumns({name: F.expr(rounded(quote(name), decimals)) for name in score_columns(features, target)})
+    return table.withColumns({name: F.expr(rounded(quote(name), decimals)) for name in scores})

@@ -1,124 +1,15 @@
-"""Correlation arithmetic on the bounded sets of rows that Spark hands to a task.
-
-Values are laid out as (variable, row), with leading axes for stacked vehicles, and NaN is missing.
-Every pair of variables uses the rows in which both are present.
-"""
-
-from collections.abc import Iterator
-from dataclasses import dataclass
+"""Correlations of the vehicles that fit in a task, many at a time."""
 
 import numpy as np
 
-from cellfade.operators.moments import centre
+from cellfade.operators.correlation.pairs import WORK_SIZE, Pairs, Sides, missing_patterns, pair_sums
+from cellfade.operators.correlation.ranks import Ranking, kendall_counts, rank_sums
+from cellfade.operators.moments import Moments, centre
 
 METHODS = ("pearson", "spearman", "kendall")
 
-# Size, in numbers, at which a task's intermediate arrays are cut into parts.
-WORK_SIZE = 1 << 22
-
-# A full matrix product beats picking rows pair by pair unless it has this many entries per pair.
-_ENTRIES_PER_PAIR = 16
-
-
-@dataclass(frozen=True)
-class Pairs:
-    """Positions of the two variables of each pair."""
-
-    left: np.ndarray
-    right: np.ndarray
-
-    @classmethod
-    def upper(cls, width: int) -> "Pairs":
-        """The upper triangle of a matrix with its diagonal, row by row."""
-        return cls(*np.triu_indices(width))
-
-    def __len__(self) -> int:
-        return len(self.left)
-
-    def parts(self, size: int) -> Iterator["Pairs"]:
-        size = max(size, 1)
-        for start in range(0, len(self), size):
-            yield Pairs(self.left[start : start + size], self.right[start : start + size])
-
-
-@dataclass(frozen=True)
-class Sides:
-    """The distinct series behind a list of pairs.
-
-    A side is a variable cut down to the rows in which its partner is present. Partners that are
-    missing in the same rows have the same pattern and share a side, so it is ranked only once.
-    """
-
-    variable: np.ndarray
-    partner_pattern: np.ndarray
-    pairs: Pairs
-
-    @classmethod
-    def of(cls, pairs: Pairs, pattern: np.ndarray) -> "Sides":
-        n_patterns = pattern.max() + 1
-        left = pairs.left * n_patterns + pattern[pairs.right]
-        right = pairs.right * n_patterns + pattern[pairs.left]
-        needed = np.zeros(len(pattern) * n_patterns, dtype=bool)
-        needed[left] = needed[right] = True
-        position = needed.cumsum() - 1
-        return cls(*np.divmod(np.flatnonzero(needed), n_patterns), Pairs(position[left], position[right]))
-
-
-def masked_sides(values: np.ndarray, pairs: Pairs) -> Iterator[tuple[Sides, np.ndarray]]:
-    """The sides of consecutive parts of the pairs, each with the rows that it keeps."""
-    present = ~np.isnan(values)
-    numbers: dict[bytes, int] = {}
-    pattern = np.array([numbers.setdefault(mask.tobytes(), len(numbers)) for mask in present])
-    masks = np.frombuffer(b"".join(numbers), dtype=bool).reshape(len(numbers), -1)
-    all_at_once = values.size * len(masks) <= WORK_SIZE
-    for part in pairs.parts(len(pairs) if all_at_once else WORK_SIZE // (2 * values.shape[1])):
-        sides = Sides.of(part, pattern)
-        yield sides, present[sides.variable] & masks[sides.partner_pattern]
-
-
-class Ranking:
-    """Where each value stands along the last axis: how many are ``below`` it and how many ``up_to`` it.
-
-    Centred ranks are given doubled, as (values below) - (values above), which keeps them whole.
-    """
-
-    def __init__(self, values: np.ndarray):
-        self.n = values.shape[-1]
-        self.order = np.argsort(values)
-        ordered = np.take_along_axis(values, self.order, -1)
-        self.below, self.up_to = np.empty_like(self.order), np.empty_like(self.order)
-        np.put_along_axis(self.below, self.order, _run_starts(ordered), -1)
-        np.put_along_axis(self.up_to, self.order[..., ::-1], self.n - _run_starts(ordered[..., ::-1]), -1)
-
-    def centred(self) -> np.ndarray:
-        return (self.below + self.up_to - self.n).astype(float)
-
-    def centred_among(self, variable: np.ndarray, keep: np.ndarray) -> np.ndarray:
-        """Centred ranks of each listed variable among its kept rows, and 0 in the others."""
-        kept = np.zeros((len(keep), self.n + 1), dtype=np.int32)
-        np.cumsum(np.take_along_axis(keep, self.order[variable], -1), axis=-1, out=kept[:, 1:])
-        below = np.take_along_axis(kept, self.below[variable], -1)
-        up_to = np.take_along_axis(kept, self.up_to[variable], -1)
-        return np.where(keep, below + up_to - kept[:, -1:], 0.0)
-
-
-def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    """For each sorted value, the position of the first that equals it."""
-    starts = np.zeros(ordered.shape, dtype=np.int32)
-    starts[..., 1:] = (ordered[..., 1:] != ordered[..., :-1]) * np.arange(1, ordered.shape[-1], dtype=np.int32)
-    return np.maximum.accumulate(starts, axis=-1)
-
-
-def pair_products(series: np.ndarray, pairs: Pairs) -> np.ndarray:
-    """The inner product of the two series of each pair."""
-    count = series.shape[-2]
-    if count * count <= _ENTRIES_PER_PAIR * len(pairs):
-        return (series @ series.mT)[..., pairs.left, pairs.right]
-    products = [
-        np.einsum("...n,...n->...", series[..., part.left, :], series[..., part.right, :])
-        for part in pairs.parts(WORK_SIZE * count // series.size)
-    ]
-    return np.concatenate(products, axis=-1)
+# A sum of squares that shrinks below this share when it is centred has lost too many digits.
+_CANCELLATION = 1e-4
 
 
 def correlate(method: str, stack: np.ndarray, pairs: Pairs) -> np.ndarray:
@@ -128,7 +19,7 @@ def correlate(method: str, stack: np.ndarray, pairs: Pairs) -> np.ndarray:
     r = np.empty((len(stack), len(pairs)))
     patchy = _is_patchy(stack)
     if not patchy.all():
-        r[~patchy] = _cosines(_scores(method, stack[~patchy]), pairs)
+        r[~patchy] = _ratio(*pair_sums(_centred(method, stack[~patchy]), pairs))
     for vehicle in np.flatnonzero(patchy):
         r[vehicle] = _correlate_patchy(method, stack[vehicle], pairs)
     return r
@@ -142,13 +33,14 @@ class MatrixTotals:
         self.sums, self.counts = np.zeros((width, width)), np.zeros((width, width))
 
     def add(self, stack: np.ndarray) -> None:
+        """Take in stacked vehicles."""
         if self.method == "kendall":
             for part in Pairs.upper(stack.shape[1]).parts(WORK_SIZE // len(stack)):
                 self._add_pairs(part, correlate(self.method, stack, part))
             return
         patchy = _is_patchy(stack)
         if not patchy.all():
-            self._add_scores(_scores(self.method, stack[~patchy]))
+            self._add_centred(_centred(self.method, stack[~patchy]))
         for values in stack[patchy]:
             varying = np.flatnonzero(np.fmin.reduce(values, axis=1) < np.fmax.reduce(values, axis=1))
             if len(varying):
@@ -156,12 +48,12 @@ class MatrixTotals:
                 r = _correlate_patchy(self.method, values[varying], pairs)
                 self._add_pairs(Pairs(varying[pairs.left], varying[pairs.right]), r[None])
 
-    def _add_scores(self, scores: np.ndarray) -> None:
-        """With each vehicle's scores scaled to unit length, one product sums all their matrices."""
-        lengths = np.linalg.norm(scores, axis=-1)
+    def _add_centred(self, centred: np.ndarray) -> None:
+        """With each vehicle's series scaled to unit length, one product sums all their matrices."""
+        lengths = np.sqrt(np.vecdot(centred, centred))
         defined = (lengths > 0).astype(float)
-        unit = scores / np.where(lengths > 0, lengths, 1)[..., None]
-        end_to_end = unit.transpose(1, 0, 2).reshape(scores.shape[1], -1)
+        unit = centred / np.where(lengths > 0, lengths, 1)[..., None]
+        end_to_end = unit.transpose(1, 0, 2).reshape(centred.shape[1], -1)
         self.sums += end_to_end @ end_to_end.T
         self.counts += defined.T @ defined
 
@@ -172,74 +64,62 @@ class MatrixTotals:
         self.counts.ravel()[cells] += defined.sum(axis=0)
 
 
+def pair_moments(values: np.ndarray, pairs: Pairs) -> Moments:
+    """The moments of each pair's two variables over the rows in which both are present.
+
+    Four matrix products give all pairs at once. The few whose variables hardly vary within the
+    pair's rows are done again on those rows alone, so that a constant side comes out as exactly 0.
+    """
+    present = ~np.isnan(values)
+    own_mean, deviations = centre(values, present)
+    mask = present.astype(float)
+    side = np.column_stack([pairs.left, pairs.right])
+    partner = side[:, ::-1]
+
+    n = (mask @ mask.T)[pairs.left, pairs.right].astype(np.int64)
+    shift = (deviations @ mask.T)[side, partner] / np.maximum(n, 1)[:, None]
+    squares = (deviations**2 @ mask.T)[side, partner]
+    scatter = (deviations @ deviations.T)[side[:, :, None], side[:, None, :]]
+    scatter[:, [0, 1], [0, 1]] = squares
+    scatter -= n[:, None, None] * shift[:, :, None] * shift[:, None, :]
+    moments = Moments(n, values.shape[1] - n, own_mean[side] + shift, scatter)
+
+    cancelled = (scatter[:, [0, 1], [0, 1]] <= _CANCELLATION * squares) & deviations.any(axis=1)[side]
+    doubtful = np.flatnonzero(cancelled.any(axis=1) & (n > 0))
+    for chosen in np.array_split(doubtful, len(doubtful) * values.shape[1] // WORK_SIZE + 1):
+        exact = Moments.of(values[side[chosen]])
+        moments.mean[chosen], moments.scatter[chosen] = exact.mean, exact.scatter
+    return moments
+
+
 def _is_patchy(stack: np.ndarray) -> np.ndarray:
     """Whether a vehicle has a variable that is missing in some of its rows but not in all."""
     missing = np.isnan(stack)
     return (missing != missing[..., :1]).any(axis=(1, 2))
 
 
-def _scores(method: str, stack: np.ndarray) -> np.ndarray:
-    """Centred values or ranks of vehicles that are not patchy."""
-    present = ~np.isnan(stack)
-    return centre(stack, present)[1] if method == "pearson" else Ranking(stack).centred() * present
+def _centred(method: str, stack: np.ndarray) -> np.ndarray:
+    """Centred values or ranks of vehicles that are not patchy. A variable without values gives zeros."""
+    return centre(stack, ~np.isnan(stack))[1] if method == "pearson" else Ranking(stack).centred()
 
 
 def _correlate_patchy(method: str, values: np.ndarray, pairs: Pairs) -> np.ndarray:
-    ranking = Ranking(values) if method == "spearman" else None
-    parts = []
-    for sides, keep in masked_sides(values, pairs):
-        scores = ranking.centred_among(sides.variable, keep) if ranking else centre(values[sides.variable], keep)[1]
-        parts.append(_cosines(scores, sides.pairs))
-    return np.concatenate(parts)
-
-
-def _cosines(scores: np.ndarray, pairs: Pairs) -> np.ndarray:
-    squares = np.einsum("...n,...n->...", scores, scores)
-    left, right = squares[..., pairs.left], squares[..., pairs.right]
-    return _ratio(np.where(pairs.left == pairs.right, left, pair_products(scores, pairs)), left, right)
-
-
-def _ratio(product: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    if method == "pearson":
+        scatter = pair_moments(values, pairs).scatter
+        xx, yy = scatter[:, 0, 0], scatter[:, 1, 1]
+        return _ratio(np.where(pairs.left == pairs.right, xx, scatter[:, 0, 1]), xx, yy)
+
+    ranking, present = Ranking(values), ~np.isnan(values)
+    pattern, example = missing_patterns(~present)
+    sides = Sides.of(pairs, pattern)
+    if len(sides) * ranking.n <= WORK_SIZE:
+        keep = present[sides.variable] & present[example[sides.partner_pattern]]
+        return _ratio(*pair_sums(ranking.centred_among(sides.variable, keep), sides.pairs))
+    ranks = np.where(present, ranking.centred_among(np.arange(len(values)), present), np.nan)
+    has_gap = ~present[present.any(axis=1)].all(axis=0)
+    return _ratio(*rank_sums(ranks, ranks[:, has_gap], pairs))
+
+
+def _ratio(xy: np.ndarray, xx: np.ndarray, yy: np.ndarray) -> np.ndarray:
     with np.errstate(invalid="ignore", divide="ignore"):
-        return np.clip(product / np.sqrt(left * right), -1, 1)
-
-
-def kendall_counts(values: np.ndarray, pairs: Pairs) -> np.ndarray:
-    """For each pair: concordant minus discordant row pairs, and those untied on the left and right.
-
-    Sorting by both variables leaves the discordant row pairs as inversions of the second, which a
-    merge sort counts without visiting them (Knight, 1966).
-    """
-    n = values.shape[-1]
-    ranks, present = Ranking(values).below, ~np.isnan(values)
-    bits = n.bit_length()
-    parts = []
-    for part in pairs.parts(WORK_SIZE * values.shape[-2] // (16 * values.size)):
-        keep = present[..., part.left, :] & present[..., part.right, :]
-        # Rows that are not kept get the rank n on both sides: they sort last and invert nothing.
-        joint = np.sort(np.where(keep, ranks[..., part.left, :] << bits | ranks[..., part.right, :], n << bits | n))
-        discordant, right = _sort_counting_inversions(joint & ((1 << bits) - 1))
-        kept = keep.sum(-1)
-        untied_left, untied_right, untied_either = (
-            _run_starts(ordered).sum(-1) - kept * (n - kept) for ordered in (joint >> bits, right, joint)
-        )
-        untied_both = untied_left + untied_right - untied_either
-        parts.append(np.stack([untied_both - 2 * discordant, untied_left, untied_right]))
-    return np.concatenate(parts, axis=-1).astype(float)
-
-
-def _sort_counting_inversions(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    *outer, n = ranks.shape
-    merged = np.full((*outer, 1 << (n - 1).bit_length()), 2 * n, dtype=np.int32)
-    merged[..., :n] = 2 * ranks
-    inversions = np.zeros(outer, dtype=np.int64)
-    position = np.arange(merged.shape[-1])
-    for level in range((n - 1).bit_length()):
-        # The lowest bit marks the second half of each run. Merging moves each of its values forward
-        # by the number of greater values in the first half.
-        second_half = (position >> level & 1).astype(np.int32)
-        merged |= second_half
-        merged.reshape(-1, 2 << level).sort()
-        inversions += second_half @ position - (merged & 1) @ position
-        merged &= ~1
-    return inversions, merged[..., :n]
+        return np.clip(xy / np.sqrt(xx * yy), -1, 1)

@@ -1,0 +1,175 @@
+"""Rows of large groups, cut into blocks and dealt out by ranges of values.
+
+Ranks and row orders need equal and neighbouring values to meet. Each variable's axis is cut into
+ranges of about equal row counts, and every block sends each range its slice as one record, so the
+shuffles move packed arrays and not single cells.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cellfade.functions.sql import quoted
+from cellfade.operators.batches import Batches, key_of, keyed_batch, keyed_schema, runs, to_lists, to_matrix
+from cellfade.sources.workspace import materialize
+
+# Cut points over all groups, per variable and in all. They bound the broadcast, whatever the number
+# of rows: beyond them the ranges grow instead.
+MAX_CUTS_PER_VARIABLE = 1 << 15
+MAX_CUTS = 1 << 22
+_SAMPLES_PER_CUT = 32
+
+_VALUES_PER_BLOCK = 1 << 21
+
+# The columns that identify a piece of a range within its group.
+PIECE = ("variable_no", "range_no", "piece_no")
+
+Cuts = dict[tuple, np.ndarray]
+Columns = dict[str, np.ndarray | pa.Array]
+
+
+@dataclass(frozen=True)
+class Sizes:
+    """The number of variables, and the rows of a task, of the largest group and of all groups."""
+
+    width: int
+    task_rows: int
+    group_rows: int
+    total_rows: int
+
+
+@dataclass(frozen=True)
+class Block:
+    """A block inside a task: the key of its group, its number and its values as (variable, row)."""
+
+    key: tuple
+    number: int
+    values: np.ndarray
+
+
+def pack(array: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Cut an array along its first axis into byte strings."""
+    array = np.ascontiguousarray(array)
+    offsets = (bounds * array[:1].nbytes).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(array)])
+
+
+def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The contents of byte strings made by ``pack``, end to end."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=dtype)
+
+
+def block_columns(values: np.ndarray) -> Columns:
+    """The columns that store the values of one block."""
+    return {"width": np.array([len(values)]), "values": pack(values, np.array([0, len(values)]))}
+
+
+def range_numbers(cuts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Number the ranges in rising order. A value that is a cut point has a range to itself."""
+    return np.searchsorted(cuts, values, "left") + np.searchsorted(cuts, values, "right")
+
+
+def cuts_of(cuts: Cuts, key: tuple, variable: int) -> np.ndarray:
+    """The cut points of one variable in one group; none if its values form a single range."""
+    return cuts.get((*key, variable), np.empty(0))
+
+
+@dataclass(frozen=True)
+class RowBlocks:
+    """``table`` has a row per block: the keys, ``block_no``, and the ``width`` and packed ``values``."""
+
+    table: DataFrame
+    keys: tuple[str, ...]
+    sizes: Sizes
+
+    @classmethod
+    def cut(cls, rows: DataFrame, keys: Sequence[str], sizes: Sizes) -> "RowBlocks":
+        """Cut rows of keys and ``values`` into blocks.
+
+        They are checkpointed, because later stages address a row by its block and its place in it.
+        """
+        block_rows = min(sizes.task_rows, _VALUES_PER_BLOCK // sizes.width)
+
+        def blocks(batches: Batches) -> Batches:
+            for run in runs(batches, keys):
+                for part in np.array_split(to_matrix(run["values"]), -(-run.num_rows // block_rows)):
+                    yield keyed_batch(run, keys, np.array([0]), **block_columns(part.T))
+
+        schema = keyed_schema(rows, keys, "width bigint, values binary")
+        table = rows.sortWithinPartitions(*quoted(keys)).mapInArrow(blocks, schema)
+        return cls(materialize(table.withColumn("block_no", F.monotonically_increasing_id())), tuple(keys), sizes)
+
+    def records(self, describe: Callable[[Block], Iterable[Columns]], schema: str) -> DataFrame:
+        """The records that ``describe`` gives for each block, behind the keys of the block's group."""
+        keys = self.keys
+
+        def of_blocks(batches: Batches) -> Batches:
+            for batch in batches:
+                for row in range(batch.num_rows):
+                    values = np.frombuffer(batch["values"][row].as_buffer()).reshape(batch["width"][row].as_py(), -1)
+                    for columns in describe(Block(key_of(batch, keys, row), batch["block_no"][row].as_py(), values)):
+                        n_records = len(next(iter(columns.values())))
+                        yield keyed_batch(batch, keys, np.full(n_records, row), **columns)
+
+        return self.table.mapInArrow(of_blocks, keyed_schema(self.table, keys, schema))
+
+    def cut_points(self, range_rows: int) -> Broadcast[Cuts]:
+        """Sorted cut points per group and variable, about ``range_rows`` rows apart.
+
+        They come from a sample and decide only how work is shared, never a result. A frequent value
+        is repeated among them in proportion to its rows.
+        """
+        context = self.table.sparkSession.sparkContext
+        most_cuts = min(MAX_CUTS_PER_VARIABLE, MAX_CUTS // self.sizes.width)
+        range_rows = max(range_rows, -(-self.sizes.total_rows // most_cuts))
+        if self.sizes.group_rows <= range_rows:
+            return context.broadcast({})
+        step = min(_SAMPLES_PER_CUT, range_rows)
+
+        def sample(block: Block) -> Iterator[Columns]:
+            drawn = np.random.default_rng(block.number).random(block.values.shape[1]) < step / range_rows
+            yield {"values": to_lists(block.values.T[drawn])}
+
+        points = (
+            self.records(sample, "values array<double>")
+            .selectExpr(*quoted(self.keys), "posexplode(values) AS (variable_no, value)")
+            .groupBy(*quoted(self.keys), "variable_no")
+            .agg(F.expr(f"filter(sort_array(collect_list(value)), (v, i) -> (i + 1) % {step} = 0) AS cuts"))
+            .where("size(cuts) > 0")
+        )
+        return context.broadcast({tuple(row[:-1]): np.array(row["cuts"]) for row in points.collect()})
+
+    def slices(
+        self, cuts: Broadcast[Cuts], payload: Callable[[Block, int, np.ndarray, np.ndarray], Columns], schema: str
+    ) -> DataFrame:
+        """One record per block, variable and range in which the block has values.
+
+        It has the keys, the ``PIECE`` columns and what ``payload`` makes of the block, the variable,
+        the rows in rising order and the bounds of the slices among them. Only a range that holds a
+        single, frequent value is split into several pieces.
+        """
+
+        def of_block(block: Block) -> Iterator[Columns]:
+            ticket = np.random.default_rng(block.number).integers(1 << 31)
+            for variable, values in enumerate(block.values):
+                rows = np.flatnonzero(~np.isnan(values))
+                if not len(rows):
+                    continue
+                rows = rows[np.argsort(values[rows])]
+                points = cuts_of(cuts.value, block.key, variable)
+                numbers = range_numbers(points, values[rows])
+                starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+                repeats = numbers[starts] - 2 * np.searchsorted(points, values[rows[starts]])
+                yield {
+                    "variable_no": np.full_like(starts, variable),
+                    "range_no": numbers[starts],
+                    "piece_no": ticket % np.maximum(repeats, 1),
+                    **payload(block, variable, rows, np.append(starts, len(rows))),
+                }
+
+        return self.records(of_block, f"variable_no bigint, range_no bigint, piece_no bigint, {schema}")

@@ -6,12 +6,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellfade.functions.sql import doubles, quote, quoted, text, texts
+from cellfade.functions.sql import doubles, integers, quote, quoted, texts
 from cellfade.operators.variables import numeric_columns
 from cellfade.schema import ROW_LABEL
 from cellfade.sources.workspace import materialize
 
-_LINKED = "r IS NOT NULL AND var_i != var_j"
+_LINKED = "r IS NOT NULL AND i != j"
 
 
 def upper_pairs(variables: Sequence[str]) -> list[tuple[str, str]]:
@@ -26,12 +26,12 @@ def pair_numbers(spark: SparkSession, width: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class CorrelationMatrix:
-    """``cells`` has a row per ordered pair: ``var_i``, ``var_j``, ``r`` and any counts behind ``r``.
+    """A matrix over ``variables``, or with ``by`` columns one matrix for each of their values.
 
-    ``variables`` gives the column order. With ``by`` columns there is one matrix for each of their values.
+    ``entries`` has a row per ordered pair: the positions ``i`` and ``j``, ``r`` and any counts behind it.
     """
 
-    cells: DataFrame
+    entries: DataFrame
     variables: tuple[str, ...]
     by: tuple[str, ...] = ()
 
@@ -39,27 +39,24 @@ class CorrelationMatrix:
     def from_upper(
         cls, upper: DataFrame, variables: Sequence[str], by: Sequence[str] = (), correlations: Sequence[str] = ("r",)
     ) -> "CorrelationMatrix":
-        """Name and mirror cells that are numbered by ``pair_no`` in the order of ``upper_pairs``.
+        """Mirror entries that are numbered by ``pair_no`` in the order of ``upper_pairs``.
 
         Rounding errors are taken out of the ``correlations`` columns on the diagonal and beyond ±1.
         """
-        # Row i of the triangle starts at pair i * (span - i) / 2, which is solved here for i.
-        span = 2 * len(variables) + 1
-        mirrored = (
-            upper.selectExpr("*", f"int(floor(({span} - sqrt({span * span} - 8 * pair_no)) / 2)) AS i")
-            .selectExpr("*", f"int(i + pair_no - i * ({span} - i) div 2) AS j")
-            .selectExpr("*", "explode(IF(i = j, array(i), array(i, j))) AS row_no")
-        )
         values = [
             f"IF(i = j OR abs({name}) > 1, signum({name}), {name}) AS {name}" if name in correlations else name
             for name in upper.columns
             if name not in ("pair_no", *by)
         ]
-        names = texts(variables)
-        cells = mirrored.selectExpr(
-            *quoted(by), f"{names}[row_no] AS var_i", f"{names}[i + j - row_no] AS var_j", *values
+        # Row i of the triangle starts at pair i * (span - i) / 2, which is solved here for i.
+        span = 2 * len(variables) + 1
+        entries = (
+            upper.selectExpr("*", f"int(floor(({span} - sqrt({span * span} - 8 * pair_no)) / 2)) AS i")
+            .selectExpr("*", f"int(i + pair_no - i * ({span} - i) div 2) AS j")
+            .selectExpr("*", "explode(IF(i = j, array(i), array(i, j))) AS row_no")
+            .selectExpr(*quoted(by), "row_no AS i", "i + j - row_no AS j", *values)
         )
-        return cls(cells, tuple(variables), tuple(by))
+        return cls(entries, tuple(variables), tuple(by))
 
     @classmethod
     def from_square(cls, square: DataFrame) -> "CorrelationMatrix":
@@ -68,53 +65,53 @@ class CorrelationMatrix:
         A row whose name is not among the numeric columns is left out.
         """
         variables = numeric_columns(square)
-        rows = square.where(_is_among(ROW_LABEL, variables))
-        cells = rows.selectExpr(f"{ROW_LABEL} AS var_i", f"posexplode({doubles(quoted(variables))}) AS (j, r)")
-        return cls(
-            cells.selectExpr("var_i", f"{texts(variables)}[j] AS var_j", "nanvl(r, NULL) AS r"), tuple(variables)
+        row_no = f"int(array_position({texts(variables)}, {ROW_LABEL})) - 1"
+        entries = (
+            square.selectExpr(f"{row_no} AS i", f"{doubles(quoted(variables))} AS row")
+            .where("i >= 0")
+            .selectExpr("i", "posexplode_outer(row) AS (j, r)")
+            .selectExpr("i", "j", "nanvl(r, NULL) AS r")
         )
+        return cls(entries, tuple(variables))
+
+    @property
+    def cells(self) -> DataFrame:
+        """The entries with the names ``var_i`` and ``var_j`` in place of the positions."""
+        names = texts(self.variables)
+        columns = (f"{names}[{name}] AS var_{name}" if name in ("i", "j") else quote(name) for name in self.entries.columns)
+        return self.entries.selectExpr(*columns)
+
+    def with_r(self, expression: str) -> "CorrelationMatrix":
+        """The same matrix with ``r`` replaced by an SQL expression of ``i``, ``j`` and ``r``."""
+        return replace(self, entries=self.entries.withColumn("r", F.expr(expression)))
 
     def to_square(self, position: str | None = None) -> DataFrame:
         """``col_names`` and a column per variable, rows in column order.
 
         ``position`` names a further column for the row's place, counted from 0.
         """
-        names = texts(self.variables)
-        entries = f"sort_array(collect_list(struct(array_position({names}, var_j) AS j, r))).r AS entries"
-        rows = self.cells.groupBy(*quoted(self.by), "var_i").agg(F.expr(entries))
-        rows = rows.withColumn("row_no", F.expr(f"int(array_position({names}, var_i)) - 1"))
-        if self.by:
-            rows = rows.orderBy(*quoted(self.by), "row_no")
-        else:
-            rows = rows.repartition(1).sortWithinPartitions("row_no")
+        by = quoted(self.by)
+        rows = self.entries.groupBy(*by, "i").agg(F.expr("sort_array(collect_list(struct(j, r))).r AS row"))
+        # A single matrix has one row per variable, and one file keeps these in order.
+        rows = rows.orderBy(*by, "i") if by else rows.repartition(1).sortWithinPartitions("i")
         return rows.selectExpr(
-            *quoted(self.by),
-            f"var_i AS {ROW_LABEL}",
-            *([f"row_no AS {quote(position)}"] if position else []),
-            *(f"get(entries, {j}) AS {quote(name)}" for j, name in enumerate(self.variables)),
+            *by,
+            f"{texts(self.variables)}[i] AS {ROW_LABEL}",
+            *([f"i AS {quote(position)}"] if position else []),
+            *(f"get(row, {j}) AS {quote(name)}" for j, name in enumerate(self.variables)),
         )
 
-    def materialized(self) -> "CorrelationMatrix":
-        """The same matrix, computed now so that using it several times costs nothing more."""
-        return replace(self, cells=materialize(self.cells))
-
     def without_empty_variables(self) -> "CorrelationMatrix":
         """Drop each variable that has no correlation with any other.
 
         A single matrix is computed now, because its remaining variables become column names.
         """
         if self.by:
-            linked = [
-                F.max(F.expr(_LINKED)).over(Window.partitionBy(*quoted(self.by), side))
-                for side in ("var_i", "var_j")
-            ]
-            marked = self.cells.withColumn("kept", linked[0] & linked[1])
-            return replace(self, cells=marked.where("kept").drop("kept"))
-        cells = materialize(self.cells)
-        found = {row["var_i"] for row in cells.where(_LINKED).select("var_i").distinct().collect()}
-        kept = tuple(name for name in self.variables if name in found)
-        return CorrelationMatrix(cells.where(f"{_is_among('var_i', kept)} AND {_is_among('var_j', kept)}"), kept)
-
-
-def _is_among(column: str, names: Sequence[str]) -> str:
-    return f"{column} IN ({', '.join(map(text, names))})" if names else "false"
+            row, column = (F.max(F.expr(_LINKED)).over(Window.partitionBy(*quoted(self.by), side)) for side in "ij")
+            return replace(self, entries=self.entries.withColumn("kept", row & column).where("kept").drop("kept"))
+        entries = materialize(self.entries)
+        kept = sorted(i for (i,) in entries.where(_LINKED).select("i").distinct().collect())
+        new_place = dict(zip(kept, range(len(kept))))
+        places = integers(new_place.get(i, -1) for i in range(len(self.variables)))
+        entries = entries.withColumns({side: F.expr(f"{places}[{side}]") for side in "ij"}).where("i >= 0 AND j >= 0")
+        return CorrelationMatrix(entries, tuple(self.variables[i] for i in kept))

@@ -28,10 +28,11 @@ from cellfade.operators.batches import (
     to_matrix,
     uncut,
 )
-from cellfade.operators.correlation.kernels import METHODS, WORK_SIZE, MatrixTotals, Pairs, correlate, pair_products
+from cellfade.operators.correlation.kernels import METHODS, MatrixTotals, correlate
 from cellfade.operators.correlation.large_groups import large_group_correlations
 from cellfade.operators.correlation.matrix import CorrelationMatrix, pair_numbers, upper_pairs
-from cellfade.operators.skew import HeavyKeys
+from cellfade.operators.correlation.pairs import WORK_SIZE, Pairs, pair_counts
+from cellfade.operators.skew import HeavyKeys, in_key_order
 from cellfade.operators.variables import Variables, numeric_columns
 from cellfade.schema import TARGET, VEHICLE
 
@@ -50,8 +51,7 @@ def correlation_arrays(df: DataFrame, pairs: NamePairs, method: str, keys: Seque
         for batch in uncut(batches, keys):
             bounds = run_bounds(batch, keys)
             for chosen, stack in stacks(to_matrix(batch["values"]), bounds, WORK_SIZE // len(numbered)):
-                r = correlate(method, stack, numbered)
-                n_rows = pair_products(np.isfinite(stack).astype(float), numbered).astype(np.int64)
+                r, n_rows = correlate(method, stack, numbered), pair_counts(stack, numbered)
                 yield keyed_batch(batch, keys, bounds[chosen], r=to_lists(r), n_rows=to_lists(n_rows))
 
     ordinary, large = _by_size(df, Variables.of(df, list(position)), keys, method, numbered)
@@ -186,7 +186,7 @@ def _by_size(
     if method not in METHODS:
         raise ValueError(f"method must be one of {', '.join(METHODS)}, not {method!r}")
     heavy = HeavyKeys.find(df, keys)
-    ordinary, large = heavy.split(df.selectExpr(*quoted(keys), f"{variables.vector} AS values"))
+    ordinary, large = heavy.split(variables.pack(df, keys))
     if large is not None:
         large = large_group_correlations(large, heavy, method, len(variables.names), pairs)
-    return ordinary.repartition(*quoted(keys)).sortWithinPartitions(*quoted(keys)), large
+    return in_key_order(ordinary, keys), large

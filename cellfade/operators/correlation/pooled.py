@@ -5,7 +5,6 @@ other cells of a constant variable are null.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellfade.functions.sql import is_complete, numbers
+from cellfade.functions.statistics import correlation_from_sums
 from cellfade.operators.batches import Batches, to_lists, to_matrix
-from cellfade.operators.correlation.kernels import Pairs
-from cellfade.operators.correlation.large_groups import block_spearman
+from cellfade.operators.correlation.large_groups.blocks import RowBlocks, Sizes, range_numbers
+from cellfade.operators.correlation.large_groups.spearman import complete_spearman_sums
 from cellfade.operators.correlation.matrix import CorrelationMatrix, pair_numbers
-from cellfade.operators.correlation.row_blocks import RowBlocks, range_numbers
-from cellfade.operators.moments import pooled_moments
+from cellfade.operators.correlation.pairs import Pairs
+from cellfade.operators.moments import table_moments
 from cellfade.operators.skew import group_row_limit, spread
 from cellfade.operators.variables import Variables
 
@@ -68,39 +68,31 @@ def _complete_rows(df: DataFrame, variables: Variables) -> DataFrame:
 
 
 def _pearson(df: DataFrame, variables: Variables) -> CorrelationMatrix:
-    width = len(variables.names)
-    # Aggregating the one row of moments gives a row even when the table is empty.
-    rows = (
-        pooled_moments(df, {"moments": variables})
-        .selectExpr(
-            "coalesce(first(moments.n), 0) AS n_rows",
-            f"coalesce(first(moments.scatter), array_repeat(0D, {width * width})) AS scatter",
-        )
-        .selectExpr(
-            "n_rows",
-            f"transform(sequence(0, {width - 1}), k -> sqrt(scatter[k * {width + 1}])) AS spreads",
-            f"posexplode(transform(sequence(0, {width - 1}), k -> slice(scatter, k * {width} + 1, {width})))"
-            " AS (i, products)",
-        )
-    )
-    r = "IF(spreads[i] * spreads[j] > 0, greatest(-1D, least(1D, product / (spreads[i] * spreads[j]))), NULL)"
-    cells = rows.selectExpr("n_rows", "spreads", "i", "posexplode(products) AS (j, product)").selectExpr(
-        f"{variables.name_at('i')} AS var_i", f"{variables.name_at('j')} AS var_j", f"IF(i = j, 1D, {r}) AS r", "n_rows"
-    )
-    return CorrelationMatrix(cells, variables.names)
+    moments, pairs = table_moments(df, variables), Pairs.upper(len(variables.names))
+    sums = {
+        "pair_no": np.arange(len(pairs)),
+        "xy": moments.scatter[pairs.left, pairs.right],
+        "xx": moments.scatter[pairs.left, pairs.left],
+        "yy": moments.scatter[pairs.right, pairs.right],
+        "n_rows": np.full(len(pairs), moments.n),
+    }
+    return _from_sums(df.sparkSession.createDataFrame(pa.table(sums)), variables)
 
 
 def _spearman(df: DataFrame, variables: Variables) -> CorrelationMatrix:
     """The whole table is ranked as one large group, in which nothing is missing."""
-    width, row_limit, most_rows = len(variables.names), group_row_limit(df.sparkSession), df.count()
+    spark, width, n_rows = df.sparkSession, len(variables.names), df.count()
     rows = spread(_complete_rows(df, variables)).selectExpr("0 AS fleet", "values")
-    blocks = RowBlocks.cut(rows, ["fleet"], width, row_limit)
-    blocks = replace(blocks, table=blocks.table.withColumn("patterns", F.expr(f"array_repeat(0L, {width})")))
-    upper = (
-        block_spearman(blocks, Pairs.upper(width), row_limit, most_rows, most_rows)
-        .unionByName(pair_numbers(df.sparkSession, width), allowMissingColumns=True)
+    blocks = RowBlocks.cut(rows, ["fleet"], Sizes(width, group_row_limit(spark), n_rows, n_rows))
+    sums = (
+        complete_spearman_sums(blocks, Pairs.upper(width))
+        .unionByName(pair_numbers(spark, width).selectExpr("*", "0L AS n_rows"), allowMissingColumns=True)
         .groupBy("pair_no")
-        .agg(F.max("r").alias("r"), F.expr("coalesce(max(n_rows), 0) AS n_rows"))
+        .agg(*(F.sum(name).alias(name) for name in ("xy", "xx", "yy", "n_rows")))
     )
-    matrix = CorrelationMatrix.from_upper(upper, variables.names)
-    return replace(matrix, cells=matrix.cells.withColumn("r", F.expr("IF(var_i = var_j, 1D, r)")))
+    return _from_sums(sums, variables)
+
+
+def _from_sums(sums: DataFrame, variables: Variables) -> CorrelationMatrix:
+    upper = sums.selectExpr("pair_no", f"{correlation_from_sums('xy', 'xx', 'yy')} AS r", "n_rows")
+    return CorrelationMatrix.from_upper(upper, variables.names).with_r("IF(i = j, 1D, r)")

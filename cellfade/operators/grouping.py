@@ -7,7 +7,7 @@ variables and not by the number of readouts.
 
 import itertools
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +63,7 @@ def all_members(groups: Sequence[FeatureGroup]) -> list[str]:
 
 def settled(matrix: CorrelationMatrix) -> CorrelationMatrix:
     """A computed matrix rounded to ``DECIMALS``."""
-    return replace(matrix, cells=matrix.cells.withColumn("r", F.expr(rounded("r", DECIMALS))))
+    return matrix.with_r(rounded("r", DECIMALS))
 
 
 def relevant_variables(matrix: CorrelationMatrix, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
@@ -102,13 +102,13 @@ def sweep_limits(
 ) -> DataFrame:
     """The groups under every combination of limits: their number, ``seeds`` and ``sizes``."""
     limits = ("corr_lim", "colin_lim")
-    cells = (
-        field.cells.where(f"var_i = var_j OR abs(r) > {number(min(colin_lims))}")
+    entries = (
+        field.entries.where(f"i = j OR abs(r) > {number(min(colin_lims))}")
         .withColumn("corr_lim", F.expr(f"explode({numbers(corr_lims)})"))
         .withColumn("colin_lim", F.expr(f"explode({numbers(colin_lims)})"))
     )
     found = (
-        _greedy_groups(CorrelationMatrix(cells, field.variables, limits), lab, target, *limits)
+        _greedy_groups(CorrelationMatrix(entries, field.variables, limits), lab, target, *limits)
         .groupBy(*limits, "group_no", "seed")
         .agg(F.expr("int(count(*)) AS size"))
         .groupBy(*limits)
@@ -116,7 +116,7 @@ def sweep_limits(
     )
     settings = itertools.product(map(float, corr_lims), map(float, colin_lims))
     return (
-        local_table(cells.sparkSession, settings, "corr_lim double, colin_lim double")
+        local_table(entries.sparkSession, settings, "corr_lim double, colin_lim double")
         .join(found, list(limits), "left")
         .selectExpr(*limits, "coalesce(groups.seed, array()) AS seeds", "coalesce(groups.size, array()) AS sizes")
         .selectExpr(

@@ -105,7 +105,7 @@ def cross_validate(
     rows = readouts.where(f"{VEHICLE} != '' AND {is_plausible_health(quote(target))}").selectExpr(
         f"ascii(right({VEHICLE}, 1)) % {n_folds} AS fold", f"{variables.vector} AS values"
     )
-    summaries = pooled_moments(rows, {"moments": Variables(variables.names, "values")}, by=["fold"])
+    summaries = pooled_moments(rows, {"moments": range(len(variables.names))}, by=["fold"])
     folds = {fold: Moments.from_row(moments) for fold, moments in summaries.where("moments.n > 0").collect()}
 
     models = []

@@ -1,4 +1,4 @@
-"""Counts, means and centred cross products of column blocks, from one pass over the rows.
+"""Counts, means and centred cross products of sets of variables, from one pass over the rows.
 
 Tasks summarise the rows that they hold and the summaries are merged (Chan, Golub and LeVeque, 1979),
 so no task ever holds a whole vehicle or table. Values are taken relative to one of their own, which
@@ -6,81 +6,94 @@ makes the scatter of a constant column exactly zero.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from cellfade.functions.sql import quote, quoted
-from cellfade.operators.batches import (
-    Batches,
-    keyed_batch,
-    keyed_schema,
-    run_bounds,
-    stacks,
-    to_lists,
-    to_matrix,
-)
+from cellfade.operators.batches import Batches, keyed_batch, keyed_schema, run_bounds, stacks, to_lists, to_matrix
 from cellfade.operators.skew import HeavyKeys
 from cellfade.operators.variables import Variables
 
-MOMENTS_TYPE = "struct<n: bigint, mean: array<double>, scatter: array<double>>"
+MOMENTS_TYPE = "struct<n: bigint, skipped: bigint, mean: array<double>, scatter: array<double>>"
 
 # Bounds the number of summaries that meet in the task which finishes a pooled result.
 MAX_POOLED_SUMMARIES = 8192
 
-Blocks = Mapping[str, Variables | Sequence[str]]
+# The name of each moments column, and the positions of its variables in the rows' ``values``.
+Subsets = Mapping[str, Sequence[int]]
 
 
 @dataclass(frozen=True)
 class Moments:
-    """Row count, column means and scatter matrix, for one set of rows or for a stack of such sets."""
+    """The means and scatter matrix of ``n`` complete rows, for one set of rows or for a stack of sets.
+
+    ``skipped`` counts the rows that were left out because a value was missing.
+    """
 
     n: np.ndarray
+    skipped: np.ndarray
     mean: np.ndarray
     scatter: np.ndarray
 
+    @classmethod
+    def of(cls, stack: np.ndarray) -> "Moments":
+        """The moments of values laid out as (set, variable, row)."""
+        complete = ~np.isnan(stack).any(axis=1)
+        mean, deviations = centre(stack, complete[:, None, :])
+        n = complete.sum(-1)
+        return cls(n, stack.shape[-1] - n, mean, deviations @ deviations.mT)
+
+    @classmethod
+    def of_runs(cls, values: np.ndarray, bounds: np.ndarray) -> "Moments":
+        """The moments of each run of rows in values laid out as (row, variable)."""
+        starts, lengths, width = bounds[:-1], np.diff(bounds), values.shape[1]
+        complete = ~np.isnan(values).any(axis=1)
+        n, mean, deviations = _centre_runs(values, complete.astype(np.int64), bounds)
+        scatter = np.empty((len(starts), width, width))
+        for chosen, stack in stacks(deviations, bounds):
+            scatter[chosen] = stack @ stack.mT
+        return cls(n, lengths - n, mean, scatter)
+
     @classmethod
     def empty(cls, width: int) -> "Moments":
-        return cls(np.int64(0), np.zeros(width), np.zeros((width, width)))
+        """The moments of no rows."""
+        return cls(np.int64(0), np.int64(0), np.zeros(width), np.zeros((width, width)))
 
     @classmethod
     def from_row(cls, row: Row) -> "Moments":
-        mean = np.array(row["mean"], dtype=float)
-        return cls(np.int64(row["n"]), mean, np.array(row["scatter"], dtype=float).reshape(len(mean), -1))
+        """One collected value of a moments column."""
+        mean, scatter = np.array(row["mean"], dtype=float), np.array(row["scatter"], dtype=float)
+        return cls(np.int64(row["n"]), np.int64(row["skipped"]), mean, scatter.reshape(len(mean), -1))
 
     @classmethod
     def from_arrow(cls, column: pa.StructArray) -> "Moments":
+        """A moments column as a stack."""
         mean = to_matrix(column.field("mean"))
         scatter = to_matrix(column.field("scatter")).reshape(*mean.shape, -1)
-        return cls(column.field("n").to_numpy(), mean, scatter)
+        return cls(column.field("n").to_numpy(), column.field("skipped").to_numpy(), mean, scatter)
 
     def to_arrow(self) -> pa.StructArray:
-        fields = [pa.array(self.n, pa.int64()), to_lists(self.mean), to_lists(self.scatter)]
-        return pa.StructArray.from_arrays(fields, ["n", "mean", "scatter"])
+        """A stack as a column of ``MOMENTS_TYPE``."""
+        fields = [pa.array(self.n), pa.array(self.skipped), to_lists(self.mean), to_lists(self.scatter)]
+        return pa.StructArray.from_arrays(fields, ["n", "skipped", "mean", "scatter"])
 
     def merged(self, bounds: np.ndarray) -> "Moments":
         """Merge each run of a stack into the moments of all its rows."""
-        starts, lengths = bounds[:-1], np.diff(bounds)
-        weight = self.n[:, None]
-        n = np.add.reduceat(self.n, starts)
-        anchor = np.nan_to_num(np.fmax.reduceat(np.where(weight > 0, self.mean, np.nan), starts))
-        offset = np.where(weight > 0, self.mean - anchor.repeat(lengths, axis=0), 0.0)
-        shift = np.add.reduceat(weight * offset, starts) / np.maximum(n, 1)[:, None]
-        offset -= shift.repeat(lengths, axis=0)
-        between = (weight * offset)[:, :, None] * offset[:, None, :]
-        return Moments(n, anchor + shift, np.add.reduceat(self.scatter + between, starts))
+        n, mean, offset = _centre_runs(self.mean, self.n, bounds)
+        between = (self.n[:, None] * offset)[:, :, None] * offset[:, None, :]
+        skipped, scatter = (np.add.reduceat(part, bounds[:-1]) for part in (self.skipped, self.scatter + between))
+        return Moments(n, skipped, mean, scatter)
 
     def __add__(self, other: "Moments") -> "Moments":
-        both = Moments(
-            np.stack([self.n, other.n]), np.stack([self.mean, other.mean]), np.stack([self.scatter, other.scatter])
-        ).merged(np.array([0, 2]))
-        return Moments(both.n[0], both.mean[0], both.scatter[0])
+        both = Moments(*map(np.stack, zip(astuple(self), astuple(other)))).merged(np.array([0, 2]))
+        return Moments(*(field[0] for field in astuple(both)))
 
     def select(self, positions: Sequence[int]) -> "Moments":
-        """The moments of some of the columns."""
-        return Moments(self.n, self.mean[list(positions)], self.scatter[np.ix_(positions, positions)])
+        """The moments of some of the variables, over the same rows."""
+        return Moments(self.n, self.skipped, self.mean[list(positions)], self.scatter[np.ix_(positions, positions)])
 
 
 def centre(values: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,23 +105,37 @@ def centre(values: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return (anchor + shift)[..., 0], np.where(keep, offset - shift, 0.0)
 
 
-def keyed_moments(df: DataFrame, blocks: Blocks, heavy: HeavyKeys) -> DataFrame:
-    """One row per key, with a moments column per block over the key's rows that are complete in it."""
-    summaries = _summarise(heavy.clustered(_packed(df, blocks, heavy.keys)), list(blocks), heavy.keys)
-    return merge_moments(summaries, list(blocks), heavy.keys) if heavy else summaries
+def _centre_runs(values: np.ndarray, weight: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The total weight and weighted mean of each run of rows, and the rows' deviations, 0 without weight."""
+    starts, lengths, unused = bounds[:-1], np.diff(bounds), weight == 0
+    total = np.add.reduceat(weight, starts)
+    last_used = np.maximum.reduceat(np.where(unused, 0, np.arange(len(values))), starts)
+    anchor = np.where(total[:, None] > 0, values[last_used], 0.0)
+    deviations = values - anchor.repeat(lengths, axis=0)
+    deviations[unused] = 0
+    shift = np.add.reduceat(weight[:, None] * deviations, starts) / np.maximum(total, 1)[:, None]
+    deviations -= shift.repeat(lengths, axis=0)
+    deviations[unused] = 0
+    return total, anchor + shift, deviations
+
 
+def keyed_moments(rows: DataFrame, subsets: Subsets, heavy: HeavyKeys) -> DataFrame:
+    """From rows of keys and ``values``, one row per key with a moments column for each subset."""
+    summaries = _summarise(heavy.clustered(rows.select(*quoted(heavy.keys), "values")), subsets, heavy.keys)
+    return merge_moments(summaries, list(subsets), heavy.keys) if heavy else summaries
 
-def pooled_moments(df: DataFrame, blocks: Blocks, by: Sequence[str] = ()) -> DataFrame:
+
+def pooled_moments(rows: DataFrame, subsets: Subsets, by: Sequence[str] = ()) -> DataFrame:
     """Like ``keyed_moments`` for the whole table or a few large parts. Only summaries are shuffled."""
-    rows = _packed(df, blocks, by).coalesce(MAX_POOLED_SUMMARIES)
-    return merge_moments(_summarise(rows, list(blocks), by), list(blocks), by)
+    return merge_moments(_summarise(rows.coalesce(MAX_POOLED_SUMMARIES), subsets, by), list(subsets), by)
 
 
 def table_moments(df: DataFrame, variables: Variables | Sequence[str]) -> Moments:
     """The moments of the rows in which no variable is missing. Their size depends on the width alone."""
     variables = Variables.of(df, variables)
-    rows = pooled_moments(df, {"moments": variables}).collect()
-    return Moments.from_row(rows[0]["moments"]) if rows else Moments.empty(len(variables.names))
+    width = len(variables.names)
+    found = pooled_moments(variables.pack(df), {"moments": range(width)}).collect()
+    return Moments.from_row(found[0]["moments"]) if found else Moments.empty(width)
 
 
 def merge_moments(summaries: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -119,11 +146,6 @@ def merge_moments(summaries: DataFrame, columns: Sequence[str], keys: Sequence[s
     )
 
 
-def _packed(df: DataFrame, blocks: Blocks, keys: Sequence[str]) -> DataFrame:
-    vectors = (f"{Variables.of(df, block).vector} AS {quote(name)}" for name, block in blocks.items())
-    return df.selectExpr(*quoted(keys), *vectors)
-
-
 def _sorted(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.sortWithinPartitions(*quoted(keys)) if keys else df
 
@@ -132,29 +154,19 @@ def _schema(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> str:
     return keyed_schema(df, keys, ", ".join(f"{quote(name)} {MOMENTS_TYPE}" for name in columns))
 
 
-def _summarise(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def _summarise(rows: DataFrame, subsets: Subsets, keys: Sequence[str]) -> DataFrame:
     def summaries(batches: Batches) -> Batches:
         for batch in batches:
-            bounds = run_bounds(batch, keys)
-            moments = {name: _run_moments(to_matrix(batch[name]), bounds).to_arrow() for name in columns}
+            values, bounds = to_matrix(batch["values"]), run_bounds(batch, keys)
+            moments = {name: Moments.of_runs(values.take(at, 1), bounds).to_arrow() for name, at in subsets.items()}
             yield keyed_batch(batch, keys, bounds[:-1], **moments)
 
+    columns = list(subsets)
     return _sorted(rows, keys).mapInArrow(
         lambda batches: _merge_runs(summaries(batches), columns, keys), _schema(rows, columns, keys)
     )
 
 
-def _run_moments(values: np.ndarray, bounds: np.ndarray) -> Moments:
-    count, width = len(bounds) - 1, values.shape[1]
-    result = Moments(np.empty(count, np.int64), np.empty((count, width)), np.empty((count, width, width)))
-    for chosen, stack in stacks(values, bounds):
-        complete = ~np.isnan(stack).any(axis=1)
-        result.n[chosen] = complete.sum(-1)
-        result.mean[chosen], deviations = centre(stack, complete[:, None, :])
-        result.scatter[chosen] = deviations @ deviations.mT
-    return result
-
-
 def _merge_runs(batches: Batches, columns: Sequence[str], keys: Sequence[str]) -> Batches:
     """Merge sorted summaries as they stream by, holding back only that of the last key seen."""
     held: list[pa.RecordBatch] = []

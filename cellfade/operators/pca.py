@@ -8,53 +8,45 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellfade.functions.sql import integers, is_finite, number, quote, quoted, texts, total
-from cellfade.operators.batches import local_table, nullable, to_lists
-from cellfade.operators.grouping import FeatureGroup
+from cellfade.operators.batches import local_table, nullable
+from cellfade.operators.grouping import FeatureGroup, all_members
 from cellfade.operators.moments import Moments, keyed_moments, pooled_moments, table_moments
-from cellfade.operators.scores import apply_models, without_scores
+from cellfade.operators.scores import Score, signed, vehicle_scores
 from cellfade.operators.skew import HeavyKeys
+from cellfade.operators.variables import Variables
 from cellfade.schema import READOUT_ID, TARGET, VEHICLE
 
-# Entries of a direction that are this close in magnitude are tied.
-_TIE = 1e-9
 
+def leading_direction(scatter: np.ndarray) -> np.ndarray:
+    """The unit direction of greatest variance of stacked scatter matrices; its largest entry is positive."""
+    return signed(np.linalg.eigh(np.nan_to_num(scatter)).eigenvectors[..., -1])
 
-def leading_components(scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The unit direction of greatest variance of stacked scatter matrices, and its share of the variance.
 
-    The direction's largest entry, or the first of those tied, is positive. Without variance the share
-    is NaN.
-    """
+def leading_share(scatter: np.ndarray) -> np.ndarray:
+    """The share of the variance that lies in the leading direction; NaN without variance."""
     scatter = np.nan_to_num(scatter)
-    variances, directions = np.linalg.eigh(scatter)
-    direction = directions[..., -1]
-    size = np.abs(direction)
-    leading = (size >= size.max(-1, keepdims=True) - _TIE).argmax(-1)
     overall = np.trace(scatter, axis1=-2, axis2=-1)
-    share = np.minimum(variances[..., -1] / np.where(overall > 0, overall, np.nan), 1)
-    return direction * np.sign(np.take_along_axis(direction, leading[..., None], -1)), share
+    return np.minimum(np.linalg.eigvalsh(scatter)[..., -1] / np.where(overall > 0, overall, np.nan), 1)
+
+
+def pca_score(group: FeatureGroup) -> Score:
+    """The centred score ``pca_n{size}_{seed}``.
+
+    It is fitted on the vehicle's rows that have all the group's members, and the other rows score null.
+    """
+    members = tuple(sorted(group.members))
+    return Score(group.score_name("pca"), members, lambda moments: (moments.mean, leading_direction(moments.scatter)))
 
 
 def vehicle_pca_scores(
     df: DataFrame, groups: Sequence[FeatureGroup], target: str = TARGET, keys: Sequence[str] = (VEHICLE,)
 ) -> DataFrame:
-    """The feature table: id, vehicle, target and a centred score ``pca_n{size}_{seed}`` per group.
-
-    A group is fitted on the vehicle's rows that have all its members, and the other rows score null.
-    """
-    if not groups:
-        return without_scores(df, keys, target)
-    heavy, blocks = HeavyKeys.find(df, keys), _blocks(groups)
-    models = keyed_moments(df, blocks, heavy).select(
-        *quoted(keys),
-        F.expr(f"concat({', '.join(f'{name}.mean' for name in blocks)}) AS centres"),
-        F.flatten(_components(blocks)["direction"]).alias("factors"),
-    )
-    return apply_models(df, models, heavy, groups, "pca", target)
+    """The feature table: id, vehicle, target and the ``pca_score`` of each group."""
+    return vehicle_scores(df, [pca_score(group) for group in groups], target, keys)
 
 
 def pooled_pca_scores(
@@ -68,7 +60,7 @@ def pooled_pca_scores(
     moments = table_moments(df, columns)
     scores = []
     for name, block in blocks.items():
-        direction, _ = leading_components(moments.select([columns.index(column) for column in block]).scatter)
+        direction = leading_direction(moments.select([columns.index(column) for column in block]).scatter)
         terms = (f"{number(weight)} * {quote(column)}" for weight, column in zip(direction, block))
         scores.append(f"{total(terms)} AS {quote(name)}")
     # A missing value makes its block's score missing. The generator keeps the filter behind the sums.
@@ -84,13 +76,20 @@ def explained_variance(df: DataFrame, groups: Sequence[FeatureGroup]) -> DataFra
             " n_vehicles bigint, mean_share double, min_share double"
         )
         return local_table(df.sparkSession, [], schema)
-    blocks = _blocks(groups)
+    variables = Variables.of(df, all_members(groups))
+    subsets = {f"group_{k}": variables.positions(group.members) for k, group in enumerate(groups)}
+
+    @F.arrow_udf("double")
+    def share(column: pa.Array) -> pa.Array:
+        return nullable(leading_share(Moments.from_arrow(column).scatter))
 
-    def shares(moments: DataFrame) -> DataFrame:
-        return moments.select(F.posexplode_outer(_components(blocks)).alias("group_no", "component"))
+    def components(moments: DataFrame, alias: str) -> DataFrame:
+        per_group = (F.struct(F.col(name)["n"].alias("n"), share(name).alias("share")) for name in subsets)
+        return moments.select(F.posexplode_outer(F.array(*per_group)).alias("group_no", alias))
 
-    per_vehicle = shares(keyed_moments(df, blocks, HeavyKeys.find(df, [VEHICLE])))
-    pooled = shares(pooled_moments(df, blocks)).withColumnRenamed("component", "pooled")
+    heavy = HeavyKeys.find(df, [VEHICLE])
+    per_vehicle = components(keyed_moments(variables.pack(df, [VEHICLE]), subsets, heavy), "component")
+    pooled = components(pooled_moments(variables.pack(df), subsets), "pooled")
     every_group = local_table(df.sparkSession, zip(range(len(groups))), "group_no int")
     return (
         per_vehicle.unionByName(pooled, allowMissingColumns=True)
@@ -107,20 +106,3 @@ def explained_variance(df: DataFrame, groups: Sequence[FeatureGroup]) -> DataFra
         )
         .drop("group_no")
     )
-
-
-def _blocks(groups: Sequence[FeatureGroup]) -> dict[str, Sequence[str]]:
-    return {f"group_{position}": group.members for position, group in enumerate(groups)}
-
-
-def _components(moments_columns: Sequence[str]) -> Column:
-    """An array with the row count, leading direction and kept share of each moments column."""
-
-    @F.arrow_udf("struct<n: bigint, direction: array<double>, share: double>")
-    def leading(column: pa.Array) -> pa.Array:
-        moments = Moments.from_arrow(column)
-        direction, share = leading_components(moments.scatter)
-        fields = [column.field("n"), to_lists(direction), nullable(share)]
-        return pa.StructArray.from_arrays(fields, ["n", "direction", "share"])
-
-    return F.array(*map(leading, moments_columns))

@@ -1,63 +1,68 @@
 """Compressing each feature group by one-component partial least squares, fitted per vehicle.
 
 With one target, the weights of the first component are the members' correlations with the target,
-scaled to unit length. A model therefore needs only aggregates, and all groups share one pass.
+scaled to unit length. A model therefore needs only moments, and all groups share one pass.
 """
 
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellfade.errors import require_numeric
 from cellfade.functions.sql import array_sum, doubles, finite, is_complete, quote, quoted, text, texts
-from cellfade.functions.statistics import pearson, varies
+from cellfade.operators.batches import Batches, keyed_schema, local_table, to_lists, with_columns
 from cellfade.operators.grouping import FeatureGroup, all_members
-from cellfade.operators.scores import apply_models, without_scores
+from cellfade.operators.moments import Moments, keyed_moments
+from cellfade.operators.scores import Score, signed, vehicle_scores
 from cellfade.operators.skew import HeavyKeys, lookup_join
-from cellfade.operators.variables import melt_against
+from cellfade.operators.variables import Variables
 from cellfade.schema import TARGET, VEHICLE
 
-# Correlations up to this size are rounding noise, and weights this close to each other are tied.
+# Correlations up to this size are rounding noise.
 NOISE = 1e-9
 
 
+class _Fit(NamedTuple):
+    """One group in a stack of vehicles. The other fields hold where ``status`` is 'fitted'."""
+
+    status: np.ndarray
+    mean: np.ndarray
+    stddev: np.ndarray
+    weight: np.ndarray
+
+
+def pls_score(group: FeatureGroup, target: str = TARGET) -> Score:
+    """The score ``pls_n{size}_{seed}``: the weighted sum of the members' z-scores within the vehicle.
+
+    A vehicle with a constant target scores 0, and one that cannot be fitted for another reason keeps
+    the raw value of the seed.
+    """
+    members = sorted(group.members)
+    return Score(group.score_name("pls"), (*members, target), partial(_centres_and_factors, members.index(group.seed)))
+
+
 def pls_scores(
     df: DataFrame, groups: Sequence[FeatureGroup], target: str = TARGET, keys: Sequence[str] = (VEHICLE,)
 ) -> DataFrame:
-    """The feature table: id, vehicle, target and a column ``pls_n{size}_{seed}`` per group.
-
-    A score is the weighted sum of the members' z-scores within the vehicle. A vehicle with a constant
-    target scores 0, and one that cannot be fitted for another reason keeps the raw value of the seed.
-    Rows without an id take part in the fit but are not returned.
-    """
-    if not groups:
-        return without_scores(df, keys, target)
-    heavy = HeavyKeys.find(df, keys)
-    factor = """
-        CASE WHEN status = 'fitted' THEN try_divide(weight, stddev_value)
-             WHEN status != 'constant_target' AND member = seed THEN 1D END
-    """
-    terms = f"struct(variable_no, IF(status = 'fitted', mean_value, 0D) AS centre, {factor} AS factor)"
-    models = (
-        _fit(df, groups, target, heavy)
-        .groupBy(*quoted(keys))
-        .agg(F.expr(f"sort_array(collect_list({terms})) AS terms"))
-        .selectExpr(*quoted(keys), "terms.centre AS centres", "terms.factor AS factors")
-    )
-    return apply_models(df, models, heavy, groups, "pls", target)
+    """The feature table: id, vehicle, target and the ``pls_score`` of each group."""
+    return vehicle_scores(df, [pls_score(group, target) for group in groups], target, keys)
 
 
 def pls_models(df: DataFrame, groups: Sequence[FeatureGroup], target: str = TARGET) -> DataFrame:
     """The fitted models: per vehicle and member, its mean, sample deviation and weight."""
-    fits = _fit(df, groups, target, HeavyKeys.find(df, [VEHICLE])).where("status = 'fitted'")
-    return fits.select(VEHICLE, "member", "seed", "n_rows", "mean_value", "stddev_value", "weight")
+    fits = _fits(df, groups, target).where("status = 'fitted'")
+    per_member = fits.selectExpr(VEHICLE, "seed", "n_rows", "inline(arrays_zip(member, mean_value, stddev_value, weight))")
+    return per_member.select(VEHICLE, "member", "seed", "n_rows", "mean_value", "stddev_value", "weight")
 
 
 def pls_outcomes(df: DataFrame, groups: Sequence[FeatureGroup], target: str = TARGET) -> DataFrame:
     """Per seed and ``status``, how many vehicles and rows were fitted or why they were not."""
-    fits = _fit(df, groups, target, HeavyKeys.find(df, [VEHICLE])).where("member = seed")
-    return fits.groupBy("seed", "status").agg(F.expr("count(*) AS n_vehicles"), F.expr("sum(n_rows) AS n_rows"))
+    outcomes = _fits(df, groups, target).groupBy("seed", "status")
+    return outcomes.agg(F.count("*").alias("n_vehicles"), F.sum("n_rows").alias("n_rows"))
 
 
 def score_with_models(
@@ -88,39 +93,65 @@ def score_with_models(
     )
 
 
-def _fit(df: DataFrame, groups: Sequence[FeatureGroup], target: str, heavy: HeavyKeys) -> DataFrame:
-    """One row per vehicle and member, with the ``status`` of its group and its part of the model."""
-    keys, members = quoted(heavy.keys), all_members(groups)
-    require_numeric(df, [target, *members], "the readout table")
-    seeds = [group.seed for group in groups for _ in group.members]
-    rows = heavy.clustered(df.select(*quoted(dict.fromkeys([*heavy.keys, target, *members]))))
-    statistics = (
-        melt_against(rows, members, target, heavy.keys)
-        .groupBy(*keys, "variable_no")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(x) AS n_complete"),
-            F.expr(f"IF({varies('x')}, avg(x), min(x)) AS mean_value"),
-            F.expr(f"IF({varies('x')}, stddev_samp(x), 0D) AS stddev_value"),
-            F.expr(f"coalesce({pearson('x', 'y')}, 0D) AS r"),
-            F.expr(f"{varies('y')} AS target_varies"),
-        )
-        .selectExpr("*", f"{texts(members)}[variable_no] AS member", f"{texts(seeds)}[variable_no] AS seed")
+def _fit(moments: Moments) -> _Fit:
+    """Fit a group from the moments of its members and, last, the target."""
+    spread = np.sqrt(np.diagonal(moments.scatter, axis1=1, axis2=2))
+    scale = spread[:, :-1] * spread[:, -1:]
+    r = moments.scatter[:, :-1, -1] / np.where(scale > 0, scale, np.inf)
+    obstacles = {
+        "too_few_rows": moments.n + moments.skipped < 2,
+        "missing_values": moments.skipped > 0,
+        "constant_target": spread[:, -1] == 0,
+        "no_signal": ~(np.abs(r) > NOISE).any(axis=1),
+    }
+    return _Fit(
+        status=np.select(list(obstacles.values()), list(obstacles), "fitted"),
+        mean=moments.mean[:, :-1],
+        stddev=spread[:, :-1] / np.sqrt(np.maximum(moments.n - 1, 1))[:, None],
+        weight=signed(r / np.maximum(np.linalg.norm(r, axis=1, keepdims=True), NOISE)),
+    )
+
+
+def _centres_and_factors(seed: int, moments: Moments) -> tuple[np.ndarray, np.ndarray]:
+    fit = _fit(moments)
+    fitted = fit.status == "fitted"
+    factors = np.full_like(moments.mean, np.nan)
+    factors[fitted, :-1] = (fit.weight / np.where(fit.stddev > 0, fit.stddev, np.nan))[fitted]
+    factors[~fitted & (fit.status != "constant_target"), seed] = 1
+    return np.where(fitted[:, None], moments.mean, 0), factors
+
+
+def _fits(df: DataFrame, groups: Sequence[FeatureGroup], target: str) -> DataFrame:
+    """One row per vehicle and group: its ``seed``, ``status`` and ``n_rows``, and arrays over its members."""
+    columns = [*all_members(groups), target]
+    require_numeric(df, columns, "the readout table")
+    variables, members = Variables.of(df, columns), [sorted(group.members) for group in groups]
+    subsets = {f"group_{k}": variables.positions([*names, target]) for k, names in enumerate(members)}
+
+    def fit_groups(batches: Batches) -> Batches:
+        for batch in batches:
+            for group_no, name in enumerate(subsets):
+                moments = Moments.from_arrow(batch[name])
+                fit = _fit(moments)
+                fields = {
+                    "group_no": np.full(batch.num_rows, group_no, dtype=np.int32),
+                    "status": fit.status,
+                    "n_rows": moments.n + moments.skipped,
+                    "mean_value": to_lists(fit.mean),
+                    "stddev_value": to_lists(fit.stddev),
+                    "weight": to_lists(fit.weight),
+                }
+                yield with_columns(batch, [VEHICLE], fields)
+
+    arrays = "mean_value array<double>, stddev_value array<double>, weight array<double>"
+    schema = keyed_schema(df, [VEHICLE], f"group_no int, status string, n_rows bigint, {arrays}")
+    if groups:
+        moments = keyed_moments(variables.pack(df, [VEHICLE]), subsets, HeavyKeys.find(df, [VEHICLE]))
+        fits = moments.mapInArrow(fit_groups, schema)
+    else:
+        fits = local_table(df.sparkSession, [], schema)
+    return fits.selectExpr(
+        "*",
+        f"{texts(group.seed for group in groups)}[group_no] AS seed",
+        f"CAST(array({', '.join(map(texts, members))}) AS ARRAY<ARRAY<STRING>>)[group_no] AS member",
     )
-    # These windows hold one row per member of a group, however many readouts the vehicle has.
-    group = Window.partitionBy(*keys, "seed")
-    status = f"""
-        CASE WHEN n_rows < 2 THEN 'too_few_rows'
-             WHEN fewest_complete < n_rows THEN 'missing_values'
-             WHEN NOT target_varies THEN 'constant_target'
-             WHEN strongest <= {NOISE} THEN 'no_signal'
-             ELSE 'fitted' END
-    """
-    leading_sign = F.expr(f"min_by(signum(r), IF(abs(r) >= strongest - {NOISE} * length, member, NULL))")
-    return statistics.withColumns(
-        {
-            "fewest_complete": F.min("n_complete").over(group),
-            "strongest": F.expr("max(abs(r))").over(group),
-            "length": F.sqrt(F.expr("sum(r * r)").over(group)),
-        }
-    ).withColumns({"status": F.expr(status), "weight": F.expr("try_divide(r, length)") * leading_sign.over(group)})

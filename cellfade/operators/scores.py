@@ -1,49 +1,129 @@
-"""Feature tables: one score column per group, from linear models fitted per vehicle."""
+"""Feature tables: one score column per group, from linear models fitted per vehicle.
 
-import itertools
-from collections.abc import Sequence
+An ordinary vehicle's rows meet in one task, which fits and scores all its groups at once, so the whole
+table costs one shuffle and no join. A vehicle with more rows than ``group_row_limit`` is fitted from
+the merged moments of its pieces, and its rows are scored where they lie.
+"""
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cellfade.functions.sql import doubles, finite, quote, quoted, texts, total
-from cellfade.operators.grouping import FeatureGroup, all_members
-from cellfade.operators.skew import HeavyKeys
-from cellfade.operators.variables import numeric_columns
+from cellfade.errors import require_numeric
+from cellfade.functions.sql import doubles, quoted, texts
+from cellfade.operators.batches import (
+    Batches,
+    keyed_schema,
+    nullable,
+    run_bounds,
+    to_lists,
+    to_matrix,
+    uncut,
+    with_columns,
+)
+from cellfade.operators.moments import Moments, keyed_moments
+from cellfade.operators.skew import HeavyKeys, in_key_order
+from cellfade.operators.variables import Variables, numeric_columns
 from cellfade.schema import READOUT_ID, TARGET, VEHICLE
 
+# Entries of a direction that are this close in magnitude are tied.
+_TIE = 1e-9
 
-def apply_models(
-    df: DataFrame, models: DataFrame, heavy: HeavyKeys, groups: Sequence[FeatureGroup], method: str, target: str
-) -> DataFrame:
-    """Score every row that has an id with the model of its vehicle, in one join for all groups.
 
-    ``models`` has a row per vehicle with the arrays ``centres`` and ``factors`` over the members of
-    all groups. A score is the sum of factor * (value - centre) over the members that have a factor.
+@dataclass(frozen=True)
+class Score:
+    """A score column: the sum of factor * (value - centre) over ``columns``.
+
+    ``fit`` turns the stacked moments of the columns into each vehicle's centres and factors. A column
+    whose factor is NaN takes no part; if any other is missing in a row, so is the score.
     """
-    position = itertools.count()
 
-    def term(member: str, k: int) -> str:
-        return f"IF(get(factors, {k}) IS NULL, 0D, get(factors, {k}) * ({quote(member)} - get(centres, {k})))"
+    name: str
+    columns: tuple[str, ...]
+    fit: Callable[[Moments], tuple[np.ndarray, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """The steps that tasks run on rows of ``labels`` and ``values``, the first of which is the target.
 
-    sums = {
-        quote(group.score_name(method)): total([term(member, next(position)) for member in group.members])
-        for group in groups
-    }
-    labels = _labels(heavy.keys, target)
-    rows = df.where(f"{READOUT_ID} IS NOT NULL").selectExpr(*labels, *quoted(dict.fromkeys(all_members(groups))))
-    return (
-        heavy.join(rows, models, "left")
-        .selectExpr(*labels, *(f"{value} AS {name}" for name, value in sums.items()))
-        .selectExpr(*labels, *(f"{finite(name)} AS {name}" for name in sums))
-    )
+    ``positions`` says where each score's columns stand among the values. A score's moments, and then
+    its model, the centres followed by the factors, travel in a column of the score's name.
+    """
 
+    scores: Sequence[Score]
+    positions: dict[str, list[int]]
+    keys: Sequence[str]
+    labels: Sequence[str]
+    target: str
+
+    def fit_and_apply(self, sorted_rows: Batches) -> Batches:
+        for batch in uncut(sorted_rows, self.keys):
+            values, bounds = to_matrix(batch["values"]), run_bounds(batch, self.keys)
+            moments = {name: Moments.of_runs(values.take(at, 1), bounds) for name, at in self.positions.items()}
+            models = {name: model.repeat(np.diff(bounds), axis=0) for name, model in self._models(moments).items()}
+            yield self._scored(batch, values, models)
+
+    def fit(self, summaries: Batches) -> Batches:
+        for batch in summaries:
+            models = self._models({name: Moments.from_arrow(batch[name]) for name in self.positions})
+            yield with_columns(batch, self.keys, {name: to_lists(model) for name, model in models.items()})
+
+    def apply(self, rows_with_models: Batches) -> Batches:
+        for batch in rows_with_models:
+            models = {name: to_matrix(batch[name]) for name in self.positions}
+            yield self._scored(batch, to_matrix(batch["values"]), models)
+
+    def _models(self, moments: dict[str, Moments]) -> dict[str, np.ndarray]:
+        return {score.name: np.hstack(score.fit(moments[score.name])) for score in self.scores}
+
+    def _scored(self, batch: pa.RecordBatch, values: np.ndarray, models: dict[str, np.ndarray]) -> pa.RecordBatch:
+        results = {self.target: nullable(values[:, 0])}
+        for name, at in self.positions.items():
+            centres, factors = np.hsplit(models[name], 2)
+            terms = factors * (values.take(at, 1) - centres)
+            results[name] = nullable(np.where(np.isnan(factors), 0, terms).sum(axis=1))
+        return with_columns(batch, self.labels, results)
+
+
+def vehicle_scores(
+    df: DataFrame, scores: Sequence[Score], target: str = TARGET, keys: Sequence[str] = (VEHICLE,)
+) -> DataFrame:
+    """The feature table: id, vehicle, target and the scores, with missing values as null.
 
-def without_scores(df: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
-    """The feature table for no groups at all."""
-    return df.where(f"{READOUT_ID} IS NOT NULL").selectExpr(*_labels(keys, target))
+    Rows without an id take part in the fit but are not returned.
+    """
+    columns = list(dict.fromkeys([target, *(column for score in scores for column in score.columns)]))
+    require_numeric(df, columns, "the readout table")
+    variables, heavy = Variables.of(df, columns), HeavyKeys.find(df, keys)
+    labels = list(dict.fromkeys([*(key for key in keys if key != VEHICLE), READOUT_ID, *keys]))
+    positions = {score.name: variables.positions(score.columns) for score in scores}
+    scorer = _Scorer(scores, positions, keys, labels, target)
+
+    schema = keyed_schema(df, labels, ", ".join(f"{name} double" for name in quoted([target, *positions])))
+    ordinary, large = heavy.split(variables.pack(df, labels))
+    table = in_key_order(ordinary, keys).mapInArrow(scorer.fit_and_apply, schema)
+    if large is not None:
+        if scores:
+            model_schema = keyed_schema(df, keys, ", ".join(f"{name} array<double>" for name in quoted(positions)))
+            models = keyed_moments(large, positions, heavy).mapInArrow(scorer.fit, model_schema)
+            large = heavy.join_heavy(large, models, "left")
+        table = table.union(large.mapInArrow(scorer.apply, schema))
+    return table.where(f"{READOUT_ID} IS NOT NULL")
+
+
+def signed(directions: np.ndarray) -> np.ndarray:
+    """Turn each unit direction so that its largest entry, or the first of those tied, is positive."""
+    size = np.abs(directions)
+    leading = (size >= size.max(-1, keepdims=True) - _TIE).argmax(-1)
+    return np.where(np.take_along_axis(directions, leading[..., None], -1) < 0, 0 - directions, directions)
 
 
 def score_columns(features: DataFrame, target: str = TARGET) -> list[str]:
+    """The names of a feature table's scores."""
     return numeric_columns(features, exclude=[target])
 
 
@@ -53,9 +133,3 @@ def long_scores(features: DataFrame, target: str = TARGET) -> DataFrame:
     labels = quoted(column for column in features.columns if column not in names)
     scores = features.selectExpr(*labels, f"posexplode({doubles(quoted(names))}) AS (group_no, score)")
     return scores.selectExpr(*labels, f"{texts(names)}[group_no] AS feature", "score")
-
-
-def _labels(keys: Sequence[str], target: str) -> list[str]:
-    outer = [key for key in keys if key != VEHICLE]
-    names = quoted(dict.fromkeys([*outer, READOUT_ID, *keys]))
-    return [*names, f"{finite(f'double({quote(target)})')} AS {quote(target)}"]

@@ -20,6 +20,9 @@ MAX_SALTS = 65_536
 
 SALT = "_salt"
 
+# Hashing every column of a wide row would cost more than shuffling it.
+_SALT_COLUMNS = 6
+
 
 def group_row_limit(spark: SparkSession) -> int:
     """The most rows of one key that are handled together; a key with more is split."""
@@ -63,18 +66,19 @@ class HeavyKeys:
         return (self.heaviest if self.are_few else self.every).drop("_key_rows")
 
     def total_rows(self) -> int:
+        """The rows of all heavy keys together."""
         return sum(self.row_counts) if self.are_few else self.every.agg(F.sum("_key_rows")).first()[0]
 
     def salted(self, df: DataFrame) -> DataFrame:
         """Add ``SALT``, which is 0 for ordinary keys and cuts a heavy key into pieces of ``limit`` rows.
 
-        The salt depends on the row's content and its input partition but not on the order of rows, so
-        a task that is run again sends every row to the same place, and copies of a row still spread.
+        The salt depends on the row's first columns and its input partition but not on the order of rows,
+        so a task that is run again sends every row to the same place, and copies of a row still spread.
         """
         if not self:
             return df.withColumn(SALT, F.lit(0))
         content = quoted(field.name for field in df.schema if not isinstance(field.dataType, MapType))
-        spot = f"xxhash64({', '.join(content)}, spark_partition_id())"
+        spot = f"xxhash64({', '.join(content[:_SALT_COLUMNS])}, spark_partition_id())"
         salt = f"IF(_key_rows IS NULL, 0, int(pmod({spot}, {self._pieces})))"
         return self._counted(df).withColumn(SALT, F.expr(salt)).drop("_key_rows")
 
@@ -127,7 +131,16 @@ def lookup_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     return HeavyKeys.find(df, keys).join(df, lookup, how)
 
 
+def in_key_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the rows of each key together, one key after the other. No key may be heavy."""
+    return df.repartition(*quoted(keys)).sortWithinPartitions(*quoted(keys))
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of costly per-row work if the input has fewer files than there are cores."""
+    """Give every core a share of costly per-row work if the input is a few small files.
+
+    A larger input has enough tasks already and is not shuffled.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df._jdf.inputFiles()) < cores else df
+    is_small = df.rdd.getNumPartitions() <= cores and len(df.inputFiles()) < cores
+    return df.repartition(cores) if is_small else df

@@ -25,9 +25,13 @@ class Variables:
         require_numeric(df, variables)
         return cls(tuple(variables), doubles(quoted(variables)))
 
-    def name_at(self, position: str) -> str:
-        """SQL for the name of the variable at a position, counted from 0."""
-        return f"{texts(self.names)}[{position}]"
+    def pack(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The ``keep`` columns of ``df`` and the variables as the array ``values``."""
+        return df.selectExpr(*quoted(keep), f"{self.vector} AS values")
+
+    def positions(self, names: Iterable[str]) -> list[int]:
+        """Where the named variables stand in the array."""
+        return [self.names.index(name) for name in names]
 
 
 def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:

@@ -55,7 +55,7 @@ def estimate_field_matrix(
     variables = [target, *BIN_COLUMNS]
     field = READOUTS.read(spark, readouts, needs=variables)
     sample = Table(spark, output, "sampled_vehicles").write(sample_vehicles(field, one_in, at_least))
-    packed = field.selectExpr(VEHICLE, f"{Variables.of(field, variables).vector} AS values")
+    packed = Variables.of(field, variables).pack(field, [VEHICLE])
     matrix = mean_correlation(
         lookup_join(packed, sample, [VEHICLE], "left_semi"), Variables(tuple(variables), "values"), "spearman"
     )

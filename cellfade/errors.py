@@ -7,7 +7,7 @@ from pyspark.sql.types import NumericType
 
 
 class InputError(ValueError):
-    """An input lacks a column that the job needs, or holds it with the wrong type."""
+    """An input is absent, lacks a column that the job needs, or holds it with the wrong type."""
 
 
 class SetupError(RuntimeError):

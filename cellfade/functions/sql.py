@@ -13,6 +13,7 @@ def quote(name: str) -> str:
 
 
 def quoted(names: Iterable[str]) -> list[str]:
+    """Column names as identifiers."""
     return [quote(name) for name in names]
 
 
@@ -66,6 +67,11 @@ def is_complete(values: str) -> str:
     return f"(array_contains({values}, -{INFINITY}) <=> false AND array_max({values}) < {INFINITY})"
 
 
+def finite_elements(values: str) -> str:
+    """The array with null for each missing element. Most arrays have none and are not rebuilt."""
+    return f"IF({is_complete(values)}, {values}, transform({values}, item -> {finite('item')}))"
+
+
 def n_missing(values: str) -> str:
     """The number of missing elements in an array."""
     return f"IF({is_complete(values)}, 0, size({values}) - size(filter({values}, item -> {is_finite('item')})))"
@@ -93,9 +99,5 @@ def sum_of_present(values: Iterable[str]) -> str:
 
 
 def array_sum(values: str) -> str:
+    """The sum of an array's elements; null if one is."""
     return f"aggregate({values}, 0D, (partial, item) -> partial + item)"
-
-
-def dot(left: str, right: str) -> str:
-    """The inner product of two arrays; null if an element is."""
-    return array_sum(f"zip_with({left}, {right}, (a, b) -> a * b)")

@@ -12,6 +12,8 @@ from cellfade.functions.sql import quote
 
 Batches = Iterator[pa.RecordBatch]
 
+_SLICE_BYTES = 1 << 20
+
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a DataFrame that lives in the plan, so that reading it starts no Python worker."""
@@ -41,14 +43,9 @@ def key_of(batch: pa.RecordBatch, keys: Sequence[str], row: int = 0) -> tuple:
     return tuple(batch[key][row].as_py() for key in keys)
 
 
-def flat(lists: pa.ListArray) -> np.ndarray:
-    """The elements of all lists, end to end."""
-    return lists.flatten().to_numpy(zero_copy_only=False)
-
-
 def to_matrix(lists: pa.ListArray) -> np.ndarray:
     """Equally long lists of doubles as rows of a matrix, with NaN for every missing value."""
-    values = flat(lists)
+    values = lists.flatten().to_numpy(zero_copy_only=False)
     return np.where(np.isfinite(values), values, np.nan).reshape(len(lists), -1)
 
 
@@ -78,6 +75,14 @@ def run_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def sliced(batches: Batches) -> Batches:
+    """Cut batches into slices whose arrays, and the copies that arithmetic makes of them, stay in cache."""
+    for batch in batches:
+        n_rows = max(1, batch.num_rows * _SLICE_BYTES // max(batch.nbytes, 1))
+        for start in range(0, batch.num_rows, n_rows):
+            yield batch.slice(start, n_rows)
+
+
 def uncut(batches: Batches, keys: Sequence[str]) -> Batches:
     """Move the borders of sorted batches so that none falls inside a run of equal keys."""
     held: list[pa.RecordBatch] = []

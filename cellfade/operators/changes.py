@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellfade.functions.sql import quoted
+from cellfade.functions.sql import finite, quoted, sum_of_present
 from cellfade.operators.skew import HeavyKeys, lookup_join
-from cellfade.schema import READOUT_ID, VEHICLE
+from cellfade.schema import READOUT_ID, SOC_TIME, TARGET, VEHICLE
 
 HAS_ID = f"{READOUT_ID} IS NOT NULL"
 IS_WITHDRAWAL = "change_type <=> 'delete'"
@@ -58,6 +58,18 @@ def live_rows(readouts: DataFrame) -> DataFrame:
     return readouts.where(f"NOT {IS_WITHDRAWAL}").drop("change_type")
 
 
+def change_listing(readouts: DataFrame) -> DataFrame:
+    """A short listing of readouts under a feed: health, recorded time and the change that each comes from."""
+    return readouts.selectExpr(
+        READOUT_ID,
+        VEHICLE,
+        "readout_time",
+        f"{finite(TARGET)} AS {TARGET}",
+        f"{sum_of_present(SOC_TIME.columns)} AS soc_seconds",
+        "update_id",
+    )
+
+
 def touched_vehicles(readouts: DataFrame, feed: DataFrame) -> DataFrame:
     """The vehicles that lose or gain a row through the feed; a readout that moves touches two."""
     winners = winning_changes(feed.select(READOUT_ID, VEHICLE, "update_id", "change_type"))

@@ -78,7 +78,8 @@ class CorrelationMatrix:
     def cells(self) -> DataFrame:
         """The entries with the names ``var_i`` and ``var_j`` in place of the positions."""
         names = texts(self.variables)
-        columns = (f"{names}[{name}] AS var_{name}" if name in ("i", "j") else quote(name) for name in self.entries.columns)
+        labels = {"i": f"{names}[i] AS var_i", "j": f"{names}[j] AS var_j"}
+        columns = (labels.get(column, quote(column)) for column in self.entries.columns)
         return self.entries.selectExpr(*columns)
 
     def with_r(self, expression: str) -> "CorrelationMatrix":

@@ -23,6 +23,7 @@ from cellfade.operators.batches import (
     local_table,
     run_bounds,
     runs,
+    sliced,
     stacks,
     to_lists,
     to_matrix,
@@ -48,7 +49,7 @@ def correlation_arrays(df: DataFrame, pairs: NamePairs, method: str, keys: Seque
     numbered = Pairs(*np.array([(position[left], position[right]) for left, right in pairs]).T)
 
     def correlate_vehicles(batches: Batches) -> Batches:
-        for batch in uncut(batches, keys):
+        for batch in uncut(sliced(batches), keys):
             bounds = run_bounds(batch, keys)
             for chosen, stack in stacks(to_matrix(batch["values"]), bounds, WORK_SIZE // len(numbered)):
                 r, n_rows = correlate(method, stack, numbered), pair_counts(stack, numbered)
@@ -111,7 +112,7 @@ def mean_correlation(
 
     def add_up(batches: Batches) -> Batches:
         upper = np.triu_indices(width)
-        for _, parts in itertools.groupby(runs(uncut(batches, vehicle), by), lambda part: key_of(part, by)):
+        for _, parts in itertools.groupby(runs(uncut(sliced(batches), vehicle), by), lambda part: key_of(part, by)):
             totals = MatrixTotals(method, width)
             for part in parts:
                 for _, stack in stacks(to_matrix(part["values"]), run_bounds(part, vehicle)):

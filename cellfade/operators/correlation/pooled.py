@@ -8,17 +8,16 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellfade.functions.sql import is_complete, numbers
 from cellfade.functions.statistics import correlation_from_sums
-from cellfade.operators.batches import Batches, to_lists, to_matrix
 from cellfade.operators.correlation.large_groups.blocks import RowBlocks, Sizes, range_numbers
 from cellfade.operators.correlation.large_groups.spearman import complete_spearman_sums
 from cellfade.operators.correlation.matrix import CorrelationMatrix, pair_numbers
 from cellfade.operators.correlation.pairs import Pairs
-from cellfade.operators.moments import table_moments
+from cellfade.operators.moments import Moments, table_moments
 from cellfade.operators.skew import group_row_limit, spread
 from cellfade.operators.variables import Variables
 
@@ -29,7 +28,7 @@ def pooled_correlation(
     """The exact Pearson or Spearman matrix, and ``n_rows``, the number of complete rows."""
     variables = Variables.of(df, variables)
     if method == "pearson":
-        return _pearson(df, variables)
+        return _from_moments(df.sparkSession, table_moments(df, variables), variables)
     if method == "spearman":
         return _spearman(df, variables)
     raise ValueError(f"a pooled matrix takes the method pearson or spearman, not {method!r}")
@@ -45,21 +44,22 @@ def approximate_spearman(
     keeps it apart from every other value.
     """
     variables = Variables.of(df, variables)
-    rows = spread(_complete_rows(df, variables))
     shares = numbers((np.arange(n_quantiles) + 0.5) / n_quantiles)
     sketches = (
-        rows.selectExpr("posexplode_outer(values) AS (variable_no, value)")
+        _complete_rows(df, variables)
+        .selectExpr("posexplode_outer(values) AS (variable_no, value)")
         .groupBy("variable_no")
-        .agg(F.expr(f"percentile_approx(value, {shares}, {4 * n_quantiles})"))
+        .agg(F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("value", 4 * n_quantiles), F.expr(shares)))
     )
     quantiles = [np.array(points) for _, points in sorted(sketches.collect())]
 
-    def rank(batches: Batches) -> Batches:
-        for batch in batches:
-            ranks = [range_numbers(*axis) for axis in zip(quantiles, to_matrix(batch["values"]).T)]
-            yield pa.record_batch({"ranks": to_lists(np.column_stack(ranks).astype(float))})
+    def rank(values: np.ndarray) -> np.ndarray:
+        ranks = np.zeros_like(values)
+        for position, points in enumerate(quantiles):
+            ranks[:, position] = range_numbers(points, values[:, position])
+        return np.where(np.isnan(values), np.nan, ranks)
 
-    return _pearson(rows.mapInArrow(rank, "ranks array<double>"), Variables(variables.names, "ranks"))
+    return _from_moments(df.sparkSession, table_moments(df, variables, rank), variables)
 
 
 def _complete_rows(df: DataFrame, variables: Variables) -> DataFrame:
@@ -67,8 +67,8 @@ def _complete_rows(df: DataFrame, variables: Variables) -> DataFrame:
     return df.selectExpr(f"explode(array({variables.vector})) AS values").where(is_complete("values"))
 
 
-def _pearson(df: DataFrame, variables: Variables) -> CorrelationMatrix:
-    moments, pairs = table_moments(df, variables), Pairs.upper(len(variables.names))
+def _from_moments(spark: SparkSession, moments: Moments, variables: Variables) -> CorrelationMatrix:
+    pairs = Pairs.upper(len(variables.names))
     sums = {
         "pair_no": np.arange(len(pairs)),
         "xy": moments.scatter[pairs.left, pairs.right],
@@ -76,7 +76,7 @@ def _pearson(df: DataFrame, variables: Variables) -> CorrelationMatrix:
         "yy": moments.scatter[pairs.right, pairs.right],
         "n_rows": np.full(len(pairs), moments.n),
     }
-    return _from_sums(df.sparkSession.createDataFrame(pa.table(sums)), variables)
+    return _from_sums(spark.createDataFrame(pa.table(sums)), variables)
 
 
 def _spearman(df: DataFrame, variables: Variables) -> CorrelationMatrix:

@@ -54,10 +54,12 @@ class FeatureGroup:
             raise ValueError(f"the seed {self.seed} must be among the members of its group")
 
     def score_name(self, method: str) -> str:
+        """The name of the column that holds the group's score under a method such as pls."""
         return f"{method}_n{len(self.members)}_{self.seed}"
 
 
 def all_members(groups: Sequence[FeatureGroup]) -> list[str]:
+    """The members of all groups, group by group."""
     return [member for group in groups for member in group.members]
 
 
@@ -120,7 +122,11 @@ def sweep_limits(
         .join(found, list(limits), "left")
         .selectExpr(*limits, "coalesce(groups.seed, array()) AS seeds", "coalesce(groups.size, array()) AS sizes")
         .selectExpr(
-            *limits, "size(seeds) AS n_groups", "aggregate(sizes, 0, (n, size) -> n + size) AS n_grouped", "seeds", "sizes"
+            *limits,
+            "size(seeds) AS n_groups",
+            "aggregate(sizes, 0, (n, size) -> n + size) AS n_grouped",
+            "seeds",
+            "sizes",
         )
     )
 

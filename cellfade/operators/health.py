@@ -6,16 +6,18 @@ A model is a table of one row, so it is saved and loaded like any other table.
 from collections.abc import Mapping, Sequence
 from itertools import compress
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellfade.errors import InputError, require_numeric
-from cellfade.functions.sql import array_sum, counter, dot, finite, is_complete, number, numbers, quote, quoted, total
-from cellfade.operators.batches import local_table
+from cellfade.functions.sql import array_sum, finite, is_complete, number, quote, quoted, total
+from cellfade.operators.batches import local_table, to_matrix
 from cellfade.operators.moments import Moments, pooled_moments, table_moments
 from cellfade.operators.quality import HEALTH_RANGE, is_plausible_health
 from cellfade.operators.regression import fit_pls, fit_ridge, select_forward
-from cellfade.operators.variables import Variables
+from cellfade.operators.variables import Variables, melt
 from cellfade.schema import TARGET, VEHICLE
 
 _MODEL_COLUMNS = "features array<string>, coefficients array<double>, intercept double"
@@ -43,18 +45,14 @@ def train_usage_model(readouts: DataFrame, usage: Variables, penalty: float, tar
     """Ridge regression on the square roots of usage counters, over the rows with a plausible target.
 
     Capacity fades roughly with the square root of time and throughput, which makes the roots close to
-    linear in health. Rows with missing counters take part; see ``_with_roots``.
+    linear in health. Rows with missing counters take part; see ``_roots``.
     """
-    rows = readouts.where(is_plausible_health(quote(target)))
-    means = (
-        rows.selectExpr(f"posexplode({usage.vector}) AS (position, value)")
-        .groupBy("position")
-        .agg(F.expr(f"avg(sqrt({counter('value')}))"))
-    )
+    rows = usage.pack(readouts.where(is_plausible_health(quote(target))), [target])
+    means = melt(rows).where("value >= 0").groupBy("variable_no").agg(F.avg(F.sqrt("value")))
     found = dict(means.collect())
-    typical = [found.get(position) or 0.0 for position in range(len(usage.names))]
-    with_target = Variables((*usage.names, target), f"array_append(roots, double({quote(target)}))")
-    moments = table_moments(_with_roots(rows, usage, typical), with_target)
+    typical = np.array([found.get(position, 0.0) for position in range(len(usage.names))])
+    with_target = Variables((*usage.names, target), f"array_append(values, double({quote(target)}))")
+    moments = table_moments(rows, with_target, lambda xy: np.column_stack([_roots(xy[:, :-1], typical), xy[:, -1]]))
     fit = fit_ridge(moments, penalty)
     # Without training rows, every battery is taken to be as good as new.
     intercept, mean = (fit.intercept, moments.mean[-1]) if moments.n else (HEALTH_RANGE[1],) * 2
@@ -70,10 +68,15 @@ def predict_from_usage(readouts: DataFrame, usage: Variables, model: DataFrame)
     stored = model.first()
     if tuple(stored["features"]) != usage.names:
         raise InputError("the model was trained on other usage counters")
-    estimate = f"{number(stored['intercept'])} + {dot('roots', numbers(stored['coefficients']))}"
-    clipped = f"least(greatest({estimate}, {number(HEALTH_RANGE[0])}), {number(HEALTH_RANGE[1])})"
-    rooted = _with_roots(readouts, usage, stored["typical_roots"])
-    return rooted.withColumn("predicted_soh", F.expr(clipped)).drop("roots")
+    intercept = stored["intercept"]
+    coefficients, typical = np.array(stored["coefficients"]), np.array(stored["typical_roots"])
+
+    @F.arrow_udf("double")
+    def estimate(counters: pa.Array) -> pa.Array:
+        roots = _roots(to_matrix(counters), typical)
+        return pa.array(np.clip(intercept + (roots * coefficients).sum(axis=1), *HEALTH_RANGE))
+
+    return readouts.withColumn("predicted_soh", estimate(F.expr(usage.vector)))
 
 
 def prediction_errors(predictions: DataFrame, baseline: float, target: str = TARGET) -> DataFrame:
@@ -118,7 +121,8 @@ def cross_validate(
             models.append((name, fold, len(chosen), training.n, positions, [*fit.coefficients, -1.0], fit.intercept))
     labels = "feature_set string, fold int, n_features int, n_train bigint"
     # One row per feature set and fold.
-    models = local_table(rows.sparkSession, models, f"{labels}, positions array<int>, weights array<double>, intercept double")
+    terms = "positions array<int>, weights array<double>, intercept double"
+    models = local_table(rows.sparkSession, models, f"{labels}, {terms}")
     error = f"intercept + {array_sum('zip_with(positions, weights, (k, weight) -> values[k] * weight)')}"
     return (
         rows.selectExpr("fold", "explode(array(values)) AS values")
@@ -134,22 +138,14 @@ def cross_validate(
     )
 
 
-def _with_roots(readouts: DataFrame, usage: Variables, typical: Sequence[float]) -> DataFrame:
-    """Add ``roots``, the square roots of the counters.
+def _roots(counters: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    """The square roots of counters laid out as (row, counter).
 
     A missing or negative counter gets its typical root, scaled by how far the row's other counters
     are above or below theirs. A gap thus reads as ordinary use for the battery's age and not as rest.
     """
-    typical = numbers(typical)
-    seen = array_sum("array_compact(known)")
-    expected = array_sum(f"zip_with(known, {typical}, (root, usual) -> IF(root IS NULL, 0D, usual))")
-    has_gap = "array_contains(known, -1D) IS NULL"
-    return (
-        readouts.withColumn("known", F.expr(f"transform({usage.vector}, value -> sqrt({counter('value')}))"))
-        .withColumn("level", F.expr(f"IF({has_gap}, coalesce(try_divide({seen}, {expected}), 1D), NULL)"))
-        .withColumn(
-            "roots",
-            F.expr(f"IF(level IS NULL, known, zip_with(known, {typical}, (root, usual) -> coalesce(root, level * usual)))"),
-        )
-        .drop("known", "level")
-    )
+    known = counters >= 0
+    roots = np.sqrt(np.where(known, counters, 0))
+    seen, expected = (part.sum(axis=1, keepdims=True) for part in (roots, known * typical))
+    level = np.divide(seen, expected, out=np.ones_like(seen), where=expected > 0)
+    return np.where(known, roots, level * typical)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from cellfade.errors import require_numeric
 from cellfade.functions import histograms as expressions
-from cellfade.functions.sql import doubles, finite, number, numbers, quoted, rounded, text
+from cellfade.functions.sql import doubles, finite_elements, number, numbers, quoted, rounded, texts
 from cellfade.peak_model import (
     AMP_FACTOR,
     AMP_MARGIN,
@@ -16,6 +16,7 @@ from cellfade.peak_model import (
     START_ALPHA,
     START_SIGMA,
     STEPS,
+    height,
 )
 from cellfade.schema import FAMILIES, READOUT_ID, VEHICLE, Family, Grid
 
@@ -27,21 +28,29 @@ def histogram_rows(
 ) -> DataFrame:
     """One row per readout and family: ``keep``, ``family``, ``grid``, ``bin_values`` and ``status``."""
     require_numeric(df, (column for family in families for column in family.columns), "the readout table")
-    histograms = ", ".join(
-        f"struct({text(family.name)} AS family, {text(family.grid.name)} AS grid,"
-        f" {doubles(quoted(family.columns))} AS bin_values)"
-        for family in families
+    histograms = ", ".join(doubles(quoted(family.columns)) for family in families)
+    rows = (
+        df.selectExpr(*quoted(keep), f"array({histograms}) AS histograms")
+        .selectExpr(*quoted(keep), "posexplode_outer(histograms) AS (family_no, bin_values)")
+        .selectExpr(
+            *quoted(keep),
+            f"{texts(family.name for family in families)}[family_no] AS family",
+            f"{texts(family.grid.name for family in families)}[family_no] AS grid",
+            "bin_values",
+        )
     )
-    rows = df.selectExpr(*quoted(keep), f"inline(array({histograms}))")
     return rows.selectExpr("*", f"{expressions.status('bin_values')} AS status")
 
 
 def with_totals(rows: DataFrame) -> DataFrame:
     """Turn missing bins to null and add each histogram's ``total``, which is null if it is unusable."""
-    cleaned = f"IF(status = 'unusable', transform(bin_values, y -> {finite('y')}), bin_values)"
     total = expressions.over_bins(lambda k: f"get(bin_values, {k})")
     return rows.selectExpr(
-        *_labels(rows), "grid", f"{cleaned} AS bin_values", "status", f"IF(status = 'unusable', NULL, {total}) AS total"
+        *_labels(rows),
+        "grid",
+        f"{finite_elements('bin_values')} AS bin_values",
+        "status",
+        f"IF(status = 'unusable', NULL, {total}) AS total",
     )
 
 
@@ -64,7 +73,7 @@ def peak_rows(rows: DataFrame) -> DataFrame:
     return (
         with_peak_bins(rows.where("status = 'usable'"))
         .selectExpr(*labels, "grid", "bin_values", "explode_outer(peak_bins) AS bin")
-        .selectExpr(*labels, "grid", "bin", f"{expressions.CENTRES}[bin - 1] AS centre", "bin_values[bin - 1] AS height")
+        .selectExpr("*", f"{expressions.CENTRES}[bin - 1] AS centre", "bin_values[bin - 1] AS height")
         .selectExpr(
             *labels,
             "bin",
@@ -79,17 +88,20 @@ def peak_rows(rows: DataFrame) -> DataFrame:
 
 def start_errors(rows: DataFrame) -> DataFrame:
     """Per usable histogram, ``n_peaks`` and the errors of its curve with every peak still unfitted."""
-    labels = _labels(rows)
-    start = f"""
-        transform(peak_bins, bin -> struct(
-            bin_values[bin - 1] AS amp, centres[bin - 1] AS mean,
-            {number(START_SIGMA)} AS sigma, {number(START_ALPHA)} AS alpha))
+
+    def unit_peaks(grid: Grid) -> str:
+        """An unfitted peak of height 1 in each bin, at all bin centres."""
+        shapes = (height(grid.centres, 1, centre, START_SIGMA, START_ALPHA) for centre in grid.centres)
+        return f"array({', '.join(map(numbers, shapes))})"
+
+    curve = """
+        aggregate(peak_bins, array_repeat(0D, size(bin_values)), (curve, bin) ->
+            zip_with(curve, unit_peaks[bin - 1], (y, unit) -> y + unit * bin_values[bin - 1]))
     """
     curves = (
         with_peak_bins(rows.where("status = 'usable'"))
-        .selectExpr("*", f"{expressions.CENTRES} AS centres")
-        .selectExpr("*", f"{start} AS peaks")
-        .selectExpr(*labels, "size(peaks) AS n_peaks", "bin_values", f"{expressions.curve('peaks', 'centres')} AS curve")
+        .selectExpr("*", f"{expressions.by_grid(unit_peaks)} AS unit_peaks")
+        .selectExpr(*_labels(rows), "size(peak_bins) AS n_peaks", "bin_values", f"{curve} AS curve")
     )
     return curve_errors(curves)
 

@@ -53,11 +53,13 @@ def increment_correlations(readouts: DataFrame, counters: Sequence[str], target:
         .selectExpr("before", f"after[{last}] - before[{last}] AS health_change", f"slice(after, 1, {last}) AS after")
         .selectExpr("before", "health_change", "posexplode_outer(after) AS (variable_no, value)")
         .selectExpr("variable_no", "health_change", "value - before[variable_no] AS growth")
-        .selectExpr("variable_no", *(f"{rounded(name, CHANGE_DECIMALS)} AS {name}" for name in ("growth", "health_change")))
-        .selectExpr("variable_no", "growth", f"IF({usable}, growth, NULL) AS x", f"IF({usable}, health_change, NULL) AS y")
+        .withColumns({name: F.expr(rounded(name, CHANGE_DECIMALS)) for name in ("growth", "health_change")})
+        .selectExpr("*", f"IF({usable}, growth, NULL) AS x", f"IF({usable}, health_change, NULL) AS y")
     )
     found = changes.groupBy("variable_no").agg(
-        F.expr("count(x) AS n_intervals"), F.expr("count_if(growth < 0) AS n_resets"), F.expr(f"{pearson('x', 'y')} AS r")
+        F.expr("count(x) AS n_intervals"),
+        F.expr("count_if(growth < 0) AS n_resets"),
+        F.expr(f"{pearson('x', 'y')} AS r"),
     )
     every_counter = variable_numbers(readouts.sparkSession, counters).join(found, "variable_no", "left")
     return named(every_counter.fillna(0, ["n_intervals", "n_resets"]), counters)

@@ -5,7 +5,7 @@ so no task ever holds a whole vehicle or table. Values are taken relative to one
 makes the scatter of a constant column exactly zero.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -13,7 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from cellfade.functions.sql import quote, quoted
-from cellfade.operators.batches import Batches, keyed_batch, keyed_schema, run_bounds, stacks, to_lists, to_matrix
+from cellfade.operators.batches import (
+    Batches,
+    keyed_batch,
+    keyed_schema,
+    run_bounds,
+    sliced,
+    stacks,
+    to_lists,
+    to_matrix,
+)
 from cellfade.operators.skew import HeavyKeys
 from cellfade.operators.variables import Variables
 
@@ -25,6 +34,9 @@ MAX_POOLED_SUMMARIES = 8192
 # The name of each moments column, and the positions of its variables in the rows' ``values``.
 Subsets = Mapping[str, Sequence[int]]
 
+# Changes values laid out as (row, variable) before they are summarised, keeping that shape.
+Transform = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -125,16 +137,18 @@ def keyed_moments(rows: DataFrame, subsets: Subsets, heavy: HeavyKeys) -> DataFr
     return merge_moments(summaries, list(subsets), heavy.keys) if heavy else summaries
 
 
-def pooled_moments(rows: DataFrame, subsets: Subsets, by: Sequence[str] = ()) -> DataFrame:
+def pooled_moments(
+    rows: DataFrame, subsets: Subsets, by: Sequence[str] = (), transform: Transform = np.asarray
+) -> DataFrame:
     """Like ``keyed_moments`` for the whole table or a few large parts. Only summaries are shuffled."""
-    return merge_moments(_summarise(rows.coalesce(MAX_POOLED_SUMMARIES), subsets, by), list(subsets), by)
+    return merge_moments(_summarise(rows.coalesce(MAX_POOLED_SUMMARIES), subsets, by, transform), list(subsets), by)
 
 
-def table_moments(df: DataFrame, variables: Variables | Sequence[str]) -> Moments:
+def table_moments(df: DataFrame, variables: Variables | Sequence[str], transform: Transform = np.asarray) -> Moments:
     """The moments of the rows in which no variable is missing. Their size depends on the width alone."""
     variables = Variables.of(df, variables)
     width = len(variables.names)
-    found = pooled_moments(variables.pack(df), {"moments": range(width)}).collect()
+    found = pooled_moments(variables.pack(df), {"moments": range(width)}, transform=transform).collect()
     return Moments.from_row(found[0]["moments"]) if found else Moments.empty(width)
 
 
@@ -154,10 +168,10 @@ def _schema(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> str:
     return keyed_schema(df, keys, ", ".join(f"{quote(name)} {MOMENTS_TYPE}" for name in columns))
 
 
-def _summarise(rows: DataFrame, subsets: Subsets, keys: Sequence[str]) -> DataFrame:
+def _summarise(rows: DataFrame, subsets: Subsets, keys: Sequence[str], transform: Transform = np.asarray) -> DataFrame:
     def summaries(batches: Batches) -> Batches:
-        for batch in batches:
-            values, bounds = to_matrix(batch["values"]), run_bounds(batch, keys)
+        for batch in sliced(batches):
+            values, bounds = transform(to_matrix(batch["values"])), run_bounds(batch, keys)
             moments = {name: Moments.of_runs(values.take(at, 1), bounds).to_arrow() for name, at in subsets.items()}
             yield keyed_batch(batch, keys, bounds[:-1], **moments)
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cellfade.functions.sql import quoted
 
 
-def with_positions(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str], weight: str = "1") -> DataFrame:
+def with_positions(
+    df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str], weight: str = "1"
+) -> DataFrame:
     """Add ``position``: the summed ``weight`` of the key's rows up to and including this one.
 
     Rows must be distinct in ``order`` and keys not null. ``bucket`` is an expression with a bounded

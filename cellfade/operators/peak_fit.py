@@ -4,8 +4,7 @@ A fitted array holds mse, mape and then amp, mean, sigma and alpha for each bin.
 holds (0, centre, 1, 0.5). A failed fit has both errors -1 and no fitted peaks, a histogram of zeros
 has mse 0 and a null mape, and one with a missing or negative bin has no array at all.
 
-Fitting needs no shuffle. Only the bin values cross to Python, in Arrow batches, and equal histograms
-within a batch are fitted once.
+Only the bin values cross to Python, in Arrow batches, and equal histograms within a batch are fitted once.
 """
 
 from collections.abc import Sequence
@@ -17,15 +16,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellfade.errors import require_numeric
-from cellfade.functions.sql import doubles, quote, quoted, text
+from cellfade.functions.sql import doubles, quote, quoted, text, total
 from cellfade.operators.batches import ragged, to_lists, to_matrix
 from cellfade.operators.peak_solver import fit_peaks
 from cellfade.peak_model import MAX_EVALUATIONS
-from cellfade.schema import FAMILIES, GRIDS, Family
+from cellfade.schema import FAMILIES, GRIDS, READOUT_ID, SOC_TIME, VEHICLE, Family
 
 _FIT_TYPE = "struct<peak_bins: array<int>, pars: array<double>>"
 _FIT_FIELDS = [pa.field("peak_bins", pa.list_(pa.int32())), pa.field("pars", pa.list_(pa.float64()))]
 
+# Under a minute of fitting, which is all that is lost with an executor.
+READOUTS_PER_TASK = 20_000
+
+
+def arranged_for_fitting(readouts: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
+    """Deal the readouts into tasks of equal size, in order of ``first_by``, vehicle and age.
+
+    Fitting a readout costs far more than moving it. The order also saves a fifth of the fits, because
+    a histogram often stays the same from one readout of a vehicle to the next.
+    """
+    cores = readouts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = cores * (readouts.count() // (cores * READOUTS_PER_TASK) + 1)
+    age = F.expr(total(f"double({column})" for column in SOC_TIME.columns))
+    # The last part of the order lets even the copies of one row span several tasks.
+    places = {"_age": age, "_spot": F.xxhash64(READOUT_ID, F.spark_partition_id())}
+    order = [*quoted(first_by), VEHICLE, *places]
+    return readouts.withColumns(places).repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).drop(*places)
+
 
 def fit_readouts(
     df: DataFrame, families: Sequence[Family] = FAMILIES, max_evaluations: int = MAX_EVALUATIONS

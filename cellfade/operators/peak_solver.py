@@ -7,6 +7,8 @@ Inside, a histogram is scaled to a largest value of 1, and its parameters are la
 amplitudes, all positions, all logarithms of widths and all Lorentzian shares.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 from cellfade import peak_model as model
@@ -18,16 +20,25 @@ _ERROR_TOLERANCE = 1e-7
 _STEP_TOLERANCE = 1e-2
 _NOTHING_TO_GAIN = 1e-11
 
-# Numbers per intermediate array that keep an evaluation in the processor's cache.
-_CACHE_SIZE = 12_000
-_BATCH_SIZE = 8_192
+# Numbers per series in one evaluation, and per batch of curvature matrices. Both keep the work in cache.
+_SERIES_SIZE = 12_000
+_BATCH_SIZE = 400_000
+
+
+class _Aims(NamedTuple):
+    """The points to fit. ``ys`` has a row per histogram and is multiplied by ``root_weights``."""
+
+    xs: np.ndarray
+    root_weights: np.ndarray
+    ys: np.ndarray
+
+
+class _Surroundings(NamedTuple):
+    """The squared error of each histogram, with half its gradient and its Gauss-Newton curvature."""
 
-# Each crowd of points spans a twenty-thousandth of its segment, so it acts as one weighted point.
-_FRACTIONS = (
-    np.concatenate([[model.STEPS_AT_START.mean()], model.STEPS_BETWEEN, [model.STEPS_AT_END.mean()]])
-    / model.SEGMENT_LENGTH
-)
-_WEIGHTS = np.concatenate([[len(model.STEPS_AT_START)], np.ones(len(model.STEPS_BETWEEN)), [len(model.STEPS_AT_END)]])
+    error: np.ndarray
+    gradient: np.ndarray
+    curvature: np.ndarray
 
 
 def fit_peaks(
@@ -49,7 +60,7 @@ def fit_peaks(
     n_peaks = is_peak.sum(axis=1)
     for count in np.unique(n_peaks[n_peaks > 0]):
         alike = np.flatnonzero(n_peaks == count)
-        for rows in np.array_split(alike, -(-len(alike) // _BATCH_SIZE)):
+        for rows in np.array_split(alike, len(alike) * (4 * count) ** 2 // _BATCH_SIZE + 1):
             bins = np.nonzero(is_peak[rows])[1].reshape(-1, count)
             with np.errstate(all="ignore"):
                 fitted = _fit_alike(padded[rows], bins, grid, max_evaluations)
@@ -60,10 +71,7 @@ def fit_peaks(
 
 
 def _errors(peaks: np.ndarray, histograms: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    amp, mean, sigma, alpha = np.moveaxis(peaks, -1, 0)[..., None]
-    squared = ((centres - mean) / sigma) ** 2
-    gauss = (1 - alpha) / model.GAUSS_NORM * np.exp(-squared / model.GAUSS_SPREAD)
-    gap = (amp / sigma * (gauss + alpha / model.LORENTZ_NORM / (1 + squared))).sum(axis=1) - histograms
+    gap = model.height(centres, *np.moveaxis(peaks, -1, 0)[..., None]).sum(axis=1) - histograms
     used = histograms > 0
     mape = np.where(used, np.abs(gap / histograms), 0).sum(axis=1) / used.sum(axis=1)
     return np.round(np.column_stack([(gap**2).mean(axis=1), mape]), model.ERROR_DECIMALS)
@@ -79,143 +87,168 @@ def _fit_alike(padded: np.ndarray, bins: np.ndarray, grid: Grid, max_evaluations
     def layout(amp, mean, sigma, alpha) -> np.ndarray:
         return np.hstack(np.broadcast_arrays(amp / largest, mean, np.log(sigma), alpha))
 
-    def along_segments(values: np.ndarray) -> np.ndarray:
-        points = values[..., :-1, None] + np.diff(values)[..., None] * _FRACTIONS
-        return points.reshape(*values.shape[:-1], -1)
-
     low = layout(0, centre - grid.search_width, model.SIGMA_BOUNDS[0], model.ALPHA_BOUNDS[0])
     high = layout(amp_max, centre + grid.search_width, model.SIGMA_BOUNDS[1], model.ALPHA_BOUNDS[1])
     # A peak that already fills its bin needs about a third fewer steps than one of unit width.
     width = (knots[bins + 2] - knots[bins]) / 2
     start = np.clip(layout(0.7 * height * width, centre, 0.42 * width, 0.1), low, high)
 
-    root_weights = np.sqrt(np.tile(_WEIGHTS, len(knots) - 1))
-    aims = along_segments(padded / largest) * root_weights
-    best = _minimise(start, low, high, along_segments(knots), root_weights, aims, max_evaluations)
-    amp, mean, log_sigma, alpha = np.hsplit(best, 4)
+    best = _minimise(start, low, high, _aims(knots, padded / largest), max_evaluations)
+    amp, mean, log_sigma, alpha = _by_kind(best)
     sigma = np.clip(np.exp(log_sigma), *model.SIGMA_BOUNDS)
     return np.stack([np.minimum(amp * largest, amp_max), mean, sigma, alpha], axis=-1)
 
 
-def _minimise(
-    current: np.ndarray,
-    low: np.ndarray,
-    high: np.ndarray,
-    xs: np.ndarray,
-    root_weights: np.ndarray,
-    aims: np.ndarray,
-    max_evaluations: int,
-) -> np.ndarray:
+def _by_kind(parameters: np.ndarray) -> np.ndarray:
+    """Amplitudes, positions, logarithms of widths and Lorentzian shares, each as (histogram, peak)."""
+    return parameters.reshape(len(parameters), 4, -1).transpose(1, 0, 2)
+
+
+def _aims(knots: np.ndarray, values: np.ndarray) -> _Aims:
+    """The refined points. Each crowd spans a twenty-thousandth of its segment and acts as one weighted point."""
+    steps = np.array([model.STEPS_AT_START.mean(), *model.STEPS_BETWEEN, model.STEPS_AT_END.mean()])
+    weights = np.array([len(model.STEPS_AT_START), *np.ones_like(model.STEPS_BETWEEN), len(model.STEPS_AT_END)])
+
+    def along_segments(ends: np.ndarray) -> np.ndarray:
+        points = ends[..., :-1, None] + np.diff(ends)[..., None] * (steps / model.SEGMENT_LENGTH)
+        return points.reshape(*ends.shape[:-1], -1)
+
+    root_weights = np.sqrt(np.tile(weights, len(knots) - 1))
+    return _Aims(along_segments(knots), root_weights, along_segments(values) * root_weights)
+
+
+def _minimise(current: np.ndarray, low: np.ndarray, high: np.ndarray, aims: _Aims, max_evaluations: int) -> np.ndarray:
     """Levenberg-Marquardt within bounds, with the damping rule of Nielsen (1999)."""
     result, open_rows = np.full_like(current, np.nan), np.arange(len(current))
-    system = _normal_equations(current, xs, root_weights, aims)
+    here = _evaluate(current, aims, open_rows)
     damping, growth = np.full(len(current), 1e-3), np.full(len(current), 2.0)
     for _ in range(max_evaluations - 1):
-        curvature, gradient, error = system[:, :-1, :-1], system[:, :-1, -1], system[:, -1, -1]
-        trial = _bounded_step(current, low, high, system, damping)
+        trial = _bounded_step(current, low, high, here, damping)
         step = trial - current
-        predicted = -(step * (2 * gradient + (curvature @ step[..., None])[..., 0])).sum(axis=1)
-        trial_system = _normal_equations(trial, xs, root_weights, aims)
-        gain = error - trial_system[:, -1, -1]
-
-        amp, _, log_sigma, _ = np.hsplit(current, 4)
-        scale = np.hstack([amp + 1e-4 * np.hsplit(high, 4)[0], np.exp(log_sigma), *[np.ones_like(amp)] * 2])
-        at_rest = (np.abs(step) < _STEP_TOLERANCE * scale).all(axis=1) | (abs(predicted) <= _NOTHING_TO_GAIN * error)
-        done = at_rest & (np.maximum(abs(gain), abs(predicted)) <= _ERROR_TOLERANCE * error)
+        predicted = -(step * (2 * here.gradient + (here.curvature @ step[..., None])[..., 0])).sum(axis=1)
+        there = _evaluate(trial, aims, open_rows)
+        gain = here.error - there.error
+        at_rest = _is_small(step, current, high) | (abs(predicted) <= _NOTHING_TO_GAIN * here.error)
+        done = at_rest & (np.maximum(abs(gain), abs(predicted)) <= _ERROR_TOLERANCE * here.error)
 
         worse = ~(gain > 0)
         agreement = np.clip(gain / np.maximum(predicted, 1e-300), 0, 1)
         damping = np.clip(damping * np.where(worse, growth, np.maximum(0.2, 1 - (2 * agreement - 1) ** 3)), 1e-10, 1e20)
         growth = np.where(worse, 2 * growth, 2.0)
-        trial[worse], trial_system[worse] = current[worse], system[worse]
-        current, system = trial, trial_system
+        for new, old in zip((trial, *there), (current, *here)):
+            new[worse] = old[worse]
+        current, here = trial, there
 
         result[open_rows[done]] = current[done]
         going = ~done & np.isfinite(predicted)
         if not going.any():
             break
         if not going.all():
-            open_rows, current, system, damping, growth, low, high, aims = (
-                array[going] for array in (open_rows, current, system, damping, growth, low, high, aims)
+            here = _Surroundings(*(array[going] for array in here))
+            open_rows, current, low, high, damping, growth = (
+                array[going] for array in (open_rows, current, low, high, damping, growth)
             )
     return result
 
 
+def _is_small(step: np.ndarray, current: np.ndarray, high: np.ndarray) -> np.ndarray:
+    amp, _, log_sigma, _ = _by_kind(current)
+    scale = np.ones_like(current)
+    _by_kind(scale)[:2] = amp + 1e-4 * _by_kind(high)[0], np.exp(log_sigma)
+    return (np.abs(step) < _STEP_TOLERANCE * scale).all(axis=1)
+
+
 def _bounded_step(
-    current: np.ndarray, low: np.ndarray, high: np.ndarray, system: np.ndarray, damping: np.ndarray
+    current: np.ndarray, low: np.ndarray, high: np.ndarray, here: _Surroundings, damping: np.ndarray
 ) -> np.ndarray:
     """The next parameters to try. Those that reach a bound stay there while the rest are solved again."""
-    curvature, gradient, error = system[:, :-1, :-1], system[:, :-1, -1], system[:, -1, -1:]
-    diagonal = np.arange(current.shape[1])
-    own = curvature[:, diagonal, diagonal]
+    own = np.einsum("hii->hi", here.curvature)
 
     # The linear model underrates the curvature in the shape of a peak that is small beside the
     # remaining error. Damping in proportion to its size keeps it from holding up the other peaks.
-    amp, _, log_sigma, _ = np.hsplit(current, 4)
-    size = 100 * np.sqrt(error * np.hsplit(own, 4)[0]) * (amp + 1e-12)
+    amp, _, log_sigma, _ = _by_kind(current)
+    size = 100 * np.sqrt(here.error[:, None] * _by_kind(own)[0]) * (amp + 1e-12)
     stiffness = own + np.hstack([0 * size, size * np.exp(-2 * log_sigma), size, size / 10]) + 1e-100
 
     # A width changes by at most a factor of e per step.
-    reach = np.repeat([np.inf, np.inf, 1, np.inf], amp.shape[1])
-    held = ((current <= low) & (gradient > 0)) | ((current >= high) & (gradient < 0))
+    reach = np.array([np.inf, np.inf, 1, np.inf]).repeat(amp.shape[1])
+    held = ((current <= low) & (here.gradient > 0)) | ((current >= high) & (here.gradient < 0))
     low, high = np.maximum(low, current - reach), np.minimum(high, current + reach)
 
-    def solve(rows, slope: np.ndarray) -> np.ndarray:
-        damped = curvature[rows].copy()
-        damped[:, diagonal, diagonal] += stiffness[rows] * np.where(held[rows], 1e30, damping[rows, None])
+    def solve(rows: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        damped = here.curvature[rows]
+        np.einsum("hii->hi", damped)[:] += stiffness[rows] * np.where(held[rows], 1e30, damping[rows, None])
         return np.where(held[rows], 0, -np.linalg.solve(damped, slope[..., None])[..., 0])
 
-    wanted = current + solve(slice(None), gradient)
+    wanted = current + solve(np.arange(len(current)), here.gradient)
     trial = np.clip(wanted, low, high)
     again = np.flatnonzero((trial != wanted).any(axis=1))
     if len(again):
         held |= trial != wanted
         base = np.where(held[again], trial[again], current[again])
-        slope = gradient[again] + (curvature[again] @ (base - current[again])[..., None])[..., 0]
+        slope = here.gradient[again] + (here.curvature[again] @ (base - current[again])[..., None])[..., 0]
         trial[again] = np.clip(base + solve(again, slope), low[again], high[again])
     return trial
 
 
-def _normal_equations(parameters: np.ndarray, xs: np.ndarray, root_weights: np.ndarray, aims: np.ndarray) -> np.ndarray:
-    """Per histogram, the products of the curve's derivatives and, last, its residual with each other.
+def _evaluate(parameters: np.ndarray, aims: _Aims, histograms: np.ndarray) -> _Surroundings:
+    """The error of the numbered histograms at the given parameters, and how it changes with these.
 
-    Every derivative is a combination of four series per peak. Only these are evaluated at the points,
-    and the combining is done on their small matrix of products.
+    Every derivative of the curve is a combination of four series per peak. Only these are evaluated
+    at the points, and the combining is done on their small matrix of products.
     """
-    amp, mean, log_sigma, alpha = np.hsplit(parameters, 4)
-    count, n_peaks = amp.shape
+    amp, mean, log_sigma, alpha = _by_kind(parameters)
     narrowness = np.exp(-log_sigma)
     gauss_unit, lorentz_unit = narrowness / model.GAUSS_NORM, narrowness / model.LORENTZ_NORM
     gauss_height, lorentz_height = (1 - alpha) * amp * gauss_unit, alpha * amp * lorentz_unit
-    heights = np.hstack([gauss_height, lorentz_height])[:, None, :]
 
-    products = np.empty((count, 4 * n_peaks + 1, 4 * n_peaks + 1))
-    chunk = max(1, _CACHE_SIZE // (n_peaks * len(xs)))
+    count, width = parameters.shape
+    peaks = np.stack([mean, narrowness, gauss_height, lorentz_height]).mT[..., None]
+    error, products = np.empty(count), np.empty((count, width, width + 1))
+    chunk = min(count, _SERIES_SIZE // (amp.shape[1] * len(aims.xs)))
+    room = np.empty((6 * amp.shape[1] + 1, chunk, len(aims.xs)))
     for rows in (slice(start, start + chunk) for start in range(0, count, chunk)):
-        series = np.empty((4 * n_peaks + 1, *aims[rows].shape))
-        gauss, lorentz, shift, stretch = series[:-1].reshape(4, n_peaks, -1, len(xs))
-        offset = xs - mean[rows].T[..., None]
-        offset *= narrowness[rows].T[..., None]
-        squared = offset * offset
-        # Far from the peak the bell is 0 for all purposes, and underflowing is slow.
-        np.exp(np.maximum(squared * (-1 / model.GAUSS_SPREAD), -100), out=gauss)
-        gauss *= root_weights
-        squared += 1
-        np.divide(root_weights, squared, out=lorentz)
-        fall = lorentz / squared
-        fall *= 2 * lorentz_height[rows].T[..., None]
-        fall += gauss * (2 / model.GAUSS_SPREAD * gauss_height[rows].T[..., None])
-        np.multiply(fall, offset, out=shift)
-        np.multiply(shift, offset, out=stretch)
-        per_histogram = series.transpose(1, 0, 2)
-        series[-1] = (heights[rows] @ per_histogram[:, : 2 * n_peaks])[:, 0] - aims[rows]
-        np.matmul(per_histogram, per_histogram.mT, out=products[rows])
-
-    by_amp, by_mean, by_sigma, by_alpha = gauss, lorentz, shift, stretch = np.arange(4 * n_peaks).reshape(4, -1)
-    mix = np.zeros_like(products)
-    mix[:, by_amp, gauss], mix[:, by_amp, lorentz] = (1 - alpha) * gauss_unit, alpha * lorentz_unit
-    mix[:, by_mean, shift] = narrowness
-    mix[:, by_sigma, gauss], mix[:, by_sigma, lorentz], mix[:, by_sigma, stretch] = -gauss_height, -lorentz_height, 1
-    mix[:, by_alpha, gauss], mix[:, by_alpha, lorentz] = -amp * gauss_unit, amp * lorentz_unit
-    mix[:, -1, -1] = 1
-    return mix @ products @ mix.mT
+        series = _series(peaks[:, :, rows], aims, histograms[rows], room)
+        error[rows] = np.vecdot(series[:, -1], series[:, -1])
+        np.matmul(series[:, :-1], series.mT, out=products[rows])
+
+    by_amp, by_mean, by_sigma, by_alpha = gauss, lorentz, shift, stretch = np.arange(width).reshape(4, -1)
+    mix = np.zeros((count, width, width))
+    mix[:, gauss, by_amp], mix[:, lorentz, by_amp] = (1 - alpha) * gauss_unit, alpha * lorentz_unit
+    mix[:, shift, by_mean] = narrowness
+    mix[:, gauss, by_sigma], mix[:, lorentz, by_sigma], mix[:, stretch, by_sigma] = -gauss_height, -lorentz_height, 1
+    mix[:, gauss, by_alpha], mix[:, lorentz, by_alpha] = -amp * gauss_unit, amp * lorentz_unit
+    mixed = mix.mT.copy() @ products
+    return _Surroundings(error, mixed[..., -1].copy(), mixed[..., :-1] @ mix)
+
+
+def _series(peaks: np.ndarray, aims: _Aims, histograms: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Weighted series as (histogram, series, point), computed in place in ``room``.
+
+    They are each peak's bell, its Lorentzian, its change under a shift and under a stretch, and last
+    the residual of the whole curve.
+    """
+    mean, narrowness, gauss_height, lorentz_height = peaks
+    n_peaks, count = len(mean), len(histograms)
+    series = room[2 * n_peaks :, :count]
+    offset, squared, gauss, lorentz, shift, stretch = room[:-1, :count].reshape(6, n_peaks, count, -1)
+    np.subtract(aims.xs, mean, out=offset)
+    offset *= narrowness
+    np.square(offset, out=squared)
+    # Far from the peak the bell is 0 for all purposes, and underflowing is slow.
+    np.multiply(squared, -1 / model.GAUSS_SPREAD, out=gauss)
+    np.exp(np.maximum(gauss, -100, out=gauss), out=gauss)
+    gauss *= aims.root_weights
+    squared += 1
+    np.divide(aims.root_weights, squared, out=lorentz)
+
+    np.multiply(gauss, gauss_height, out=shift)
+    np.multiply(lorentz, lorentz_height, out=stretch)
+    np.subtract(series[2 * n_peaks : -1].sum(axis=0), aims.ys[histograms], out=series[-1])
+
+    shift *= 2 / model.GAUSS_SPREAD
+    squared *= 0.5
+    shift += np.divide(stretch, squared, out=stretch)
+    shift *= offset
+    np.multiply(shift, offset, out=stretch)
+    return series.transpose(1, 0, 2)

@@ -55,7 +55,8 @@ def pls_scores(
 def pls_models(df: DataFrame, groups: Sequence[FeatureGroup], target: str = TARGET) -> DataFrame:
     """The fitted models: per vehicle and member, its mean, sample deviation and weight."""
     fits = _fits(df, groups, target).where("status = 'fitted'")
-    per_member = fits.selectExpr(VEHICLE, "seed", "n_rows", "inline(arrays_zip(member, mean_value, stddev_value, weight))")
+    terms = F.inline(F.arrays_zip("member", "mean_value", "stddev_value", "weight"))
+    per_member = fits.select(VEHICLE, "seed", "n_rows", terms)
     return per_member.select(VEHICLE, "member", "seed", "n_rows", "mean_value", "stddev_value", "weight")
 
 

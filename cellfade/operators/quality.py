@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellfade.functions.sql import INFINITY, doubles, finite, is_complete, is_finite, numbers, quote, quoted, text, total
+from cellfade.functions.sql import INFINITY, doubles, finite, is_complete, is_finite, numbers, quote, text, total
 from cellfade.functions.statistics import varies
 from cellfade.operators.skew import HeavyKeys, lookup_join, spread
-from cellfade.operators.variables import melt, named, numeric_columns, variable_numbers
+from cellfade.operators.variables import melt, named, numeric_columns, pack, variable_numbers
 from cellfade.schema import (
     BIN_COLUMNS,
     READOUT_ID,
@@ -23,7 +23,8 @@ from cellfade.schema import (
 HEALTH_RANGE = (0, 100)
 MARGINAL_TOLERANCE_SECONDS = 60
 
-_QUANTILE_ACCURACY = 1_000
+# Sketch sizes for a rank error under a thousandth and a count error of about a hundredth.
+_QUANTILE_SKETCH_SIZE = 4_096
 _DISTINCT_SKETCH_BITS = 14
 
 
@@ -69,22 +70,23 @@ def marginal_mismatches(readouts: DataFrame, tolerance: float = MARGINAL_TOLERAN
         for bin_no, column, joint in zip(marginal.grid.bins, marginal.columns, slices)
     )
     rows = readouts.selectExpr(READOUT_ID, VEHICLE, f"inline(array({comparisons}))")
-    return rows.where(f"{is_finite('marginal')} AND {is_finite('joint_sum')} AND abs(marginal - joint_sum) > {tolerance}")
+    comparable = rows.where(f"{is_finite('marginal')} AND {is_finite('joint_sum')}")
+    return comparable.where(f"abs(marginal - joint_sum) > {tolerance}")
 
 
 def profile_variables(readouts: DataFrame) -> DataFrame:
     """Per numeric column: how often it is present, its range and spread, and in how many vehicles it varies."""
     columns = numeric_columns(readouts)
-    rows = HeavyKeys.find(readouts, [VEHICLE]).clustered(readouts.selectExpr(VEHICLE, *quoted(columns)))
+    rows = HeavyKeys.find(readouts, [VEHICLE]).clustered(pack(readouts, columns, [VEHICLE]))
     over_vehicles = (
-        melt(rows, columns, [VEHICLE])
+        melt(rows)
         .where("value IS NOT NULL")
         .groupBy(VEHICLE, "variable_no")
         .agg(F.expr(f"{varies('value')} AS varies"))
         .groupBy("variable_no")
         .agg(F.expr("count(*) AS n_vehicles"), F.expr("count_if(varies) AS n_varying"))
     )
-    over_rows = melt(readouts, columns).groupBy("variable_no").agg(
+    over_rows = melt(pack(readouts, columns)).groupBy("variable_no").agg(
         F.expr("count(value) AS n_present"),
         F.expr("count(*) - count(value) AS n_missing"),
         F.expr("count_if(value = 0) AS n_zero"),
@@ -101,14 +103,26 @@ def profile_variables(readouts: DataFrame) -> DataFrame:
 def usual_ranges(readouts: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
     """Per value of ``by`` and column: sketched quantiles, and about how many vehicles ever exceed 0."""
     # The distinct-count sketch passes over empty strings, so it is given a hash of the vehicle.
-    vehicle = f"IF({VEHICLE} IS NULL, NULL, xxhash64({VEHICLE})) AS vehicle"
-    rows = spread(readouts.selectExpr(quote(by), vehicle, *quoted(columns)))
-    users = f"hll_sketch_estimate(hll_sketch_agg(IF(value > 0, vehicle, NULL), {_DISTINCT_SKETCH_BITS}))"
-    sketches = melt(rows, columns, [by, "vehicle"]).groupBy(quote(by), "variable_no").agg(
-        F.expr("count(value) AS n_values"),
-        F.expr(f"percentile_approx(value, {numbers([0.05, 0.5, 0.95])}, {_QUANTILE_ACCURACY}) AS quantiles"),
-        F.expr(f"{users} AS n_vehicles"),
+    vehicle = F.when(F.col(VEHICLE).isNotNull(), F.xxhash64(VEHICLE))
+    rows = spread(pack(readouts.withColumn("vehicle", vehicle), columns, [by, "vehicle"]))
+    # A row of sketches per group, not a group per column: Spark sorts the rows beyond 128 such groups.
+    sketches = ", ".join(
+        f"struct(kll_sketch_agg_double({finite(value)}, {_QUANTILE_SKETCH_SIZE}) AS spread,"
+        f" hll_sketch_agg(IF({value} > 0 AND {is_finite(value)}, vehicle, NULL), {_DISTINCT_SKETCH_BITS}) AS users)"
+        for value in (f"values[{k}]" for k in range(len(columns)))
     )
-    return named(sketches, columns).selectExpr(
-        quote(by), "variable", "n_values", "quantiles[0] AS p05", "quantiles[1] AS p50", "quantiles[2] AS p95", "n_vehicles"
+    quantiles = f"IF(n_values > 0, kll_sketch_get_quantile_double(sketch.spread, {numbers([0.05, 0.5, 0.95])}), NULL)"
+    ranges = (
+        rows.groupBy(quote(by))
+        .agg(F.expr(f"array({sketches}) AS sketches"))
+        .selectExpr(quote(by), "posexplode_outer(sketches) AS (variable_no, sketch)")
+        .withColumn("n_values", F.kll_sketch_get_n_double("sketch.spread"))
+        .withColumn("quantiles", F.expr(quantiles))
+    )
+    return named(ranges, columns).selectExpr(
+        quote(by),
+        "variable",
+        "n_values",
+        *(f"quantiles[{k}] AS {name}" for k, name in enumerate(("p05", "p50", "p95"))),
+        "hll_sketch_estimate(sketch.users) AS n_vehicles",
     )

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellfade.functions.sql import number, quoted, rounded
+from cellfade.functions.sql import rounded
 from cellfade.functions.statistics import pearson
 from cellfade.operators.correlation import summarise_variables, target_correlations, vehicle_correlations
 from cellfade.operators.grouping import DECIMALS, DEFAULT_SELECTION, Selection, collect_groups
 from cellfade.operators.ordering import with_positions
-from cellfade.operators.resampling import bootstrap_means
+from cellfade.operators.resampling import bootstrap_bounds
 from cellfade.operators.skew import HeavyKeys
-from cellfade.operators.variables import melt_against, named, variable_numbers
+from cellfade.operators.variables import melt_against, named, pack, variable_numbers
 from cellfade.schema import TARGET, VEHICLE
 from cellfade.sources.workspace import materialize
 
@@ -100,21 +100,18 @@ def bootstrap_intervals(
 ) -> DataFrame:
     """Each variable's mean correlation with the percentile interval ``r_low`` to ``r_high`` of resampled packs."""
     correlations = _stored_correlations(lab, variables, target)
-    tail = (1 - level) / 2
-    bounds = bootstrap_means(correlations, n_replicates).groupBy("variable").agg(
-        F.expr(f"percentile(r, {number(tail)}) AS r_low"), F.expr(f"percentile(r, {number(1 - tail)}) AS r_high")
-    )
+    bounds = bootstrap_bounds(correlations, level, n_replicates)
     return summarise_variables(correlations, variables).join(bounds, "variable", "left")
 
 
 def correlation_levels(readouts: DataFrame, variables: Sequence[str], target: str = TARGET) -> DataFrame:
     """Each variable's Pearson correlation with the target over all rows, within vehicles and between them."""
-    pooled = melt_against(readouts, variables, target).groupBy("variable_no").agg(
+    pooled = melt_against(pack(readouts, variables, [target]), target).groupBy("variable_no").agg(
         F.expr("count(x) AS n_rows"), F.expr(f"{pearson('x', 'y')} AS r_pooled")
     )
-    rows = HeavyKeys.find(readouts, [VEHICLE]).clustered(readouts.selectExpr(*quoted([VEHICLE, target, *variables])))
+    rows = HeavyKeys.find(readouts, [VEHICLE]).clustered(pack(readouts, variables, [VEHICLE, target]))
     by_vehicle = (
-        melt_against(rows, variables, target, [VEHICLE])
+        melt_against(rows, target)
         .groupBy(VEHICLE, "variable_no")
         .agg(
             F.expr(f"{pearson('x', 'y')} AS r"),
@@ -137,7 +134,8 @@ def correlation_levels(readouts: DataFrame, variables: Sequence[str], target: st
 def cohesion(readouts: DataFrame, grouped: DataFrame, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """Whether each member of ``group_features`` is still collinear with its seed in these readouts."""
     grouped = materialize(grouped)
-    pairs = [(member, group.seed) for group in collect_groups(grouped) for member in group.members if member != group.seed]
+    groups = collect_groups(grouped)
+    pairs = [(member, group.seed) for group in groups for member in group.members if member != group.seed]
     measured = summarise_variables(
         vehicle_correlations(readouts, pairs, "spearman").withColumnRenamed("var_i", "variable"),
         [member for member, _ in pairs],

@@ -8,13 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellfade.operators.batches import flat, to_lists
 from cellfade.operators.ordering import with_positions
 from cellfade.schema import VEHICLE
 
 _HASH_BUCKET_BITS = 14
-_VEHICLES_PER_URN = 10_000
-_DRAWS_AT_ONCE = 1 << 20
+_SMALL_FLEET = 256
+_CLASSES_PER_DEVIATION = 32
 
 
 def sample_vehicles(df: DataFrame, one_in: int, at_least: int, seed: int = 0) -> DataFrame:
@@ -32,43 +31,33 @@ def sample_vehicles(df: DataFrame, one_in: int, at_least: int, seed: int = 0) ->
     return ranked.where(f"position <= {size}").select(VEHICLE)
 
 
-def bootstrap_means(correlations: DataFrame, n_replicates: int, seed: int = 0) -> DataFrame:
-    """Per ``variable``, ``n_replicates`` means ``r`` of its vehicles' values drawn with replacement.
+def bootstrap_bounds(correlations: DataFrame, level: float, n_replicates: int, seed: int = 0) -> DataFrame:
+    """Per ``variable``, the percentile interval ``r_low`` to ``r_high`` of the mean of its resampled ``r``.
 
-    The vehicles are hashed into urns of bounded size. Each replicate's draws are first shared among
-    the urns by a multinomial, and then made within them, which is the exact bootstrap. The input is
-    read three times and should be materialized.
+    Drawing vehicles with replacement is drawing from a multinomial over their values, so the values are
+    counted first and a replicate costs the same however large the fleet is. In a large fleet, values
+    within a small part of a deviation are counted together, which keeps their mean and loses under a
+    thousandth of their variance. The input is read twice and should be materialized.
     """
     defined = correlations.where("r IS NOT NULL")
-    most_vehicles = defined.groupBy("variable").count().agg(F.max("count")).first()[0] or 1
-    n_urns = math.ceil(most_vehicles / _VEHICLES_PER_URN)
-    values = defined.selectExpr("variable", f"pmod(xxhash64({VEHICLE}), {n_urns}) AS urn", "r")
-
-    def generator(rows: pa.Table, *stream: int) -> np.random.Generator:
-        return np.random.default_rng([seed, zlib.crc32(rows["variable"][0].as_py().encode()), *stream])
-
-    def share_draws(urns: pa.Table) -> pa.Table:
-        urns = urns.sort_by("urn")
-        sizes = urns["count"].to_numpy()
-        draws = generator(urns).multinomial(sizes.sum(), sizes / sizes.sum(), n_replicates)
-        return urns.select(["variable", "urn"]).append_column("draws", to_lists(draws.T))
-
-    def draw(urn: pa.Table, share: pa.Table) -> pa.Table:
-        r, draws = np.sort(urn["r"].to_numpy()), flat(share["draws"].combine_chunks())
-        random = generator(urn, 1 + urn["urn"][0].as_py())
-        sums = []
-        for counts in np.array_split(draws, draws.sum() // _DRAWS_AT_ONCE + 1):
-            replicate = np.arange(len(counts)).repeat(counts)
-            sums.append(np.bincount(replicate, r[random.integers(len(r), size=len(replicate))], len(counts)))
-        return share.select(["variable", "draws"]).append_column("sums", to_lists(np.hstack(sums, dtype=float)[None]))
-
-    shares = values.groupBy("variable", "urn").count().groupBy("variable")
-    shares = shares.applyInArrow(share_draws, "variable string, urn bigint, draws array<bigint>")
+    # A power of two does not change with the rounding errors of the deviation.
+    width = f"pow(2, floor(log2(stddev_pop(r) / {_CLASSES_PER_DEVIATION})))"
+    widths = defined.groupBy("variable").agg(F.expr(f"IF(count(*) > {_SMALL_FLEET}, {width}, NULL) AS width"))
+
+    def resample(classes: pa.Table) -> pa.Table:
+        variable, classes = classes["variable"][0].as_py(), classes.sort_by("class")
+        counts = classes["count"].to_numpy()
+        random = np.random.default_rng([seed, zlib.crc32(variable.encode())])
+        shares = random.multinomial(counts.sum(), counts / counts.sum(), n_replicates) / counts.sum()
+        low, high = np.quantile(shares @ classes["r"].to_numpy(), [(1 - level) / 2, (1 + level) / 2])
+        return pa.table({"variable": [variable], "r_low": [low], "r_high": [high]})
+
+    # The broadcast has one row per variable.
     return (
-        values.groupBy("variable", "urn")
-        .cogroup(shares.groupBy("variable", "urn"))
-        .applyInArrow(draw, "variable string, draws array<bigint>, sums array<double>")
-        .selectExpr("variable", "posexplode(arrays_zip(draws, sums)) AS (replicate_no, part)")
-        .groupBy("variable", "replicate_no")
-        .agg(F.expr("sum(part.sums) / sum(part.draws) AS r"))
+        defined.join(F.broadcast(widths), "variable")
+        .groupBy("variable", F.expr("coalesce(rint(r / width), r) AS class"))
+        .agg(F.avg("r").alias("r"), F.count("*").alias("count"))
+        .repartition(defined.sparkSession.sparkContext.defaultParallelism, "variable")
+        .groupBy("variable")
+        .applyInArrow(resample, "variable string, r_low double, r_high double")
     )

@@ -19,6 +19,7 @@ from cellfade.operators.batches import (
     keyed_schema,
     nullable,
     run_bounds,
+    sliced,
     to_lists,
     to_matrix,
     uncut,
@@ -61,7 +62,7 @@ class _Scorer:
     target: str
 
     def fit_and_apply(self, sorted_rows: Batches) -> Batches:
-        for batch in uncut(sorted_rows, self.keys):
+        for batch in uncut(sliced(sorted_rows), self.keys):
             values, bounds = to_matrix(batch["values"]), run_bounds(batch, self.keys)
             moments = {name: Moments.of_runs(values.take(at, 1), bounds) for name, at in self.positions.items()}
             models = {name: model.repeat(np.diff(bounds), axis=0) for name, model in self._models(moments).items()}
@@ -73,7 +74,7 @@ class _Scorer:
             yield with_columns(batch, self.keys, {name: to_lists(model) for name, model in models.items()})
 
     def apply(self, rows_with_models: Batches) -> Batches:
-        for batch in rows_with_models:
+        for batch in sliced(rows_with_models):
             models = {name: to_matrix(batch[name]) for name in self.positions}
             yield self._scored(batch, to_matrix(batch["values"]), models)
 

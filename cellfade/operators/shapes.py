@@ -11,7 +11,18 @@ from pyspark.sql import functions as F
 from cellfade.errors import InputError, require_numeric
 from cellfade.functions.calendar import MICROS_PER_DAY
 from cellfade.functions.histograms import CENTRES, curve
-from cellfade.functions.sql import doubles, finite, is_complete, is_finite, quote, quoted, text, total
+from cellfade.functions.sql import (
+    array_sum,
+    doubles,
+    finite,
+    finite_elements,
+    integers,
+    is_complete,
+    is_finite,
+    quote,
+    quoted,
+    text,
+)
 from cellfade.functions.statistics import slope
 from cellfade.operators.batches import local_table
 from cellfade.operators.variables import Variables
@@ -31,6 +42,7 @@ from cellfade.schema import (
 _DAYS_PER_YEAR = 365.25
 _QUANTILE_ACCURACY = 1_000
 _EVERY_BIN = range(1, MAX_BINS + 1)
+_FIT_OUTCOMES = ("broken", "failed", "undefined", "fitted")
 
 
 def shape_variables(df: DataFrame, target: str = TARGET) -> Variables:
@@ -48,9 +60,11 @@ def unpack_parameters(df: DataFrame, keep: Sequence[str], names: Sequence[str] =
     if unknown := [name for name in names if name not in place]:
         raise InputError(f"the shape readouts have no parameters named {', '.join(unknown)}")
     families = dict.fromkeys(place[name][0] for name in names)
-    cleaned = (f"transform({_whole(family)}, value -> {finite('value')}) AS {family.name}" for family in families)
-    scalars = (f"get({place[name][0].name}, {place[name][1]}) AS {name}" for name in names)
-    return df.selectExpr(*quoted(keep), *cleaned).selectExpr(*quoted(keep), *scalars)
+    return (
+        df.selectExpr(*quoted(keep), *(f"{_whole(family)} AS {family.name}" for family in families))
+        .selectExpr(*quoted(keep), *(f"{finite_elements(family.name)} AS {family.name}" for family in families))
+        .selectExpr(*quoted(keep), *(f"get({place[name][0].name}, {place[name][1]}) AS {name}" for name in names))
+    )
 
 
 def parameter_rows(df: DataFrame, keep: Sequence[str] = (READOUT_ID, VEHICLE)) -> DataFrame:
@@ -107,7 +121,7 @@ def fit_quality(df: DataFrame) -> DataFrame:
         .unionByName(every_family, allowMissingColumns=True)
         .groupBy("family")
         .agg(
-            *(F.expr(f"count_if(outcome = '{name}') AS n_{name}") for name in ("broken", "failed", "undefined", "fitted")),
+            *(F.expr(f"count_if(outcome = '{name}') AS n_{name}") for name in _FIT_OUTCOMES),
             F.expr("avg(mape) AS mean_mape"),
             F.expr(f"percentile_approx(mse, 0.5, {_QUANTILE_ACCURACY}) AS mse_p50"),
             F.expr(f"percentile_approx(mape, array(0.5, 0.95), {_QUANTILE_ACCURACY}) AS mape_quantiles"),
@@ -143,7 +157,7 @@ def peak_areas() -> Variables:
     """One variable per family: the sum of its amplitudes, which grows with the histogram's total."""
 
     def area(family: Family) -> str:
-        amps = total(f"double({_parameter('amp', bin_no, family.name)})" for bin_no in family.grid.bins)
+        amps = array_sum(f"transform({integers(family.grid.bins)}, bin -> {_parameter('amp', 'bin', family.name)})")
         return f"IF({_is_whole(family)} AND NOT get({family.name}, 0) <=> {FAILED}, {amps}, NULL)"
 
     return Variables(tuple(f"{family.name}_area" for family in FAMILIES), doubles(map(area, FAMILIES)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellfade.functions.sql import array_sum, counter, doubles, quote, total
 from cellfade.operators.fleet import FIELD, LAB, by_origin, label_summaries
 from cellfade.operators.histograms import histogram_rows, with_peak_bins
-from cellfade.operators.variables import melt, variable_numbers
+from cellfade.operators.variables import melt, pack, variable_numbers
 from cellfade.schema import JOINT_COLUMNS, MAX_BINS, ORIGIN, SOC_TIME, TEMPERATURE, TEMPERATURE_TIME, VEHICLE
 from cellfade.sources.workspace import materialize
 
@@ -29,7 +29,7 @@ def usage_coverage(field: DataFrame, lab: DataFrame) -> DataFrame:
     """Per cell of state of charge by temperature, the time that the fleet and the lab spend there."""
 
     def per_cell(readouts: DataFrame) -> DataFrame:
-        return melt(lifetime_counters(readouts, JOINT_COLUMNS), JOINT_COLUMNS)
+        return melt(pack(lifetime_counters(readouts, JOINT_COLUMNS), JOINT_COLUMNS))
 
     def share(seconds: str):
         return F.try_divide(seconds, F.sum(seconds).over(Window.partitionBy()))
@@ -61,7 +61,7 @@ def peak_patterns(field: DataFrame, lab: DataFrame) -> DataFrame:
     """Per family and combination of peak bins, the rows and batteries that show it in the field and the lab."""
     rows = with_peak_bins(by_origin(histogram_rows(field, [VEHICLE]), histogram_rows(lab, [VEHICLE])))
     return (
-        rows.selectExpr(ORIGIN, VEHICLE, "family", "IF(status = 'usable', array_join(peak_bins, ','), status) AS pattern")
+        rows.withColumn("pattern", F.expr("IF(status = 'usable', array_join(peak_bins, ','), status)"))
         .groupBy(ORIGIN, VEHICLE, "family", "pattern")
         .count()
         .groupBy("family", "pattern")

@@ -40,25 +40,31 @@ def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     return [f.name for f in df.schema if isinstance(f.dataType, NumericType) and f.name not in excluded]
 
 
-def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and column: ``keep``, ``variable_no`` and ``value``, null if missing.
+def pack(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns, and the numeric ``columns`` as the array ``values``.
 
-    Rows carry the column's position, which is cheaper to group by than its name; see ``named``.
+    Spark compiles a stage only below a hundred columns, so wide rows are packed before all else.
     """
-    vector = Variables.of(df, columns).vector
-    cells = df.selectExpr(*quoted(keep), f"posexplode({vector}) AS (variable_no, value)")
-    return cells.selectExpr(*quoted(keep), "variable_no", f"{finite('value')} AS value")
+    return Variables.of(df, columns).pack(df, keep)
 
 
-def melt_against(df: DataFrame, columns: Sequence[str], target: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Like ``melt``, with the column as ``x`` and the target as ``y``; both null if one is missing."""
-    require_numeric(df, [target])
+def melt(packed: DataFrame) -> DataFrame:
+    """One row per element of ``values``: the other columns, ``variable_no`` and ``value``, null if missing.
+
+    Rows carry the variable's position, which is cheaper to group by than its name; see ``named``.
+    """
+    keep = quoted(column for column in packed.columns if column != "values")
+    cells = packed.selectExpr(*keep, "posexplode_outer(values) AS (variable_no, value)")
+    return cells.selectExpr(*keep, "variable_no", f"{finite('value')} AS value")
+
+
+def melt_against(packed: DataFrame, target: str) -> DataFrame:
+    """Like ``melt``, with the element as ``x`` and the target column as ``y``; both null if one is missing."""
+    require_numeric(packed, [target])
+    keep = quoted(column for column in packed.columns if column not in ("values", target))
     both = f"{is_finite('x')} AND {is_finite('y')}"
-    vector = Variables.of(df, columns).vector
-    cells = df.selectExpr(*quoted(keep), f"double({quote(target)}) AS y", f"posexplode({vector}) AS (variable_no, x)")
-    return cells.selectExpr(
-        *quoted(keep), "variable_no", f"IF({both}, x, NULL) AS x", f"IF({both}, y, NULL) AS y"
-    )
+    cells = packed.selectExpr(*keep, f"double({quote(target)}) AS y", "posexplode_outer(values) AS (variable_no, x)")
+    return cells.selectExpr(*keep, "variable_no", f"IF({both}, x, NULL) AS x", f"IF({both}, y, NULL) AS y")
 
 
 def named(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ these constants.
 """
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 # The constants of the formula above.
 GAUSS_NORM = 1.772
@@ -40,3 +41,11 @@ STEPS_AT_START = np.linspace(0, 0.001, 10)
 STEPS_BETWEEN = np.linspace(0.101, 19.899, 10)
 STEPS_AT_END = np.linspace(19.999, 20, 10)[:8]
 STEPS = np.concatenate([STEPS_AT_START, STEPS_BETWEEN, STEPS_AT_END])
+
+
+def height(x: ArrayLike, amp: ArrayLike, mean: ArrayLike, sigma: ArrayLike, alpha: ArrayLike) -> np.ndarray:
+    """The height of a peak at ``x``."""
+    squared = (np.subtract(x, mean) / sigma) ** 2
+    gauss = np.exp(-squared / GAUSS_SPREAD) / GAUSS_NORM
+    lorentz = 1 / (1 + squared) / LORENTZ_NORM
+    return (gauss + (lorentz - gauss) * alpha) * amp / sigma

@@ -14,10 +14,9 @@ from cellfade.operators.comparison import feature_correlation
 from cellfade.operators.correlation import CorrelationMatrix
 from cellfade.operators.fleet import FIELD, LAB, by_origin
 from cellfade.operators.grouping import DEFAULT_SELECTION, Selection, collect_groups, group_features, settled
-from cellfade.operators.peak_fit import fit_readouts
+from cellfade.operators.peak_fit import arranged_for_fitting, fit_readouts
 from cellfade.operators.pls import pls_scores
 from cellfade.operators.shapes import shape_variables
-from cellfade.operators.skew import spread
 from cellfade.operators.variables import Variables, numeric_columns
 from cellfade.plans.concurrency import side_by_side
 from cellfade.plans.features import shape_scores
@@ -67,9 +66,12 @@ def extract_shape_features(
 
     def prepare(origin: str, source: Source, path: str) -> _Side:
         df, files = source.read(spark, path, needs=[selection.target, *BIN_COLUMNS]), fingerprint(spark, [path])
-        fits = Table(spark, output, f"{origin}_fits").ensure(files, lambda: fit_readouts(spread(df)).drop("peak_bins"))
+        fits = Table(spark, output, f"{origin}_fits").ensure(
+            files, lambda: fit_readouts(arranged_for_fitting(df)).drop("peak_bins")
+        )
         table = Table(spark, output, f"{origin}_shape_correlation")
-        return _correlate(table, fits, shape_variables(fits, selection.target), fingerprint(spark, [], files, selection.target))
+        made_from = fingerprint(spark, [], files, selection.target)
+        return _correlate(table, fits, shape_variables(fits, selection.target), made_from)
 
     return _extract(spark, prepare, shape_scores, readouts, lab_readouts, output, "lab_field_shape", selection)
 
@@ -97,10 +99,12 @@ def _extract(
         return Table(spark, output, f"{prefix}_{name}").ensure(made_from, build)
 
     def group() -> DataFrame:
-        return group_features(*(settled(CorrelationMatrix.from_square(side.matrix)) for side in (field, lab)), selection)
+        matrices = (settled(CorrelationMatrix.from_square(side.matrix)) for side in (field, lab))
+        return group_features(*matrices, selection)
 
     def score() -> DataFrame:
-        return compress(by_origin(field.readouts, lab.readouts), collect_groups(grouped), selection.target, (ORIGIN, VEHICLE))
+        both = by_origin(field.readouts, lab.readouts)
+        return compress(both, collect_groups(grouped), selection.target, (ORIGIN, VEHICLE))
 
     grouped = step("groups", group)
     features = step("features", score)

@@ -44,6 +44,7 @@ def group_from_matrices(
 def read_groups(
     spark: SparkSession, field_matrix: str, lab_matrix: str, selection: Selection = DEFAULT_SELECTION
 ) -> list[FeatureGroup]:
+    """The groups that two stored square matrices give, in group order."""
     return collect_groups(group_from_matrices(spark, field_matrix, lab_matrix, selection))
 
 
@@ -114,12 +115,16 @@ def build_feature_datasets(
         matrix = Table(spark, output, f"{name}_correlation").ensure(
             made_from, lambda: feature_correlation(features, selection.target).to_square()
         )
-        return [(name, None, features.count(), features.columns), (f"{name}_correlation", name, matrix.count(), matrix.columns)]
+        return [
+            (name, None, features.count(), features.columns),
+            (f"{name}_correlation", name, matrix.count(), matrix.columns),
+        ]
 
+    shapes = shape_readouts or readouts
     of_histograms, of_shapes = side_by_side(
         spark,
         partial(chain, HISTOGRAM_FEATURES, _histogram_features, readouts, field_matrix, lab_matrix),
-        partial(chain, SHAPE_FEATURES, _shape_features, shape_readouts or readouts, field_shape_matrix, lab_shape_matrix),
+        partial(chain, SHAPE_FEATURES, _shape_features, shapes, field_shape_matrix, lab_shape_matrix),
     )
     columns = "dataset string, reads string, n_rows bigint, column_names array<string>"
     return local_table(spark, of_histograms + of_shapes, columns)

@@ -2,13 +2,13 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellfade.functions.calendar import utc_month
 from cellfade.operators.fleet import UNKNOWN
 from cellfade.operators.histograms import histogram_rows, with_totals
-from cellfade.operators.peak_fit import fit_readouts
+from cellfade.operators.peak_fit import arranged_for_fitting, fit_readouts
 from cellfade.operators.shapes import unpack_parameters
 from cellfade.operators.skew import spread
 from cellfade.operators.variables import missing_as_null
@@ -18,9 +18,6 @@ from cellfade.sources.tables import Table, fingerprint
 
 MONTH = "readout_month"
 
-# About a minute of fitting.
-_READOUTS_PER_TASK = 25_000
-
 
 def build_histogram_fits(spark: SparkSession, readouts: str, output: str) -> DataFrame:
     """Write ``histogram_fits``: the readouts with their bin columns replaced by 22 fitted arrays.
@@ -28,7 +25,7 @@ def build_histogram_fits(spark: SparkSession, readouts: str, output: str) -> Dat
     An unusable histogram or a failed fit is marked in its array and does not stop the job.
     """
     field = READOUTS.read(spark, readouts, needs=BIN_COLUMNS)
-    return Table(spark, output, "histogram_fits").write(fit_readouts(spread(field)))
+    return Table(spark, output, "histogram_fits").write(fit_readouts(arranged_for_fitting(field)))
 
 
 def backfill_fits(spark: SparkSession, lab_readouts: str, output: str, rows_per_commit: int = 1_000_000) -> DataFrame:
@@ -46,12 +43,8 @@ def backfill_fits(spark: SparkSession, lab_readouts: str, output: str, rows_per_
     if not sizes:
         return table.write(fit_readouts(lab), [MONTH], made_from=made_from, months=[])
 
-    for months, n_rows in _commits([size for size in sizes if size[MONTH] not in finished], rows_per_commit):
-        n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // _READOUTS_PER_TASK)
-        # Ranges keep a task to few months, and so to few files, while a large month spans many tasks.
-        place = F.xxhash64(READOUT_ID, VEHICLE, "readout_time", F.spark_partition_id())
-        rows = lab.where(F.col(MONTH).isin(months)).withColumn("_place", place)
-        fits = fit_readouts(rows.repartitionByRange(n_tasks, MONTH, "_place").drop("_place"))
+    for months in _commits([size for size in sizes if size[MONTH] not in finished], rows_per_commit):
+        fits = fit_readouts(arranged_for_fitting(lab.where(_in_months(months)), [MONTH]))
         store = table.append if finished else table.write
         finished = finished + months
         store(fits, [MONTH], made_from=made_from, months=finished)
@@ -66,16 +59,24 @@ def build_histogram_arrays(spark: SparkSession, readouts: str, output: str) -> D
 
 def build_shape_parameters(spark: SparkSession, shape_readouts: str, output: str, target: str = TARGET) -> DataFrame:
     """Write ``shape_parameters``: id, vehicle, target and a scalar column for every stored parameter."""
-    shapes = missing_as_null(SHAPE_READOUTS.read(spark, shape_readouts, needs=[target]))
+    shapes = missing_as_null(spread(SHAPE_READOUTS.read(spark, shape_readouts, needs=[target])))
     return Table(spark, output, "shape_parameters").write(unpack_parameters(shapes, [READOUT_ID, VEHICLE, target]))
 
 
-def _commits(sizes: Sequence[tuple[str, int]], rows_per_commit: int) -> Iterator[tuple[list[str], int]]:
+def _commits(sizes: Sequence[tuple[str, int]], rows_per_commit: int) -> Iterator[list[str]]:
     months, n_rows = [], 0
     for month, size in sizes:
         if months and n_rows + size > rows_per_commit:
-            yield months, n_rows
+            yield months
             months, n_rows = [], 0
         months, n_rows = [*months, month], n_rows + size
     if months:
-        yield months, n_rows
+        yield months
+
+
+def _in_months(months: Sequence[str]) -> Column:
+    """Whether a readout belongs to the months. The bounds on its time let the scan skip other files."""
+    if UNKNOWN in months:
+        return F.col(MONTH).isin(months)
+    start, last_start = (F.expr(f"TIMESTAMP'{month}-01 00:00:00Z'") for month in (min(months), max(months)))
+    return F.col(MONTH).isin(months) & F.col("readout_time").between(start, last_start + F.expr("INTERVAL 32 DAYS"))

@@ -14,14 +14,18 @@ from cellfade.sources.tables import Table
 from cellfade.sources.workspace import materialize
 
 
-def integrate_readouts(spark: SparkSession, readouts: str, lab_readouts: str, output: str, target: str = TARGET) -> DataFrame:
+def integrate_readouts(
+    spark: SparkSession, readouts: str, lab_readouts: str, output: str, target: str = TARGET
+) -> DataFrame:
     """Write ``field_lab_readouts`` in folders by origin: all rows and columns of both, missing values as null."""
     needs = [target, *BIN_COLUMNS]
     field, lab = READOUTS.read(spark, readouts, needs), LAB_READOUTS.read(spark, lab_readouts, needs)
     return Table(spark, output, "field_lab_readouts").write(missing_as_null(by_origin(field, lab)), [ORIGIN])
 
 
-def validate_readouts(spark: SparkSession, readouts: str, output: str, target: str = TARGET) -> tuple[DataFrame, DataFrame]:
+def validate_readouts(
+    spark: SparkSession, readouts: str, output: str, target: str = TARGET
+) -> tuple[DataFrame, DataFrame]:
     """Write sound rows to ``valid_readouts`` and the others, with ``reasons``, to ``quarantined_readouts``."""
     field = READOUTS.read(spark, readouts, needs=[target, *BIN_COLUMNS])
     checked = with_faults(field, materialize(repeated_ids(field)), target)

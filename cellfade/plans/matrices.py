@@ -15,7 +15,9 @@ from cellfade.sources.inputs import LAB_READOUTS, READOUTS, SHAPE_READOUTS
 from cellfade.sources.tables import Table
 
 
-def fleet_matrix(readouts: DataFrame, variables: Variables | Sequence[str], by: Sequence[str] = ()) -> CorrelationMatrix:
+def fleet_matrix(
+    readouts: DataFrame, variables: Variables | Sequence[str], by: Sequence[str] = ()
+) -> CorrelationMatrix:
     """The mean per-vehicle Spearman matrix without empty variables."""
     return mean_correlation(readouts, variables, "spearman", by=by).without_empty_variables()
 
@@ -39,10 +41,13 @@ def build_lab_matrix(spark: SparkSession, lab_readouts: str, output: str) -> Cor
     return write_matrix(Table(spark, output, "lab_correlation"), fleet_matrix(lab, numeric_columns(lab)))
 
 
-def build_shape_matrix(spark: SparkSession, shape_readouts: str, output: str, target: str = TARGET) -> CorrelationMatrix:
+def build_shape_matrix(
+    spark: SparkSession, shape_readouts: str, output: str, target: str = TARGET
+) -> CorrelationMatrix:
     """Write ``shape_correlation``: the fleet matrix of the target and all peak parameters and fit errors."""
     shapes = SHAPE_READOUTS.read(spark, shape_readouts, needs=[target])
-    return write_matrix(Table(spark, output, "shape_correlation"), fleet_matrix(shapes, shape_variables(shapes, target)))
+    matrix = fleet_matrix(shapes, shape_variables(shapes, target))
+    return write_matrix(Table(spark, output, "shape_correlation"), matrix)
 
 
 def estimate_field_matrix(

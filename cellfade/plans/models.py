@@ -55,7 +55,8 @@ def learn_health_from_histograms(
     ``histogram_health_model``, ``histogram_health_estimates`` and ``histogram_health_errors``.
     """
     field = READOUTS.read(spark, readouts, needs=[target, *BIN_COLUMNS])
-    return _learn(field, Variables.of(field, BIN_COLUMNS), output, "histogram_health", target, held_out_endings, penalty)
+    counters = Variables.of(field, BIN_COLUMNS)
+    return _learn(field, counters, output, "histogram_health", target, held_out_endings, penalty)
 
 
 def learn_health_from_shapes(
@@ -86,7 +87,13 @@ def cluster_usage(spark: SparkSession, readouts: str, output: str, n_clusters: i
 
 
 def _learn(
-    readouts: DataFrame, counters: Variables, output: str, name: str, target: str, endings: Sequence[str], penalty: float
+    readouts: DataFrame,
+    counters: Variables,
+    output: str,
+    name: str,
+    target: str,
+    endings: Sequence[str],
+    penalty: float,
 ) -> DataFrame:
     def table(suffix: str) -> Table:
         return Table(readouts.sparkSession, output, f"{name}_{suffix}")

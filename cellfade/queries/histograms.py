@@ -39,7 +39,8 @@ def histogram_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 def histogram_refined_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that fitting aims at, for the lab's charge, temperature and charge-count histograms."""
     lab = spread(LAB_READOUTS.load(spark, data_dir))
-    return histograms.refined_points(histograms.histogram_rows(lab, families=(SOC_TIME, TEMPERATURE_TIME, CHARGE_COUNT)))
+    families = (SOC_TIME, TEMPERATURE_TIME, CHARGE_COUNT)
+    return histograms.refined_points(histograms.histogram_rows(lab, families=families))
 
 
 def histogram_peaks(spark: SparkSession, data_dir: str) -> DataFrame:

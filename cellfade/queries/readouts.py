@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellfade.functions.sql import doubles, finite, n_missing, sum_of_present
+from cellfade.functions.sql import n_missing
 from cellfade.operators import quality
+from cellfade.operators.changes import change_listing
 from cellfade.operators.fleet import by_origin, label_readouts
+from cellfade.operators.variables import pack
 from cellfade.plans import intake, refresh
-from cellfade.schema import BIN_COLUMNS, ORIGIN, READOUT_ID, SOC_TIME, TARGET, VEHICLE
+from cellfade.schema import BIN_COLUMNS, ORIGIN, READOUT_ID, TARGET, VEHICLE
 from cellfade.sources.inputs import LAB_READOUTS, READOUT_UPDATES, READOUTS, VEHICLES
 from cellfade.sources.workspace import new_folder
 
@@ -17,7 +19,7 @@ def field_lab_integration(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = (READOUTS.path_in(data_dir), LAB_READOUTS.path_in(data_dir))
     combined = intake.integrate_readouts(spark, *inputs, new_folder(spark))
     labels = (ORIGIN, READOUT_ID, VEHICLE, "readout_time", "test_protocol", TARGET, "innenwiderstand_mohm")
-    return combined.selectExpr(*labels, f"{doubles(BIN_COLUMNS)} AS bins").selectExpr(*labels, f"{n_missing('bins')} AS n_missing")
+    return pack(combined, BIN_COLUMNS, labels).selectExpr(*labels, f"{n_missing('values')} AS n_missing")
 
 
 def readout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,19 +34,7 @@ def readout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def readout_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readouts after new readouts, corrections and withdrawals were merged in."""
     feeds = [READOUT_UPDATES.path_in(data_dir)]
-    return changed_readouts(refresh.upsert_readouts(spark, READOUTS.path_in(data_dir), feeds, new_folder(spark)))
-
-
-def changed_readouts(readouts: DataFrame) -> DataFrame:
-    """A short listing of readouts under a feed: health, recorded time and the change that each comes from."""
-    return readouts.selectExpr(
-        READOUT_ID,
-        VEHICLE,
-        "readout_time",
-        f"{finite(TARGET)} AS {TARGET}",
-        f"{sum_of_present(SOC_TIME.columns)} AS soc_seconds",
-        "update_id",
-    )
+    return change_listing(refresh.upsert_readouts(spark, READOUTS.path_in(data_dir), feeds, new_folder(spark)))
 
 
 def variable_profile(spark: SparkSession, data_dir: str) -> DataFrame:

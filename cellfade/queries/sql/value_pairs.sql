@@ -1,0 +1,6 @@
+-- Two columns of the same readout side by side, both null if either is missing.
+-- uses: readout_values
+SELECT a.origin, a.van, a.variable AS var_i, b.variable AS var_j,
+       if(b.value IS NULL, NULL, a.value) AS x,
+       if(a.value IS NULL, NULL, b.value) AS y
+FROM readout_values a JOIN readout_values b USING (row_no)

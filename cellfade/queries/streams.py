@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellfade.operators.changes import change_listing
 from cellfade.plans.features import PLS_MODELS, build_pls_models
 from cellfade.queries.folder import matrices
-from cellfade.queries.readouts import changed_readouts
 from cellfade.schema import READOUT_ID, TARGET, VEHICLE
 from cellfade.sources.files import join
 from cellfade.sources.inputs import READOUT_UPDATES, READOUTS, VEHICLES
@@ -37,7 +37,7 @@ def stream_weekly_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_readout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readouts after following the change feed."""
     inputs = (READOUTS.path_in(data_dir), READOUT_UPDATES.path_in(data_dir))
-    return changed_readouts(feed.follow_changes(spark, *inputs, new_folder(spark)))
+    return change_listing(feed.follow_changes(spark, *inputs, new_folder(spark)))
 
 
 def stream_readout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

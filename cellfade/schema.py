@@ -27,6 +27,7 @@ class Grid:
 
     @property
     def n_bins(self) -> int:
+        """The number of bins."""
         return len(self.centres)
 
     @property
@@ -36,6 +37,7 @@ class Grid:
 
     @property
     def padded_centres(self) -> tuple[float, ...]:
+        """The centres, with the places of the closing zeros at both ends."""
         return (self.centres[0] - self.pad_step, *self.centres, self.centres[-1] + self.pad_step)
 
 
@@ -57,6 +59,7 @@ class Family:
 
     @property
     def columns(self) -> tuple[str, ...]:
+        """Names of the family's bin columns, in bin order."""
         return tuple(self.pattern.format(bin_no) for bin_no in self.grid.bins)
 
     @property

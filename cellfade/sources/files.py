@@ -14,6 +14,7 @@ class Location:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:
+        """Whether a file, and not a folder, exists here."""
         return self._files.isFile(self._path)
 
     def children(self, pattern: str) -> list[str]:
@@ -24,6 +25,7 @@ class Location:
         return sorted(status.getPath().getName() for status in matches)
 
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

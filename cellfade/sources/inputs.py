@@ -3,7 +3,8 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
     NumericType,
     StringType,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -29,7 +31,8 @@ STRING, DOUBLE, TIMESTAMP = StringType(), DoubleType(), TimestampType()
 class Source:
     """An input table: the columns that it must have, and those whose type is fixed if it has them.
 
-    Other columns are passed on as they are, and any numeric type may stand for a double.
+    Other columns are passed on as they are. Any numeric type may stand for a double, and a timestamp
+    without a time zone is taken as UTC.
     """
 
     name: str
@@ -48,7 +51,8 @@ class Source:
         """Read the table. ``needs`` are further required columns, numeric unless declared otherwise."""
         df = read_table(spark, path)
         self.check(df.schema, path, needs)
-        return df
+        zoneless = [f.name for f in df.schema if f.name in self.optional and isinstance(f.dataType, TimestampNTZType)]
+        return df.withColumns({name: _as_utc(name) for name in zoneless}) if zoneless else df
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
         """Read the declared columns from one file, or from the files that arrive in a folder."""
@@ -63,6 +67,7 @@ class Source:
 
     @property
     def schema(self) -> StructType:
+        """All declared columns."""
         schema = StructType()
         for name, data_type in (self.required | self.optional).items():
             schema.add(name, data_type)
@@ -85,8 +90,12 @@ class Source:
 def _stands_for(found: DataType, declared: DataType) -> bool:
     if isinstance(declared, ArrayType):
         return isinstance(found, ArrayType) and _stands_for(found.elementType, declared.elementType)
-    accepted = {DoubleType: NumericType, LongType: IntegralType}.get(type(declared), type(declared))
-    return isinstance(found, accepted)
+    accepted = {DoubleType: NumericType, LongType: IntegralType, TimestampType: (TimestampType, TimestampNTZType)}
+    return isinstance(found, accepted.get(type(declared), type(declared)))
+
+
+def _as_utc(name: str) -> Column:
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01'"), name))
 
 
 _KEYS = {READOUT_ID: STRING, VEHICLE: STRING}

@@ -7,19 +7,24 @@ read the version that it is replacing, and whatever a stopped job left behind is
 
 import hashlib
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cellfade.errors import InputError
 from cellfade.sources.files import Location, join
 
 _COMMIT_FILE = "_COMMIT.json"
 _VERSION_PATTERN = "v[0-9]*"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -52,9 +57,10 @@ class Table:
         return commit.notes.get(name, default) if commit else default
 
     def read(self) -> DataFrame:
+        """The rows of the newest finished state."""
         commit = self.latest()
         if commit is None:
-            raise FileNotFoundError(f"no finished table at {self.path}")
+            raise InputError(f"there is no finished table at {self.path}")
         return self._load(commit)
 
     def write(self, df: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
@@ -72,6 +78,7 @@ class Table:
         """Keep the table if it was finished with the same ``fingerprint``, else build it anew."""
         commit = self.latest()
         if commit and commit.notes.get("made_from") == made_from:
+            log.info("%s is up to date", self.path)
             return self._load(commit)
         return self.write(build(), partition_by, made_from=made_from)
 
@@ -99,6 +106,7 @@ class Table:
         df.write.partitionBy(*partition_by).parquet(join(self.path, folder))
         commit = Commit([*kept, folder], df.schema.jsonValue(), list(partition_by), notes)
         Location(self.spark, join(self.path, folder, _COMMIT_FILE)).create_text(json.dumps(asdict(commit)))
+        log.info("wrote %s", join(self.path, folder))
         return self._load(commit)
 
     def _load(self, commit: Commit) -> DataFrame:
@@ -117,7 +125,14 @@ def _version(folder: str) -> int:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a ``Table``, or else the plain Parquet file or folder at ``path``."""
     table = Table(spark, path)
-    return table.read() if table.is_versioned() else spark.read.parquet(table.path)
+    if table.is_versioned():
+        return table.read()
+    try:
+        return spark.read.parquet(table.path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise InputError(f"there are no Parquet files at {path}") from error
+        raise
 
 
 def fingerprint(spark: SparkSession, inputs: Sequence[str], *settings: object) -> str:

@@ -26,7 +26,8 @@ def follow_changes(spark: SparkSession, readouts: str, feed: str, output: str, p
     """
     table = Table(spark, output, "current_readouts")
     if table.latest() is None:
-        unchanged = READOUTS.read(spark, readouts).selectExpr("*", "bigint(NULL) AS update_id", "string(NULL) AS change_type")
+        no_change = ("bigint(NULL) AS update_id", "string(NULL) AS change_type")
+        unchanged = READOUTS.read(spark, readouts).selectExpr("*", *no_change)
         table.write(unchanged, batch_id=BEFORE_FIRST_BATCH)
     changes = READOUT_UPDATES.stream(spark, feed, pace.files_per_batch)
     sink = MergeSink(table, apply_changes, pace.merge_every)

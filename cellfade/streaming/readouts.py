@@ -12,7 +12,7 @@ from cellfade.functions.statistics import pearson
 from cellfade.operators.changes import HAS_ID, last_per_key, merge_by_key
 from cellfade.operators.fleet import label_summaries
 from cellfade.operators.quality import is_plausible_health
-from cellfade.operators.variables import melt_against, named
+from cellfade.operators.variables import melt_against, named, pack
 from cellfade.schema import BIN_COLUMNS, READOUT_ID, TARGET, VEHICLE
 from cellfade.sources.inputs import READOUTS, VEHICLES
 from cellfade.sources.tables import Table
@@ -63,8 +63,9 @@ def track_vehicle_correlations(spark: SparkSession, readouts: str, output: str,
 
     The state is a fixed set of moments per vehicle and column, however many readouts it has seen.
     """
-    pairs = melt_against(READOUTS.stream(spark, readouts, pace.files_per_batch), BIN_COLUMNS, TARGET, [VEHICLE])
-    state = pairs.groupBy(VEHICLE, "variable_no").agg(F.expr("count(x) AS n_rows"), F.expr(f"{pearson('x', 'y')} AS r"))
+    rows = pack(READOUTS.stream(spark, readouts, pace.files_per_batch), BIN_COLUMNS, [VEHICLE, TARGET])
+    series = melt_against(rows, TARGET).groupBy(VEHICLE, "variable_no")
+    state = series.agg(F.expr("count(x) AS n_rows"), F.expr(f"{pearson('x', 'y')} AS r"))
     table = Table(spark, output, "running_correlations")
     return _upsert_state(named(state, BIN_COLUMNS), table, [VEHICLE, "variable"], pace)
 

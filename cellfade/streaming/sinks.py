@@ -42,12 +42,14 @@ class AppendSink:
         self.table = table
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in a batch's rows, unless the table has them already."""
         if batch_id > _last_batch(self.table):
             self.table.append(rows, batch_id=batch_id)
         else:
             _pass_over(rows)
 
     def finish(self) -> DataFrame:
+        """Return the table."""
         return self.table.read()
 
 
@@ -103,7 +105,7 @@ def run_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         sink.add(prepare(batch, batch_id), batch_id)
 
-    trigger = {"availableNow": True} if pace.poll_seconds is None else {"processingTime": f"{pace.poll_seconds} seconds"}
+    trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
     query = writer.option("checkpointLocation", join(sink.table.path, "_checkpoint")).start()
     try:

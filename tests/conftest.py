@@ -28,7 +28,9 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn400m")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
@@ -65,6 +67,11 @@ def damaged(sample, tmp_path_factory) -> Folder:
     return write_damaged_copy(sample, tmp_path_factory.mktemp("damaged"))
 
 
+@pytest.fixture(scope="session")
+def tiny_damaged(tiny, tmp_path_factory) -> Folder:
+    return write_damaged_copy(tiny, tmp_path_factory.mktemp("tiny_damaged"))
+
+
 @pytest.fixture
 def folder(request, spark):
     """The damaged folder is also run with split vehicles, tiny Arrow batches and a far-off time zone."""

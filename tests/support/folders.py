@@ -53,7 +53,8 @@ def write_damaged_copy(source: Folder, target: Path) -> Folder:
         rows = [rows[k] for k in random.permutation(len(rows))]
         (target / f"{name}.parquet").mkdir()
         for part in range(3):
-            pq.write_table(pa.Table.from_pylist(rows[part::3], table.schema), target / f"{name}.parquet" / f"{part}.parquet")
+            third = pa.Table.from_pylist(rows[part::3], table.schema)
+            pq.write_table(third, target / f"{name}.parquet" / f"{part}.parquet")
     return Folder(target)
 
 

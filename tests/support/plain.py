@@ -142,7 +142,8 @@ def pca_score(rows: pd.DataFrame, seed: str, members: list[str]) -> np.ndarray:
 
 
 def feature_table(frame: pd.DataFrame, found: dict[str, list[str]], method: str = "pls") -> pd.DataFrame:
-    score, table, fleet = {"pls": pls_score, "pca": pca_score}[method], frame[[READOUT_ID, VEHICLE, TARGET]], vehicles(frame)
+    score = {"pls": pls_score, "pca": pca_score}[method]
+    table, fleet = frame[[READOUT_ID, VEHICLE, TARGET]], vehicles(frame)
     scores = {}
     for seed, members in found.items():
         column = scores[f"{method}_n{len(members)}_{seed}"] = pd.Series(np.nan, frame.index)
@@ -237,4 +238,5 @@ def refined(y: np.ndarray, grid) -> tuple[np.ndarray, np.ndarray]:
 def is_quantile(estimate: float, values: pd.Series, share: float, slack: float) -> bool:
     if values.empty:
         return np.isnan(estimate)
-    return (values == estimate).any() and (values < estimate).mean() - slack <= share <= (values <= estimate).mean() + slack
+    below, up_to = (values < estimate).mean(), (values <= estimate).mean()
+    return (values == estimate).any() and below - slack <= share <= up_to + slack

@@ -42,7 +42,8 @@ def test_pooled_spearman(spark, folder):
 
 
 def test_sketched_spearman_is_close(spark, folder):
-    assert_rows(correlations.approx_global_spearman(spark, str(folder)), pooled_cells(folder, "spearman"), tolerance=0.01)
+    expected = pooled_cells(folder, "spearman")
+    assert_rows(correlations.approx_global_spearman(spark, str(folder)), expected, tolerance=0.01)
 
 
 def test_pearson_matrix_of_each_vehicle(spark, folder):
@@ -116,8 +117,9 @@ def test_increments(spark, folder):
 
 def test_correlations_before_and_after_the_feed(spark, folder):
     readouts = folder.table("readouts")
-    before, after = plain.with_health(readouts), plain.with_health(plain.upserted(readouts, folder.table("readout_updates")))
-    expected = [(name, before[name].mean(), before[name].count(), after[name].mean(), after[name].count()) for name in BINS]
+    states = [plain.with_health(rows) for rows in (readouts, plain.upserted(readouts, folder.table("readout_updates")))]
+    before, after = ({name: (r.mean(), r.count()) for name, r in state.items()} for state in states)
+    expected = [(name, *before[name], *after[name]) for name in BINS]
     assert_rows(correlations.correlation_refresh(spark, str(folder)), expected)
 
 

@@ -72,7 +72,8 @@ def test_shape_features_follow_from_the_stored_fits(spark, folder, tmp_path):
 def test_scores_after_the_feed(spark, folder):
     readouts, feed = folder.table("readouts"), folder.table("readout_updates")
     won = plain.winners(feed)
-    touched = {*readouts[readouts[READOUT_ID].isin(won[READOUT_ID])][VEHICLE], *won[won.change_type != "delete"][VEHICLE]}
+    losing, gaining = readouts[readouts[READOUT_ID].isin(won[READOUT_ID])], won[won.change_type != "delete"]
+    touched = {*losing[VEHICLE], *gaining[VEHICLE]}
     expected = plain.long_form(plain.feature_table(plain.upserted(readouts, feed), plain.supplied_groups(folder)))
     expected["refreshed"] = [van in touched for van in expected[VEHICLE]]
     assert_rows(features.score_refresh(spark, str(folder)), expected)
@@ -94,7 +95,8 @@ def test_fallback_counts(spark, folder):
             key = (seed, plain.pls_model(rows, members)[0])
             vehicles[key] += 1
             rows_in[key] += len(rows)
-    assert_rows(features.pls_fallback_report(spark, str(folder)), [(*key, vehicles[key], rows_in[key]) for key in vehicles])
+    expected = [(*key, vehicles[key], rows_in[key]) for key in vehicles]
+    assert_rows(features.pls_fallback_report(spark, str(folder)), expected)
 
 
 def test_principal_components_per_vehicle(spark, folder):

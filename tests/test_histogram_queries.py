@@ -56,7 +56,8 @@ def test_errors_before_fitting(spark, folder):
 
 
 def test_fits_of_field_readouts(spark, folder):
-    assert_fits(rows_of(histograms.histogram_fit_job(spark, str(folder))), plain.histograms(folder.table("readouts")), 400)
+    found = rows_of(histograms.histogram_fit_job(spark, str(folder)))
+    assert_fits(found, plain.histograms(folder.table("readouts")), 400)
 
 
 def test_fits_of_lab_readouts_by_month(spark, folder):
@@ -72,7 +73,8 @@ def test_fits_of_typical_histograms(spark, folder):
     for family in FAMILIES:
         columns = list(family.columns)
         lifetime = readouts[(readouts[columns] >= 0).all(axis=1)].groupby([*kinds, VEHICLE])[columns].max()
-        expected += [(*kind, family.name, len(rows), rows.mean().to_numpy()) for kind, rows in lifetime.groupby(level=kinds)]
+        for kind, rows in lifetime.groupby(level=kinds):
+            expected.append((*kind, family.name, len(rows), rows.mean().to_numpy()))
     result = histograms.fleet_histogram_fit(spark, str(folder))
     assert_rows(result.drop("peak_bins", "pars"), expected)
     rows, families = rows_of(result), {family.name: family for family in FAMILIES}
@@ -83,10 +85,12 @@ def test_census_of_peak_patterns(spark, folder):
     seen = defaultdict(lambda: ([], []))
     for side, name in enumerate(("readouts", "lab_readouts")):
         for (_, van), family, y in plain.histograms(folder.table(name)):
-            pattern = ",".join(map(str, plain.peak_bins(y, family.grid))) if plain.status(y) == "usable" else plain.status(y)
+            status = plain.status(y)
+            pattern = ",".join(map(str, plain.peak_bins(y, family.grid))) if status == "usable" else status
             seen[family.name, pattern][side].append(van)
     expected = [
-        (*key, len(field), len(set(field) - {None}), len(lab), len(set(lab) - {None})) for key, (field, lab) in seen.items()
+        (*key, len(field), len(set(field) - {None}), len(lab), len(set(lab) - {None}))
+        for key, (field, lab) in seen.items()
     ]
     assert_rows(histograms.peak_pattern_census(spark, str(folder)), expected)
 
@@ -129,7 +133,8 @@ def test_quality_of_stored_fits(spark, folder):
     for family in FAMILIES:
         row = found.set_index("family").loc[family.name]
         arrays = [plain.whole_array(array, family) for array in shapes[family.name]]
-        errors = pd.DataFrame([array[:2] for array in arrays if array is not None], columns=["mse", "mape"], dtype=float)
+        whole = [array[:2] for array in arrays if array is not None]
+        errors = pd.DataFrame(whole, columns=["mse", "mape"], dtype=float)
         failed, fitted = (errors.mse == -1).sum(), errors[errors.mse != -1].dropna()
         counts = [len(shapes) - len(errors), failed, len(errors) - failed - len(fitted), len(fitted)]
         assert list(row[["n_broken", "n_failed", "n_undefined", "n_fitted"]]) == counts

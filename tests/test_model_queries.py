@@ -45,7 +45,8 @@ def test_every_held_out_row_gets_a_plausible_estimate(spark, folder, estimate, t
 def test_held_out_error_is_under_half_that_of_the_mean(spark, large, estimate, table):
     training, _ = split(large.table(table))
     found = frame_of(estimate(spark, str(large))).query(f"0 <= {TARGET} <= 100")
-    assert (found.predicted_soh - found[TARGET]).abs().mean() < (training[TARGET].mean() - found[TARGET]).abs().mean() / 2
+    baseline = (training[TARGET].mean() - found[TARGET]).abs().mean()
+    assert (found.predicted_soh - found[TARGET]).abs().mean() < baseline / 2
 
 
 def test_cross_validation(spark, folder):
@@ -69,7 +70,8 @@ def test_cross_validation(spark, folder):
 
 def test_usage_clusters(spark, folder):
     readouts = folder.table("readouts")
-    times = [readouts[part].clip(lower=0).fillna(0).groupby(readouts[VEHICLE]).max() for part in (BINS[:10], BINS[70:76])]
+    lifetime = readouts[BINS].clip(lower=0).fillna(0).groupby(readouts[VEHICLE]).max()
+    times = [lifetime[BINS[:10]], lifetime[BINS[70:76]]]
     soc, temperature = (part.div(part.sum(axis=1), axis=0) for part in times)
     profiles = soc.join(temperature).dropna()
     result = models.usage_clusters(spark, str(folder))

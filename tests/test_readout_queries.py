@@ -12,7 +12,8 @@ from tests.support.plain import BINS, HEALTH_AND_BINS
 
 
 def test_integration(spark, folder):
-    both = pd.concat([folder.table("readouts").assign(origin="field"), folder.table("lab_readouts").assign(origin="lab")])
+    field, lab = folder.table("readouts"), folder.table("lab_readouts")
+    both = pd.concat([field.assign(origin="field"), lab.assign(origin="lab")])
     labels = ["origin", READOUT_ID, VEHICLE, "readout_time", "test_protocol", TARGET, "innenwiderstand_mohm"]
     expected = both[labels].assign(n_missing=both[BINS].isna().sum(axis=1))
     assert_rows(queries.field_lab_integration(spark, str(folder)), expected)
@@ -31,7 +32,8 @@ def test_validation(spark, folder):
         "negative_bin": (rows[BINS] < 0).any(axis=1),
     }
     reasons = [list(itertools.compress(faults, applies)) for applies in zip(*faults.values())]
-    expected = rows[[READOUT_ID, VEHICLE, "received_at"]].assign(is_valid=[not found for found in reasons], reasons=reasons)
+    is_valid = [not found for found in reasons]
+    expected = rows[[READOUT_ID, VEHICLE, "received_at"]].assign(is_valid=is_valid, reasons=reasons)
     assert_rows(queries.readout_validation(spark, str(folder)), expected)
 
 
@@ -53,7 +55,8 @@ def test_profile(spark, folder):
 def test_marginal_check(spark, folder):
     rows, expected = folder.table("readouts"), []
     joint = rows[BINS[10:70]].to_numpy().reshape(len(rows), 10, 6)
-    for axis, marginals, sums in (("soc", BINS[:10], joint.sum(axis=2)), ("temperature", BINS[70:76], joint.sum(axis=1))):
+    axes = (("soc", BINS[:10], joint.sum(axis=2)), ("temperature", BINS[70:76], joint.sum(axis=1)))
+    for axis, marginals, sums in axes:
         for k, name in enumerate(marginals):
             compared = zip(rows[READOUT_ID], rows[VEHICLE], rows[name], sums[:, k])
             expected += [(readout, van, axis, k + 1, a, b) for readout, van, a, b in compared if abs(a - b) > 60]

@@ -57,7 +57,8 @@ def test_groups_per_battery_type(spark, folder):
     for pack_type, rows in plain.labelled(folder.table("readouts"), folder).groupby("pack_type"):
         field = plain.square(plain.fleet_cells(rows, HEALTH_AND_BINS))
         for group_no, (seed, members) in enumerate(plain.groups(field, lab).items(), 1):
-            expected += [(pack_type, name, group_no, seed, None if name == seed else field.at[seed, name]) for name in members]
+            for name in members:
+                expected.append((pack_type, name, group_no, seed, None if name == seed else field.at[seed, name]))
     assert_rows(selection.feature_groups_by_pack_type(spark, str(folder)), expected)
 
 
@@ -89,7 +90,9 @@ def test_bootstrap_intervals(spark, folder):
 def test_gap_between_lab_and_field(spark, folder):
     lab, field = (plain.with_health(folder.table(name)).mean() for name in ("lab_readouts", "readouts"))
     places = {(True, True): "both", (True, False): "lab", (False, True): "field", (False, False): "neither"}
-    expected = [(name, a, b, a - b, places[plain.is_relevant(a), plain.is_relevant(b)]) for name, a, b in zip(BINS, lab, field)]
+    expected = [
+        (name, a, b, a - b, places[plain.is_relevant(a), plain.is_relevant(b)]) for name, a, b in zip(BINS, lab, field)
+    ]
     assert_rows(selection.lab_field_relevance_gap(spark, str(folder)), expected)
 
 

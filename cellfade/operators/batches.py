@@ -12,7 +12,8 @@ from cellfade.functions.sql import quote
 
 Batches = Iterator[pa.RecordBatch]
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 21
+_MIN_SLICE_ROWS = 512
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -78,7 +79,7 @@ def run_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
 def sliced(batches: Batches) -> Batches:
     """Cut batches into slices whose arrays, and the copies that arithmetic makes of them, stay in cache."""
     for batch in batches:
-        n_rows = max(1, batch.num_rows * _SLICE_BYTES // max(batch.nbytes, 1))
+        n_rows = max(_MIN_SLICE_ROWS, batch.num_rows * _SLICE_BYTES // max(batch.nbytes, 1))
         for start in range(0, batch.num_rows, n_rows):
             yield batch.slice(start, n_rows)
 

@@ -17,7 +17,7 @@ def correlate(method: str, stack: np.ndarray, pairs: Pairs) -> np.ndarray:
     if method == "kendall":
         return _ratio(*kendall_counts(stack, pairs))
     r = np.empty((len(stack), len(pairs)))
-    patchy = _is_patchy(stack)
+    patchy = _has_gaps(stack).any(axis=1)
     if not patchy.all():
         r[~patchy] = _ratio(*pair_sums(_centred(method, stack[~patchy]), pairs))
     for vehicle in np.flatnonzero(patchy):
@@ -26,42 +26,61 @@ def correlate(method: str, stack: np.ndarray, pairs: Pairs) -> np.ndarray:
 
 
 class MatrixTotals:
-    """Sums and counts of the defined correlations of many vehicles; valid in the upper triangle."""
+    """Sums and counts of the defined correlations of many vehicles.
+
+    Variables without gaps need no matrix per vehicle: with each vehicle's series scaled to unit
+    length and laid end to end, one matrix product sums the correlations of all vehicles.
+    """
 
     def __init__(self, method: str, width: int):
-        self.method = method
-        self.sums, self.counts = np.zeros((width, width)), np.zeros((width, width))
+        self._method = method
+        self._sums, self._counts = np.zeros((width, width)), np.zeros((width, width))
+        self._waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, stack: np.ndarray) -> None:
         """Take in stacked vehicles."""
-        if self.method == "kendall":
+        if self._method == "kendall":
             for part in Pairs.upper(stack.shape[1]).parts(WORK_SIZE // len(stack)):
-                self._add_pairs(part, correlate(self.method, stack, part))
+                self._add_pairs(part, correlate(self._method, stack, part))
             return
-        patchy = _is_patchy(stack)
-        if not patchy.all():
-            self._add_centred(_centred(self.method, stack[~patchy]))
-        for values in stack[patchy]:
-            varying = np.flatnonzero(np.fmin.reduce(values, axis=1) < np.fmax.reduce(values, axis=1))
-            if len(varying):
-                pairs = Pairs.upper(len(varying))
-                r = _correlate_patchy(self.method, values[varying], pairs)
-                self._add_pairs(Pairs(varying[pairs.left], varying[pairs.right]), r[None])
-
-    def _add_centred(self, centred: np.ndarray) -> None:
-        """With each vehicle's series scaled to unit length, one product sums all their matrices."""
+        has_gaps = _has_gaps(stack)
+        self._add_whole(_centred(self._method, stack), has_gaps)
+        for vehicle in np.flatnonzero(has_gaps.any(axis=1)):
+            self._add_patchy(stack[vehicle], has_gaps[vehicle])
+
+    def upper(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sums and the counts, in the order of ``Pairs.upper``."""
+        self._multiply()
+        cells = np.triu_indices(len(self._sums))
+        return self._sums[cells], self._counts[cells].astype(np.int64)
+
+    def _add_whole(self, centred: np.ndarray, has_gaps: np.ndarray) -> None:
         lengths = np.sqrt(np.vecdot(centred, centred))
-        defined = (lengths > 0).astype(float)
-        unit = centred / np.where(lengths > 0, lengths, 1)[..., None]
-        end_to_end = unit.transpose(1, 0, 2).reshape(centred.shape[1], -1)
-        self.sums += end_to_end @ end_to_end.T
-        self.counts += defined.T @ defined
+        defined = (lengths > 0) & ~has_gaps
+        unit = centred / np.where(defined, lengths, np.inf)[..., None]
+        self._waiting.append((unit.mT.reshape(-1, len(self._sums)), defined.astype(float)))
+        if sum(series.size for series, _ in self._waiting) > WORK_SIZE // 4:
+            self._multiply()
+
+    def _multiply(self) -> None:
+        for total, parts in zip((self._sums, self._counts), zip(*self._waiting)):
+            end_to_end = np.concatenate(parts)
+            total += end_to_end.T @ end_to_end
+        self._waiting = []
+
+    def _add_patchy(self, values: np.ndarray, has_gaps: np.ndarray) -> None:
+        """Add one vehicle's pairs in which a variable has gaps."""
+        varying = np.flatnonzero(np.fmin.reduce(values, axis=1) < np.fmax.reduce(values, axis=1))
+        if has_gaps[varying].any():
+            pairs = Pairs(*np.nonzero(np.triu(has_gaps[varying, None] | has_gaps[varying])))
+            r = _correlate_patchy(self._method, values[varying], pairs)
+            self._add_pairs(Pairs(varying[pairs.left], varying[pairs.right]), r[None])
 
     def _add_pairs(self, pairs: Pairs, r: np.ndarray) -> None:
-        cells = pairs.left * len(self.sums) + pairs.right
+        cells = pairs.left * len(self._sums) + pairs.right
         defined = ~np.isnan(r)
-        self.sums.ravel()[cells] += np.where(defined, r, 0).sum(axis=0)
-        self.counts.ravel()[cells] += defined.sum(axis=0)
+        self._sums.ravel()[cells] += np.where(defined, r, 0).sum(axis=0)
+        self._counts.ravel()[cells] += defined.sum(axis=0)
 
 
 def pair_moments(values: np.ndarray, pairs: Pairs) -> Moments:
@@ -92,14 +111,14 @@ def pair_moments(values: np.ndarray, pairs: Pairs) -> Moments:
     return moments
 
 
-def _is_patchy(stack: np.ndarray) -> np.ndarray:
-    """Whether a vehicle has a variable that is missing in some of its rows but not in all."""
+def _has_gaps(stack: np.ndarray) -> np.ndarray:
+    """Whether each variable of each vehicle is missing in some of its rows but not in all."""
     missing = np.isnan(stack)
-    return (missing != missing[..., :1]).any(axis=(1, 2))
+    return (missing != missing[..., :1]).any(axis=-1)
 
 
 def _centred(method: str, stack: np.ndarray) -> np.ndarray:
-    """Centred values or ranks of vehicles that are not patchy. A variable without values gives zeros."""
+    """Centred values or ranks of the variables without gaps. A variable without values gives zeros."""
     return centre(stack, ~np.isnan(stack))[1] if method == "pearson" else Ranking(stack).centred()
 
 

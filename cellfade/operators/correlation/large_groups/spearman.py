@@ -66,12 +66,12 @@ def _counting_off_gaps(blocks: RowBlocks, pairs: Pairs, gap_rows: Callable[[np.n
     ranked = replace(ranked, table=materialize(ranked.table))
     found = ranked.records(lambda block: [block_columns(gap_rows(block.values))], "width bigint, values binary")
     parts = defaultdict(list)
-    for *key, width, values in found.collect():
+    for *key, width, values in found.where("length(values) > 0").collect():
         parts[tuple(key)].append(np.frombuffer(values).reshape(width, -1))
     gaps = ranked.table.sparkSession.sparkContext.broadcast({key: np.hstack(rows) for key, rows in parts.items()})
 
     def share(block: Block) -> Columns:
-        xy, xx, yy = rank_sums(block.values, gaps.value[block.key], pairs)
+        xy, xx, yy = rank_sums(block.values, gaps.value.get(block.key, np.empty(0)), pairs)
         n_rows = pair_counts(block.values, pairs)
         return {"pair_no": np.arange(len(pairs)), "xy": xy, "xx": xx, "yy": yy, "n_rows": n_rows}
 

@@ -111,13 +111,12 @@ def mean_correlation(
     width, vehicle = len(variables.names), [*by, *keys]
 
     def add_up(batches: Batches) -> Batches:
-        upper = np.triu_indices(width)
         for _, parts in itertools.groupby(runs(uncut(sliced(batches), vehicle), by), lambda part: key_of(part, by)):
             totals = MatrixTotals(method, width)
             for part in parts:
                 for _, stack in stacks(to_matrix(part["values"]), run_bounds(part, vehicle)):
                     totals.add(stack)
-            sums, counts = to_lists(totals.sums[upper][None]), to_lists(totals.counts[upper][None].astype(np.int64))
+            sums, counts = (to_lists(cells[None]) for cells in totals.upper())
             yield keyed_batch(part, by, np.array([0]), sums=sums, counts=counts)
 
     ordinary, large = _by_size(df, variables, vehicle, method, Pairs.upper(width))

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from cellfade.functions.sql import quoted
+from cellfade.operators.batches import Batches
 from cellfade.operators.changes import HAS_ID, IS_WITHDRAWAL, apply_changes, live_rows, winning_changes
 from cellfade.operators.grouping import all_members
 from cellfade.operators.peak_fit import fit_readouts, long_fits
@@ -55,4 +57,11 @@ def fit_changes(spark: SparkSession, feed: str, output: str, pace: Pace = DEFAUL
 def _new_readouts(spark: SparkSession, feed: str, columns: Sequence[str], pace: Pace) -> DataFrame:
     """Each change that carries a readout, once however late its copies come. The state holds only its number."""
     changes = READOUT_UPDATES.stream(spark, feed, pace.files_per_batch).where(f"{HAS_ID} AND NOT {IS_WITHDRAWAL}")
-    return changes.selectExpr(*_CHANGE, *quoted(columns)).dropDuplicates(["update_id"])
+    changes = changes.selectExpr(*_CHANGE, *quoted(columns))
+    return changes.mapInArrow(_without_nearby_copies, changes.schema).dropDuplicates(["update_id"])
+
+
+def _without_nearby_copies(batches: Batches) -> Batches:
+    """A stream drops copies only after its shuffle, where all copies of one change would meet in a task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["update_id"].to_numpy(zero_copy_only=False), return_index=True)[1])

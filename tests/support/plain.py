@@ -1,6 +1,7 @@
 """The library's definitions written out the slow and obvious way, one vehicle or histogram at a time."""
 
 from functools import cache
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,22 @@ def tau_b(x: np.ndarray, y: np.ndarray) -> float:
     return (dx * dy).sum() / np.sqrt(untied) if untied else np.nan
 
 
+def wide_spearman(values: np.ndarray) -> np.ndarray:
+    """Rank by comparing all rows, taking together the columns with the same gaps; pandas needs minutes."""
+    masks, mask_of = np.unique(~np.isnan(values.T), axis=0, return_inverse=True)
+    r = np.empty((len(mask_of), len(mask_of)))
+    for a, b in combinations_with_replacement(range(len(masks)), 2):
+        rows = values[masks[a] & masks[b]]
+        x, y = (np.sign(side[:, None] - side).sum(axis=1) for side in (rows[:, mask_of == a], rows[:, mask_of == b]))
+        scale = np.sqrt(np.outer((x**2).sum(axis=0), (y**2).sum(axis=0)))
+        place = np.ix_(mask_of == a, mask_of == b)
+        r[place] = r.T[place] = x.T @ y / np.where(scale > 0, scale, np.nan)
+    return r
+
+
 def matrix(rows: pd.DataFrame, method: str) -> np.ndarray:
+    if method == "spearman" and rows.shape[1] > 2 * len(BINS):
+        return wide_spearman(rows.to_numpy(float))
     if method == "kendall":
         return np.array([[tau_b(x, y) for y in rows.to_numpy(float).T] for x in rows.to_numpy(float).T])
     return rows.corr(method).to_numpy()

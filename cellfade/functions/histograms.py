@@ -4,7 +4,7 @@ from collections.abc import Callable
 from itertools import pairwise
 
 from cellfade.functions.sql import is_complete, number, numbers, text, total
-from cellfade.peak_model import GAUSS_NORM, GAUSS_SPREAD, LORENTZ_NORM, SLOPE_SCALE
+from cellfade.peak_model import SLOPE_SCALE
 from cellfade.schema import GRIDS, MAX_BINS, Grid
 
 
@@ -49,18 +49,3 @@ def peak_bins(slope_array: str) -> str:
     """The bins at which the slope falls: maxima, shoulders and both ends of a plateau."""
     marks = (f"IF(get({slope_array}, {k - 1}) > get({slope_array}, {k}), {k}, 0)" for k in range(1, MAX_BINS + 1))
     return f"array_remove(array({', '.join(marks)}), 0)"
-
-
-def pseudo_voigt(x: str, amp: str, mean: str, sigma: str, alpha: str) -> str:
-    """The height of one peak at ``x``."""
-    squared = f"pow({x} - {mean}, 2)"
-    bell = f"exp(-{squared} / ({number(GAUSS_SPREAD)} * {sigma} * {sigma}))"
-    gauss = f"(1 - {alpha}) * {amp} / ({number(GAUSS_NORM)} * {sigma}) * {bell}"
-    lorentz = f"{alpha} * {amp} / {number(LORENTZ_NORM)} * {sigma} / ({squared} + {sigma} * {sigma})"
-    return f"({gauss} + {lorentz})"
-
-
-def curve(peaks: str, xs: str) -> str:
-    """The sum of an array of peaks, structs of amp, mean, sigma and alpha, at each of ``xs``."""
-    height = pseudo_voigt("x", "peak.amp", "peak.mean", "peak.sigma", "peak.alpha")
-    return f"transform({xs}, x -> aggregate({peaks}, 0D, (height, peak) -> height + {height}))"

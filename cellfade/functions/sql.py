@@ -43,8 +43,9 @@ def numbers(values: Iterable[float]) -> str:
 
 
 def doubles(expressions: Iterable[str]) -> str:
-    """An array of doubles made of numeric expressions."""
-    return f"CAST(array({', '.join(f'double({item})' for item in expressions)}) AS ARRAY<DOUBLE>)"
+    """An array of doubles made of numeric expressions. Casting the first widens all the others."""
+    items = (f"double({item})" if position == 0 else item for position, item in enumerate(expressions))
+    return f"CAST(array({', '.join(items)}) AS ARRAY<DOUBLE>)"
 
 
 def is_finite(value: str) -> str:

@@ -1,14 +1,16 @@
 """Moving between Arrow batches and numpy arrays inside a task."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellfade.functions.sql import quote
+from cellfade.schema import GRIDS, Grid
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -120,3 +122,24 @@ def stacks(
         for chosen in np.array_split(alike, -(-len(alike) // max(max_runs, 1))):
             rows = values[bounds[chosen, None] + np.arange(length)]
             yield chosen, np.ascontiguousarray(rows.transpose(0, 2, 1))
+
+
+def per_grid(
+    grids: pa.Array,
+    lists: pa.ListArray,
+    compute: Callable[[np.ndarray, Grid], tuple[np.ndarray, pa.Array]],
+    result_type: pa.DataType,
+) -> pa.Array:
+    """One result per list, computed for all lists of a grid at once.
+
+    ``compute`` returns which rows of its matrix have a result, and their results. The others get null.
+    """
+    results = [pa.nulls(1, result_type)]
+    result_of_row = np.zeros(len(lists), dtype=np.int64)
+    for grid in GRIDS:
+        rows = pc.indices_nonzero(pc.and_(pc.equal(grids, grid.name), lists.is_valid())).to_numpy()
+        if len(rows):
+            has_result, found = compute(to_matrix(lists.take(rows)), grid)
+            result_of_row[rows[has_result]] = sum(map(len, results)) + np.arange(len(found))
+            results.append(found)
+    return pa.concat_arrays(results).take(result_of_row)

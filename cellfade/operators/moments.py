@@ -5,8 +5,9 @@ so no task ever holds a whole vehicle or table. Values are taken relative to one
 makes the scatter of a constant column exactly zero.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from cellfade.operators.batches import (
     to_lists,
     to_matrix,
 )
-from cellfade.operators.skew import HeavyKeys
+from cellfade.operators.skew import HeavyKeys, in_key_order
 from cellfade.operators.variables import Variables
 
 MOMENTS_TYPE = "struct<n: bigint, skipped: bigint, mean: array<double>, scatter: array<double>>"
@@ -131,17 +132,30 @@ def _centre_runs(values: np.ndarray, weight: np.ndarray, bounds: np.ndarray) ->
     return total, anchor + shift, deviations
 
 
-def keyed_moments(rows: DataFrame, subsets: Subsets, heavy: HeavyKeys) -> DataFrame:
-    """From rows of keys and ``values``, one row per key with a moments column for each subset."""
-    summaries = _summarise(heavy.clustered(rows.select(*quoted(heavy.keys), "values")), subsets, heavy.keys)
-    return merge_moments(summaries, list(subsets), heavy.keys) if heavy else summaries
+def keyed_moments(
+    rows: DataFrame, subsets: Subsets, heavy: HeavyKeys, finish: Callable[[Batches], Batches], columns: str
+) -> DataFrame:
+    """What ``finish`` makes of each key's moments, from rows of keys and ``values``.
+
+    It is given one row per key, with a moments column for each subset, and yields the keys followed
+    by the ``columns`` that are defined here.
+    """
+    keys = heavy.keys
+    rows = _sorted(heavy.clustered(rows.select(*quoted(keys), "values")), keys)
+    summarise, schema = partial(_summarise, subsets=subsets, keys=keys), keyed_schema(rows, keys, columns)
+    if not heavy:
+        return rows.mapInArrow(lambda batches: finish(summarise(batches)), schema)
+    pieces = in_key_order(rows.mapInArrow(summarise, _schema(rows, subsets, keys)), keys)
+    return pieces.mapInArrow(lambda batches: finish(_merge_runs(batches, subsets, keys)), schema)
 
 
 def pooled_moments(
     rows: DataFrame, subsets: Subsets, by: Sequence[str] = (), transform: Transform = np.asarray
 ) -> DataFrame:
-    """Like ``keyed_moments`` for the whole table or a few large parts. Only summaries are shuffled."""
-    return merge_moments(_summarise(rows.coalesce(MAX_POOLED_SUMMARIES), subsets, by, transform), list(subsets), by)
+    """A moments column for each subset, over the whole table or a few large parts. Only summaries are shuffled."""
+    rows = _sorted(rows.coalesce(MAX_POOLED_SUMMARIES), by)
+    summaries = rows.mapInArrow(lambda batches: _summarise(batches, subsets, by, transform), _schema(rows, subsets, by))
+    return merge_moments(summaries, subsets, by)
 
 
 def table_moments(df: DataFrame, variables: Variables | Sequence[str], transform: Transform = np.asarray) -> Moments:
@@ -152,36 +166,32 @@ def table_moments(df: DataFrame, variables: Variables | Sequence[str], transform
     return Moments.from_row(found[0]["moments"]) if found else Moments.empty(width)
 
 
-def merge_moments(summaries: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def merge_moments(summaries: DataFrame, columns: Collection[str], keys: Sequence[str]) -> DataFrame:
     """Merge the moments columns of all rows with the same keys."""
-    together = summaries.repartition(*quoted(keys)) if keys else summaries.repartition(1)
-    return _sorted(together, keys).mapInArrow(
-        lambda batches: _merge_runs(batches, columns, keys), _schema(summaries, columns, keys)
-    )
+    together = in_key_order(summaries, keys) if keys else summaries.repartition(1)
+    return together.mapInArrow(lambda batches: _merge_runs(batches, columns, keys), _schema(summaries, columns, keys))
 
 
 def _sorted(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.sortWithinPartitions(*quoted(keys)) if keys else df
 
 
-def _schema(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> str:
+def _schema(df: DataFrame, columns: Collection[str], keys: Sequence[str]) -> str:
     return keyed_schema(df, keys, ", ".join(f"{quote(name)} {MOMENTS_TYPE}" for name in columns))
 
 
-def _summarise(rows: DataFrame, subsets: Subsets, keys: Sequence[str], transform: Transform = np.asarray) -> DataFrame:
-    def summaries(batches: Batches) -> Batches:
-        for batch in sliced(batches):
-            values, bounds = transform(to_matrix(batch["values"])), run_bounds(batch, keys)
-            moments = {name: Moments.of_runs(values.take(at, 1), bounds).to_arrow() for name, at in subsets.items()}
-            yield keyed_batch(batch, keys, bounds[:-1], **moments)
+def _summarise(batches: Batches, subsets: Subsets, keys: Sequence[str], transform: Transform = np.asarray) -> Batches:
+    """Reduce a task's sorted rows to one summary per key."""
+
+    def of_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
+        values, bounds = transform(to_matrix(batch["values"])), run_bounds(batch, keys)
+        moments = {name: Moments.of_runs(values.take(at, 1), bounds).to_arrow() for name, at in subsets.items()}
+        return keyed_batch(batch, keys, bounds[:-1], **moments)
 
-    columns = list(subsets)
-    return _sorted(rows, keys).mapInArrow(
-        lambda batches: _merge_runs(summaries(batches), columns, keys), _schema(rows, columns, keys)
-    )
+    return _merge_runs(map(of_slice, sliced(batches)), subsets, keys)
 
 
-def _merge_runs(batches: Batches, columns: Sequence[str], keys: Sequence[str]) -> Batches:
+def _merge_runs(batches: Batches, columns: Collection[str], keys: Sequence[str]) -> Batches:
     """Merge sorted summaries as they stream by, holding back only that of the last key seen."""
     held: list[pa.RecordBatch] = []
     for batch in batches:

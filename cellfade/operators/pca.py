@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellfade.functions.sql import integers, is_finite, number, quote, quoted, texts, total
-from cellfade.operators.batches import local_table, nullable
+from cellfade.functions.sql import is_finite, number, quote, quoted, total
+from cellfade.operators.batches import Batches, local_table, nullable, with_columns
 from cellfade.operators.grouping import FeatureGroup, all_members
 from cellfade.operators.moments import Moments, keyed_moments, pooled_moments, table_moments
 from cellfade.operators.scores import Score, signed, vehicle_scores
@@ -70,39 +70,31 @@ def pooled_pca_scores(
 
 def explained_variance(df: DataFrame, groups: Sequence[FeatureGroup]) -> DataFrame:
     """Per group, the share of variance that one component keeps: over all rows, and per vehicle."""
-    if not groups:
-        schema = (
-            "seed string, group_size int, n_rows bigint, global_share double,"
-            " n_vehicles bigint, mean_share double, min_share double"
-        )
-        return local_table(df.sparkSession, [], schema)
     variables = Variables.of(df, all_members(groups))
-    subsets = {f"group_{k}": variables.positions(group.members) for k, group in enumerate(groups)}
+    subsets = {group.seed: variables.positions(group.members) for group in groups}
+    # One row, whose size is set by the groups.
+    pooled = pooled_moments(variables.pack(df), subsets).first() if groups else None
 
-    @F.arrow_udf("double")
-    def share(column: pa.Array) -> pa.Array:
-        return nullable(leading_share(Moments.from_arrow(column).scatter))
+    def over_all_rows(seed: str, size: int) -> tuple:
+        moments = Moments.from_row(pooled[seed]) if pooled else Moments.empty(size)
+        return seed, size, moments.n, leading_share(moments.scatter)
 
-    def components(moments: DataFrame, alias: str) -> DataFrame:
-        per_group = (F.struct(F.col(name)["n"].alias("n"), share(name).alias("share")) for name in subsets)
-        return moments.select(F.posexplode_outer(F.array(*per_group)).alias("group_no", alias))
+    def vehicle_shares(batches: Batches) -> Batches:
+        for batch in batches:
+            for seed in subsets:
+                share = nullable(leading_share(Moments.from_arrow(batch[seed]).scatter))
+                yield with_columns(batch, [VEHICLE], {"seed": pa.repeat(seed, len(share)), "share": share})
 
     heavy = HeavyKeys.find(df, [VEHICLE])
-    per_vehicle = components(keyed_moments(variables.pack(df, [VEHICLE]), subsets, heavy), "component")
-    pooled = components(pooled_moments(variables.pack(df), subsets), "pooled")
-    every_group = local_table(df.sparkSession, zip(range(len(groups))), "group_no int")
+    over_vehicles = (
+        keyed_moments(variables.pack(df, [VEHICLE]), subsets, heavy, vehicle_shares, "seed string, share double")
+        .groupBy("seed")
+        .agg(*map(F.expr, ("count(share) AS n_vehicles", "avg(share) AS mean_share", "min(share) AS min_share")))
+    )
+    rows = [over_all_rows(group.seed, len(group.members)) for group in groups]
     return (
-        per_vehicle.unionByName(pooled, allowMissingColumns=True)
-        .unionByName(every_group, allowMissingColumns=True)
-        .groupBy("group_no")
-        .agg(
-            F.expr(f"{texts(group.seed for group in groups)}[group_no] AS seed"),
-            F.expr(f"{integers(len(group.members) for group in groups)}[group_no] AS group_size"),
-            F.expr("coalesce(max(pooled.n), 0) AS n_rows"),
-            F.expr("max(pooled.share) AS global_share"),
-            F.expr("count(component.share) AS n_vehicles"),
-            F.expr("avg(component.share) AS mean_share"),
-            F.expr("min(component.share) AS min_share"),
-        )
-        .drop("group_no")
+        local_table(df.sparkSession, rows, "seed string, group_size int, n_rows bigint, global_share double")
+        .replace(np.nan, None)
+        .join(over_vehicles, "seed", "left")
+        .fillna(0, ["n_vehicles"])
     )

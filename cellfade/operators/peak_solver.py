@@ -16,10 +16,13 @@ from cellfade.schema import Grid
 
 # A fit has converged when a step changes the error by less than this share, as was predicted, and no
 # parameter by more than _STEP_TOLERANCE of its own scale. The latter keeps small peaks going.
-_ERROR_TOLERANCE = 1e-7
+_ERROR_TOLERANCE = 1e-8
 _STEP_TOLERANCE = 1e-2
 _NOTHING_TO_GAIN = 1e-11
 
+# A step that gains less than this share of the error is near a minimum.
+_SLOW_PROGRESS = 1e-3
+
 # Numbers per series in one evaluation, and per batch of curvature matrices. Both keep the work in cache.
 _SERIES_SIZE = 12_000
 _BATCH_SIZE = 400_000
@@ -67,7 +70,7 @@ def fit_peaks(
                 converged = np.isfinite(fitted).all(axis=(1, 2))
                 errors[rows] = np.where(converged[:, None], _errors(fitted, histograms[rows], centres), model.FAILED)
             peaks[rows[converged, None], bins[converged]] = fitted[converged]
-    return is_peak, np.hstack([errors, peaks.reshape(len(histograms), -1)])
+    return is_peak, np.hstack([errors, peaks.reshape(-1, 4 * grid.n_bins)])
 
 
 def _errors(peaks: np.ndarray, histograms: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -105,16 +108,17 @@ def _by_kind(parameters: np.ndarray) -> np.ndarray:
 
 
 def _aims(knots: np.ndarray, values: np.ndarray) -> _Aims:
-    """The refined points. Each crowd spans a twenty-thousandth of its segment and acts as one weighted point."""
-    steps = np.array([model.STEPS_AT_START.mean(), *model.STEPS_BETWEEN, model.STEPS_AT_END.mean()])
-    weights = np.array([len(model.STEPS_AT_START), *np.ones_like(model.STEPS_BETWEEN), len(model.STEPS_AT_END)])
+    """The refined points. The crowd around a knot spans a ten-thousandth of a bin and acts as one weighted point."""
+    fractions = np.append(0, model.STEPS_BETWEEN) / model.SEGMENT_LENGTH
 
     def along_segments(ends: np.ndarray) -> np.ndarray:
-        points = ends[..., :-1, None] + np.diff(ends)[..., None] * (steps / model.SEGMENT_LENGTH)
-        return points.reshape(*ends.shape[:-1], -1)
+        points = ends[..., :-1, None] + np.diff(ends)[..., None] * fractions
+        return np.concatenate([points.reshape(*ends.shape[:-1], -1), ends[..., -1:]], axis=-1)
 
-    root_weights = np.sqrt(np.tile(weights, len(knots) - 1))
-    return _Aims(along_segments(knots), root_weights, along_segments(values) * root_weights)
+    xs, after, before = along_segments(knots), len(model.STEPS_AT_START), len(model.STEPS_AT_END)
+    root_weights = np.ones_like(xs)
+    root_weights[:: len(fractions)] = np.sqrt([after, *[before + after] * (len(knots) - 2), before])
+    return _Aims(xs, root_weights, along_segments(values) * root_weights)
 
 
 def _minimise(current: np.ndarray, low: np.ndarray, high: np.ndarray, aims: _Aims, max_evaluations: int) -> np.ndarray:
@@ -131,6 +135,9 @@ def _minimise(current: np.ndarray, low: np.ndarray, high: np.ndarray, aims: _Aim
         at_rest = _is_small(step, current, high) | (abs(predicted) <= _NOTHING_TO_GAIN * here.error)
         done = at_rest & (np.maximum(abs(gain), abs(predicted)) <= _ERROR_TOLERANCE * here.error)
 
+        slow = np.flatnonzero(~done & (gain > 0) & (gain < _SLOW_PROGRESS * here.error))
+        there.curvature[slow] += _correction(there.curvature[slow], step[slow], (there.gradient - here.gradient)[slow])
+
         worse = ~(gain > 0)
         agreement = np.clip(gain / np.maximum(predicted, 1e-300), 0, 1)
         damping = np.clip(damping * np.where(worse, growth, np.maximum(0.2, 1 - (2 * agreement - 1) ** 3)), 1e-10, 1e20)
@@ -151,6 +158,21 @@ def _minimise(current: np.ndarray, low: np.ndarray, high: np.ndarray, aims: _Aim
     return result
 
 
+def _correction(curvature: np.ndarray, step: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """The damped BFGS update (Powell, 1978) that matches the curvature to the change ``seen`` in the gradient.
+
+    No sum of peaks meets a histogram exactly, and on the error that remains Gauss-Newton alone creeps.
+    """
+    expected = (curvature @ step[..., None])[..., 0]
+    along_expected, along_seen = ((step * change).sum(axis=1, keepdims=True) for change in (expected, seen))
+    trust = np.where(along_seen >= 0.2 * along_expected, 1, 0.8 * along_expected / (along_expected - along_seen))
+    seen = expected + trust * (seen - expected)
+    added, removed = (change / np.sqrt((step * change).sum(axis=1, keepdims=True)) for change in (seen, expected))
+    update = np.stack([added, removed], axis=-1) @ np.stack([added, -removed], axis=1)
+    update[~np.isfinite(added + removed).all(axis=1)] = 0
+    return update
+
+
 def _is_small(step: np.ndarray, current: np.ndarray, high: np.ndarray) -> np.ndarray:
     amp, _, log_sigma, _ = _by_kind(current)
     scale = np.ones_like(current)

@@ -145,12 +145,11 @@ def _fits(df: DataFrame, groups: Sequence[FeatureGroup], target: str) -> DataFra
                 yield with_columns(batch, [VEHICLE], fields)
 
     arrays = "mean_value array<double>, stddev_value array<double>, weight array<double>"
-    schema = keyed_schema(df, [VEHICLE], f"group_no int, status string, n_rows bigint, {arrays}")
+    layout = f"group_no int, status string, n_rows bigint, {arrays}"
     if groups:
-        moments = keyed_moments(variables.pack(df, [VEHICLE]), subsets, HeavyKeys.find(df, [VEHICLE]))
-        fits = moments.mapInArrow(fit_groups, schema)
+        fits = keyed_moments(variables.pack(df, [VEHICLE]), subsets, HeavyKeys.find(df, [VEHICLE]), fit_groups, layout)
     else:
-        fits = local_table(df.sparkSession, [], schema)
+        fits = local_table(df.sparkSession, [], keyed_schema(df, [VEHICLE], layout))
     return fits.selectExpr(
         "*",
         f"{texts(group.seed for group in groups)}[group_no] AS seed",

@@ -109,8 +109,8 @@ def vehicle_scores(
     table = in_key_order(ordinary, keys).mapInArrow(scorer.fit_and_apply, schema)
     if large is not None:
         if scores:
-            model_schema = keyed_schema(df, keys, ", ".join(f"{name} array<double>" for name in quoted(positions)))
-            models = keyed_moments(large, positions, heavy).mapInArrow(scorer.fit, model_schema)
+            model_columns = ", ".join(f"{name} array<double>" for name in quoted(positions))
+            models = keyed_moments(large, positions, heavy, scorer.fit, model_columns)
             large = heavy.join_heavy(large, models, "left")
         table = table.union(large.mapInArrow(scorer.apply, schema))
     return table.where(f"{READOUT_ID} IS NOT NULL")

@@ -18,6 +18,9 @@ DEFAULT_GROUP_ROWS = 20_000
 MAX_HEAVY_KEYS = 10_000
 MAX_SALTS = 65_536
 
+# Pieces are hashed to tasks, and smaller ones fill the tasks more evenly.
+_PIECES_PER_LIMIT = 4
+
 SALT = "_salt"
 
 # Hashing every column of a wide row would cost more than shuffling it.
@@ -70,7 +73,7 @@ class HeavyKeys:
         return sum(self.row_counts) if self.are_few else self.every.agg(F.sum("_key_rows")).first()[0]
 
     def salted(self, df: DataFrame) -> DataFrame:
-        """Add ``SALT``, which is 0 for ordinary keys and cuts a heavy key into pieces of ``limit`` rows.
+        """Add ``SALT``, which is 0 for ordinary keys and cuts a heavy key into pieces well below ``limit`` rows.
 
         The salt depends on the row's first columns and its input partition but not on the order of rows,
         so a task that is run again sends every row to the same place, and copies of a row still spread.
@@ -110,7 +113,7 @@ class HeavyKeys:
 
     @property
     def _pieces(self) -> str:
-        return f"int(least(ceil(_key_rows / {self.limit}), {MAX_SALTS}))"
+        return f"int(least(ceil(_key_rows * {_PIECES_PER_LIMIT} / {self.limit}), {MAX_SALTS}))"
 
     def _counted(self, df: DataFrame) -> DataFrame:
         return null_safe_join(df, self.heaviest, self.keys, "left", broadcast=True)

@@ -1,10 +1,10 @@
 -- The mean per-vehicle Spearman matrix of the field and of the lab, without empty variables.
--- uses: readout_values, value_pairs
+-- uses: readout_values, varying_pairs
 WITH ranked AS (
     SELECT origin, van, var_i, var_j,
            rank() OVER (series ORDER BY x) + count(*) OVER (series ORDER BY x) AS x,
            rank() OVER (series ORDER BY y) + count(*) OVER (series ORDER BY y) AS y
-    FROM value_pairs WHERE x IS NOT NULL AND var_i <= var_j
+    FROM varying_pairs
     WINDOW series AS (PARTITION BY origin, van, var_i, var_j)
 ), per_vehicle AS (
     SELECT origin, van, var_i, var_j, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r

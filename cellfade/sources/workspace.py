@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,7 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     with _setting_up:
         folder = shared_folder(spark)
-        if spark.sparkContext.getCheckpointDir() is None:
+        in_use = spark.sparkContext.getCheckpointDir()
+        if in_use is None or urlparse(folder).path not in in_use:
             spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint()

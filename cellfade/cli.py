@@ -28,6 +28,11 @@ def analyse(spark: SparkSession, name: str, data: str, output: str | None = None
         Table(spark, output, name).write(result)
 
 
+def compact_table(spark: SparkSession, table: str) -> None:
+    """Rewrite a table that has grown by patches or appends into a single folder of Parquet files."""
+    Table(spark, table).compact()
+
+
 def list_unused_folders(spark: SparkSession, table: str) -> None:
     """List the replaced and abandoned folders of a table, which may be removed once nobody reads them."""
     for folder in Table(spark, table).unused_folders():
@@ -69,6 +74,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-scores": feed.score_changes,
     "stream-fits": feed.fit_changes,
     "analyse": analyse,
+    "compact": compact_table,
     "unused-folders": list_unused_folders,
 }
 

@@ -1,61 +1,47 @@
-"""Merging changes into stored rows, so that only the changed keys are regrouped."""
+"""A feed of new readouts, corrections and withdrawals, which may arrive twice and out of order.
 
-from collections.abc import Callable, Sequence
+Stored readouts carry the ``update_id`` and ``change_type`` of their last change, and a withdrawal stays
+as a marker, so that an older change in a later feed cannot undo it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellfade.functions.sql import finite, quoted, sum_of_present
-from cellfade.operators.skew import HeavyKeys, lookup_join
+from cellfade.operators.skew import lookup_join
 from cellfade.schema import READOUT_ID, SOC_TIME, TARGET, VEHICLE
 
 HAS_ID = f"{READOUT_ID} IS NOT NULL"
 IS_WITHDRAWAL = "change_type <=> 'delete'"
 
 
-def last_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The row of each key that is greatest by the expression ``order``. Each task keeps one row per key."""
-    others = quoted(column for column in df.columns if column not in keys)
-    latest = df.groupBy(*quoted(keys)).agg(F.expr(f"max_by(struct({', '.join(others)}), {order}) AS latest"))
-    return latest.select(*quoted(keys), "latest.*")
-
-
-def replace_keys(stored: DataFrame, keys: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Remove the stored rows of the given distinct keys and add the fresh rows."""
-    kept = lookup_join(stored, keys, keys.columns, "left_anti")
-    return kept.unionByName(fresh, allowMissingColumns=True)
-
-
-def merge_by_key(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Let ``combine`` reduce the stored and new rows of each changed key, and keep all other rows."""
-    heavy, changed = HeavyKeys.find(stored, keys), changes.select(*quoted(keys)).distinct()
-    affected = heavy.join(stored, changed, "left_semi").unionByName(changes)
-    return heavy.join(stored, changed, "left_anti").unionByName(combine(affected))
+def before_changes(readouts: DataFrame) -> DataFrame:
+    """The readouts as they are stored before any change."""
+    return readouts.selectExpr("*", "bigint(NULL) AS update_id", "string(NULL) AS change_type")
 
 
 def winning_changes(feed: DataFrame) -> DataFrame:
     """The change with the highest ``update_id`` for each readout. A change without an id has no effect."""
-    return last_per_key(feed.where(HAS_ID), [READOUT_ID], "update_id")
+    others = ", ".join(quoted(column for column in feed.columns if column != READOUT_ID))
+    winners = feed.where(HAS_ID).groupBy(READOUT_ID).agg(F.expr(f"max_by(struct({others}), update_id) AS winner"))
+    return winners.select(READOUT_ID, "winner.*")
 
 
-def apply_changes(readouts: DataFrame, feed: DataFrame) -> DataFrame:
-    """Replace all rows of each changed readout by its winning change.
+def newer_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``winning_changes`` that are newer than the last stored change of their readout."""
+    applied = stored.where("update_id IS NOT NULL").selectExpr(READOUT_ID, "update_id AS _applied")
+    return winners.join(applied, READOUT_ID, "left").where("_applied IS NULL OR update_id > _applied").drop("_applied")
+
 
-    Changed rows carry their ``update_id`` and ``change_type``, and a withdrawal stays as a marker, so
-    that an older change in a later feed cannot undo it. ``live_rows`` hides the markers.
-    """
-    changed = feed.where(HAS_ID).select(READOUT_ID).distinct()
-    if "update_id" in readouts.columns:
-        earlier = readouts.where("update_id IS NOT NULL").join(changed, READOUT_ID, "left_semi")
-        feed = feed.unionByName(earlier, allowMissingColumns=True)
-    return replace_keys(readouts, changed, winning_changes(feed))
+def live_rows(stored: DataFrame) -> DataFrame:
+    """Stored readouts without the markers of withdrawn ones."""
+    return stored.where(f"NOT {IS_WITHDRAWAL}").drop("change_type")
 
 
-def live_rows(readouts: DataFrame) -> DataFrame:
-    """The result of ``apply_changes`` without the markers of withdrawn readouts."""
-    return readouts.where(f"NOT {IS_WITHDRAWAL}").drop("change_type")
+def apply_changes(readouts: DataFrame, feed: DataFrame) -> DataFrame:
+    """The readouts after a whole feed: each winning change replaces or withdraws all rows of its id."""
+    kept = lookup_join(readouts, feed.where(HAS_ID).select(READOUT_ID).distinct(), [READOUT_ID], "left_anti")
+    return kept.unionByName(live_rows(winning_changes(feed)), allowMissingColumns=True)
 
 
 def change_listing(readouts: DataFrame) -> DataFrame:

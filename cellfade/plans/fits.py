@@ -1,6 +1,7 @@
 """Tables of histograms and of the peaks fitted to them."""
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,13 @@ from cellfade.sources.tables import Table, fingerprint
 MONTH = "readout_month"
 
 
+class _Month(NamedTuple):
+    name: str
+    n_rows: int
+    first_micros: int | None
+    last_micros: int | None
+
+
 def build_histogram_fits(spark: SparkSession, readouts: str, output: str) -> DataFrame:
     """Write ``histogram_fits``: the readouts with their bin columns replaced by 22 fitted arrays.
 
@@ -39,21 +47,23 @@ def backfill_fits(spark: SparkSession, lab_readouts: str, output: str, rows_per_
     lab = lab.withColumn(MONTH, F.expr(f"coalesce({utc_month('readout_time')}, '{UNKNOWN}')"))
     table, made_from = Table(spark, output, "monthly_fits"), fingerprint(spark, [lab_readouts])
     finished = table.note("months") if table.note("made_from") == made_from else []
-    sizes = sorted(lab.groupBy(MONTH).count().collect())
-    if not sizes:
+    time = F.unix_micros("readout_time")
+    per_month = lab.groupBy(MONTH).agg(F.count("*"), F.min(time), F.max(time))
+    months = sorted(_Month(*row) for row in per_month.collect())
+    if not months:
         return table.write(fit_readouts(lab), [MONTH], made_from=made_from, months=[])
 
-    for months in _commits([size for size in sizes if size[MONTH] not in finished], rows_per_commit):
-        fits = fit_readouts(arranged_for_fitting(lab.where(_in_months(months)), [MONTH]))
+    for chosen in _commits([month for month in months if month.name not in finished], rows_per_commit):
+        fits = fit_readouts(arranged_for_fitting(lab.where(_in_months(chosen)), [MONTH]))
         store = table.append if finished else table.write
-        finished = finished + months
+        finished = finished + [month.name for month in chosen]
         store(fits, [MONTH], made_from=made_from, months=finished)
     return table.read()
 
 
 def build_histogram_arrays(spark: SparkSession, readouts: str, output: str) -> DataFrame:
     """Write ``histogram_arrays`` in folders by family: one array per readout and histogram."""
-    rows = histogram_rows(READOUTS.read(spark, readouts, needs=BIN_COLUMNS))
+    rows = histogram_rows(spread(READOUTS.read(spark, readouts, needs=BIN_COLUMNS)))
     return Table(spark, output, "histogram_arrays").write(with_totals(rows), ["family"])
 
 
@@ -63,20 +73,22 @@ def build_shape_parameters(spark: SparkSession, shape_readouts: str, output: str
     return Table(spark, output, "shape_parameters").write(unpack_parameters(shapes, [READOUT_ID, VEHICLE, target]))
 
 
-def _commits(sizes: Sequence[tuple[str, int]], rows_per_commit: int) -> Iterator[list[str]]:
-    months, n_rows = [], 0
-    for month, size in sizes:
-        if months and n_rows + size > rows_per_commit:
-            yield months
-            months, n_rows = [], 0
-        months, n_rows = [*months, month], n_rows + size
-    if months:
-        yield months
+def _commits(months: Sequence[_Month], rows_per_commit: int) -> Iterator[list[_Month]]:
+    chosen, n_rows = [], 0
+    for month in months:
+        if chosen and n_rows + month.n_rows > rows_per_commit:
+            yield chosen
+            chosen, n_rows = [], 0
+        chosen.append(month)
+        n_rows += month.n_rows
+    if chosen:
+        yield chosen
 
 
-def _in_months(months: Sequence[str]) -> Column:
+def _in_months(months: Sequence[_Month]) -> Column:
     """Whether a readout belongs to the months. The bounds on its time let the scan skip other files."""
-    if UNKNOWN in months:
-        return F.col(MONTH).isin(months)
-    start, last_start = (F.expr(f"TIMESTAMP'{month}-01 00:00:00Z'") for month in (min(months), max(months)))
-    return F.col(MONTH).isin(months) & F.col("readout_time").between(start, last_start + F.expr("INTERVAL 32 DAYS"))
+    named = F.col(MONTH).isin([month.name for month in months])
+    if any(month.name == UNKNOWN for month in months):
+        return named
+    bounds = min(month.first_micros for month in months), max(month.last_micros for month in months)
+    return named & F.col("readout_time").between(*(F.timestamp_micros(F.lit(micros)) for micros in bounds))

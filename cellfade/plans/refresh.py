@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellfade.functions.sql import quoted
-from cellfade.operators.changes import HAS_ID, apply_changes, live_rows, replace_keys, touched_vehicles
+from cellfade.operators.changes import (
+    HAS_ID,
+    apply_changes,
+    before_changes,
+    live_rows,
+    newer_changes,
+    touched_vehicles,
+    winning_changes,
+)
 from cellfade.operators.correlation import summarise_variables, target_correlations
 from cellfade.operators.grouping import DEFAULT_SELECTION, Selection, all_members
 from cellfade.operators.pls import pls_scores
@@ -32,8 +40,11 @@ def upsert_readouts(spark: SparkSession, readouts: str, feeds: Sequence[str], ou
     table, stamps = Table(spark, output, "stored_readouts"), _stamps(spark, [readouts], feeds)
 
     def merge() -> DataFrame:
-        applied = _resume(table, stamps, lambda: READOUTS.read(spark, readouts))
-        return table.ensure(stamps[-1], lambda: apply_changes(table.read(), _read_feeds(spark, feeds[applied:])))
+        applied = _resume(table, stamps, lambda: before_changes(READOUTS.read(spark, readouts)))
+        if applied < len(feeds):
+            winners = winning_changes(_read_feeds(spark, feeds[applied:]))
+            table.patch(newer_changes(table.read(), winners), [READOUT_ID], made_from=stamps[-1])
+        return table.read()
 
     def quarantine() -> DataFrame:
         rejected = Table(spark, output, "quarantined_changes")
@@ -112,7 +123,7 @@ def _refresh_vehicles(
         return _read_feeds(spark, paths).selectExpr("update_id", "change_type", *wanted)
 
     def readouts_after(paths: Sequence[str]) -> DataFrame:
-        return live_rows(apply_changes(original, changes(paths))) if paths else original
+        return apply_changes(original, changes(paths)) if paths else original
 
     def prepare_table() -> None:
         _resume(table, stamps, lambda: compute(original))
@@ -120,10 +131,10 @@ def _refresh_vehicles(
 
     def recompute() -> DataFrame:
         vehicles = touched.write(touched_vehicles(readouts_after(feeds[:applied]), changes(feeds[applied:])))
-        return materialize(compute(materialize(lookup_join(readouts_after(feeds), vehicles, [VEHICLE], "left_semi"))))
+        return compute(materialize(lookup_join(readouts_after(feeds), vehicles, [VEHICLE], "left_semi")))
 
     _, fresh = side_by_side(spark, prepare_table, recompute)
-    table.write(replace_keys(table.read(), touched.read(), fresh), made_from=stamps[-1])
+    table.patch(fresh, [VEHICLE], cleared=touched.read(), made_from=stamps[-1])
     return touched.read()
 
 

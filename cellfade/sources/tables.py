@@ -1,4 +1,4 @@
-"""Output tables that are replaced in one step.
+"""Output tables that change in one step.
 
 Each write goes to a new numbered folder of plain Parquet files (``v000001``, ``v000002``, ...) and
 counts once its commit file exists. A reader therefore sees the old table or the new one, a job may
@@ -9,17 +9,23 @@ import hashlib
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
-from functools import reduce
+from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellfade.errors import InputError
+from cellfade.functions.sql import quoted
+from cellfade.operators.skew import lookup_join
 from cellfade.sources.files import Location, join
 
+# A table is rewritten as a whole when it has this many patches, which bounds the cost of reading it.
+MAX_PATCHES = 16
+
 _COMMIT_FILE = "_COMMIT.json"
 _VERSION_PATTERN = "v[0-9]*"
 
@@ -28,12 +34,22 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Commit:
-    """A finished state of a table: the folders that hold its rows, and the writer's notes."""
+    """A finished state of a table: the ``folders`` that hold its rows, and the writer's notes.
+
+    ``patches`` are further folders, oldest first, whose rows replace earlier ones with the same ``keys``.
+    """
 
-    folders: list[str]
+    folders: Sequence[str]
     schema: dict[str, Any]
-    partition_by: list[str]
+    partition_by: Sequence[str]
     notes: dict[str, Any]
+    keys: Sequence[str] = ()
+    patches: Sequence[str] = ()
+
+    @property
+    def used(self) -> list[str]:
+        """All folders of this state in the order of writing. The last holds its commit file."""
+        return [*self.folders, *self.patches]
 
 
 class Table:
@@ -58,29 +74,41 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows of the newest finished state."""
-        commit = self.latest()
-        if commit is None:
-            raise InputError(f"there is no finished table at {self.path}")
-        return self._load(commit)
+        return self._load(self._finished())
 
     def write(self, df: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Replace the table's rows and return them as stored."""
-        return self._commit(df, [], partition_by, notes)
+        return self._add(df, [], partition_by, notes)
 
     def append(self, df: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Add rows to the table and return all of its rows."""
         commit = self.latest()
-        return self._commit(df, commit.folders if commit else [], partition_by, notes)
-
-    def ensure(
-        self, made_from: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+        if commit and commit.patches:
+            raise ValueError(f"{self.path} must be compacted before rows are appended")
+        return self._add(df, commit.folders if commit else [], partition_by, notes)
+
+    def patch(self, rows: DataFrame, keys: Sequence[str], cleared: DataFrame | None = None, **notes: Any) -> None:
+        """Replace the rows of every key in ``rows`` or in ``cleared``, writing nothing for the other keys."""
+        commit = self._finished()
+        patch = rows.withColumn("_is_row", F.lit(True))
+        if cleared is not None:
+            patch = patch.unionByName(cleared, allowMissingColumns=True)
+        folder = self._store(patch.withColumn("_patch_no", F.lit(len(commit.patches) + 1)))
+        self._publish(folder, replace(commit, notes=notes, keys=keys, patches=[*commit.patches, folder]))
+        if len(commit.patches) + 1 >= MAX_PATCHES:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table into a single folder, which any Parquet reader can then take as it is."""
+        commit = self._finished()
+        self.write(self._load(commit), commit.partition_by, **commit.notes)
+
+    def ensure(self, made_from: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Keep the table if it was finished with the same ``fingerprint``, else build it anew."""
-        commit = self.latest()
-        if commit and commit.notes.get("made_from") == made_from:
+        if self.note("made_from") == made_from:
             log.info("%s is up to date", self.path)
-            return self._load(commit)
-        return self.write(build(), partition_by, made_from=made_from)
+            return self.read()
+        return self.write(build(), made_from=made_from)
 
     def is_versioned(self) -> bool:
         """Whether a write has ever begun here, finished or not."""
@@ -88,34 +116,49 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Replaced and abandoned folders, which may be removed once their readers have finished."""
+        used, folders = self._finished().used, self._folders()
+        return [join(self.path, folder) for folder in folders[: folders.index(used[-1])] if folder not in used]
+
+    def _finished(self) -> Commit:
         commit = self.latest()
         if commit is None:
-            return []
-        folders = self._folders()
-        older = folders[: folders.index(commit.folders[-1])]
-        return [join(self.path, folder) for folder in older if folder not in commit.folders]
+            raise InputError(f"there is no finished table at {self.path}")
+        return commit
 
     def _folders(self) -> list[str]:
         names = Location(self.spark, self.path).children(_VERSION_PATTERN)
         return sorted((name for name in names if name[1:].isdigit()), key=_version)
 
-    def _commit(
-        self, df: DataFrame, kept: list[str], partition_by: Sequence[str], notes: dict[str, Any]
-    ) -> DataFrame:
+    def _add(self, df: DataFrame, kept: Sequence[str], partition_by: Sequence[str], notes: dict) -> DataFrame:
+        folder = self._store(df, partition_by)
+        commit = Commit([*kept, folder], df.schema.jsonValue(), partition_by, notes)
+        self._publish(folder, commit)
+        return self._load(commit)
+
+    def _store(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"v{max(map(_version, self._folders()), default=0) + 1:06d}"
         df.write.partitionBy(*partition_by).parquet(join(self.path, folder))
-        commit = Commit([*kept, folder], df.schema.jsonValue(), list(partition_by), notes)
+        return folder
+
+    def _publish(self, folder: str, commit: Commit) -> None:
         Location(self.spark, join(self.path, folder, _COMMIT_FILE)).create_text(json.dumps(asdict(commit)))
         log.info("wrote %s", join(self.path, folder))
-        return self._load(commit)
 
     def _load(self, commit: Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
         paths = [join(self.path, folder) for folder in commit.folders]
-        if not commit.partition_by:
-            return self.spark.read.schema(schema).parquet(*paths)
         # Spark discovers partition folders below one root at a time.
-        return reduce(DataFrame.union, (self.spark.read.schema(schema).parquet(path) for path in paths))
+        rows = reduce(DataFrame.union, map(reader.parquet, paths)) if commit.partition_by else reader.parquet(*paths)
+        return self._patched(rows, commit) if commit.patches else rows
+
+    def _patched(self, rows: DataFrame, commit: Commit) -> DataFrame:
+        # Each patch is read with its own columns and types, which may be wider than the table's.
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        patches = reduce(union, (self.spark.read.parquet(join(self.path, folder)) for folder in commit.patches))
+        newest = patches.groupBy(*quoted(commit.keys)).agg(F.max("_patch_no").alias("_newest"))
+        candidates = union(rows, patches.where("_is_row"))
+        current = lookup_join(candidates, newest, commit.keys).where("_patch_no <=> _newest")
+        return current.drop("_is_row", "_patch_no", "_newest")
 
 
 def _version(folder: str) -> int:
@@ -137,5 +180,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def fingerprint(spark: SparkSession, inputs: Sequence[str], *settings: object) -> str:
     """Identify the present state of input files together with the settings that a result depends on."""
-    parts = [Location(spark, str(path)).signature() for path in inputs] + [repr(item) for item in settings]
+    parts = [_signature(spark, path) for path in inputs] + [repr(item) for item in settings]
     return hashlib.sha256(json.dumps(parts).encode()).hexdigest()
+
+
+def _signature(spark: SparkSession, path: str) -> str:
+    """A ``Table`` is known by its commit file, so that unfinished and unused folders make no difference."""
+    commit = Table(spark, path).latest()
+    return Location(spark, join(path, commit.used[-1], _COMMIT_FILE) if commit else join(path)).signature()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellfade.functions.sql import quoted
 from cellfade.operators.batches import Batches
-from cellfade.operators.changes import HAS_ID, IS_WITHDRAWAL, apply_changes, live_rows, winning_changes
+from cellfade.operators.changes import HAS_ID, IS_WITHDRAWAL, before_changes, live_rows, newer_changes, winning_changes
 from cellfade.operators.grouping import all_members
 from cellfade.operators.peak_fit import fit_readouts, long_fits
 from cellfade.operators.pls import score_with_models
@@ -16,7 +16,7 @@ from cellfade.schema import BIN_COLUMNS, READOUT_ID, VEHICLE
 from cellfade.sources.inputs import READOUT_UPDATES, READOUTS
 from cellfade.sources.tables import Table
 from cellfade.sources.workspace import materialize
-from cellfade.streaming.sinks import BEFORE_FIRST_BATCH, DEFAULT_PACE, AppendSink, MergeSink, Pace, run_stream
+from cellfade.streaming.sinks import BEFORE_FIRST_BATCH, DEFAULT_PACE, Pace, Sink, run_stream
 
 _CHANGE = ("update_id", READOUT_ID, VEHICLE)
 
@@ -28,11 +28,9 @@ def follow_changes(spark: SparkSession, readouts: str, feed: str, output: str, p
     """
     table = Table(spark, output, "current_readouts")
     if table.latest() is None:
-        no_change = ("bigint(NULL) AS update_id", "string(NULL) AS change_type")
-        unchanged = READOUTS.read(spark, readouts).selectExpr("*", *no_change)
-        table.write(unchanged, batch_id=BEFORE_FIRST_BATCH)
+        table.write(before_changes(READOUTS.read(spark, readouts)), batch_id=BEFORE_FIRST_BATCH)
     changes = READOUT_UPDATES.stream(spark, feed, pace.files_per_batch)
-    sink = MergeSink(table, apply_changes, pace.merge_every)
+    sink = Sink(table, [READOUT_ID], newer_changes)
     return live_rows(run_stream(changes, sink, pace, lambda batch, _: winning_changes(batch)))
 
 
@@ -44,13 +42,13 @@ def score_changes(spark: SparkSession, models: str, feed: str, output: str, pace
         return score_with_models(materialize(batch), fitted, groups, ["update_id", READOUT_ID])
 
     changes = _new_readouts(spark, feed, all_members(groups), pace)
-    return run_stream(changes, AppendSink(Table(spark, output, "change_scores")), pace, prepare)
+    return run_stream(changes, Sink(Table(spark, output, "change_scores")), pace, prepare)
 
 
 def fit_changes(spark: SparkSession, feed: str, output: str, pace: Pace = DEFAULT_PACE) -> DataFrame:
     """Append to ``change_fits`` the fitted peaks of each new or corrected readout, one row per family."""
     changes = _new_readouts(spark, feed, BIN_COLUMNS, pace)
-    sink = AppendSink(Table(spark, output, "change_fits"))
+    sink = Sink(Table(spark, output, "change_fits"))
     return run_stream(changes, sink, pace, lambda batch, _: long_fits(fit_readouts(batch), _CHANGE))
 
 

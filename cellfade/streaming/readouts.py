@@ -1,7 +1,6 @@
 """Streams over delivered readouts."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +8,14 @@ from pyspark.sql import functions as F
 from cellfade.functions.calendar import MICROS_PER_DAY, utc_week_start
 from cellfade.functions.sql import doubles, finite, is_complete, quoted
 from cellfade.functions.statistics import pearson
-from cellfade.operators.changes import HAS_ID, last_per_key, merge_by_key
+from cellfade.operators.changes import HAS_ID
 from cellfade.operators.fleet import label_summaries
 from cellfade.operators.quality import is_plausible_health
 from cellfade.operators.variables import melt_against, named, pack
 from cellfade.schema import BIN_COLUMNS, READOUT_ID, TARGET, VEHICLE
 from cellfade.sources.inputs import READOUTS, VEHICLES
 from cellfade.sources.tables import Table
-from cellfade.streaming.sinks import DEFAULT_PACE, AppendSink, MergeSink, Pace, run_stream
+from cellfade.streaming.sinks import DEFAULT_PACE, Pace, Sink, run_stream
 
 _WEEK = ("week_start", "pack_type")
 _WEEKLY_SUMS = ("n_rows", "n_late", "n_incomplete", "n_soh", "soh_sum")
@@ -28,15 +27,14 @@ def take_in_readouts(spark: SparkSession, readouts: str, output: str, pace: Pace
     The latest delivery is kept, with the number of deliveries and the time of the first. Rows without
     an id go to ``unidentified_readouts``. The table itself is the state, so none grows in the stream.
     """
-    quarantine = AppendSink(Table(spark, output, "unidentified_readouts"))
-    merge = partial(merge_by_key, keys=[READOUT_ID], combine=_latest_deliveries)
+    quarantine = Sink(Table(spark, output, "unidentified_readouts"))
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         quarantine.add(batch.where(f"NOT {HAS_ID}"), batch_id)
         tallies = {"first_received_at": F.col("received_at"), "n_deliveries": F.expr("1L")}
         return _latest_deliveries(batch.where(HAS_ID).withColumns({TARGET: F.expr(finite(TARGET))} | tallies))
 
-    sink = MergeSink(Table(spark, output, "received_readouts"), merge, pace.merge_every)
+    sink = _combining_sink(Table(spark, output, "received_readouts"), [READOUT_ID], _latest_deliveries)
     return run_stream(READOUTS.stream(spark, readouts, pace.files_per_batch), sink, pace, prepare)
 
 
@@ -55,7 +53,7 @@ def track_vehicle_health(spark: SparkSession, readouts: str, output: str, pace:
         F.expr(f"max_by({TARGET}, struct(readout_time, received_at, -{TARGET})) AS last_soh"),
     )
     state = state.withColumn("soh_loss", F.expr("first_soh - last_soh"))
-    return _upsert_state(state, Table(spark, output, "vehicle_health"), [VEHICLE], pace)
+    return run_stream(state, Sink(Table(spark, output, "vehicle_health"), [VEHICLE]), pace, output_mode="update")
 
 
 def track_vehicle_correlations(spark: SparkSession, readouts: str, output: str, pace: Pace = DEFAULT_PACE) -> DataFrame:
@@ -66,8 +64,8 @@ def track_vehicle_correlations(spark: SparkSession, readouts: str, output: str,
     rows = pack(READOUTS.stream(spark, readouts, pace.files_per_batch), BIN_COLUMNS, [VEHICLE, TARGET])
     series = melt_against(rows, TARGET).groupBy(VEHICLE, "variable_no")
     state = series.agg(F.expr("count(x) AS n_rows"), F.expr(f"{pearson('x', 'y')} AS r"))
-    table = Table(spark, output, "running_correlations")
-    return _upsert_state(named(state, BIN_COLUMNS), table, [VEHICLE, "variable"], pace)
+    sink = Sink(Table(spark, output, "running_correlations"), [VEHICLE, "variable"])
+    return run_stream(named(state, BIN_COLUMNS), sink, pace, output_mode="update")
 
 
 def monitor_weekly_health(
@@ -102,8 +100,8 @@ def monitor_weekly_health(
         )
         return _weekly_totals(label_summaries(per_vehicle, fleet, ["pack_type"]))
 
-    merge = partial(merge_by_key, keys=_WEEK, combine=_weekly_totals)
-    return run_stream(facts, MergeSink(Table(spark, output, "weekly_health"), merge, pace.merge_every), pace, prepare)
+    sink = _combining_sink(Table(spark, output, "weekly_health"), _WEEK, _weekly_totals)
+    return run_stream(facts, sink, pace, prepare)
 
 
 def _latest_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -123,11 +121,10 @@ def _weekly_totals(parts: DataFrame) -> DataFrame:
     return totals.withColumn("mean_soh", F.expr("try_divide(soh_sum, n_soh)"))
 
 
-def _upsert_state(state: DataFrame, table: Table, keys: Sequence[str], pace: Pace) -> DataFrame:
-    """Write the rows of a streaming aggregate that each batch changes over their earlier versions."""
-    merge = partial(merge_by_key, keys=keys, combine=partial(last_per_key, keys=keys, order="batch_id"))
+def _combining_sink(table: Table, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> Sink:
+    """A sink with one row per key, in which ``combine`` reduces a batch's row and the stored one to a new row."""
 
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def reconcile(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return combine(stored.join(rows, list(keys), "left_semi").unionByName(rows))
 
-    return run_stream(state, MergeSink(table, merge, pace.merge_every), pace, prepare, "update").drop("batch_id")
+    return Sink(table, keys, reconcile)

@@ -5,7 +5,7 @@ that a table has already taken in is passed over. The checkpoint lies inside the
 the two cannot part.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,6 @@ from cellfade.sources.tables import Table
 
 # The batch that a table is said to hold when it exists before the stream's first.
 BEFORE_FIRST_BATCH = -1
-_NOTHING = BEFORE_FIRST_BATCH - 1
 
 
 @dataclass(frozen=True)
@@ -24,80 +23,48 @@ class Pace:
     """How a stream runs.
 
     Without ``poll_seconds`` it stops when the files that are there have been read; with it, it keeps
-    looking for new ones. A keyed table is rewritten every ``merge_every`` batches and at the end.
+    looking for new ones.
     """
 
     files_per_batch: int = 1_000
-    merge_every: int = 16
     poll_seconds: int | None = None
 
 
 DEFAULT_PACE = Pace()
 
 
-class AppendSink:
-    """A table that gains the rows of each batch once."""
-
-    def __init__(self, table: Table):
-        self.table = table
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in a batch's rows, unless the table has them already."""
-        if batch_id > _last_batch(self.table):
-            self.table.append(rows, batch_id=batch_id)
-        else:
-            _pass_over(rows)
-
-    def finish(self) -> DataFrame:
-        """Return the table."""
-        return self.table.read()
-
-
-class MergeSink:
-    """A keyed table that ``merge(stored, changes)`` brings up to date.
+@dataclass(frozen=True)
+class Sink:
+    """A table that takes in each batch once.
 
-    Rewriting a large table for every small batch would cost more than the batches, so changes are
-    committed to a waiting list and merged several batches at a time. ``current`` includes them.
+    Without ``keys`` the batch's rows are appended; with them they replace the stored rows of their keys.
+    If the new rows depend on the stored ones, ``reconcile(stored, rows)`` gives them.
     """
 
-    def __init__(self, table: Table, merge: Callable[[DataFrame, DataFrame], DataFrame], merge_every: int):
-        self.table = table
-        self._waiting = Table(table.spark, table.path, "waiting")
-        self._merge = merge
-        self._merge_every = merge_every
-
-    def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Take in a batch's changes, which hold one row per key."""
-        merged, waiting = _last_batch(self.table), _last_batch(self._waiting)
-        if batch_id <= max(merged, waiting):
-            _pass_over(changes)
-        elif merged == _NOTHING:
-            self.table.write(changes, batch_id=batch_id)
-        else:
-            store = self._waiting.append if waiting > merged else self._waiting.write
-            store(changes, batch_id=batch_id)
-            if batch_id - merged >= self._merge_every:
-                self.finish()
-
-    def current(self) -> DataFrame:
-        """The table after every batch so far, merged or not."""
-        if _last_batch(self._waiting) > _last_batch(self.table):
-            return self._merge(self.table.read(), self._waiting.read())
-        return self.table.read()
+    table: Table
+    keys: Sequence[str] = ()
+    reconcile: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
-    def finish(self) -> DataFrame:
-        """Merge the waiting changes and return the table."""
-        waiting = _last_batch(self._waiting)
-        if waiting > _last_batch(self.table):
-            return self.table.write(self.current(), batch_id=waiting)
-        return self.table.read()
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Commit a batch, unless the table has it already."""
+        last_batch = self.table.note("batch_id")
+        if last_batch is None:
+            self.table.write(rows, batch_id=batch_id)
+        elif batch_id <= last_batch:
+            # The stream still needs the batch to be computed, to move its own state on.
+            rows.write.format("noop").mode("append").save()
+        elif self.keys:
+            changed = self.reconcile(self.table.read(), rows) if self.reconcile else rows
+            self.table.patch(changed, self.keys, batch_id=batch_id)
+        else:
+            self.table.append(rows, batch_id=batch_id)
 
 
 def run_stream(
     stream: DataFrame,
-    sink: AppendSink | MergeSink,
+    sink: Sink,
     pace: Pace,
-    prepare: Callable[[DataFrame, int], DataFrame],
+    prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
     output_mode: str = "append",
 ) -> DataFrame:
     """Add ``prepare(batch, batch_id)`` to the sink for every batch, and return the sink's table."""
@@ -114,13 +81,4 @@ def run_stream(
         query.stop()
     if sink.table.latest() is None:
         handle(local_table(stream.sparkSession, [], stream.schema), BEFORE_FIRST_BATCH)
-    return sink.finish()
-
-
-def _last_batch(table: Table) -> int:
-    return table.note("batch_id", _NOTHING)
-
-
-def _pass_over(rows: DataFrame) -> None:
-    """Compute a repeated batch without storing it, which the stream needs to move its own state on."""
-    rows.write.format("noop").mode("append").save()
+    return sink.table.read()

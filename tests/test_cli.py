@@ -19,7 +19,7 @@ def test_every_command_explains_itself(command, capsys):
 def test_options_take_the_types_of_the_parameters():
     parse = build_parser().parse_args
     stream = parse("stream-fits --feed in --output out --poll-seconds 30 --conf a=b=c".split())
-    assert (stream.poll_seconds, stream.merge_every, stream.conf) == (30, 16, [("a", "b=c")])
+    assert (stream.poll_seconds, stream.files_per_batch, stream.conf) == (30, 1_000, [("a", "b=c")])
     assert parse("upsert --readouts in --feeds jan feb --output out".split()).feeds == ["jan", "feb"]
 
 
@@ -36,8 +36,8 @@ def test_an_analysis_is_shown_or_written(spark, tiny, tmp_path, capsys):
     command = ["analyse", "--name=fit_quality_report", f"--data={tiny}"]
     assert main(command) == 0
     assert "n_fitted" in capsys.readouterr().out
-    for _ in range(2):
-        assert main([*command, f"--output={tmp_path}"]) == 0
+    assert main([*command, f"--output={tmp_path}"]) == 0
+    assert main(["compact", f"--table={tmp_path}/fit_quality_report"]) == 0
     assert read_table(spark, str(tmp_path / "fit_quality_report")).count() == 22
     assert main(["unused-folders", f"--table={tmp_path}/fit_quality_report"]) == 0
     assert capsys.readouterr().out == f"{tmp_path}/fit_quality_report/v000001\n"

@@ -1,6 +1,7 @@
 """What whole jobs write, and how they behave when they are rerun, stopped or given other inputs."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -117,6 +118,14 @@ def test_a_stopped_backfill_fits_only_the_open_months(spark, tiny, output, tmp_p
     assert_rows(resumed.drop("peak_bins"), fits.backfill_fits(spark, lab, str(tmp_path / "unbroken")).drop("peak_bins"))
 
 
+def test_a_backfill_keeps_readouts_from_a_clock_gone_wild(spark, tiny, output, tmp_path):
+    lab = tiny.arrow("lab_readouts")[:3]
+    times = pa.array([-(10**15), 17 * 10**14, 3 * 10**17], pa.timestamp("us", "UTC"))
+    pq.write_table(lab.drop_columns("readout_time").append_column("readout_time", times), tmp_path / "lab.parquet")
+    fitted = fits.backfill_fits(spark, str(tmp_path / "lab.parquet"), str(output))
+    assert_rows(fitted.select(fits.MONTH), [("1938-04",), ("2023-11",), ("+11476-08",)])
+
+
 def test_every_delivered_row_is_either_valid_or_quarantined_unchanged(spark, tiny_damaged, output):
     delivered = spark.read.parquet(tiny_damaged.path("readouts"))
     valid, quarantined = intake.validate_readouts(spark, tiny_damaged.path("readouts"), str(output))

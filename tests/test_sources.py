@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from cellfade import InputError, SetupError, read_table
+from cellfade.operators.batches import local_table
 from cellfade.schema import READOUT_ID, TARGET, VEHICLE
+from cellfade.sources import tables
 from cellfade.sources.inputs import READOUTS
 from cellfade.sources.tables import Table, fingerprint
 from cellfade.sources.workspace import CHECKPOINT_SETTING, materialize, new_folder, shared_folder
@@ -35,6 +37,23 @@ def test_a_table_can_be_replaced_by_a_result_that_reads_it(spark, table):
     assert table.unused_folders() == [f"{table.path}/v000001"]
 
 
+def test_patches_write_only_their_own_keys_until_the_table_is_compacted(spark, table, monkeypatch):
+    def rows(*values):
+        return local_table(spark, values, "van string, n int")
+
+    monkeypatch.setattr(tables, "MAX_PATCHES", 3)
+    table.write(rows(("kept", 1), ("changed", 1), ("changed", 2), ("gone", 1), (None, 1)))
+    table.patch(rows(("changed", 3), (None, 2), (None, 3)), [VEHICLE], cleared=rows(("gone", 0)).select(VEHICLE))
+    table.patch(rows(("changed", 4)).selectExpr(VEHICLE, "n + 0.5D AS n"), [VEHICLE])
+    expected = [("kept", 1), ("changed", 4.5), (None, 2), (None, 3)]
+    assert_rows(table.read(), expected)
+    assert (pq.read_table(f"{table.path}/v000003").num_rows, table.unused_folders()) == (1, [])
+
+    table.patch(rows(), [VEHICLE], batch_id=7)
+    assert_rows(spark.read.parquet(f"{table.path}/v000005"), expected)
+    assert (table.note("batch_id"), len(table.unused_folders())) == (7, 4)
+
+
 def test_a_stopped_write_leaves_the_old_rows(spark, table):
     table.write(spark.range(1))
     with stopped_before_commit("v000002"):
@@ -64,6 +83,16 @@ def test_a_fingerprint_changes_with_the_files_and_the_settings(spark, tmp_path):
     assert fingerprint(spark, [tmp_path], 0.8) != before
 
 
+def test_the_fingerprint_of_a_table_changes_only_with_a_commit(spark, table):
+    table.write(spark.range(1))
+    before = fingerprint(spark, [table.path])
+    with stopped_before_commit("v000002"):
+        table.write(spark.range(2))
+    assert fingerprint(spark, [table.path]) == before
+    table.write(spark.range(2))
+    assert fingerprint(spark, [table.path]) != before
+
+
 def test_every_fault_of_an_input_is_listed_at_once(spark, tmp_path):
     path = parquet_file(tmp_path / "a.parquet", **{VEHICLE: [1], TARGET: ["high"]})
     with pytest.raises(InputError) as error:

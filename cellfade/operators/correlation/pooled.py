@@ -18,7 +18,7 @@ from cellfade.operators.correlation.large_groups.spearman import complete_spearm
 from cellfade.operators.correlation.matrix import CorrelationMatrix, pair_numbers
 from cellfade.operators.correlation.pairs import Pairs
 from cellfade.operators.moments import Moments, table_moments
-from cellfade.operators.skew import group_row_limit, spread
+from cellfade.operators.skew import group_row_limit
 from cellfade.operators.variables import Variables
 
 
@@ -82,7 +82,7 @@ def _from_moments(spark: SparkSession, moments: Moments, variables: Variables) -
 def _spearman(df: DataFrame, variables: Variables) -> CorrelationMatrix:
     """The whole table is ranked as one large group, in which nothing is missing."""
     spark, width, n_rows = df.sparkSession, len(variables.names), df.count()
-    rows = spread(_complete_rows(df, variables)).selectExpr("0 AS fleet", "values")
+    rows = _complete_rows(df, variables).selectExpr("0 AS fleet", "values")
     blocks = RowBlocks.cut(rows, ["fleet"], Sizes(width, group_row_limit(spark), n_rows, n_rows))
     sums = (
         complete_spearman_sums(blocks, Pairs.upper(width))

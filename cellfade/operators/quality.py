@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellfade.functions.sql import INFINITY, doubles, finite, is_complete, is_finite, numbers, quote, text, total
 from cellfade.functions.statistics import varies
-from cellfade.operators.skew import HeavyKeys, lookup_join, spread
+from cellfade.operators.skew import HeavyKeys, lookup_join
 from cellfade.operators.variables import melt, named, numeric_columns, pack, variable_numbers
 from cellfade.schema import (
     BIN_COLUMNS,
@@ -100,11 +100,10 @@ def profile_variables(readouts: DataFrame) -> DataFrame:
     return named(profile.fillna(0, [name for name in profile.columns if name.startswith("n_")]), columns)
 
 
-def usual_ranges(readouts: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
-    """Per value of ``by`` and column: sketched quantiles, and about how many vehicles ever exceed 0."""
+def usual_ranges(packed: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
+    """Per value of ``by`` and packed column: sketched quantiles, and about how many vehicles ever exceed 0."""
     # The distinct-count sketch passes over empty strings, so it is given a hash of the vehicle.
-    vehicle = F.when(F.col(VEHICLE).isNotNull(), F.xxhash64(VEHICLE))
-    rows = spread(pack(readouts.withColumn("vehicle", vehicle), columns, [by, "vehicle"]))
+    rows = packed.withColumn("vehicle", F.when(F.col(VEHICLE).isNotNull(), F.xxhash64(VEHICLE)))
     # A row of sketches per group, not a group per column: Spark sorts the rows beyond 128 such groups.
     sketches = ", ".join(
         f"struct(kll_sketch_agg_double({finite(value)}, {_QUANTILE_SKETCH_SIZE}) AS spread,"

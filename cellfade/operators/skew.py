@@ -142,7 +142,8 @@ def in_key_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of costly per-row work if the input is a few small files.
 
-    A larger input has enough tasks already and is not shuffled.
+    A larger input has enough tasks already and is not shuffled. Apply this before any join or
+    aggregation, which asking for the number of tasks would set off.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     is_small = df.rdd.getNumPartitions() <= cores and len(df.inputFiles()) < cores

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellfade.operators import correlation, relevance
 from cellfade.operators.increments import increment_correlations
+from cellfade.operators.skew import spread
 from cellfade.plans import matrices, refresh
 from cellfade.schema import BIN_COLUMNS, DISCHARGE_AH, SOC_TIME, TARGET, TEMPERATURE_TIME
 from cellfade.sources.inputs import LAB_READOUTS, MASK_READOUTS, READOUT_UPDATES, READOUTS, SHAPE_READOUTS
@@ -41,7 +42,7 @@ def global_pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One exact Spearman matrix over all complete readouts, without constant variables."""
-    matrix = correlation.pooled_correlation(READOUTS.load(spark, data_dir), HEALTH_AND_BINS, "spearman")
+    matrix = correlation.pooled_correlation(spread(READOUTS.load(spark, data_dir)), HEALTH_AND_BINS, "spearman")
     return matrix.without_empty_variables().cells
 
 

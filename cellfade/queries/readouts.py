@@ -7,6 +7,7 @@ from cellfade.functions.sql import n_missing
 from cellfade.operators import quality
 from cellfade.operators.changes import change_listing
 from cellfade.operators.fleet import by_origin, label_readouts
+from cellfade.operators.skew import spread
 from cellfade.operators.variables import pack
 from cellfade.plans import intake, refresh
 from cellfade.schema import BIN_COLUMNS, ORIGIN, READOUT_ID, TARGET, VEHICLE
@@ -50,6 +51,6 @@ def histogram_marginal_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_variable_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual range of health and every bin column per battery type, and how many vehicles reach each bin."""
     variables = [TARGET, *BIN_COLUMNS]
-    readouts = READOUTS.load(spark, data_dir).selectExpr(VEHICLE, *variables)
+    readouts = spread(pack(READOUTS.load(spark, data_dir), variables, [VEHICLE]))
     typed = label_readouts(readouts, VEHICLES.load(spark, data_dir), ["pack_type"])
     return quality.usual_ranges(typed, variables, by="pack_type")

@@ -41,7 +41,13 @@ def matrix(rows: pd.DataFrame, method: str) -> np.ndarray:
         return wide_spearman(rows.to_numpy(float))
     if method == "kendall":
         return np.array([[tau_b(x, y) for y in rows.to_numpy(float).T] for x in rows.to_numpy(float).T])
-    return rows.corr(method).to_numpy()
+    return _pandas_matrix(rows.to_numpy(float).tobytes(), rows.shape, method).copy()
+
+
+@cache
+def _pandas_matrix(content: bytes, shape: tuple[int, int], method: str) -> np.ndarray:
+    """Many tests ask for the same vehicles' matrices."""
+    return pd.DataFrame(np.frombuffer(content).reshape(shape)).corr(method).to_numpy()
 
 
 def correlation(x, y, method: str = "pearson") -> float:

@@ -14,7 +14,7 @@ HEALTH_AND_TIMES = [TARGET, *SOC_TIME.columns, *TEMPERATURE_TIME.columns]
 
 def pooled_cells(folder, method):
     complete = folder.table("readouts")[HEALTH_AND_BINS].dropna()
-    r = plain.matrix(complete, method).copy()
+    r = plain.matrix(complete, method)
     np.fill_diagonal(r, 1)
     return plain.cells(HEALTH_AND_BINS, r, np.full(r.shape, len(complete)))
 
@@ -72,7 +72,7 @@ def test_masked_mean(spark, folder):
     masks, stack = dict(plain.vehicles(mask)), [np.full((17, 17), np.nan)]
     for van, rows in plain.vehicles(folder.table("readouts")):
         if van is not None and van in masks:
-            r = plain.matrix(rows[HEALTH_AND_TIMES], "pearson").copy()
+            r = plain.matrix(rows[HEALTH_AND_TIMES], "pearson")
             r[np.ix_(covered, covered)] += 0 * plain.matrix(masks[van][[partners[k] for k in covered]], "pearson")
             stack.append(r)
     assert len(covered) == 13

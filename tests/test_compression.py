@@ -6,6 +6,8 @@ import pytest
 
 from cellfade import FeatureGroup, InputError, pls_scores, pooled_pca_scores, vehicle_pca_scores
 from cellfade.operators import skew
+from cellfade.operators.comparison import compare_collinearity, compare_methods
+from cellfade.operators.pca import explained_variance
 from cellfade.operators.pls import pls_models, pls_outcomes, score_with_models
 from cellfade.schema import READOUT_ID, VEHICLE
 from tests.support import plain
@@ -65,7 +67,13 @@ def test_no_groups_give_a_table_without_scores(spark, readouts):
     with settings(spark, {skew.GROUP_ROWS_SETTING: 2}):
         table = pls_scores(readouts, [], HEALTH)
         assert (table.columns, table.count()) == ([READOUT_ID, VEHICLE, HEALTH], readouts.count())
-    assert pls_models(readouts, [], HEALTH).count() == 0
+
+
+def test_reports_on_no_groups_are_empty(readouts):
+    assert_rows(pls_models(readouts, [], HEALTH), [])
+    assert_rows(compare_methods(readouts, [], HEALTH), [])
+    assert_rows(explained_variance(readouts, []), [])
+    assert_rows(compare_collinearity(readouts, [], HEALTH).drop("n_vehicles"), [(HEALTH, HEALTH, 1, 1)])
 
 
 def test_an_absent_member_is_named_in_the_error(readouts):

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from itertools import pairwise
 
 from cellfade.functions.sql import is_complete, number, numbers, text, total
-from cellfade.peak_model import SLOPE_SCALE
+from cellfade.peak_model import GAUSS_NORM, GAUSS_SPREAD, LORENTZ_NORM, SLOPE_SCALE
 from cellfade.schema import GRIDS, MAX_BINS, Grid
 
 
@@ -49,3 +49,21 @@ def peak_bins(slope_array: str) -> str:
     """The bins at which the slope falls: maxima, shoulders and both ends of a plateau."""
     marks = (f"IF(get({slope_array}, {k - 1}) > get({slope_array}, {k}), {k}, 0)" for k in range(1, MAX_BINS + 1))
     return f"array_remove(array({', '.join(marks)}), 0)"
+
+
+def peak_terms(amp: str, mean: str, sigma: str, alpha: str) -> str:
+    """The parts of a peak's formula that do not depend on where it is evaluated, as a struct."""
+    return f"""
+        struct({mean} AS mean,
+               {sigma} * {sigma} AS width_squared,
+               (1 - {alpha}) * {amp} / ({number(GAUSS_NORM)} * {sigma}) AS gauss,
+               {alpha} * {amp} / {number(LORENTZ_NORM)} * {sigma} AS lorentz)
+    """
+
+
+def curve(peaks: str, xs: str) -> str:
+    """The sum of an array of ``peak_terms`` at each of ``xs``."""
+    squared = "((x - peak.mean) * (x - peak.mean))"
+    gauss = f"peak.gauss * exp({squared} / ({number(-GAUSS_SPREAD)} * peak.width_squared))"
+    lorentz = f"peak.lorentz / ({squared} + peak.width_squared)"
+    return f"transform({xs}, x -> aggregate({peaks}, 0D, (height, peak) -> height + ({gauss} + {lorentz})))"

@@ -11,15 +11,16 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellfade.errors import require_numeric
 from cellfade.functions.sql import doubles, quote, quoted, text, total
-from cellfade.operators.batches import per_grid, ragged, to_lists
+from cellfade.operators.batches import ragged, to_lists, to_matrix
 from cellfade.operators.peak_solver import fit_peaks
 from cellfade.peak_model import MAX_EVALUATIONS
-from cellfade.schema import FAMILIES, READOUT_ID, SOC_TIME, VEHICLE, Family, Grid
+from cellfade.schema import FAMILIES, GRIDS, READOUT_ID, SOC_TIME, VEHICLE, Family
 
 _FIT_TYPE = "struct<peak_bins: array<int>, pars: array<double>>"
 _FIT_FIELDS = [pa.field("peak_bins", pa.list_(pa.int32())), pa.field("pars", pa.list_(pa.float64()))]
@@ -97,11 +98,18 @@ def long_fits(fitted: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _fit(grids: pa.Array, histograms: pa.ListArray, max_evaluations: int) -> pa.StructArray:
-    def of_grid(values: np.ndarray, grid: Grid) -> tuple[np.ndarray, pa.Array]:
+    """Fit the distinct usable histograms grid by grid. Every other row points to the first result, a null."""
+    results = [pa.nulls(1, pa.struct(_FIT_FIELDS))]
+    result_of_row = np.zeros(len(histograms), dtype=np.int64)
+    for grid in GRIDS:
+        rows = pc.indices_nonzero(pc.and_(pc.equal(grids, grid.name), histograms.is_valid())).to_numpy()
+        if not len(rows):
+            continue
+        values = to_matrix(histograms.take(rows))
         usable = (values >= 0).all(axis=1)
         distinct, which = np.unique(values[usable], axis=0, return_inverse=True)
         is_peak, parameters = fit_peaks(distinct, grid, max_evaluations)
         peak_bins = ragged(np.nonzero(is_peak)[1].astype(np.int32) + 1, np.append(0, is_peak.sum(axis=1).cumsum()))
-        return usable, pa.StructArray.from_arrays([peak_bins, to_lists(parameters)], fields=_FIT_FIELDS).take(which)
-
-    return per_grid(grids, histograms, of_grid, pa.struct(_FIT_FIELDS))
+        result_of_row[rows[usable]] = sum(map(len, results)) + which
+        results.append(pa.StructArray.from_arrays([peak_bins, to_lists(parameters)], fields=_FIT_FIELDS))
+    return pa.concat_arrays(results).take(result_of_row)

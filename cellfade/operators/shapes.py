@@ -5,28 +5,28 @@ An array that is null, or whose length does not match its family's grid, counts
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellfade.errors import InputError, require_numeric
 from cellfade.functions.calendar import MICROS_PER_DAY
+from cellfade.functions.histograms import CENTRES, curve, peak_terms
 from cellfade.functions.sql import (
     array_sum,
     doubles,
     finite,
     finite_elements,
     integers,
+    is_complete,
     is_finite,
     quote,
     quoted,
-    text,
+    texts,
 )
 from cellfade.functions.statistics import slope
-from cellfade.operators.batches import local_table, per_grid, to_lists
+from cellfade.operators.batches import local_table
 from cellfade.operators.variables import Variables
-from cellfade.peak_model import FAILED, height
+from cellfade.peak_model import FAILED
 from cellfade.schema import (
     FAMILIES,
     FIT_ERRORS,
@@ -37,7 +37,6 @@ from cellfade.schema import (
     TARGET,
     VEHICLE,
     Family,
-    Grid,
 )
 
 _DAYS_PER_YEAR = 365.25
@@ -72,11 +71,13 @@ def unpack_parameters(df: DataFrame, keep: Sequence[str], names: Sequence[str] =
 
 def parameter_rows(df: DataFrame, keep: Sequence[str] = (READOUT_ID, VEHICLE)) -> DataFrame:
     """One row per readout and family: ``keep``, ``family``, ``grid`` and the array ``pars``."""
-    arrays = ", ".join(
-        f"struct({text(family.name)} AS family, {text(family.grid.name)} AS grid, {_whole(family)} AS pars)"
-        for family in FAMILIES
+    arrays = ", ".join(f"IF({_is_whole(family)}, {family.name}, NULL)" for family in FAMILIES)
+    return df.selectExpr(*quoted(keep), f"posexplode(array({arrays})) AS (family_no, pars)").selectExpr(
+        *quoted(keep),
+        f"{texts(family.name for family in FAMILIES)}[family_no] AS family",
+        f"{texts(family.grid.name for family in FAMILIES)}[family_no] AS grid",
+        "CAST(pars AS ARRAY<DOUBLE>) AS pars",
     )
-    return df.selectExpr(*quoted(keep), f"inline(array({arrays}))")
 
 
 def stored_peaks(df: DataFrame, keep: Sequence[str] = (READOUT_ID, VEHICLE)) -> DataFrame:
@@ -95,8 +96,18 @@ def reconstruct(df: DataFrame, keep: Sequence[str] = (READOUT_ID, VEHICLE)) -> D
 
     It is null for a failed fit, a missing parameter or a width that is not positive.
     """
-    curves = F.arrow_udf(_curves, "array<double>")
-    return parameter_rows(df, keep).select(*quoted(keep), "family", curves("grid", "pars").alias("bin_values"))
+    widths = ", ".join(_parameter("sigma", bin_no) for bin_no in _EVERY_BIN)
+    per_bin = f"slice(pars, {len(FIT_ERRORS) + 1}, size(pars))"
+    sound = f"pars IS NOT NULL AND NOT {_error('mse')} <=> {FAILED} AND {is_complete(per_bin)} AND least({widths}) > 0"
+    used_bins = ", ".join(f"IF({_parameter('amp', bin_no)} != 0, {bin_no}, 0)" for bin_no in _EVERY_BIN)
+    terms = peak_terms(*(_parameter(name, "bin") for name in PEAK_PARAMETERS))
+    return (
+        parameter_rows(df, keep)
+        .selectExpr("*", f"IF({sound}, array_remove(array({used_bins}), 0), NULL) AS bins")
+        .selectExpr("*", f"transform(bins, bin -> {terms}) AS peaks")
+        .withColumn("bin_values", F.expr(f"IF(peaks IS NULL, NULL, {curve('peaks', CENTRES)})"))
+        .select(*quoted(keep), "family", "bin_values")
+    )
 
 
 def fit_quality(df: DataFrame) -> DataFrame:
@@ -157,21 +168,6 @@ def peak_areas() -> Variables:
     return Variables(tuple(f"{family.name}_area" for family in FAMILIES), doubles(map(area, FAMILIES)))
 
 
-def _curves(grids: pa.Array, arrays: pa.Array) -> pa.Array:
-    """The curves of whole arrays at their bin centres. Spark would interpret this formula, not compile it."""
-
-    def of_grid(pars: np.ndarray, grid: Grid) -> tuple[np.ndarray, pa.Array]:
-        peaks = pars[:, len(FIT_ERRORS) :].reshape(len(pars), grid.n_bins, len(PEAK_PARAMETERS))
-        amp, _, sigma, _ = np.moveaxis(peaks, -1, 0)
-        sound = (pars[:, 0] != FAILED) & np.isfinite(peaks).all(axis=(1, 2)) & (sigma > 0).all(axis=1)
-        curves = np.zeros_like(amp)
-        for position, has_peak in enumerate((amp != 0).T & sound):
-            curves[has_peak] += height(grid.centres, *peaks[has_peak, position].T[..., None])
-        return sound, to_lists(curves[sound])
-
-    return per_grid(grids, arrays, of_grid, pa.list_(pa.float64()))
-
-
 def _is_whole(family: Family) -> str:
     return f"size({family.name}) = {len(family.parameters)}"
 

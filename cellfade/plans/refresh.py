@@ -122,16 +122,17 @@ def _refresh_vehicles(
     def changes(paths: Sequence[str]) -> DataFrame:
         return _read_feeds(spark, paths).selectExpr("update_id", "change_type", *wanted)
 
-    def readouts_after(paths: Sequence[str]) -> DataFrame:
-        return apply_changes(original, changes(paths)) if paths else original
-
     def prepare_table() -> None:
         _resume(table, stamps, lambda: compute(original))
         before_replacing()
 
     def recompute() -> DataFrame:
-        vehicles = touched.write(touched_vehicles(readouts_after(feeds[:applied]), changes(feeds[applied:])))
-        return compute(materialize(lookup_join(readouts_after(feeds), vehicles, [VEHICLE], "left_semi")))
+        so_far = apply_changes(original, changes(feeds[:applied])) if applied else original
+        vehicles = touched.write(touched_vehicles(so_far, changes(feeds[applied:])))
+        of_touched = partial(lookup_join, lookup=vehicles, keys=[VEHICLE], how="left_semi")
+        rows = materialize(apply_changes(of_touched(original), changes(feeds)))
+        # Only earlier feeds can bring rows of vehicles that are not touched now.
+        return compute(of_touched(rows) if applied else rows)
 
     _, fresh = side_by_side(spark, prepare_table, recompute)
     table.patch(fresh, [VEHICLE], cleared=touched.read(), made_from=stamps[-1])

@@ -43,10 +43,10 @@ class MatrixTotals:
             for part in Pairs.upper(stack.shape[1]).parts(WORK_SIZE // len(stack)):
                 self._add_pairs(part, correlate(self._method, stack, part))
             return
-        has_gaps = _has_gaps(stack)
-        self._add_whole(_centred(self._method, stack), has_gaps)
-        for vehicle in np.flatnonzero(has_gaps.any(axis=1)):
-            self._add_patchy(stack[vehicle], has_gaps[vehicle])
+        varies, has_gaps = np.fmin.reduce(stack, axis=-1) < np.fmax.reduce(stack, axis=-1), _has_gaps(stack)
+        self._add_whole(stack, varies & ~has_gaps)
+        for vehicle in np.flatnonzero((varies & has_gaps).any(axis=1)):
+            self._add_patchy(stack[vehicle], np.flatnonzero(varies[vehicle]), has_gaps[vehicle])
 
     def upper(self) -> tuple[np.ndarray, np.ndarray]:
         """The sums and the counts, in the order of ``Pairs.upper``."""
@@ -54,11 +54,13 @@ class MatrixTotals:
         cells = np.triu_indices(len(self._sums))
         return self._sums[cells], self._counts[cells].astype(np.int64)
 
-    def _add_whole(self, centred: np.ndarray, has_gaps: np.ndarray) -> None:
+    def _add_whole(self, stack: np.ndarray, chosen: np.ndarray) -> None:
+        """Add the pairs among the chosen series, which vary and have no gaps."""
+        centred = _centred(self._method, stack[chosen])
         lengths = np.sqrt(np.vecdot(centred, centred))
-        defined = (lengths > 0) & ~has_gaps
-        unit = centred / np.where(defined, lengths, np.inf)[..., None]
-        self._waiting.append((unit.mT.reshape(-1, len(self._sums)), defined.astype(float)))
+        unit, defined = np.zeros(stack.mT.shape), np.zeros(chosen.shape)
+        unit.mT[chosen], defined[chosen] = centred / np.where(lengths > 0, lengths, np.inf)[:, None], lengths > 0
+        self._waiting.append((unit.reshape(-1, len(self._sums)), defined))
         if sum(series.size for series, _ in self._waiting) > WORK_SIZE // 4:
             self._multiply()
 
@@ -68,13 +70,11 @@ class MatrixTotals:
             total += end_to_end.T @ end_to_end
         self._waiting = []
 
-    def _add_patchy(self, values: np.ndarray, has_gaps: np.ndarray) -> None:
-        """Add one vehicle's pairs in which a variable has gaps."""
-        varying = np.flatnonzero(np.fmin.reduce(values, axis=1) < np.fmax.reduce(values, axis=1))
-        if has_gaps[varying].any():
-            pairs = Pairs(*np.nonzero(np.triu(has_gaps[varying, None] | has_gaps[varying])))
-            r = _correlate_patchy(self._method, values[varying], pairs)
-            self._add_pairs(Pairs(varying[pairs.left], varying[pairs.right]), r[None])
+    def _add_patchy(self, values: np.ndarray, varying: np.ndarray, has_gaps: np.ndarray) -> None:
+        """Add one vehicle's pairs of varying variables in which at least one has gaps."""
+        pairs = Pairs(*np.nonzero(np.triu(has_gaps[varying, None] | has_gaps[varying])))
+        r = _correlate_patchy(self._method, values[varying], pairs)
+        self._add_pairs(Pairs(varying[pairs.left], varying[pairs.right]), r[None])
 
     def _add_pairs(self, pairs: Pairs, r: np.ndarray) -> None:
         cells = pairs.left * len(self._sums) + pairs.right

@@ -18,7 +18,9 @@ from cellfade.llm.license_templates import TEMPLATES
 MAX_TEMPLATE_CHARS = 4_000_000
 
 _ADDRESS_OR_GAP = r"[^\p{L}\p{N}]+(?:https?://\S*[^\p{L}\p{N}]*)?"
-_MATCHES = "array<struct<license: string, dice: double, n_shared: int>>"
+
+# The signs make better matches sort first.
+_MATCHES = "array<struct<minus_dice: double, minus_shared: int, license: string>>"
 
 # Absorbs rounding in the size bounds, which must never exclude a template that reaches the threshold.
 _SLACK = 1e-9
@@ -29,9 +31,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Compare every line, every paragraph and the whole of each text with the (licence, wording) ``templates``.
 
-    Case, punctuation, spacing, web addresses and the spelling "licence" make no difference. Adds ``licenses``, each
-    licence that reaches ``threshold`` with its best ``dice``, best first; and the first one's ``license`` and ``dice``.
-    Of equally good matches, the longer and then the first by name comes first.
+    Case, punctuation, spacing, web addresses and the spelling "licence" make no difference. A passage states the
+    licence of its best template, if that reaches ``threshold``. Adds ``licenses``, each stated licence with its best
+    ``dice``, best first; and the first one's ``license`` and ``dice``. Of equally good matches, the longer and then the
+    first by name is better.
 
     A text without a match, be it null or empty, has no ``licenses``, a null ``license`` and a ``dice`` of 0. Each row
     is treated by itself, without a shuffle.
@@ -43,7 +46,7 @@ def scan_licenses(
     prepared = _prepare(docs.sparkSession, templates)
 
     def of_passage(passage: Column) -> Column:
-        return let(bigrams(passage), lambda own: _matches(own, prepared, threshold))
+        return let(bigrams(passage), lambda own: F.slice(F.sort_array(_matches(own, prepared, threshold)), 1, 1))
 
     matches = F.flatten(F.transform(_passages(text_of(text)), of_passage)) if prepared else F.array().cast(_MATCHES)
     return with_fields(docs, let(_best_per_license(matches), _summary))
@@ -84,25 +87,23 @@ def _matches(own: Column, templates: list[tuple[str, list[int]]], threshold: flo
     def compare(template: Column) -> Column:
         n_shared = F.size(F.array_intersect(own, template.bigrams))
         dice = 2 * n_shared / (F.size(own) + F.size(template.bigrams))
-        return F.struct(template.license.alias("license"), dice.alias("dice"), n_shared.alias("n_shared"))
+        return F.struct(-dice, -n_shared, template.license)
 
     def given(n_known: Column) -> Column:
         candidates = F.filter(table, lambda each: allows(F.least(n_known, F.size(each.bigrams)), F.size(each.bigrams)))
-        matches = F.filter(F.transform(candidates, compare), lambda match: match.dice >= threshold)
+        compared = F.transform(candidates, compare).cast(_MATCHES)
+        matches = F.filter(compared, lambda match: -match.minus_dice >= threshold)
         return F.when((n_known > 0) & allows(n_known, n_known), matches).otherwise(F.array())
 
     return let(F.size(F.filter(own, lambda pair: pair.isin(known))), given)
 
 
 def _best_per_license(matches: Column) -> Column:
-    def sort_key(match: Column) -> Column:
-        return F.struct((-match.dice).alias("dice"), (-match.n_shared).alias("n"), match.license.alias("license"))
-
     def firsts(ranked: Column) -> Column:
         best = F.filter(ranked, lambda match, place: F.array_position(ranked.license, match.license) == place + 1)
-        return F.transform(best, lambda match: F.struct(match.license.alias("license"), (-match.dice).alias("dice")))
+        return F.transform(best, lambda one: F.struct(one.license.alias("license"), (-one.minus_dice).alias("dice")))
 
-    return let(F.sort_array(F.transform(matches, sort_key)), firsts)
+    return let(F.sort_array(matches), firsts)
 
 
 def _summary(licenses: Column) -> Column:

@@ -52,7 +52,7 @@ def near_duplicate_groups(
     if shingle < 1 or not 0 <= distance < 64 or bucket_size < 1 << distance + 1:
         raise ValueError("shingle must be positive, distance from 0 to 63 and bucket_size at least 2^(distance + 1)")
     prints = materialize(docs.select(named(doc_id).alias("id"), simhash(text_of(text), shingle).alias("fingerprint")))
-    roots = connected_components(_links(prints.select("fingerprint").distinct(), distance, bucket_size))
+    roots = connected_components(link_fingerprints(prints.select("fingerprint").distinct(), distance, bucket_size))
 
     salted = prints.withColumn("piece", salt(prints, F.col("id")))
     pieces = salted.groupBy("fingerprint", "piece").agg(F.min("id").alias("first_id"))
@@ -77,20 +77,8 @@ def drop_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str =
     return once.union(docs.where(named(doc_id).isNull()))
 
 
-def _fingerprints(texts: pa.Array, shingle: int) -> pa.Array:
-    words = Words.of(texts, lower=True)
-    sizes = np.minimum(words.counts, shingle)
-    n_shingles = np.where(words.counts > 0, words.counts - sizes + 1, 0)
-    shingles = words.phrases(ranges(words.bounds[:-1], n_shingles), np.repeat(sizes, n_shingles))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8", n_shingles.sum())
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    bounds = bounds_of(n_shingles)
-    votes = np.array([bits[start:end].sum(axis=0, dtype=np.int32) for start, end in zip(bounds, bounds[1:])])
-    return pa.array(np.packbits(votes > n_shingles[:, None] // 2).view("<i8"))
-
-
-def _links(fingerprints: DataFrame, distance: int, bucket_size: int) -> DataFrame:
-    """Links that connect all distinct fingerprints within ``distance`` of each other."""
+def link_fingerprints(fingerprints: DataFrame, distance: int, bucket_size: int) -> DataFrame:
+    """Links that connect the distinct values of ``fingerprint`` as all their pairs within ``distance`` would."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in uncut(batches, ["free", "fixed"]):
@@ -103,6 +91,18 @@ def _links(fingerprints: DataFrame, distance: int, bucket_size: int) -> DataFram
     return together.mapInArrow(search, "one bigint, other bigint")
 
 
+def _fingerprints(texts: pa.Array, shingle: int) -> pa.Array:
+    words = Words.of(texts, lower=True)
+    sizes = np.minimum(words.counts, shingle)
+    n_shingles = np.where(words.counts > 0, words.counts - sizes + 1, 0)
+    shingles = words.phrases(ranges(words.bounds[:-1], n_shingles), np.repeat(sizes, n_shingles))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8", n_shingles.sum())
+    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+    bounds = bounds_of(n_shingles)
+    votes = np.array([bits[start:end].sum(axis=0, dtype=np.int32) for start, end in zip(bounds, bounds[1:])])
+    return pa.array(np.packbits(votes > n_shingles[:, None] // 2).view("<i8"))
+
+
 def _buckets(fingerprints: DataFrame, distance: int, bucket_size: int) -> DataFrame:
     """Deal fingerprints into buckets of at most ``bucket_size`` so that any two within ``distance`` share one.
 

@@ -32,6 +32,9 @@ _DOMINANT_SHARE = 2 / 3
 # The number of styles, the presentation importance and the content importance of a node that only one page has.
 _UNIQUE = (1, 1.0, 1.0)
 
+# An element with such a child is the article or part of it. Rows and cells may be mere layout.
+_PROSE_TAGS = TEXT_TAGS - {"tr", "td"} | {"ul", "ol", "dl"}
+
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _OBSERVATIONS = "array<struct<node: bigint, is_content: boolean, variant: bigint>>"
 
@@ -202,7 +205,7 @@ def _find_article(elements: list[Element], weights: list, chars: list, important
         best = max(children, key=weights.__getitem__, default=None)
         if best is None or weights[best] < _DOMINANT_SHARE * weights[current] or not elements[best].children:
             break
-        has_prose = any(elements[child].tag in TEXT_TAGS - {"tr", "td"} for child in children)
+        has_prose = any(elements[child].tag in _PROSE_TAGS for child in children)
         if elements[best].tag != "article" and has_prose:
             break
         current = best

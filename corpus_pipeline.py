@@ -8,6 +8,7 @@ null text counts as empty, texts of any length are processed whole, and no rows
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellfade.llm.columns import named
 from cellfade.llm.decontamination import find_contamination
 from cellfade.llm.mixing import repeat_copies, word_count
 from cellfade.llm.queries import read, toxicity_model, weighted_mix
@@ -34,7 +35,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows the new text. Rows with equal ids take nothing from each other, and a null id comes last.
     """
-    others = F.struct(*(docs[place] for place, name in enumerate(docs.columns) if name != "text"))
+    others = F.struct(*(named(name) for name in docs.columns if name != "text"))
     cut = remove_repeats(docs.select("doc_id", "text", others.alias("row")))
     row = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:

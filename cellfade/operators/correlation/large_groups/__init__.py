@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from cellfade.functions.sql import quoted
 from cellfade.functions.statistics import correlation_from_sums
-from cellfade.operators.correlation.large_groups.blocks import RowBlocks, Sizes
 from cellfade.operators.correlation.large_groups.kendall import kendall_sums
 from cellfade.operators.correlation.large_groups.pearson import pearson_sums
-from cellfade.operators.correlation.large_groups.spearman import spearman_sums
+from cellfade.operators.correlation.large_groups.spearman import gap_patterns, spearman_sums
 from cellfade.operators.correlation.pairs import Pairs
 from cellfade.operators.skew import HeavyKeys
 
@@ -22,12 +21,13 @@ def large_group_correlations(rows: DataFrame, heavy: HeavyKeys, method: str, wid
 
     The result has one row per group and pair: the keys, ``pair_no``, ``r`` and ``n_rows``.
     """
-    rows = heavy.clustered(rows)
     if method == "pearson":
-        sums = pearson_sums(rows, heavy.keys, pairs)
+        sums = pearson_sums(heavy.clustered(rows), heavy.keys, pairs)
+    elif method == "kendall":
+        sums = kendall_sums(heavy.with_sizes(rows, "group_rows"), heavy.keys, width, pairs)
     else:
-        blocks = RowBlocks.cut(rows, heavy.keys, Sizes(width, heavy.limit, heavy.row_counts[0], heavy.total_rows()))
-        sums = kendall_sums(blocks, pairs) if method == "kendall" else spearman_sums(blocks, pairs)
+        described = heavy.join_heavy(rows, gap_patterns(rows, heavy.keys, width), "inner")
+        sums = spearman_sums(heavy.with_sizes(described, "group_rows"), heavy.keys, width, pairs)
     # A group in which a variable is never present sends nothing for it, but still owes a row per pair.
     owed = heavy.listed.selectExpr("*", f"explode(sequence(0, {len(pairs) - 1})) AS pair_no", "0L AS n_rows")
     return (

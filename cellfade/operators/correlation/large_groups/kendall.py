@@ -1,110 +1,101 @@
 """Kendall's tau-b of large groups, counting every row pair once without listing any.
 
-Row pairs within one range of the left variable are counted in that range. Of the others, those within
-one range of the right variable are counted there. For the rest, the numbers of the ranges tell the
-order on both sides, so running sums over a table of counts settle them.
+Each variable's ranks are cut into ranges. Row pairs within one range of the left variable are counted
+in that range. Of the others, those within one range of the right variable are counted there. For the
+rest, the numbers of the ranges tell the order on both sides, so running sums over their counts do.
 """
 
 import math
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellfade.functions.sql import quoted
-from cellfade.operators.batches import key_of, keyed_batch, keyed_schema
-from cellfade.operators.correlation.large_groups.blocks import (
-    PIECE,
-    Block,
+from cellfade.functions.sql import integers, quoted
+from cellfade.operators.batches import key_of, to_lists, to_matrix
+from cellfade.operators.correlation.large_groups.ranking import (
     Columns,
-    RowBlocks,
-    cuts_of,
-    pack,
-    range_numbers,
-    unpack,
+    RankedBlock,
+    describe_ranked_blocks,
+    grouped_function,
 )
 from cellfade.operators.correlation.pairs import Pairs
 from cellfade.operators.correlation.ranks import kendall_counts
+from cellfade.operators.skew import group_row_limit
 
-# With ranges of at least this many times the square root of a group's rows, the table of counts by
-# range and range stays far smaller than the group.
-_RANGE_ROWS_PER_ROOT = 8
+# With ranges of this many times the square root of a group's rows, each pair has one count by range and
+# range for every 256 rows.
+_RANGE_ROWS_PER_ROOT = 16
 
+_MEMBERS = "variable_no int, group_rows bigint, range_no int, piece_no int, values array<double>"
 
-class _Term(NamedTuple):
-    """What one range adds to the sum xy, xx or yy of a pair.
+# A range adds ``inside`` to the sum ``adds_to``, and ``weight`` times all that lower ranges have ``passed_on``
+# in the same lane.
+_TERMS = "pair_no int, adds_to string, lane int, inside double, weight double, passed_on double"
 
-    That is ``inside``, plus ``weight`` times all that lower ranges have ``passed_on`` in the same lane.
-    """
-
-    pair_no: int
-    adds_to: str
-    lane: int
-    inside: float
-    weight: float
-    passed_on: float
-
-
-_TERM_TYPES = (pa.int64(), pa.string(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
-_TERM_COLUMNS = "pair_no bigint, adds_to string, lane bigint, inside double, weight double, passed_on double"
 
-
-def kendall_sums(blocks: RowBlocks, pairs: Pairs) -> DataFrame:
+def kendall_sums(rows: DataFrame, keys: Sequence[str], width: int, pairs: Pairs) -> DataFrame:
     """Per group and pair: concordant minus discordant row pairs (xy), and those untied on each side."""
-    keys, sizes = blocks.keys, blocks.sizes
-    cuts = blocks.cut_points(max(sizes.task_rows, _RANGE_ROWS_PER_ROOT * math.isqrt(sizes.group_rows)))
-
-    def whole_rows(block: Block, variable: int, rows: np.ndarray, bounds: np.ndarray) -> Columns:
-        return {"values": pack(block.values.T[rows], bounds)}
-
-    def count(slices: pa.Table) -> pa.Table:
-        first = slices.slice(0, 1).to_batches()[0]
-        points = [cuts_of(cuts.value, key_of(first, keys), variable) for variable in range(sizes.width)]
-        values = unpack(slices["values"], float).reshape(-1, sizes.width).T
-        terms = list(_range_terms(values, first["variable_no"][0].as_py(), points, pairs))
-        columns = {
-            name: pa.array([getattr(term, name) for term in terms], data_type)
-            for name, data_type in zip(_Term._fields, _TERM_TYPES)
-        }
-        return pa.table(keyed_batch(first, [*keys, "range_no"], np.zeros(len(terms), dtype=int), **columns))
+    shared = {"pairs": pairs, "least_rows": group_row_limit(rows.sparkSession)}
+    rows = rows.withColumn("alike", F.expr(integers([])))
+    members = describe_ranked_blocks(rows, keys, str(width + 2 * len(pairs)), partial(_members, **shared), _MEMBERS)
+    count = grouped_function(members, [*keys, "range_no"], partial(_range_terms, **shared), _TERMS)
+    terms = members.groupBy(*quoted(keys), "variable_no", "range_no", "piece_no").applyInArrow(*count)
 
     lane = Window.partitionBy(*quoted(keys), "pair_no", "adds_to", "lane").orderBy("range_no")
     from_below = F.coalesce(F.sum("passed_on").over(lane.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    return (
-        blocks.slices(cuts, whole_rows, "values binary")
-        .groupBy(*quoted(keys), *PIECE)
-        .applyInArrow(count, keyed_schema(blocks.table, keys, f"range_no bigint, {_TERM_COLUMNS}"))
-        .withColumn("share", F.col("inside") + F.col("weight") * from_below)
-        .selectExpr(
-            *quoted(keys),
-            "pair_no",
-            *(f"IF(adds_to = '{name}', share, 0) AS {name}" for name in ("xy", "xx", "yy")),
-            "IF(adds_to = 'xx', bigint(weight), 0) AS n_rows",
-        )
+    return terms.withColumn("share", F.col("inside") + F.col("weight") * from_below).selectExpr(
+        *quoted(keys),
+        "pair_no",
+        *(f"IF(adds_to = '{name}', share, 0) AS {name}" for name in ("xy", "xx", "yy")),
+        "IF(adds_to = 'xx', bigint(weight), 0) AS n_rows",
     )
 
 
-def _range_terms(values: np.ndarray, variable: int, points: list[np.ndarray], pairs: Pairs) -> Iterator[_Term]:
-    """The terms of the rows in one range of ``variable``, for the pairs that it is part of."""
+def _range_rows(group_rows: int, least_rows: int) -> int:
+    return max(least_rows, _RANGE_ROWS_PER_ROOT * math.isqrt(group_rows))
+
+
+def _members(block: RankedBlock, pairs: Pairs, least_rows: int) -> Iterator[Columns]:
+    """Address each value to its range, with its rank, its right partners' ranks and its left partners' ranges.
+
+    Equal ranges tie the row pairs that were counted on the left. A value that is frequent enough to be
+    alone in its range has nothing to count there, so its rows may be cut into pieces.
+    """
+    range_rows = _range_rows(block.group_rows, least_rows)
+    ranks = np.where(np.isnan(block.values), np.nan, block.ranks[block.entry, 0])
+    ranges = np.floor(ranks / (2 * range_rows))
+    for variable in np.flatnonzero(~np.isnan(ranks).all(axis=1)):
+        rows = np.flatnonzero(~np.isnan(ranks[variable]))
+        right, left = ranks[pairs.right[pairs.left == variable]], ranges[pairs.left[pairs.right == variable]]
+        yield {
+            "variable_no": np.full(len(rows), variable),
+            "group_rows": np.full(len(rows), block.group_rows),
+            "range_no": ranges[variable, rows],
+            "piece_no": block.number % np.maximum(block.ties[block.entry[variable, rows]] // range_rows, 1),
+            "values": to_lists(np.vstack([ranks[variable], right, left]).T[rows]),
+        }
+
+
+def _range_terms(members: pa.Table, pairs: Pairs, least_rows: int) -> Iterator[Columns]:
+    """The terms of the rows in one range of a variable, for the pairs that it is part of."""
+    variable, group_rows = key_of(members, ["variable_no", "group_rows"])
+    range_rows = _range_rows(group_rows, least_rows)
+    n_ranges, series = -(-group_rows // range_rows), to_matrix(members["values"].combine_chunks()).T.copy()
     as_left, as_right = np.flatnonzero(pairs.left == variable), np.flatnonzero(pairs.right == variable)
-    pair_numbers = np.concatenate([as_left, as_right])
-    if not len(pair_numbers):
-        return
-    width, present = len(values), ~np.isnan(values)
-    ranges = np.stack([range_numbers(*axis) for axis in zip(points, values)])
-    # As the right variable it meets its partner's range numbers, which tie the row pairs counted elsewhere.
-    series = np.concatenate([values, np.where(present, ranges, np.nan)])
-    partners = np.concatenate([pairs.right[as_left], width + pairs.left[as_right]])
-    balances, untied, _ = kendall_counts(series, Pairs(np.full_like(partners, variable), partners))
-    for pair_no, partner, balance, own_untied in zip(pair_numbers, partners, balances, untied):
-        n = float(present[partner % width].sum())
-        yield _Term(pair_no, "xx" if partner < width else "yy", lane=0, inside=own_untied, weight=n, passed_on=n)
-        yield _Term(pair_no, "xy", lane=-1, inside=balance, weight=0.0, passed_on=0.0)
-        if partner < width:
-            counts = np.bincount(ranges[partner], present[partner], 2 * len(points[partner]) + 1)
-            lower_minus_higher = 2 * counts.cumsum() - counts - n
-            for lane, (count, passed_on) in enumerate(zip(counts, lower_minus_higher)):
-                yield _Term(pair_no, "xy", lane, inside=0.0, weight=count, passed_on=passed_on)
+    partners, pair_no = np.arange(1, len(series)), np.concatenate([as_left, as_right])
+    balance, untied, _ = kendall_counts(series, Pairs(np.zeros_like(partners), partners))
+    n = (~np.isnan(series[1:])).sum(axis=1)
+    yield _terms(pair_no, np.where(partners <= len(as_left), "xx", "yy"), 0, untied, n, n)
+    yield _terms(pair_no, "xy", -1, balance, 0, 0)
+    for number, ranks in zip(as_left, series[1:]):
+        counts = np.bincount((ranks[~np.isnan(ranks)] // (2 * range_rows)).astype(int), minlength=n_ranges)
+        yield _terms(number, "xy", np.arange(n_ranges), 0, counts, 2 * counts.cumsum() - counts - counts.sum())
+
+
+def _terms(*values) -> Columns:
+    names = ("pair_no", "adds_to", "lane", "inside", "weight", "passed_on")
+    return {name: column.copy() for name, column in zip(names, np.broadcast_arrays(*values))}

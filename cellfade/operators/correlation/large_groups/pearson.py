@@ -22,7 +22,11 @@ def pearson_sums(rows: DataFrame, keys: Sequence[str], pairs: Pairs) -> DataFram
             yield keyed_batch(run, keys, np.zeros_like(pair_no), pair_no=pair_no, moments=moments.to_arrow())
 
     schema = keyed_schema(rows, keys, f"pair_no bigint, moments {MOMENTS_TYPE}")
-    summaries = rows.sortWithinPartitions(*quoted(keys)).mapInArrow(summarise, schema)
+    return sums_of_moments(rows.sortWithinPartitions(*quoted(keys)).mapInArrow(summarise, schema), keys)
+
+
+def sums_of_moments(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the ``moments`` of each group and ``pair_no`` into its centred sums of products."""
     return merge_moments(summaries, ["moments"], [*keys, "pair_no"]).selectExpr(
         *quoted(keys),
         "pair_no",

@@ -1,178 +1,57 @@
-"""Spearman's r of large groups.
+"""Spearman's r of large groups: Pearson's r of ranks that are taken within each pair's own rows.
 
-Values travel to their ranges, are ranked there and return to their blocks, where the products of
-ranks are summed. A pair's ranks must leave out the rows in which either variable is missing. While
-such rows are few enough to broadcast, each variable is ranked once and they are counted off in the
-blocks. Beyond that, a variable is ranked once for each pattern of missing rows among its partners.
+Partners that are missing in the same rows leave a variable the same rows, so one rank per pattern of
+gaps serves them all. Patterns are found for each group by itself, and a group pays only for its own.
+Its values are sorted once however many it has; each further pattern adds one count to a value.
 """
 
-import hashlib
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from dataclasses import replace
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellfade.functions.sql import quoted
-from cellfade.operators.batches import keyed_batch, keyed_schema
-from cellfade.operators.correlation.large_groups.blocks import (
-    PIECE,
-    Block,
-    Columns,
-    RowBlocks,
-    block_columns,
-    pack,
-    unpack,
-)
-from cellfade.operators.correlation.pairs import Pairs, pair_counts, pair_sums, sides_in_parts
-from cellfade.operators.correlation.ranks import Ranking, rank_sums
-from cellfade.sources.workspace import materialize
+from cellfade.functions.sql import is_complete, is_finite, quoted
+from cellfade.operators.correlation.large_groups.pearson import sums_of_moments
+from cellfade.operators.correlation.large_groups.ranking import Columns, RankedBlock, describe_ranked_blocks
+from cellfade.operators.correlation.pairs import WORK_SIZE, Pairs, pair_sums, sides_in_parts
+from cellfade.operators.moments import MOMENTS_TYPE, Moments, centre
 
-# The most values, in the rows that lack one, that are broadcast. The default amounts to 128 MiB.
-GAP_VALUES_SETTING = "spark.cellfade.maxGapValues"
-DEFAULT_GAP_VALUES = 1 << 24
 
-# A range to be ranked holds one variable where a task's rows hold all, so it may have more rows.
-_RANGE_ROWS_PER_TASK_ROW = 10
+def gap_patterns(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Per group, ``alike``: for each variable, the first one that is missing in exactly the same rows.
 
-
-def spearman_sums(blocks: RowBlocks, pairs: Pairs) -> DataFrame:
-    """Each block's share of the sums of rank products, per group and pair."""
-    pattern, n_present = _presence(blocks)
-    patchy = (n_present > 0) & (n_present < blocks.sizes.total_rows)
-    if not patchy.any():
-        return complete_spearman_sums(blocks, pairs)
-
-    def gap_rows(values: np.ndarray) -> np.ndarray:
-        return values[:, np.isnan(values[patchy]).any(axis=0)]
-
-    counts = blocks.records(lambda block: [{"n": np.array([gap_rows(block.values).size])}], "n bigint")
-    limit = int(blocks.table.sparkSession.conf.get(GAP_VALUES_SETTING, str(DEFAULT_GAP_VALUES)))
-    if counts.agg(F.sum("n")).first()[0] <= limit:
-        return _counting_off_gaps(blocks, pairs, gap_rows)
-    return _ranking_each_side(blocks, pairs, pattern)
-
-
-def complete_spearman_sums(blocks: RowBlocks, pairs: Pairs) -> DataFrame:
-    """``spearman_sums`` for blocks in which each variable is present in all rows or in none."""
-    return _shares(_ranked(blocks), lambda block: _sum_columns(np.arange(len(pairs)), block.values, pairs))
-
-
-def _counting_off_gaps(blocks: RowBlocks, pairs: Pairs, gap_rows: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    ranked = _ranked(blocks)
-    ranked = replace(ranked, table=materialize(ranked.table))
-    found = ranked.records(lambda block: [block_columns(gap_rows(block.values))], "width bigint, values binary")
-    parts = defaultdict(list)
-    for *key, width, values in found.where("length(values) > 0").collect():
-        parts[tuple(key)].append(np.frombuffer(values).reshape(width, -1))
-    gaps = ranked.table.sparkSession.sparkContext.broadcast({key: np.hstack(rows) for key, rows in parts.items()})
-
-    def share(block: Block) -> Columns:
-        xy, xx, yy = rank_sums(block.values, gaps.value.get(block.key, np.empty(0)), pairs)
-        n_rows = pair_counts(block.values, pairs)
-        return {"pair_no": np.arange(len(pairs)), "xy": xy, "xx": xx, "yy": yy, "n_rows": n_rows}
-
-    return _shares(ranked, share)
-
-
-def _ranking_each_side(blocks: RowBlocks, pairs: Pairs, pattern: np.ndarray) -> DataFrame:
-    """Give each part of the pairs blocks of its own, which hold its sides in place of the variables."""
-    parts = list(sides_in_parts(pairs, pattern, 2 * blocks.sizes.width))
-    example = np.unique(pattern, return_index=True)[1]
-
-    def side_blocks(block: Block) -> Iterator[Columns]:
-        missing = np.isnan(block.values[example])
-        for part_no, (_, sides) in enumerate(parts):
-            values = np.where(missing[sides.partner_pattern], np.nan, block.values[sides.variable])
-            yield {"part_no": np.array([part_no]), "block_no": np.array([block.number]), **block_columns(values)}
-
-    def share(block: Block) -> Columns:
-        pair_no, sides = parts[block.key[-1]]
-        return _sum_columns(pair_no, block.values, sides.pairs)
-
-    table = blocks.records(side_blocks, "part_no bigint, block_no bigint, width bigint, values binary")
-    sizes = replace(blocks.sizes, width=sum(len(sides) for _, sides in parts))
-    return _shares(_ranked(RowBlocks(table, (*blocks.keys, "part_no"), sizes)), share).drop("part_no")
-
-
-def _shares(ranked: RowBlocks, share: Callable[[Block], Columns]) -> DataFrame:
-    schema = "pair_no bigint, xy double, xx double, yy double, n_rows bigint"
-    return ranked.records(lambda block: [share(block)], schema)
-
-
-def _sum_columns(pair_no: np.ndarray, ranks: np.ndarray, pairs: Pairs) -> Columns:
-    xy, xx, yy = pair_sums(np.nan_to_num(ranks), pairs)
-    return {"pair_no": pair_no, "xy": xy, "xx": xx, "yy": yy, "n_rows": pair_counts(ranks, pairs)}
-
-
-def _presence(blocks: RowBlocks) -> tuple[np.ndarray, np.ndarray]:
-    """For each variable, the number of its pattern of missing rows and how often it is present.
-
-    Patterns are told apart by a 64-bit digest of the missing rows.
+    That is so if both belong to the same sets of missing variables, which a 64-bit digest tells.
     """
+    variables = f"sequence(0, {width - 1})"
+    gaps = f"IF({is_complete('values')}, array(), filter({variables}, k -> {is_finite('values[k]')} IS NOT TRUE))"
+    return (
+        rows.selectExpr(*quoted(keys), f"{gaps} AS gaps")
+        .distinct()
+        .selectExpr(*quoted(keys), "xxhash64(gaps) AS digest", "explode(array_append(gaps, -1)) AS variable_no")
+        .groupBy(*quoted(keys), "variable_no")
+        .agg(F.expr("bit_xor(digest) AS digest"))
+        .groupBy(*quoted(keys))
+        .agg(F.expr("map_from_entries(collect_list(struct(variable_no, digest))) AS found"))
+        .selectExpr(*quoted(keys), f"transform({variables}, k -> coalesce(found[k], 0)) AS digests")
+        .selectExpr(*quoted(keys), "transform(digests, digest -> int(array_position(digests, digest)) - 1) AS alike")
+    )
 
-    def describe(block: Block) -> Iterator[Columns]:
-        missing, salt = np.isnan(block.values), block.number.to_bytes(8, "little")
-        digests = (hashlib.blake2b(mask, digest_size=8, salt=salt).digest() for mask in np.packbits(missing, axis=1))
-        yield {
-            "variable_no": np.arange(len(missing)),
-            "digest": np.frombuffer(b"".join(digests), dtype=np.int64),
-            "n_present": (~missing).sum(axis=1),
-        }
-
-    parts = blocks.records(describe, "variable_no bigint, digest bigint, n_present bigint")
-    per_variable = parts.groupBy("variable_no").agg(F.bit_xor("digest"), F.sum("n_present"))
-    _, digests, n_present = np.array(sorted(per_variable.collect())).T
-    return np.unique(digests, return_inverse=True)[1], n_present
-
-
-def _ranked(blocks: RowBlocks) -> RowBlocks:
-    """The same blocks, with each value's centred rank among its group's values of that variable."""
-    keys, piece = blocks.keys, quoted([*blocks.keys, *PIECE])
-    cuts = blocks.cut_points(blocks.sizes.task_rows * _RANGE_ROWS_PER_TASK_ROW)
-    address = "block_no bigint, width bigint, n bigint, rows binary"
-
-    def outbound(block: Block, variable: int, rows: np.ndarray, bounds: np.ndarray) -> Columns:
-        return {
-            "block_no": np.full(len(bounds) - 1, block.number),
-            "width": np.full(len(bounds) - 1, len(block.values)),
-            "n": np.diff(bounds),
-            "rows": pack(rows.astype(np.int32), bounds),
-            "values": pack(block.values[variable, rows], bounds),
-        }
-
-    def rank(slices: pa.Table, offset: int = 0) -> pa.Table:
-        ranks = Ranking(unpack(slices["values"], float)).centred() + offset
-        packed = pack(ranks, np.append(0, slices["n"].to_numpy().cumsum()))
-        return slices.select([*keys, "variable_no", "block_no", "width", "n", "rows"]).append_column("ranks", packed)
-
-    def reassemble(slices: pa.Table) -> pa.Table:
-        rows, first = unpack(slices["rows"], np.int32), slices.slice(0, 1).to_batches()[0]
-        ranks = np.full((first["width"][0].as_py(), rows.max() + 1), np.nan)
-        ranks[slices["variable_no"].to_numpy().repeat(slices["n"].to_numpy()), rows] = unpack(slices["ranks"], float)
-        return pa.table(keyed_batch(first, [*keys, "block_no"], np.array([0]), **block_columns(ranks)))
 
-    pieces = blocks.slices(cuts, outbound, f"{address}, values binary").groupBy(*piece)
-    schema = keyed_schema(blocks.table, keys, f"variable_no bigint, {address}, ranks binary")
-    if cuts.value:
-        counts = blocks.slices(cuts, lambda block, variable, rows, bounds: {"n": np.diff(bounds)}, "n bigint")
-        pieces = pieces.cogroup(_rank_offsets(counts, keys).groupBy(*piece))
-        returning = pieces.applyInArrow(lambda slices, outside: rank(slices, outside["offset"][0].as_py()), schema)
-    else:
-        returning = pieces.applyInArrow(lambda slices: rank(slices), schema)
-    schema = keyed_schema(blocks.table, keys, "block_no bigint, width bigint, values binary")
-    return replace(blocks, table=returning.groupBy(*quoted(keys), "block_no").applyInArrow(reassemble, schema))
+def spearman_sums(rows: DataFrame, keys: Sequence[str], width: int, pairs: Pairs) -> DataFrame:
+    """The centred sums of rank products per group and pair, from rows as ``describe_ranked_blocks`` takes them."""
 
+    def moments(block: RankedBlock) -> Iterator[Columns]:
+        has_value = ~np.isnan(block.values)
+        for pair_no, sides in sides_in_parts(pairs, block.pattern, WORK_SIZE // has_value.shape[1]):
+            keep = has_value[sides.variable] & block.present[sides.partner_pattern]
+            ranks = block.ranks[block.entry[sides.variable], sides.partner_pattern[:, None]]
+            mean, deviations = centre(ranks.astype(float), keep)
+            xy, xx, yy = pair_sums(deviations, sides.pairs)
+            n, means = keep.sum(axis=1)[sides.pairs.left], mean[np.column_stack([sides.pairs.left, sides.pairs.right])]
+            found = Moments(n, keep.shape[1] - n, means, np.column_stack([xx, xy, xy, yy]))
+            yield {"pair_no": pair_no, "moments": found.to_arrow()}
 
-def _rank_offsets(counts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """For each piece of a range, ``offset``: the values in lower ranges minus those in higher ones."""
-    axis = Window.partitionBy(*quoted(keys), "variable_no").orderBy("range_no")
-    below, up_to, in_all = (
-        F.sum("n").over(axis.rangeBetween(Window.unboundedPreceding, end))
-        for end in (-1, Window.currentRow, Window.unboundedFollowing)
-    )
-    per_piece = counts.groupBy(*quoted(keys), *PIECE).agg(F.sum("n").alias("n"))
-    return per_piece.withColumn("offset", F.coalesce(below, F.lit(0)) + up_to - in_all)
+    ranks_per_row = f"{width} * greatest(size(array_distinct(alike)), 1)"
+    columns = f"pair_no bigint, moments {MOMENTS_TYPE}"
+    return sums_of_moments(describe_ranked_blocks(rows, keys, ranks_per_row, moments, columns), keys)

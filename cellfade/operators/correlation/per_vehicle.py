@@ -8,13 +8,13 @@ Ordinary vehicles take one shuffle and are correlated many at a time. A vehicle
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellfade.functions.sql import doubles, integers, quoted, texts
+from cellfade.functions.sql import integers, quoted, texts
 from cellfade.operators.batches import (
     Batches,
     key_of,
@@ -38,6 +38,7 @@ from cellfade.operators.variables import Variables, numeric_columns
 from cellfade.schema import TARGET, VEHICLE
 
 NamePairs = Sequence[tuple[str, str]]
+Join = Callable[[DataFrame], DataFrame]
 
 
 def correlation_arrays(df: DataFrame, pairs: NamePairs, method: str, keys: Sequence[str] = (VEHICLE,)) -> DataFrame:
@@ -56,7 +57,7 @@ def correlation_arrays(df: DataFrame, pairs: NamePairs, method: str, keys: Seque
                 yield keyed_batch(batch, keys, bounds[chosen], r=to_lists(r), n_rows=to_lists(n_rows))
 
     ordinary, large = _by_size(df, Variables.of(df, list(position)), keys, method, numbered)
-    arrays = ordinary.mapInArrow(correlate_vehicles, schema)
+    arrays = in_key_order(ordinary, keys).mapInArrow(correlate_vehicles, schema)
     if large is None:
         return arrays
     gathered = large.groupBy(*quoted(keys)).agg(F.expr("sort_array(collect_list(struct(pair_no, r, n_rows))) AS pairs"))
@@ -101,14 +102,18 @@ def mean_correlation(
     method: str = "pearson",
     keys: Sequence[str] = (VEHICLE,),
     by: Sequence[str] = (),
+    join: Join | None = None,
 ) -> CorrelationMatrix:
     """The mean of the vehicles' matrices, and ``n_vehicles``, the number of defined values in each cell.
 
     Each task adds up the matrices of its vehicles, so one matrix per task is shuffled and none per
     vehicle. With ``by`` columns, each of their values gets a matrix from its own rows.
+
+    ``join`` matches the keys with a table of vehicles, to choose some or to add the ``by`` columns. It is
+    applied where the rows are partitioned by vehicle anyway, and so does not move them again.
     """
     variables = Variables.of(df, variables)
-    width, vehicle = len(variables.names), [*by, *keys]
+    width, vehicle = len(variables.names), keys if join else [*by, *keys]
 
     def add_up(batches: Batches) -> Batches:
         for _, parts in itertools.groupby(runs(uncut(sliced(batches), vehicle), by), lambda part: key_of(part, by)):
@@ -120,8 +125,12 @@ def mean_correlation(
             yield keyed_batch(part, by, np.array([0]), sums=sums, counts=counts)
 
     ordinary, large = _by_size(df, variables, vehicle, method, Pairs.upper(width))
+    ordinary = ordinary.repartition(*quoted(vehicle))
+    if join:
+        ordinary, large = join(ordinary), None if large is None else join(large)
     totals = (
-        ordinary.mapInArrow(add_up, keyed_schema(df, by, "sums array<double>, counts array<bigint>"))
+        ordinary.sortWithinPartitions(*quoted([*by, *keys]))
+        .mapInArrow(add_up, keyed_schema(ordinary, by, "sums array<double>, counts array<bigint>"))
         .selectExpr(*quoted(by), "posexplode(arrays_zip(sums, counts)) AS (pair_no, cell)")
         .selectExpr(*quoted(by), "pair_no", "cell.sums AS r", "cell.counts AS n_vehicles")
     )
@@ -146,10 +155,14 @@ def mean_matrix(totals: DataFrame, variables: Sequence[str], by: Sequence[str] =
 
 
 def mask_partners(variables: Sequence[str], mask: DataFrame) -> dict[str, str]:
-    """For each variable that has one, the first numeric mask column whose name is part of its name."""
-    columns = numeric_columns(mask)
-    matches = {variable: [column for column in columns if column in variable] for variable in variables}
-    return {variable: found[0] for variable, found in matches.items() if found}
+    """Give each variable in turn the first untaken numeric mask column whose name is part of its own, if any."""
+    untaken, partners = numeric_columns(mask), {}
+    for variable in variables:
+        match = next((column for column in untaken if column in variable), None)
+        if match is not None:
+            partners[variable] = match
+            untaken.remove(match)
+    return partners
 
 
 def masked_mean_correlation(
@@ -158,35 +171,38 @@ def masked_mean_correlation(
     """The mean matrix over the vehicles and pairs for which a second data set also has a correlation.
 
     This makes the two data sets' means comparable. Only vehicles found in both count. A pair in
-    which a variable has no partner among the mask's columns is not masked.
+    which a variable has no partner among the mask's columns is not masked, and such pairs are summed
+    inside the tasks. Only the others are listed vehicle by vehicle.
     """
     partners, pairs = mask_partners(variables, mask), upper_pairs(variables)
-    known = f"{VEHICLE} IS NOT NULL"
-    mask_pairs = {(a, b): (partners[a], partners[b]) for a, b in pairs if a in partners and b in partners}
-    if mask_pairs:
-        masks = correlation_arrays(mask.where(known), list(mask_pairs.values()), method)
-    else:
-        masks = mask.select(VEHICLE).distinct().withColumn("r", F.expr(doubles([])))
-    place = {pair: position for position, pair in enumerate(mask_pairs)}
-    in_mask = f"{integers(place.get(pair, -1) for pair in pairs)}[pair_no]"
+    df, mask = (side.where(f"{VEHICLE} IS NOT NULL") for side in (df, mask))
+    masked = {pair_no: pair for pair_no, pair in enumerate(pairs) if set(pair) <= set(partners)}
+    masks = correlation_arrays(mask, [(partners[a], partners[b]) for a, b in masked.values()], method)
     totals = (
-        correlation_arrays(df.where(known), pairs, method)
+        correlation_arrays(df, list(masked.values()), method)
         .join(masks.selectExpr(VEHICLE, "r AS mask_r"), VEHICLE)
-        .selectExpr("mask_r", "posexplode_outer(r) AS (pair_no, r)")
-        .where(f"r IS NOT NULL AND ({in_mask} < 0 OR get(mask_r, {in_mask}) IS NOT NULL)")
-        .selectExpr("pair_no", "r", "1L AS n_vehicles")
+        .selectExpr("mask_r", "posexplode_outer(r) AS (place, r)")
+        .where("r IS NOT NULL AND mask_r[place] IS NOT NULL")
+        .selectExpr(f"{integers(masked)}[place] AS pair_no", "r", "1L AS n_vehicles")
     )
-    return mean_matrix(totals, variables)
+    matrix = mean_matrix(totals, variables)
+    if len(masked) == len(pairs):
+        return matrix
+    listed = mask.select(VEHICLE).distinct()
+    others = mean_correlation(df, variables, method, join=lambda rows: rows.join(listed, VEHICLE))
+    partnered = integers(place for place, name in enumerate(variables) if name in partners)
+    is_masked = F.expr(f"array_contains({partnered}, i) AND array_contains({partnered}, j)")
+    return CorrelationMatrix(matrix.entries.where(is_masked).union(others.entries.where(~is_masked)), tuple(variables))
 
 
 def _by_size(
     df: DataFrame, variables: Variables, keys: Sequence[str], method: str, pairs: Pairs
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The packed rows of ordinary vehicles, sorted by vehicle, and the correlations of any others."""
+    """The packed rows of ordinary vehicles, and the correlations of any others."""
     if method not in METHODS:
         raise ValueError(f"method must be one of {', '.join(METHODS)}, not {method!r}")
     heavy = HeavyKeys.find(df, keys)
     ordinary, large = heavy.split(variables.pack(df, keys))
     if large is not None:
         large = large_group_correlations(large, heavy, method, len(variables.names), pairs)
-    return in_key_order(ordinary, keys), large
+    return ordinary, large

@@ -11,14 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellfade.functions.sql import is_complete, numbers
+from cellfade.functions.sql import integers, is_complete, numbers
 from cellfade.functions.statistics import correlation_from_sums
-from cellfade.operators.correlation.large_groups.blocks import RowBlocks, Sizes, range_numbers
-from cellfade.operators.correlation.large_groups.spearman import complete_spearman_sums
+from cellfade.operators.correlation.large_groups.spearman import spearman_sums
 from cellfade.operators.correlation.matrix import CorrelationMatrix, pair_numbers
 from cellfade.operators.correlation.pairs import Pairs
 from cellfade.operators.moments import Moments, table_moments
-from cellfade.operators.skew import group_row_limit
 from cellfade.operators.variables import Variables
 
 
@@ -56,7 +54,7 @@ def approximate_spearman(
     def rank(values: np.ndarray) -> np.ndarray:
         ranks = np.zeros_like(values)
         for position, points in enumerate(quantiles):
-            ranks[:, position] = range_numbers(points, values[:, position])
+            ranks[:, position] = sum(np.searchsorted(points, values[:, position], side) for side in ("left", "right"))
         return np.where(np.isnan(values), np.nan, ranks)
 
     return _from_moments(df.sparkSession, table_moments(df, variables, rank), variables)
@@ -82,10 +80,9 @@ def _from_moments(spark: SparkSession, moments: Moments, variables: Variables) -
 def _spearman(df: DataFrame, variables: Variables) -> CorrelationMatrix:
     """The whole table is ranked as one large group, in which nothing is missing."""
     spark, width, n_rows = df.sparkSession, len(variables.names), df.count()
-    rows = _complete_rows(df, variables).selectExpr("0 AS fleet", "values")
-    blocks = RowBlocks.cut(rows, ["fleet"], Sizes(width, group_row_limit(spark), n_rows, n_rows))
+    rows = _complete_rows(df, variables).selectExpr("values", f"{n_rows}L AS group_rows", f"{integers([])} AS alike")
     sums = (
-        complete_spearman_sums(blocks, Pairs.upper(width))
+        spearman_sums(rows, [], width, Pairs.upper(width))
         .unionByName(pair_numbers(spark, width).selectExpr("*", "0L AS n_rows"), allowMissingColumns=True)
         .groupBy("pair_no")
         .agg(*(F.sum(name).alias(name) for name in ("xy", "xx", "yy", "n_rows")))

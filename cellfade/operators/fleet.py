@@ -26,6 +26,6 @@ def label_readouts(readouts: DataFrame, vehicles: DataFrame, attributes: Sequenc
 
 
 def label_summaries(summaries: DataFrame, vehicles: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Like ``label_readouts`` for a table that is already reduced to a few rows per vehicle."""
+    """Like ``label_readouts`` for a table in which no vehicle has very many rows."""
     labelled = summaries.join(vehicles.select(VEHICLE, *quoted(attributes)), VEHICLE, "left")
     return labelled.fillna(UNKNOWN, list(attributes))

@@ -29,8 +29,8 @@ from cellfade.operators.variables import Variables
 
 MOMENTS_TYPE = "struct<n: bigint, skipped: bigint, mean: array<double>, scatter: array<double>>"
 
-# Bounds the number of summaries that meet in the task which finishes a pooled result.
-MAX_POOLED_SUMMARIES = 8192
+# Pooled summaries are merged in this many branches first, so that no more meet in the task that finishes.
+_POOLED_BRANCHES = 1024
 
 # The name of each moments column, and the positions of its variables in the rows' ``values``.
 Subsets = Mapping[str, Sequence[int]]
@@ -153,9 +153,10 @@ def pooled_moments(
     rows: DataFrame, subsets: Subsets, by: Sequence[str] = (), transform: Transform = np.asarray
 ) -> DataFrame:
     """A moments column for each subset, over the whole table or a few large parts. Only summaries are shuffled."""
-    rows = _sorted(rows.coalesce(MAX_POOLED_SUMMARIES), by)
+    rows = _sorted(rows, by)
     summaries = rows.mapInArrow(lambda batches: _summarise(batches, subsets, by, transform), _schema(rows, subsets, by))
-    return merge_moments(summaries, subsets, by)
+    branches = summaries.selectExpr("*", f"spark_partition_id() % {_POOLED_BRANCHES} AS _branch")
+    return merge_moments(merge_moments(branches, subsets, [*by, "_branch"]), subsets, by)
 
 
 def table_moments(df: DataFrame, variables: Variables | Sequence[str], transform: Transform = np.asarray) -> Moments:
@@ -168,6 +169,7 @@ def table_moments(df: DataFrame, variables: Variables | Sequence[str], transform
 
 def merge_moments(summaries: DataFrame, columns: Collection[str], keys: Sequence[str]) -> DataFrame:
     """Merge the moments columns of all rows with the same keys."""
+    summaries = summaries.select(*quoted([*keys, *columns]))
     together = in_key_order(summaries, keys) if keys else summaries.repartition(1)
     return together.mapInArrow(lambda batches: _merge_runs(batches, columns, keys), _schema(summaries, columns, keys))
 

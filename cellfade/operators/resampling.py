@@ -8,12 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellfade.operators.batches import to_lists
 from cellfade.operators.ordering import with_positions
 from cellfade.schema import VEHICLE
 
 _HASH_BUCKET_BITS = 14
-_SMALL_FLEET = 256
-_CLASSES_PER_DEVIATION = 32
+_VEHICLES_PER_BUCKET = 2048
 
 
 def sample_vehicles(df: DataFrame, one_in: int, at_least: int, seed: int = 0) -> DataFrame:
@@ -26,38 +26,65 @@ def sample_vehicles(df: DataFrame, one_in: int, at_least: int, seed: int = 0) ->
     size = max(math.ceil(fleet_size / one_in), at_least)
     if size >= fleet_size:
         return vehicles
-    lots = vehicles.selectExpr(VEHICLE, f"xxhash64({seed}L, {VEHICLE}) AS lot")
+    lots = vehicles.selectExpr(VEHICLE, f"{_lot(seed)} AS lot")
     ranked = with_positions(lots, [], f"shiftright(lot, {64 - _HASH_BUCKET_BITS})", ["lot", VEHICLE])
     return ranked.where(f"position <= {size}").select(VEHICLE)
 
 
+def rows_of_sample(df: DataFrame, sample: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows of ``sample_vehicles``, by a filter at the scan: no other vehicle's hash is as small as theirs."""
+    last = sample.selectExpr(f"max(struct({_lot(seed)}, {VEHICLE}))").first()[0]
+    if last is None:
+        return df.limit(0)
+    lot, vehicle = F.expr(_lot(seed)), F.col(VEHICLE)
+    return df.where((lot < last[0]) | (lot == last[0]) & (vehicle.isNull() | (vehicle <= F.lit(last[1]))))
+
+
 def bootstrap_bounds(correlations: DataFrame, level: float, n_replicates: int, seed: int = 0) -> DataFrame:
     """Per ``variable``, the percentile interval ``r_low`` to ``r_high`` of the mean of its resampled ``r``.
 
-    Drawing vehicles with replacement is drawing from a multinomial over their values, so the values are
-    counted first and a replicate costs the same however large the fleet is. In a large fleet, values
-    within a small part of a deviation are counted together, which keeps their mean and loses under a
-    thousandth of their variance. The input is read twice and should be materialized.
+    Vehicles are dealt into buckets by hash. One multinomial per replicate says how many of its draws fall
+    on each bucket, and each bucket makes them among its own values. Together that is exactly a draw with
+    replacement from all vehicles, at any size. The input is read three times and should be materialized.
     """
     defined = correlations.where("r IS NOT NULL")
-    # A power of two does not change with the rounding errors of the deviation.
-    width = f"pow(2, floor(log2(stddev_pop(r) / {_CLASSES_PER_DEVIATION})))"
-    widths = defined.groupBy("variable").agg(F.expr(f"IF(count(*) > {_SMALL_FLEET}, {width}, NULL) AS width"))
-
-    def resample(classes: pa.Table) -> pa.Table:
-        variable, classes = classes["variable"][0].as_py(), classes.sort_by("class")
-        counts = classes["count"].to_numpy()
-        random = np.random.default_rng([seed, zlib.crc32(variable.encode())])
-        shares = random.multinomial(counts.sum(), counts / counts.sum(), n_replicates) / counts.sum()
-        low, high = np.quantile(shares @ classes["r"].to_numpy(), [(1 - level) / 2, (1 + level) / 2])
-        return pa.table({"variable": [variable], "r_low": [low], "r_high": [high]})
-
     # The broadcast has one row per variable.
+    sizes = F.broadcast(defined.groupBy("variable").agg(F.count("*").alias("n")))
+    bucket = F.pmod(F.xxhash64(*defined.drop("r").columns), F.ceil(F.col("n") / _VEHICLES_PER_BUCKET))
+    values = defined.join(sizes, "variable").select("variable", bucket.alias("bucket"), "n", "r")
+
+    def generator(table: pa.Table, *stream: int) -> np.random.Generator:
+        return np.random.default_rng([seed, zlib.crc32(table["variable"][0].as_py().encode()), *stream])
+
+    def allot(buckets: pa.Table) -> pa.Table:
+        buckets = buckets.sort_by("bucket")
+        counts = buckets["count"].to_numpy()
+        draws = generator(buckets, 0).multinomial(counts.sum(), counts / counts.sum(), n_replicates)
+        return buckets.drop_columns("count").append_column("draws", to_lists(draws.T))
+
+    def resample(own: pa.Table, allotted: pa.Table) -> pa.Table:
+        random, r = generator(own, own["bucket"][0].as_py() + 1), np.sort(own["r"].to_numpy())
+        sums = np.array([r[random.integers(len(r), size=n_draws)].sum() for n_draws in allotted["draws"][0].as_py()])
+        return pa.table({"variable": allotted["variable"], "shares": to_lists(sums[None] / own["n"][0].as_py())})
+
+    def spread_over_cores(df: DataFrame):
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(partitions, "variable", "bucket").groupBy("variable", "bucket")
+
+    census = values.groupBy("variable", "bucket").count()
+    draws = census.groupBy("variable").applyInArrow(allot, "variable string, bucket bigint, draws array<bigint>")
+    bounds = F.percentile("mean", [(1 - level) / 2, (1 + level) / 2])
     return (
-        defined.join(F.broadcast(widths), "variable")
-        .groupBy("variable", F.expr("coalesce(rint(r / width), r) AS class"))
-        .agg(F.avg("r").alias("r"), F.count("*").alias("count"))
-        .repartition(defined.sparkSession.sparkContext.defaultParallelism, "variable")
+        spread_over_cores(values)
+        .cogroup(spread_over_cores(draws))
+        .applyInArrow(resample, "variable string, shares array<double>")
+        .selectExpr("variable", "posexplode(shares) AS (replicate, share)")
+        .groupBy("variable", "replicate")
+        .agg(F.sum("share").alias("mean"))
         .groupBy("variable")
-        .applyInArrow(resample, "variable string, r_low double, r_high double")
+        .agg(bounds[0].alias("r_low"), bounds[1].alias("r_high"))
     )
+
+
+def _lot(seed: int) -> str:
+    return f"xxhash64({seed}L, {VEHICLE})"

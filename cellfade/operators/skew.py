@@ -1,6 +1,6 @@
 """Even task sizes when a single key, such as an endurance car, holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +19,13 @@ MAX_HEAVY_KEYS = 10_000
 MAX_SALTS = 65_536
 
 # Pieces are hashed to tasks, and smaller ones fill the tasks more evenly.
-_PIECES_PER_LIMIT = 4
+PIECES_PER_LIMIT = 4
 
 SALT = "_salt"
 
+# Bounds the broadcast of ``narrowed``, which holds eight bytes for each key.
+MAX_BROADCAST_KEYS = 4_000_000
+
 # Hashing every column of a wide row would cost more than shuffling it.
 _SALT_COLUMNS = 6
 
@@ -68,9 +71,10 @@ class HeavyKeys:
         """The key columns of every heavy key."""
         return (self.heaviest if self.are_few else self.every).drop("_key_rows")
 
-    def total_rows(self) -> int:
-        """The rows of all heavy keys together."""
-        return sum(self.row_counts) if self.are_few else self.every.agg(F.sum("_key_rows")).first()[0]
+    def with_sizes(self, df: DataFrame, name: str) -> DataFrame:
+        """The rows of the heavy keys, each with the number of rows that its key has."""
+        sizes = (self.heaviest if self.are_few else self.every).withColumnRenamed("_key_rows", name)
+        return self.join_heavy(df, sizes, "inner")
 
     def salted(self, df: DataFrame) -> DataFrame:
         """Add ``SALT``, which is 0 for ordinary keys and cuts a heavy key into pieces well below ``limit`` rows.
@@ -113,7 +117,7 @@ class HeavyKeys:
 
     @property
     def _pieces(self) -> str:
-        return f"int(least(ceil(_key_rows * {_PIECES_PER_LIMIT} / {self.limit}), {MAX_SALTS}))"
+        return f"int(least(ceil(_key_rows * {PIECES_PER_LIMIT} / {self.limit}), {MAX_SALTS}))"
 
     def _counted(self, df: DataFrame) -> DataFrame:
         return null_safe_join(df, self.heaviest, self.keys, "left", broadcast=True)
@@ -134,6 +138,19 @@ def lookup_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     return HeavyKeys.find(df, keys).join(df, lookup, how)
 
 
+def narrowed(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that drops rows whose keys are not in ``wanted`` where they lie, so that joins move only the rest.
+
+    Hashes are compared, so a few other rows may stay. If ``wanted`` is too large to broadcast, all do.
+    It is read more than once and should be materialized.
+    """
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return lambda df: df
+    digest = F.xxhash64(*quoted(keys))
+    hashes = F.broadcast(wanted.select(digest.alias("_wanted")))
+    return lambda df: df.join(hashes, digest == F.col("_wanted"), "left_semi")
+
+
 def in_key_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring the rows of each key together, one key after the other. No key may be heavy."""
     return df.repartition(*quoted(keys)).sortWithinPartitions(*quoted(keys))

@@ -5,21 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellfade.operators.correlation import CorrelationMatrix, mean_correlation
-from cellfade.operators.resampling import sample_vehicles
+from cellfade.operators.correlation import CorrelationMatrix, masked_mean_correlation, mean_correlation
+from cellfade.operators.resampling import rows_of_sample, sample_vehicles
 from cellfade.operators.shapes import shape_variables
-from cellfade.operators.skew import lookup_join
 from cellfade.operators.variables import Variables, numeric_columns
-from cellfade.schema import BIN_COLUMNS, TARGET, VEHICLE
-from cellfade.sources.inputs import LAB_READOUTS, READOUTS, SHAPE_READOUTS
+from cellfade.schema import BIN_COLUMNS, SOC_TIME, TARGET, TEMPERATURE_TIME
+from cellfade.sources.inputs import LAB_READOUTS, MASK_READOUTS, READOUTS, SHAPE_READOUTS
 from cellfade.sources.tables import Table
 
 
-def fleet_matrix(
-    readouts: DataFrame, variables: Variables | Sequence[str], by: Sequence[str] = ()
-) -> CorrelationMatrix:
+def fleet_matrix(readouts: DataFrame, variables: Variables | Sequence[str]) -> CorrelationMatrix:
     """The mean per-vehicle Spearman matrix without empty variables."""
-    return mean_correlation(readouts, variables, "spearman", by=by).without_empty_variables()
+    return mean_correlation(readouts, variables, "spearman").without_empty_variables()
 
 
 def write_matrix(table: Table, matrix: CorrelationMatrix) -> CorrelationMatrix:
@@ -50,6 +47,19 @@ def build_shape_matrix(
     return write_matrix(Table(spark, output, "shape_correlation"), matrix)
 
 
+def build_masked_matrix(
+    spark: SparkSession, readouts: str, mask_readouts: str, output: str, target: str = TARGET
+) -> CorrelationMatrix:
+    """Write ``masked_correlation``: the fleet matrix, counted only where a second data set has a correlation too.
+
+    The one-axis histograms come first, so that they take the mask's columns before the joint one can.
+    """
+    variables = list(dict.fromkeys([target, *SOC_TIME.columns, *TEMPERATURE_TIME.columns, *BIN_COLUMNS]))
+    field, mask = READOUTS.read(spark, readouts, needs=variables), MASK_READOUTS.read(spark, mask_readouts)
+    matrix = masked_mean_correlation(field, mask, variables, "spearman").without_empty_variables()
+    return write_matrix(Table(spark, output, "masked_correlation"), matrix)
+
+
 def estimate_field_matrix(
     spark: SparkSession, readouts: str, output: str, target: str = TARGET, one_in: int = 10, at_least: int = 500
 ) -> DataFrame:
@@ -60,9 +70,6 @@ def estimate_field_matrix(
     variables = [target, *BIN_COLUMNS]
     field = READOUTS.read(spark, readouts, needs=variables)
     sample = Table(spark, output, "sampled_vehicles").write(sample_vehicles(field, one_in, at_least))
-    packed = Variables.of(field, variables).pack(field, [VEHICLE])
-    matrix = mean_correlation(
-        lookup_join(packed, sample, [VEHICLE], "left_semi"), Variables(tuple(variables), "values"), "spearman"
-    )
+    matrix = mean_correlation(rows_of_sample(field, sample), variables, "spearman")
     cells = matrix.cells.withColumn("n_sampled", F.lit(sample.count()).cast("bigint"))
     return Table(spark, output, "sampled_correlation").write(cells)

@@ -73,6 +73,12 @@ def masked_mean_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.masked_mean_correlation(readouts, mask, HEALTH_AND_TIMES).cells
 
 
+def masked_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean Spearman matrix of health and all bin columns, where the workshop's readings also give one."""
+    inputs = (READOUTS.path_in(data_dir), MASK_READOUTS.path_in(data_dir))
+    return matrices.build_masked_matrix(spark, *inputs, new_folder(spark)).cells
+
+
 def correlation_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean Spearman matrix of health and discharged Ah per temperature, as a square."""
     matrix = correlation.mean_correlation(READOUTS.load(spark, data_dir), [TARGET, *DISCHARGE_AH.columns], "spearman")

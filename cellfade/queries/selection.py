@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellfade.operators import grouping, relevance
 from cellfade.operators.correlation import CorrelationMatrix, mean_correlation
-from cellfade.operators.fleet import label_readouts
+from cellfade.operators.fleet import label_summaries
 from cellfade.operators.health import forward_selection
 from cellfade.operators.variables import numeric_columns
 from cellfade.plans.concurrency import side_by_side
 from cellfade.plans.features import group_from_matrices
 from cellfade.plans.matrices import fleet_matrix
 from cellfade.queries.folder import matrices
-from cellfade.schema import BIN_COLUMNS, TARGET, VEHICLE
+from cellfade.schema import BIN_COLUMNS, TARGET
 from cellfade.sources.inputs import LAB_MATRIX, LAB_READOUTS, READOUTS, VEHICLES
 
 SWEPT_RELEVANCE_LIMITS = (0.7, 0.8, 0.9, 0.95)
@@ -48,10 +48,10 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_groups_by_pack_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups for each battery type, from the collinearity among that type's own vehicles."""
-    variables = [TARGET, *BIN_COLUMNS]
-    readouts = READOUTS.load(spark, data_dir).selectExpr(VEHICLE, *variables)
-    typed = label_readouts(readouts, VEHICLES.load(spark, data_dir), ["pack_type"])
-    field = grouping.settled(fleet_matrix(typed, variables, by=["pack_type"]))
+    with_type = partial(label_summaries, vehicles=VEHICLES.load(spark, data_dir), attributes=["pack_type"])
+    readouts, variables = READOUTS.load(spark, data_dir), [TARGET, *BIN_COLUMNS]
+    per_type = mean_correlation(readouts, variables, "spearman", by=["pack_type"], join=with_type)
+    field = grouping.settled(per_type.without_empty_variables())
     return grouping.group_features(field, CorrelationMatrix.from_square(LAB_MATRIX.load(spark, data_dir))).drop("lab_r")
 
 

@@ -4,16 +4,18 @@ import numpy as np
 import pytest
 
 from cellfade import InputError, masked_mean_correlation, mean_correlation, pooled_correlation, vehicle_correlations
-from cellfade.operators import skew
+from cellfade.operators import resampling, skew
 from cellfade.operators.correlation import METHODS, CorrelationMatrix, mask_partners, upper_pairs
-from cellfade.operators.correlation.large_groups.spearman import GAP_VALUES_SETTING
-from cellfade.operators.resampling import bootstrap_bounds, sample_vehicles
+from cellfade.operators.resampling import bootstrap_bounds, rows_of_sample, sample_vehicles
 from cellfade.operators.skew import GROUP_ROWS_SETTING
 from tests.support import plain
 from tests.support.compare import assert_rows, rows_of
 from tests.support.rows import INF, NAN, fleet, patchy_fleet, to_spark
 from tests.support.sessions import settings
 
+# Vehicles of more than ten rows are split, and their sorted values span several partitions.
+SPLIT = {GROUP_ROWS_SETTING: 10, "spark.sql.adaptive.coalescePartitions.enabled": False}
+
 RISING, FALLING = [(1, 1), (2, 2), (3, 3)], [(k, -k) for k in range(40)]
 
 
@@ -90,14 +92,16 @@ def test_unknown_methods_and_columns_are_named_in_the_error(spark):
 
 @pytest.mark.parametrize("method", METHODS)
 def test_vehicles_split_over_many_tasks_give_exact_results(spark, method):
-    with settings(spark, {GROUP_ROWS_SETTING: 10}):
+    with settings(spark, SPLIT):
         assert_exact_per_vehicle(spark, patchy_fleet({"endurance": 700, None: 260, "taxi": 11, "small": 9}), method)
 
 
-def test_spearman_is_exact_when_the_gaps_are_too_many_to_broadcast(spark):
+def test_spearman_is_exact_when_each_split_vehicle_has_its_own_gaps(spark):
     frame = patchy_fleet({"endurance": 500, None: 120, "small": 9})
     frame.loc[frame.van.isna(), "coarse"] = np.nan
-    with settings(spark, {GROUP_ROWS_SETTING: 10, GAP_VALUES_SETTING: 0}):
+    frame["rare"] *= np.where(frame.index % 2, 1, -1)
+    fine = {"spark.sql.shuffle.partitions": 40, "spark.sql.execution.arrow.maxRecordsPerBatch": 9}
+    with settings(spark, SPLIT | fine):
         assert_exact_per_vehicle(spark, frame, "spearman")
 
 
@@ -113,10 +117,19 @@ def test_a_sample_of_vehicles_has_its_exact_size_and_ignores_row_order(spark):
     assert len(set(sample)) == 101
     assert sorted(rows_of(sample_vehicles(rows.repartition(5), one_in=10, at_least=5)), key=str) == sample
     assert sample_vehicles(rows, one_in=10, at_least=300).count() == 300
+    assert_rows(rows_of_sample(rows, sample_vehicles(rows, one_in=10, at_least=5)).distinct(), sample)
 
 
 def test_the_bootstrap_of_a_large_fleet_agrees_with_the_normal_interval(spark):
-    values = spark.range(40_000).selectExpr("'x' AS variable", "-1 + pow(id / 40000, 8) / 1000 AS r")
+    values = spark.range(40_000).selectExpr("'x' AS variable", "id AS van", "-1 + pow(id / 40000, 8) / 1000 AS r")
     mean, error = values.selectExpr("avg(r)", "stddev_pop(r) / 200").first()
     _, low, high = bootstrap_bounds(values, level=0.95, n_replicates=4_000).first()
     assert ((mean - low) / error, (high - mean) / error) == pytest.approx((1.96, 1.96), abs=0.15)
+
+
+def test_the_bootstrap_draws_the_vehicles_own_values_across_buckets(spark, monkeypatch):
+    monkeypatch.setattr(resampling, "_VEHICLES_PER_BUCKET", 50)
+    values = spark.range(1000).selectExpr("'x' AS variable", "id AS van", "IF(id < 2, 1D, 0D) AS r")
+    # The two odd vehicles are drawn a Poisson(2) number of times, whose 2.5% and 97.5% points are 0 and 5.
+    for rows in (values, values.repartition(3)):
+        assert_rows(bootstrap_bounds(rows, level=0.95, n_replicates=4_000), [("x", 0, 0.005)])

@@ -80,6 +80,20 @@ def test_masked_mean(spark, folder):
     assert_rows(correlations.masked_mean_correlation(spark, str(folder)), expected)
 
 
+def test_masked_spearman_of_all_bins(spark, folder):
+    variables = list(dict.fromkeys(HEALTH_AND_TIMES + BINS))
+    covered = [0, *range(3, 15)]
+    partners = ["soh_pct", *(variables[k].removeprefix("dauer_") for k in covered[1:])]
+    masks, stack = dict(plain.vehicles(folder.table("mask_readouts"))), [np.full((103, 103), np.nan)]
+    for van, rows in plain.vehicles(folder.table("readouts")):
+        if van is not None and van in masks:
+            r = plain.matrix(rows[variables], "spearman")
+            r[np.ix_(covered, covered)] += 0 * plain.matrix(masks[van][partners], "spearman")
+            stack.append(r)
+    expected = plain.without_empty(plain.cells(variables, *plain.mean_and_count(np.array(stack))))
+    assert_rows(correlations.masked_spearman_matrix(spark, str(folder)), expected)
+
+
 def test_square_layout(spark, folder):
     variables = [TARGET, *DISCHARGE_AH.columns]
     means, _ = plain.mean_and_count(plain.vehicle_matrices(folder.table("readouts"), variables, "spearman"))

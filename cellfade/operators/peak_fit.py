@@ -27,25 +27,22 @@ _FIT_FIELDS = [pa.field("peak_bins", pa.list_(pa.int32())), pa.field("pars", pa.
 
 # Under a minute of fitting, which is all that is lost with an executor.
 READOUTS_PER_TASK = 20_000
-MAX_DEALT_TASKS = 200_000
 
 
-def arranged_for_fitting(readouts: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
-    """Deal the readouts into tasks of equal size, in order of ``first_by``, vehicle and age.
+def arranged_for_fitting(readouts: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """Deal the readouts into tasks of equal size, in order of vehicle and age.
 
     Fitting a readout costs far more than moving it. The order also saves a fifth of the fits, because
-    a histogram often stays the same from one readout of a vehicle to the next. A table that would need
-    over ``MAX_DEALT_TASKS`` is fitted where it lies, in tasks of ``spark.sql.files.maxPartitionBytes``.
+    a histogram often stays the same from one readout of a vehicle to the next. By default the readouts
+    are counted, and all cores get the same number of tasks of at most ``READOUTS_PER_TASK``.
     """
     cores = readouts.sparkSession.sparkContext.defaultParallelism
-    n_tasks = cores * (readouts.count() // (cores * READOUTS_PER_TASK) + 1)
+    n_tasks = n_tasks or cores * (readouts.count() // (cores * READOUTS_PER_TASK) + 1)
     age = F.expr(total(f"double({column})" for column in SOC_TIME.columns))
     # The last part of the order lets even the copies of one row span several tasks.
     places = {"_age": age, "_spot": F.xxhash64(READOUT_ID, F.spark_partition_id())}
-    order, rows = [*quoted(first_by), VEHICLE, *places], readouts.withColumns(places)
-    if n_tasks <= MAX_DEALT_TASKS:
-        rows = rows.repartitionByRange(n_tasks, *order)
-    return rows.sortWithinPartitions(*order).drop(*places)
+    dealt = readouts.withColumns(places).repartitionByRange(n_tasks, VEHICLE, *places)
+    return dealt.sortWithinPartitions(VEHICLE, *places).drop(*places)
 
 
 def fit_readouts(

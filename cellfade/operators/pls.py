@@ -66,10 +66,16 @@ def pls_outcomes(df: DataFrame, groups: Sequence[FeatureGroup], target: str = TA
     return outcomes.agg(F.count("*").alias("n_vehicles"), F.sum("n_rows").alias("n_rows"))
 
 
+def model_terms(models: DataFrame) -> DataFrame:
+    """``pls_models`` with one row per vehicle and seed, whose ``terms`` list the members in order of name."""
+    terms = F.expr("sort_array(collect_list(struct(member, mean_value, stddev_value, weight))) AS terms")
+    return models.groupBy(VEHICLE, "seed").agg(terms)
+
+
 def score_with_models(
-    df: DataFrame, models: DataFrame, groups: Sequence[FeatureGroup], keep: Sequence[str]
+    df: DataFrame, terms: DataFrame, groups: Sequence[FeatureGroup], keep: Sequence[str]
 ) -> DataFrame:
-    """Score new rows with stored ``pls_models``; they need no target.
+    """Score new rows with the ``model_terms`` of stored models; they need no target.
 
     The result has the ``keep`` columns, the vehicle, ``feature``, ``used_model`` and ``score``. Without
     a model, or with a member missing in the row, the score is the raw value of the seed.
@@ -82,9 +88,6 @@ def score_with_models(
     )
     layout = "ARRAY<STRUCT<seed: STRING, feature: STRING, seed_value: DOUBLE, values: ARRAY<DOUBLE>>>"
     rows = df.selectExpr(*labels, f"inline(CAST(array({per_group}) AS {layout}))")
-    terms = models.groupBy(VEHICLE, "seed").agg(
-        F.expr("sort_array(collect_list(struct(member, mean_value, stddev_value, weight))) AS terms")
-    )
     share = "IF(term.stddev_value > 0, term.weight * (x - term.mean_value) / term.stddev_value, 0D)"
     score = array_sum(f"zip_with(values, terms, (x, term) -> {share})")
     return (

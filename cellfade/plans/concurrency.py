@@ -1,6 +1,7 @@
 """Running independent steps of a job side by side, so that one fills the cores the other leaves idle."""
 
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -10,6 +11,16 @@ from pyspark.sql import SparkSession
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of the steps in order. They keep the caller's job group, and so can be cancelled with it."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+    return list(overlapping(spark, steps, at_once=len(steps)))
+
+
+def overlapping(spark: SparkSession, steps: Sequence[Callable[[], Any]], at_once: int) -> Iterator[Any]:
+    """Each step's result as soon as it and all before it are done. At most ``at_once`` steps are under way."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = deque()
+        for step in steps:
+            if len(running) == at_once:
+                yield running.popleft().result()
+            running.append(pool.submit(inheritable_thread_target(spark)(step)))
+        while running:
+            yield running.popleft().result()

@@ -1,32 +1,26 @@
 """Tables of histograms and of the peaks fitted to them."""
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from contextlib import closing
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellfade.functions.calendar import utc_month
 from cellfade.operators.fleet import UNKNOWN
 from cellfade.operators.histograms import histogram_rows, with_totals
-from cellfade.operators.peak_fit import arranged_for_fitting, fit_readouts
+from cellfade.operators.peak_fit import READOUTS_PER_TASK, arranged_for_fitting, fit_readouts
 from cellfade.operators.shapes import unpack_parameters
 from cellfade.operators.skew import spread
 from cellfade.operators.variables import missing_as_null
+from cellfade.plans.concurrency import overlapping
 from cellfade.schema import BIN_COLUMNS, READOUT_ID, TARGET, VEHICLE
 from cellfade.sources.inputs import LAB_READOUTS, READOUTS, SHAPE_READOUTS
-from cellfade.sources.tables import Table, fingerprint
+from cellfade.sources.tables import Commit, Table, fingerprint
 
 MONTH = "readout_month"
 
 
-class _Month(NamedTuple):
-    name: str
-    n_rows: int
-    first_micros: int | None
-    last_micros: int | None
-
-
 def build_histogram_fits(spark: SparkSession, readouts: str, output: str) -> DataFrame:
     """Write ``histogram_fits``: the readouts with their bin columns replaced by 22 fitted arrays.
 
@@ -36,28 +30,36 @@ def build_histogram_fits(spark: SparkSession, readouts: str, output: str) -> Dat
     return Table(spark, output, "histogram_fits").write(fit_readouts(arranged_for_fitting(field)))
 
 
-def backfill_fits(spark: SparkSession, lab_readouts: str, output: str, rows_per_commit: int = 1_000_000) -> DataFrame:
+def backfill_fits(spark: SparkSession, lab_readouts: str, output: str, months_at_once: int = 6) -> DataFrame:
     """Write ``monthly_fits`` in folders by month, fitting only the months that are not finished.
 
-    Months are committed in order, small ones together up to ``rows_per_commit`` readouts. Each commit
-    records the finished months along with their rows, so a stop loses the open commit and nothing else.
-    Changed input files start the table afresh.
+    The input is read once, into ``monthly_readouts``. Each month is then fitted and committed by itself,
+    in order, so a stop loses only the ``months_at_once`` that are under way. Changed input files start
+    the table afresh.
     """
     lab = LAB_READOUTS.read(spark, lab_readouts, needs=["readout_time", *BIN_COLUMNS])
     lab = lab.withColumn(MONTH, F.expr(f"coalesce({utc_month('readout_time')}, '{UNKNOWN}')"))
-    table, made_from = Table(spark, output, "monthly_fits"), fingerprint(spark, [lab_readouts])
-    finished = table.note("months") if table.note("made_from") == made_from else []
-    time = F.unix_micros("readout_time")
-    per_month = lab.groupBy(MONTH).agg(F.count("*"), F.min(time), F.max(time))
-    months = sorted(_Month(*row) for row in per_month.collect())
-    if not months:
-        return table.write(fit_readouts(lab), [MONTH], made_from=made_from, months=[])
-
-    for chosen in _commits([month for month in months if month.name not in finished], rows_per_commit):
-        fits = fit_readouts(arranged_for_fitting(lab.where(_in_months(chosen)), [MONTH]))
-        store = table.append if finished else table.write
-        finished = finished + [month.name for month in chosen]
-        store(fits, [MONTH], made_from=made_from, months=finished)
+    staging, table = Table(spark, output, "monthly_readouts"), Table(spark, output, "monthly_fits")
+    made_from = fingerprint(spark, [lab_readouts])
+    if staging.note("made_from") != made_from:
+        staging.write(lab.hint("rebalance", MONTH), [MONTH], made_from=made_from)
+    staged = staging.read()
+    sizes = dict(staged.groupBy(MONTH).count().collect())
+    if not sizes:
+        return table.write(fit_readouts(staged), [MONTH], made_from=made_from, months=[])
+
+    def fit_month(month: str, folder: str) -> str:
+        rows = arranged_for_fitting(staged.where(F.col(MONTH) == month), -(-sizes[month] // READOUTS_PER_TASK))
+        return table.store(fit_readouts(rows), [MONTH], folder)
+
+    resumes = table.note("made_from") == made_from
+    folders, finished = (table.latest().folders, table.note("months")) if resumes else ([], [])
+    months, schema = sorted(set(sizes) - set(finished)), fit_readouts(staged).schema.jsonValue()
+    steps = [partial(fit_month, *task) for task in zip(months, table.next_folders(len(months)))]
+    with closing(overlapping(spark, steps, months_at_once)) as stored:
+        for month, folder in zip(months, stored):
+            folders, finished = [*folders, folder], [*finished, month]
+            table.publish(Commit(folders, schema, [MONTH], {"made_from": made_from, "months": finished}))
     return table.read()
 
 
@@ -71,24 +73,3 @@ def build_shape_parameters(spark: SparkSession, shape_readouts: str, output: str
     """Write ``shape_parameters``: id, vehicle, target and a scalar column for every stored parameter."""
     shapes = missing_as_null(spread(SHAPE_READOUTS.read(spark, shape_readouts, needs=[target])))
     return Table(spark, output, "shape_parameters").write(unpack_parameters(shapes, [READOUT_ID, VEHICLE, target]))
-
-
-def _commits(months: Sequence[_Month], rows_per_commit: int) -> Iterator[list[_Month]]:
-    chosen, n_rows = [], 0
-    for month in months:
-        if chosen and n_rows + month.n_rows > rows_per_commit:
-            yield chosen
-            chosen, n_rows = [], 0
-        chosen.append(month)
-        n_rows += month.n_rows
-    if chosen:
-        yield chosen
-
-
-def _in_months(months: Sequence[_Month]) -> Column:
-    """Whether a readout belongs to the months. The bounds on its time let the scan skip other files."""
-    named = F.col(MONTH).isin([month.name for month in months])
-    if any(month.name == UNKNOWN for month in months):
-        return named
-    bounds = min(month.first_micros for month in months), max(month.last_micros for month in months)
-    return named & F.col("readout_time").between(*(F.timestamp_micros(F.lit(micros)) for micros in bounds))

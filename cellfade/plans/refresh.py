@@ -1,15 +1,18 @@
 """Keeping stored tables current under feeds of new readouts, corrections and withdrawals.
 
-Each job takes the original readouts and all feeds so far, oldest first. Its table records how many of
-them it has taken in, so a run applies only the new ones and a rerun changes nothing.
+Each table records the feeds that it has taken in. A run merges those of its feeds that are new and reads
+no others, so it may be given the day's feed alone or all feeds so far, in any order. A table starts over
+from the readouts only with ``rebuild``, which forgets all earlier feeds.
 """
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellfade.errors import InputError
 from cellfade.functions.sql import quoted
 from cellfade.operators.changes import (
     HAS_ID,
@@ -23,7 +26,7 @@ from cellfade.operators.changes import (
 from cellfade.operators.correlation import summarise_variables, target_correlations
 from cellfade.operators.grouping import DEFAULT_SELECTION, Selection, all_members
 from cellfade.operators.pls import pls_scores
-from cellfade.operators.skew import lookup_join
+from cellfade.operators.skew import lookup_join, narrowed
 from cellfade.plans.concurrency import side_by_side
 from cellfade.plans.features import HISTOGRAM_FEATURES, read_groups
 from cellfade.schema import BIN_COLUMNS, READOUT_ID, TARGET, VEHICLE
@@ -31,26 +34,38 @@ from cellfade.sources.inputs import READOUT_UPDATES, READOUTS
 from cellfade.sources.tables import Table, fingerprint
 from cellfade.sources.workspace import materialize
 
+# The column that says which feed a change came in.
+_FEED = "feed_path"
 
-def upsert_readouts(spark: SparkSession, readouts: str, feeds: Sequence[str], output: str) -> DataFrame:
+
+def upsert_readouts(
+    spark: SparkSession, readouts: str, feeds: Sequence[str], output: str, rebuild: bool = False
+) -> DataFrame:
     """Store the readouts as ``stored_readouts`` and merge the feeds into them.
 
     Changes without an id go to ``quarantined_changes``. Returns the rows that are not withdrawn.
     """
-    table, stamps = Table(spark, output, "stored_readouts"), _stamps(spark, [readouts], feeds)
+    table, rejected = Table(spark, output, "stored_readouts"), Table(spark, output, "quarantined_changes")
+    made_from, given = fingerprint(spark, [readouts]), _stamped(spark, feeds)
+    starts_over = _starts_over(table, made_from, rebuild)
 
-    def merge() -> DataFrame:
-        applied = _resume(table, stamps, lambda: before_changes(READOUTS.read(spark, readouts)))
-        if applied < len(feeds):
-            winners = winning_changes(_read_feeds(spark, feeds[applied:]))
-            table.patch(newer_changes(table.read(), winners), [READOUT_ID], made_from=stamps[-1])
-        return table.read()
+    def merge() -> None:
+        if starts_over:
+            table.write(before_changes(READOUTS.read(spark, readouts)), made_from=made_from, feeds=[])
+        if new := _not_in(table, given):
+            winners = materialize(winning_changes(_read_feeds(spark, new.values()).drop(_FEED)))
+            changed = newer_changes(table.read(winners, [READOUT_ID]), winners)
+            table.patch(changed, [READOUT_ID], made_from=made_from, feeds=[*table.note("feeds"), *new])
 
-    def quarantine() -> DataFrame:
-        rejected = Table(spark, output, "quarantined_changes")
-        return rejected.ensure(stamps[-1], lambda: _read_feeds(spark, feeds).where(f"NOT {HAS_ID}"))
+    def quarantine() -> None:
+        if starts_over or rejected.latest() is None:
+            rejected.write(_read_feeds(spark, given.values()).where(f"NOT {HAS_ID}"), feeds=list(given))
+        elif new := _not_in(rejected, given):
+            rows = _read_feeds(spark, new.values()).where(f"NOT {HAS_ID}")
+            rejected.patch(rows, [_FEED, "update_id"], feeds=[*rejected.note("feeds"), *new])
 
-    return live_rows(side_by_side(spark, merge, quarantine)[0])
+    side_by_side(spark, merge, quarantine)
+    return live_rows(table.read())
 
 
 def refresh_scores(
@@ -61,6 +76,7 @@ def refresh_scores(
     feeds: Sequence[str],
     output: str,
     selection: Selection = DEFAULT_SELECTION,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Bring ``histogram_features`` up to date, refitting only the vehicles that new changes touch.
 
@@ -68,15 +84,16 @@ def refresh_scores(
     """
     groups = read_groups(spark, field_matrix, lab_matrix, selection)
     table = Table(spark, output, HISTOGRAM_FEATURES)
-    stamps = _stamps(spark, [readouts, field_matrix, lab_matrix], feeds, selection)
+    made_from = fingerprint(spark, [readouts, field_matrix, lab_matrix], selection)
     compute = partial(pls_scores, groups=groups, target=selection.target)
-    touched = _refresh_vehicles(table, stamps, readouts, feeds, [selection.target, *all_members(groups)], compute)
+    columns = [selection.target, *all_members(groups)]
+    touched = _refresh_vehicles(table, made_from, rebuild, readouts, feeds, columns, compute)
     marked = lookup_join(table.read(), touched.withColumn("refreshed", F.lit(True)), [VEHICLE])
     return marked.fillna(False, ["refreshed"])
 
 
 def refresh_correlations(
-    spark: SparkSession, readouts: str, feeds: Sequence[str], output: str, target: str = TARGET
+    spark: SparkSession, readouts: str, feeds: Sequence[str], output: str, target: str = TARGET, rebuild: bool = False
 ) -> DataFrame:
     """Bring ``vehicle_correlations`` up to date, recomputing only the vehicles that new changes touch.
 
@@ -89,7 +106,8 @@ def refresh_correlations(
 
     _refresh_vehicles(
         table,
-        _stamps(spark, [readouts], feeds, target),
+        fingerprint(spark, [readouts], target),
+        rebuild,
         readouts,
         feeds,
         [target, *BIN_COLUMNS],
@@ -101,7 +119,8 @@ def refresh_correlations(
 
 def _refresh_vehicles(
     table: Table,
-    stamps: Sequence[str],
+    made_from: str,
+    rebuild: bool,
     readouts: str,
     feeds: Sequence[str],
     columns: Sequence[str],
@@ -110,58 +129,64 @@ def _refresh_vehicles(
 ) -> DataFrame:
     """Replace the rows of touched vehicles in a table that ``compute`` makes vehicle by vehicle.
 
-    The touched vehicles are stored beside the table and returned.
+    Beside it lie the winning changes of all feeds so far, and the touched vehicles, which are returned.
+    These two are written first. While the table has fewer feeds than they, its refresh is still owed,
+    and a run that brings yet another feed keeps the vehicles of both.
     """
-    spark, touched = table.spark, Table(table.spark, f"{table.path}_refreshed_vehicles")
-    applied = _feeds_applied(table, stamps)
-    if applied == len(feeds):
-        return touched.read()
+    spark, given = table.spark, _stamped(table.spark, feeds)
+    changes, touched = Table(spark, f"{table.path}_changes"), Table(spark, f"{table.path}_refreshed_vehicles")
     wanted = quoted([READOUT_ID, VEHICLE, *columns])
     original = READOUTS.read(spark, readouts, needs=columns).selectExpr(*wanted)
-
-    def changes(paths: Sequence[str]) -> DataFrame:
-        return _read_feeds(spark, paths).selectExpr("update_id", "change_type", *wanted)
-
-    def prepare_table() -> None:
-        _resume(table, stamps, lambda: compute(original))
-        before_replacing()
-
-    def recompute() -> DataFrame:
-        so_far = apply_changes(original, changes(feeds[:applied])) if applied else original
-        vehicles = touched.write(touched_vehicles(so_far, changes(feeds[applied:])))
-        of_touched = partial(lookup_join, lookup=vehicles, keys=[VEHICLE], how="left_semi")
-        rows = materialize(apply_changes(of_touched(original), changes(feeds)))
-        # Only earlier feeds can bring rows of vehicles that are not touched now.
-        return compute(of_touched(rows) if applied else rows)
-
-    _, fresh = side_by_side(spark, prepare_table, recompute)
-    table.patch(fresh, [VEHICLE], cleared=touched.read(), made_from=stamps[-1])
-    return touched.read()
-
-
-def _read_feeds(spark: SparkSession, feeds: Sequence[str]) -> DataFrame:
-    union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return reduce(union, (READOUT_UPDATES.read(spark, feed) for feed in feeds))
-
-
-def _stamps(spark: SparkSession, inputs: Sequence[str], feeds: Sequence[str], *settings: object) -> list[str]:
-    """The fingerprints of a table before the first feed and after each one."""
+    if _starts_over(table, made_from, rebuild):
+        table.write(compute(original), made_from=made_from, feeds=[], build=uuid.uuid4().hex)
+    notes = {"made_from": made_from, "build": table.note("build")}
+    if changes.note("build") != notes["build"]:
+        changes.write(before_changes(original).limit(0), feeds=[], **notes)
+
+    if new := _not_in(changes, given):
+        feed = _read_feeds(spark, new.values(), columns).selectExpr("update_id", "change_type", *wanted)
+        winners = materialize(winning_changes(feed))
+        earlier = changes.read(winners, [READOUT_ID])
+        newer = newer_changes(earlier, winners)
+        vehicles = touched_vehicles(apply_changes(narrowed(winners, [READOUT_ID])(original), earlier), newer)
+        is_owed = table.note("feeds") != changes.note("feeds")
+        touched.write(vehicles.union(touched.read()).distinct() if is_owed else vehicles)
+        if changes.note("feeds"):
+            changes.patch(newer, [READOUT_ID], feeds=[*changes.note("feeds"), *new], **notes)
+        else:
+            changes.write(winners, feeds=list(new), **notes)
+
+    vehicles = touched.read()
+    if table.note("feeds") != changes.note("feeds"):
+        near = narrowed(vehicles, [VEHICLE])
+        rows = lookup_join(near(apply_changes(near(original), changes.read())), vehicles, [VEHICLE], "left_semi")
+        _, fresh = side_by_side(spark, before_replacing, lambda: compute(materialize(rows)))
+        table.patch(fresh, [VEHICLE], cleared=vehicles, feeds=changes.note("feeds"), **notes)
+    return vehicles
+
+
+def _read_feeds(spark: SparkSession, feeds: Iterable[str], needs: Sequence[str] = ()) -> DataFrame:
+    labelled = (READOUT_UPDATES.read(spark, feed, needs).withColumn(_FEED, F.lit(str(feed))) for feed in feeds)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
+def _stamped(spark: SparkSession, feeds: Sequence[str]) -> dict[str, str]:
+    """The feeds by their fingerprints. One whose files have changed is new, and merging it again does no harm."""
     if isinstance(feeds, str) or not feeds:
         raise ValueError("feeds must be a list of one or more paths")
-    stamps = [fingerprint(spark, inputs, *settings)]
-    for feed in feeds:
-        stamps.append(fingerprint(spark, [feed], stamps[-1]))
-    return stamps
+    return {fingerprint(spark, [feed]): feed for feed in feeds}
 
 
-def _feeds_applied(table: Table, stamps: Sequence[str]) -> int:
-    made_from = table.note("made_from")
-    return stamps.index(made_from) if made_from in stamps else 0
+def _not_in(table: Table, feeds: dict[str, str]) -> dict[str, str]:
+    applied = set(table.note("feeds"))
+    return {stamp: feed for stamp, feed in feeds.items() if stamp not in applied}
 
 
-def _resume(table: Table, stamps: Sequence[str], before_feeds: Callable[[], DataFrame]) -> int:
-    """The number of feeds in the table, which is first built if it is absent or from other inputs."""
-    applied = _feeds_applied(table, stamps)
-    if applied == 0:
-        table.ensure(stamps[0], before_feeds)
-    return applied
+def _starts_over(table: Table, made_from: str, rebuild: bool) -> bool:
+    """Whether the table must be built from the readouts. That never drops a feed unless it was asked for."""
+    differs = table.note("made_from") != made_from
+    if differs and table.note("feeds") and not rebuild:
+        raise InputError(
+            f"{table.path} holds feeds but was built from other inputs or limits; rebuild it with all feeds"
+        )
+    return rebuild or differs or table.note("feeds") is None

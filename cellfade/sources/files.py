@@ -24,6 +24,10 @@ class Location:
         matches = self._files.globStatus(self._new_path(self._path, pattern))
         return sorted(status.getPath().getName() for status in matches)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path)

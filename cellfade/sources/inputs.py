@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     LongType,
     NumericType,
     StringType,
+    StructField,
     StructType,
     TimestampNTZType,
     TimestampType,
@@ -21,8 +22,8 @@ from pyspark.sql.types import (
 
 from cellfade.errors import InputError
 from cellfade.schema import BIN_COLUMNS, FAMILIES, READOUT_ID, ROW_LABEL, TARGET, VEHICLE
-from cellfade.sources.files import Location, join
-from cellfade.sources.tables import read_table
+from cellfade.sources.files import join
+from cellfade.sources.tables import Table, read_table
 
 STRING, DOUBLE, TIMESTAMP = StringType(), DoubleType(), TimestampType()
 
@@ -50,29 +51,25 @@ class Source:
     def read(self, spark: SparkSession, path: str, needs: Iterable[str] = ()) -> DataFrame:
         """Read the table. ``needs`` are further required columns, numeric unless declared otherwise."""
         df = read_table(spark, path)
-        self.check(df.schema, path, needs)
+        schema = self.declared_schema(df.schema, path, needs)
+        if not Table(spark, path).is_versioned():
+            df = spark.read.schema(schema).parquet(join(path))
+        return self.in_utc(df)
+
+    def declared_schema(self, found: StructType, path: str, needs: Iterable[str] = ()) -> StructType:
+        """Check the columns that the files have between them, and give the schema to read them with.
+
+        It has each declared column with its declared type, or with the files' own where that stands for
+        it, and all further columns of the files.
+        """
+        self.check(found, path, needs)
+        return StructType([StructField(field.name, field.dataType) for field in found])
+
+    def in_utc(self, df: DataFrame) -> DataFrame:
+        """Take the declared timestamps that have no time zone as UTC."""
         zoneless = [f.name for f in df.schema if f.name in self.optional and isinstance(f.dataType, TimestampNTZType)]
         return df.withColumns({name: _as_utc(name) for name in zoneless}) if zoneless else df
 
-    def stream(self, spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-        """Read the declared columns from one file, or from the files that arrive in a folder."""
-        path = join(path)
-        if Location(spark, path).is_file():
-            # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-            folder, slash, name = path.rpartition("/")
-            path = f"{folder}{slash}{{{name}}}"
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark skips a file that is dated a week before the newest one.
-        return reader.option("maxFileAge", "36500d").parquet(path)
-
-    @property
-    def schema(self) -> StructType:
-        """All declared columns."""
-        schema = StructType()
-        for name, data_type in (self.required | self.optional).items():
-            schema.add(name, data_type)
-        return schema
-
     def check(self, schema: StructType, path: str, needs: Iterable[str] = ()) -> None:
         """Raise an ``InputError`` that lists every absent and every wrongly typed column."""
         found = {field.name: field.dataType for field in schema}

@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,11 @@ from pyspark.sql.types import StructType
 
 from cellfade.errors import InputError
 from cellfade.functions.sql import quoted
-from cellfade.operators.skew import lookup_join
+from cellfade.operators.skew import narrowed
 from cellfade.sources.files import Location, join
 
-# A table is rewritten as a whole when it has this many patches, which bounds the cost of reading it.
-MAX_PATCHES = 16
+# Beyond this many patches or appended folders, the newest are merged, which bounds the cost of reading.
+MAX_FOLDERS = 16
 
 _COMMIT_FILE = "_COMMIT.json"
 _VERSION_PATTERN = "v[0-9]*"
@@ -72,20 +73,34 @@ class Table:
         commit = self.latest()
         return commit.notes.get(name, default) if commit else default
 
-    def read(self) -> DataFrame:
-        """The rows of the newest finished state."""
-        return self._load(self._finished())
+    def read(self, near: DataFrame | None = None, keys: Sequence[str] = ()) -> DataFrame:
+        """The rows of the newest finished state.
+
+        With ``near``, these are the rows whose ``keys`` occur there, and perhaps others. The rest are
+        dropped before patches are resolved, so what is shuffled follows ``near`` and not the table.
+        """
+        return self._load(self._finished(), (lambda rows: rows) if near is None else narrowed(near, keys))
 
     def write(self, df: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Replace the table's rows and return them as stored."""
-        return self._add(df, [], partition_by, notes)
+        commit = Commit([self.store(df, partition_by)], df.schema.jsonValue(), partition_by, notes)
+        self.publish(commit)
+        return self._load(commit)
 
-    def append(self, df: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
-        """Add rows to the table and return all of its rows."""
-        commit = self.latest()
-        if commit and commit.patches:
+    def append(self, df: DataFrame, **notes: Any) -> None:
+        """Add rows to a table that has been written. Columns that they bring are added to it."""
+        commit = self._finished()
+        if commit.patches:
             raise ValueError(f"{self.path} must be compacted before rows are appended")
-        return self._add(df, commit.folders if commit else [], partition_by, notes)
+        fields = {field["name"]: field for field in [*commit.schema["fields"], *df.schema.jsonValue()["fields"]]}
+        schema = commit.schema | {"fields": list(fields.values())}
+        folders = [*commit.folders, self.store(df, commit.partition_by)]
+        commit = replace(commit, folders=folders, schema=schema, notes=notes)
+        self.publish(commit)
+        if len(folders) > MAX_FOLDERS:
+            start = self._first_to_merge(commit)
+            merged = self.store(self._load(replace(commit, folders=folders[start:])), commit.partition_by)
+            self.publish(replace(commit, folders=[*folders[:start], merged]))
 
     def patch(self, rows: DataFrame, keys: Sequence[str], cleared: DataFrame | None = None, **notes: Any) -> None:
         """Replace the rows of every key in ``rows`` or in ``cleared``, writing nothing for the other keys."""
@@ -93,10 +108,34 @@ class Table:
         patch = rows.withColumn("_is_row", F.lit(True))
         if cleared is not None:
             patch = patch.unionByName(cleared, allowMissingColumns=True)
-        folder = self._store(patch.withColumn("_patch_no", F.lit(len(commit.patches) + 1)))
-        self._publish(folder, replace(commit, notes=notes, keys=keys, patches=[*commit.patches, folder]))
-        if len(commit.patches) + 1 >= MAX_PATCHES:
+        commit = replace(commit, notes=notes, keys=keys, patches=[*commit.patches, self.store(patch)])
+        self.publish(commit)
+        if len(commit.used) <= MAX_FOLDERS:
+            return
+        start = self._first_to_merge(commit) - len(commit.folders)
+        if start < 0:
             self.compact()
+        else:
+            patches = self._patch_rows(commit.patches[start:])
+            merged = self.store(_newest_only(patches, patches, keys))
+            self.publish(replace(commit, patches=[*commit.patches[:start], merged]))
+
+    def store(self, df: DataFrame, partition_by: Sequence[str] = (), folder: str | None = None) -> str:
+        """Write rows to one of the ``next_folders`` and return its name. They count once they are published."""
+        folder = folder or self.next_folders(1)[0]
+        df.write.partitionBy(*partition_by).parquet(join(self.path, folder))
+        return folder
+
+    def next_folders(self, count: int) -> list[str]:
+        """Names of unused folders. They may be stored side by side, but must be published in this order."""
+        last = max(map(_version, self._folders()), default=0)
+        return [f"v{last + step:06d}" for step in range(1, count + 1)]
+
+    def publish(self, commit: Commit) -> None:
+        """Make stored folders the table's new state."""
+        folder = join(self.path, commit.used[-1])
+        Location(self.spark, join(folder, _COMMIT_FILE)).create_text(json.dumps(asdict(commit)))
+        log.info("wrote %s", folder)
 
     def compact(self) -> None:
         """Rewrite the table into a single folder, which any Parquet reader can then take as it is."""
@@ -129,36 +168,39 @@ class Table:
         names = Location(self.spark, self.path).children(_VERSION_PATTERN)
         return sorted((name for name in names if name[1:].isdigit()), key=_version)
 
-    def _add(self, df: DataFrame, kept: Sequence[str], partition_by: Sequence[str], notes: dict) -> DataFrame:
-        folder = self._store(df, partition_by)
-        commit = Commit([*kept, folder], df.schema.jsonValue(), partition_by, notes)
-        self._publish(folder, commit)
-        return self._load(commit)
+    def _first_to_merge(self, commit: Commit) -> int:
+        """The two newest folders are merged, and each older one that is no larger than all newer ones together.
 
-    def _store(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"v{max(map(_version, self._folders()), default=0) + 1:06d}"
-        df.write.partitionBy(*partition_by).parquet(join(self.path, folder))
-        return folder
+        So a row is rewritten only a logarithmic number of times, and small batches never rewrite a large table.
+        """
+        sizes = [Location(self.spark, join(self.path, folder)).size() for folder in commit.used]
+        return next((place for place, size in enumerate(sizes[:-2]) if size <= sum(sizes[place + 1 :])), len(sizes) - 2)
+
+    def _load(self, commit: Commit, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        # The option lets partition folders lie below several roots.
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema)).option("ignoreInvalidPartitionPaths", True)
+        rows = narrow(reader.parquet(*(join(self.path, folder) for folder in commit.folders)))
+        if not commit.patches:
+            return rows
+        patches = narrow(self._patch_rows(commit.patches))
+        return _newest_only(_union(rows, patches.where("_is_row")), patches, commit.keys).drop("_is_row")
+
+    def _patch_rows(self, folders: Sequence[str]) -> DataFrame:
+        """Each patch is read with its own columns and types, which may be wider than the table's."""
+        patches = (self.spark.read.parquet(join(self.path, folder)) for folder in folders)
+        return reduce(_union, (patch.withColumn("_patch_no", F.lit(number)) for number, patch in enumerate(patches)))
 
-    def _publish(self, folder: str, commit: Commit) -> None:
-        Location(self.spark, join(self.path, folder, _COMMIT_FILE)).create_text(json.dumps(asdict(commit)))
-        log.info("wrote %s", join(self.path, folder))
 
-    def _load(self, commit: Commit) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
-        paths = [join(self.path, folder) for folder in commit.folders]
-        # Spark discovers partition folders below one root at a time.
-        rows = reduce(DataFrame.union, map(reader.parquet, paths)) if commit.partition_by else reader.parquet(*paths)
-        return self._patched(rows, commit) if commit.patches else rows
+_union = partial(DataFrame.unionByName, allowMissingColumns=True)
 
-    def _patched(self, rows: DataFrame, commit: Commit) -> DataFrame:
-        # Each patch is read with its own columns and types, which may be wider than the table's.
-        union = partial(DataFrame.unionByName, allowMissingColumns=True)
-        patches = reduce(union, (self.spark.read.parquet(join(self.path, folder)) for folder in commit.patches))
-        newest = patches.groupBy(*quoted(commit.keys)).agg(F.max("_patch_no").alias("_newest"))
-        candidates = union(rows, patches.where("_is_row"))
-        current = lookup_join(candidates, newest, commit.keys).where("_patch_no <=> _newest")
-        return current.drop("_is_row", "_patch_no", "_newest")
+
+def _newest_only(rows: DataFrame, patches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in no later patch. Nothing is counted beforehand; Spark's skew join splits a hot key."""
+    later = [f"_later_{place}" for place in range(len(keys))]
+    patched = patches.select(*quoted(keys), "_patch_no").distinct().toDF(*later, "_later_no")
+    same_key = " AND ".join(f"{key} <=> {name}" for key, name in zip(quoted(keys), later))
+    is_replaced = F.expr(f"{same_key} AND _later_no > coalesce(_patch_no, -1)")
+    return rows.join(patched, is_replaced, "left_anti").drop("_patch_no")
 
 
 def _version(folder: str) -> int:
@@ -168,13 +210,20 @@ def _version(folder: str) -> int:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a ``Table``, or else the plain Parquet file or folder at ``path``."""
     table = Table(spark, path)
-    if table.is_versioned():
-        return table.read()
+    return table.read() if table.is_versioned() else read_files(spark, [table.path])
+
+
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read plain Parquet with the columns of all files. By default Spark would take those of any one file."""
     try:
-        return spark.read.parquet(table.path)
+        return spark.read.option("mergeSchema", True).parquet(*paths)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise InputError(f"there are no Parquet files at {path}") from error
+            raise InputError(f"there are no Parquet files at {paths[0]}") from error
+        raise
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" in str(error):
+            raise InputError(f"the files at {paths[0]} hold a column with different types") from error
         raise
 
 

@@ -9,53 +9,65 @@ from cellfade.functions.sql import quoted
 from cellfade.operators.batches import Batches
 from cellfade.operators.changes import HAS_ID, IS_WITHDRAWAL, before_changes, live_rows, newer_changes, winning_changes
 from cellfade.operators.grouping import all_members
-from cellfade.operators.peak_fit import fit_readouts, long_fits
-from cellfade.operators.pls import score_with_models
+from cellfade.operators.peak_fit import arranged_for_fitting, fit_readouts, long_fits
+from cellfade.operators.pls import model_terms, score_with_models
+from cellfade.operators.skew import narrowed
 from cellfade.plans.features import load_pls_models
-from cellfade.schema import BIN_COLUMNS, READOUT_ID, VEHICLE
+from cellfade.schema import BIN_COLUMNS, READOUT_ID, TARGET, VEHICLE
 from cellfade.sources.inputs import READOUT_UPDATES, READOUTS
-from cellfade.sources.tables import Table
+from cellfade.sources.tables import Table, fingerprint
 from cellfade.sources.workspace import materialize
-from cellfade.streaming.sinks import BEFORE_FIRST_BATCH, DEFAULT_PACE, Pace, Sink, run_stream
+from cellfade.streaming.arrivals import DEFAULT_PACE, Arrivals, Pace
+from cellfade.streaming.sinks import BEFORE_FIRST_BATCH, Sink, run_stream
 
 _CHANGE = ("update_id", READOUT_ID, VEHICLE)
 
 
-def follow_changes(spark: SparkSession, readouts: str, feed: str, output: str, pace: Pace = DEFAULT_PACE) -> DataFrame:
+def follow_changes(
+    spark: SparkSession, readouts: str, feed: str, output: str, pace: Pace = DEFAULT_PACE, target: str = TARGET
+) -> DataFrame:
     """Keep ``current_readouts``, which starts as the readouts, up to date with the feed.
 
     An older change that arrives later never undoes a newer one. Returns the rows that are not withdrawn.
     """
-    table = Table(spark, output, "current_readouts")
+    arrivals, table = Arrivals(spark, READOUT_UPDATES, feed, [target], pace), Table(spark, output, "current_readouts")
     if table.latest() is None:
-        table.write(before_changes(READOUTS.read(spark, readouts)), batch_id=BEFORE_FIRST_BATCH)
-    changes = READOUT_UPDATES.stream(spark, feed, pace.files_per_batch)
+        table.write(before_changes(READOUTS.read(spark, readouts, needs=[target])), batch_id=BEFORE_FIRST_BATCH)
     sink = Sink(table, [READOUT_ID], newer_changes)
-    return live_rows(run_stream(changes, sink, pace, lambda batch, _: winning_changes(batch)))
+    return live_rows(run_stream(arrivals, arrivals.rows, sink, lambda batch, _: winning_changes(batch)))
 
 
 def score_changes(spark: SparkSession, models: str, feed: str, output: str, pace: Pace = DEFAULT_PACE) -> DataFrame:
-    """Append to ``change_scores`` the scores of each new or corrected readout under stored ``pls_models``."""
+    """Append to ``change_scores`` the scores of each new or corrected readout under stored ``pls_models``.
+
+    The models are grouped once, into ``scoring_models``, and each batch takes only those of its vehicles.
+    """
     fitted, groups = load_pls_models(spark, models)
+    arrivals = Arrivals(spark, READOUT_UPDATES, feed, all_members(groups), pace)
+    terms = Table(spark, output, "scoring_models").ensure(fingerprint(spark, [models]), lambda: model_terms(fitted))
 
     def prepare(batch: DataFrame, _: int) -> DataFrame:
-        return score_with_models(materialize(batch), fitted, groups, ["update_id", READOUT_ID])
+        batch = materialize(batch)
+        return score_with_models(batch, narrowed(batch, [VEHICLE])(terms), groups, ["update_id", READOUT_ID])
 
-    changes = _new_readouts(spark, feed, all_members(groups), pace)
-    return run_stream(changes, Sink(Table(spark, output, "change_scores")), pace, prepare)
+    changes = _new_readouts(arrivals.rows, all_members(groups))
+    return run_stream(arrivals, changes, Sink(Table(spark, output, "change_scores")), prepare)
 
 
 def fit_changes(spark: SparkSession, feed: str, output: str, pace: Pace = DEFAULT_PACE) -> DataFrame:
     """Append to ``change_fits`` the fitted peaks of each new or corrected readout, one row per family."""
-    changes = _new_readouts(spark, feed, BIN_COLUMNS, pace)
-    sink = Sink(Table(spark, output, "change_fits"))
-    return run_stream(changes, sink, pace, lambda batch, _: long_fits(fit_readouts(batch), _CHANGE))
+    arrivals = Arrivals(spark, READOUT_UPDATES, feed, BIN_COLUMNS, pace)
+
+    def prepare(batch: DataFrame, _: int) -> DataFrame:
+        return long_fits(fit_readouts(arranged_for_fitting(materialize(batch))), _CHANGE)
+
+    changes = _new_readouts(arrivals.rows, BIN_COLUMNS)
+    return run_stream(arrivals, changes, Sink(Table(spark, output, "change_fits")), prepare)
 
 
-def _new_readouts(spark: SparkSession, feed: str, columns: Sequence[str], pace: Pace) -> DataFrame:
+def _new_readouts(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each change that carries a readout, once however late its copies come. The state holds only its number."""
-    changes = READOUT_UPDATES.stream(spark, feed, pace.files_per_batch).where(f"{HAS_ID} AND NOT {IS_WITHDRAWAL}")
-    changes = changes.selectExpr(*_CHANGE, *quoted(columns))
+    changes = feed.where(f"{HAS_ID} AND NOT {IS_WITHDRAWAL}").selectExpr(*_CHANGE, *quoted(columns))
     return changes.mapInArrow(_without_nearby_copies, changes.schema).dropDuplicates(["update_id"])
 
 

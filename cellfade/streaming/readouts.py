@@ -1,91 +1,146 @@
 """Streams over delivered readouts."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cellfade.functions.calendar import MICROS_PER_DAY, utc_week_start
-from cellfade.functions.sql import doubles, finite, is_complete, quoted
+from cellfade.functions.sql import doubles, finite, is_complete, number, quote, quoted
 from cellfade.functions.statistics import pearson
 from cellfade.operators.changes import HAS_ID
 from cellfade.operators.fleet import label_summaries
 from cellfade.operators.quality import is_plausible_health
 from cellfade.operators.variables import melt_against, named, pack
 from cellfade.schema import BIN_COLUMNS, READOUT_ID, TARGET, VEHICLE
-from cellfade.sources.inputs import READOUTS, VEHICLES
+from cellfade.sources.inputs import READOUTS, STRING, VEHICLES
 from cellfade.sources.tables import Table
-from cellfade.streaming.sinks import DEFAULT_PACE, Pace, Sink, run_stream
+from cellfade.streaming.arrivals import DEFAULT_PACE, Arrivals, Pace
+from cellfade.streaming.sinks import Sink, run_stream
 
+_WITH_OR_WITHOUT_IDS = replace(READOUTS, required={VEHICLE: STRING}, optional={READOUT_ID: STRING} | READOUTS.optional)
+_TIMES = ("readout_time", "received_at")
 _WEEK = ("week_start", "pack_type")
 _WEEKLY_SUMS = ("n_rows", "n_late", "n_incomplete", "n_soh", "soh_sum")
 
+_MICROS_PER_YEAR = 365.25 * MICROS_PER_DAY
 
-def take_in_readouts(spark: SparkSession, readouts: str, output: str, pace: Pace = DEFAULT_PACE) -> DataFrame:
+# Times are counted from 2023, close to the readouts, so that their means keep more digits.
+_ORIGIN_MICROS = 19_358 * MICROS_PER_DAY
+
+# Percentage points a year. A slower fade gives no forecast.
+_LEAST_FADE = 0.001
+
+
+def take_in_readouts(
+    spark: SparkSession, readouts: str, output: str, pace: Pace = DEFAULT_PACE, target: str = TARGET
+) -> DataFrame:
     """Keep ``received_readouts``: one row per readout id, despite redeliveries and revisions.
 
     The latest delivery is kept, with the number of deliveries and the time of the first. Rows without
     an id go to ``unidentified_readouts``. The table itself is the state, so none grows in the stream.
     """
+    arrivals = Arrivals(spark, READOUTS, readouts, [*_TIMES, target], pace)
     quarantine = Sink(Table(spark, output, "unidentified_readouts"))
+    latest = partial(_latest_deliveries, target=target)
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         quarantine.add(batch.where(f"NOT {HAS_ID}"), batch_id)
         tallies = {"first_received_at": F.col("received_at"), "n_deliveries": F.expr("1L")}
-        return _latest_deliveries(batch.where(HAS_ID).withColumns({TARGET: F.expr(finite(TARGET))} | tallies))
+        return latest(batch.where(HAS_ID).withColumns({target: F.expr(finite(quote(target)))} | tallies))
 
-    sink = _combining_sink(Table(spark, output, "received_readouts"), [READOUT_ID], _latest_deliveries)
-    return run_stream(READOUTS.stream(spark, readouts, pace.files_per_batch), sink, pace, prepare)
+    sink = _combining_sink(Table(spark, output, "received_readouts"), [READOUT_ID], latest)
+    return run_stream(arrivals, arrivals.rows, sink, prepare)
 
 
-def track_vehicle_health(spark: SparkSession, readouts: str, output: str, pace: Pace = DEFAULT_PACE) -> DataFrame:
+def track_vehicle_health(
+    spark: SparkSession, readouts: str, output: str, pace: Pace = DEFAULT_PACE, target: str = TARGET
+) -> DataFrame:
     """Keep ``vehicle_health``: each vehicle's first and latest state of health by its own clock.
 
     Among readouts of the same time, the latest delivery counts, and then the lowest health.
     """
-    dated = READOUTS.stream(spark, readouts, pace.files_per_batch).where(
-        f"{VEHICLE} IS NOT NULL AND readout_time IS NOT NULL AND {is_plausible_health(TARGET)}"
-    )
-    state = dated.groupBy(VEHICLE).agg(
+    arrivals = Arrivals(spark, READOUTS, readouts, [*_TIMES, target], pace)
+    state = _health_histories(arrivals.rows, target).agg(
         F.expr("min(readout_time) AS first_time"),
-        F.expr(f"max_by({TARGET}, struct(-unix_micros(readout_time), received_at, -{TARGET})) AS first_soh"),
+        F.expr("max_by(soh, struct(-unix_micros(readout_time), received_at, -soh)) AS first_soh"),
         F.expr("max(readout_time) AS last_time"),
-        F.expr(f"max_by({TARGET}, struct(readout_time, received_at, -{TARGET})) AS last_soh"),
+        F.expr("max_by(soh, struct(readout_time, received_at, -soh)) AS last_soh"),
     )
     state = state.withColumn("soh_loss", F.expr("first_soh - last_soh"))
-    return run_stream(state, Sink(Table(spark, output, "vehicle_health"), [VEHICLE]), pace, output_mode="update")
+    return run_stream(arrivals, state, Sink(Table(spark, output, "vehicle_health"), [VEHICLE]), output_mode="update")
+
 
+def forecast_fade(
+    spark: SparkSession,
+    readouts: str,
+    output: str,
+    pace: Pace = DEFAULT_PACE,
+    target: str = TARGET,
+    health_limit: float = 80.0,
+) -> DataFrame:
+    """Keep ``fade_forecasts``: each vehicle's yearly loss of health, and the years until it reaches the limit.
 
-def track_vehicle_correlations(spark: SparkSession, readouts: str, output: str, pace: Pace = DEFAULT_PACE) -> DataFrame:
+    Both come from the least-squares line through all its plausible readouts. ``years_left`` counts from
+    the latest readout and is negative once the line is below the limit. The state is a few moments per
+    vehicle.
+    """
+    arrivals = Arrivals(spark, _WITH_OR_WITHOUT_IDS, readouts, ["readout_time", target], pace)
+    time = f"double(unix_micros(readout_time) - {_ORIGIN_MICROS})"
+    lines = _health_histories(arrivals.rows, target).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("max(readout_time) AS last_time"),
+        F.expr(f"IF(min(readout_time) < max(readout_time), regr_slope(soh, {time}), NULL) AS slope"),
+        F.expr("avg(soh) AS mean_soh"),
+        F.expr(f"max({time}) - avg({time}) AS since_mean"),
+    )
+    forecasts = lines.selectExpr(
+        VEHICLE,
+        "n_rows",
+        "last_time",
+        f"0 - slope * {number(_MICROS_PER_YEAR)} AS fade_per_year",
+        "mean_soh + slope * since_mean AS trend_soh",
+    )
+    fade = F.col("fade_per_year")
+    years_left = F.when(fade > _LEAST_FADE, (F.col("trend_soh") - health_limit) / fade)
+    sink = Sink(Table(spark, output, "fade_forecasts"), [VEHICLE])
+    return run_stream(arrivals, forecasts.withColumn("years_left", years_left), sink, output_mode="update")
+
+
+def track_vehicle_correlations(
+    spark: SparkSession, readouts: str, output: str, pace: Pace = DEFAULT_PACE, target: str = TARGET
+) -> DataFrame:
     """Keep ``running_correlations``: each vehicle's Pearson correlation of health with every bin column.
 
     The state is a fixed set of moments per vehicle and column, however many readouts it has seen.
     """
-    rows = pack(READOUTS.stream(spark, readouts, pace.files_per_batch), BIN_COLUMNS, [VEHICLE, TARGET])
-    series = melt_against(rows, TARGET).groupBy(VEHICLE, "variable_no")
+    arrivals = Arrivals(spark, READOUTS, readouts, [target, *BIN_COLUMNS], pace)
+    series = melt_against(pack(arrivals.rows, BIN_COLUMNS, [VEHICLE, target]), target).groupBy(VEHICLE, "variable_no")
     state = series.agg(F.expr("count(x) AS n_rows"), F.expr(f"{pearson('x', 'y')} AS r"))
     sink = Sink(Table(spark, output, "running_correlations"), [VEHICLE, "variable"])
-    return run_stream(named(state, BIN_COLUMNS), sink, pace, output_mode="update")
+    return run_stream(arrivals, named(state, BIN_COLUMNS), sink, output_mode="update")
 
 
 def monitor_weekly_health(
-    spark: SparkSession, readouts: str, vehicles: str, output: str, pace: Pace = DEFAULT_PACE
+    spark: SparkSession, readouts: str, vehicles: str, output: str, pace: Pace = DEFAULT_PACE, target: str = TARGET
 ) -> DataFrame:
     """Keep ``weekly_health``: per UTC week and battery type, mean health and late or incomplete readouts.
 
     A readout is late if it arrives more than a day after it was taken, and corrects its own week.
     """
     fleet = VEHICLES.read(spark, vehicles)
+    arrivals = Arrivals(spark, READOUTS, readouts, [*_TIMES, target, *BIN_COLUMNS], pace)
     facts = (
-        READOUTS.stream(spark, readouts, pace.files_per_batch)
-        .where("readout_time IS NOT NULL")
+        arrivals.rows.where("readout_time IS NOT NULL")
         .withColumn("bins", F.expr(doubles(BIN_COLUMNS)))
         .selectExpr(
             VEHICLE,
             f"{utc_week_start('readout_time')} AS week_start",
             f"unix_micros(received_at) - unix_micros(readout_time) > {MICROS_PER_DAY} AS is_late",
             f"NOT {is_complete('bins')} AS is_incomplete",
-            f"IF({is_plausible_health(TARGET)}, {TARGET}, NULL) AS soh",
+            f"IF({is_plausible_health(quote(target))}, double({quote(target)}), NULL) AS soh",
         )
     )
 
@@ -101,13 +156,20 @@ def monitor_weekly_health(
         return _weekly_totals(label_summaries(per_vehicle, fleet, ["pack_type"]))
 
     sink = _combining_sink(Table(spark, output, "weekly_health"), _WEEK, _weekly_totals)
-    return run_stream(facts, sink, pace, prepare)
+    return run_stream(arrivals, facts, sink, prepare)
+
+
+def _health_histories(readouts: DataFrame, target: str) -> GroupedData:
+    """Each named vehicle's dated readouts with a plausible state of health, ``soh``."""
+    rows = readouts.selectExpr(VEHICLE, *_TIMES, f"double({quote(target)}) AS soh")
+    dated = rows.where(f"{VEHICLE} IS NOT NULL AND readout_time IS NOT NULL AND {is_plausible_health('soh')}")
+    return dated.groupBy(VEHICLE)
 
 
-def _latest_deliveries(deliveries: DataFrame) -> DataFrame:
+def _latest_deliveries(deliveries: DataFrame, target: str) -> DataFrame:
     tallies = ("first_received_at", "n_deliveries")
     content = quoted(column for column in deliveries.columns if column not in (READOUT_ID, *tallies))
-    precedence = f"struct(received_at, {TARGET}, readout_time, {VEHICLE})"
+    precedence = f"struct(received_at, {quote(target)}, readout_time, {VEHICLE})"
     latest = deliveries.groupBy(READOUT_ID).agg(
         F.expr(f"max_by(struct({', '.join(content)}), {precedence}) AS kept"),
         F.expr("min(first_received_at) AS first_received_at"),
@@ -125,6 +187,6 @@ def _combining_sink(table: Table, keys: Sequence[str], combine: Callable[[DataFr
     """A sink with one row per key, in which ``combine`` reduces a batch's row and the stored one to a new row."""
 
     def reconcile(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return combine(stored.join(rows, list(keys), "left_semi").unionByName(rows))
+        return combine(stored.join(rows, list(keys), "left_semi").unionByName(rows, allowMissingColumns=True))
 
     return Sink(table, keys, reconcile)

@@ -8,29 +8,23 @@ the two cannot part.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cellfade.errors import InputError
 from cellfade.operators.batches import local_table
 from cellfade.sources.files import join
 from cellfade.sources.tables import Table
+from cellfade.sources.workspace import materialize
+from cellfade.streaming.arrivals import Arrivals
 
 # The batch that a table is said to hold when it exists before the stream's first.
 BEFORE_FIRST_BATCH = -1
 
-
-@dataclass(frozen=True)
-class Pace:
-    """How a stream runs.
-
-    Without ``poll_seconds`` it stops when the files that are there have been read; with it, it keeps
-    looking for new ones.
-    """
-
-    files_per_batch: int = 1_000
-    poll_seconds: int | None = None
-
-
-DEFAULT_PACE = Pace()
+# State grows with the fleet or the feed, so it is kept off the heap unless the session names another store.
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -38,7 +32,8 @@ class Sink:
     """A table that takes in each batch once.
 
     Without ``keys`` the batch's rows are appended; with them they replace the stored rows of their keys.
-    If the new rows depend on the stored ones, ``reconcile(stored, rows)`` gives them.
+    If the new rows depend on the stored ones, ``reconcile(stored, rows)`` gives them. It sees little
+    more than the stored rows of the batch's keys, so a small batch shuffles little however large the table.
     """
 
     table: Table
@@ -53,32 +48,59 @@ class Sink:
         elif batch_id <= last_batch:
             # The stream still needs the batch to be computed, to move its own state on.
             rows.write.format("noop").mode("append").save()
+        elif self.reconcile:
+            rows = materialize(rows)
+            self.table.patch(self.reconcile(self.table.read(rows, self.keys), rows), self.keys, batch_id=batch_id)
         elif self.keys:
-            changed = self.reconcile(self.table.read(), rows) if self.reconcile else rows
-            self.table.patch(changed, self.keys, batch_id=batch_id)
+            self.table.patch(rows, self.keys, batch_id=batch_id)
         else:
             self.table.append(rows, batch_id=batch_id)
 
 
 def run_stream(
+    arrivals: Arrivals,
     stream: DataFrame,
     sink: Sink,
-    pace: Pace,
     prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
     output_mode: str = "append",
 ) -> DataFrame:
-    """Add ``prepare(batch, batch_id)`` to the sink for every batch, and return the sink's table."""
+    """Add ``prepare(batch, batch_id)`` to the sink for every batch of a stream made of the arrivals.
+
+    Returns the sink's table. A faulty file stops the stream before any batch that could hold it is stored.
+    """
+    faults = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        try:
+            arrivals.check_new_files()
+        except InputError as fault:
+            faults.append(fault)
+            raise
         sink.add(prepare(batch, batch_id), batch_id)
 
-    trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
+    seconds = arrivals.pace.poll_seconds
+    trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-    query = writer.option("checkpointLocation", join(sink.table.path, "_checkpoint")).start()
+    query = _start(stream.sparkSession, writer.option("checkpointLocation", join(sink.table.path, "_checkpoint")))
     try:
         query.awaitTermination()
+    except StreamingQueryException:
+        if faults:
+            raise faults[0] from None
+        raise
     finally:
         query.stop()
     if sink.table.latest() is None:
         handle(local_table(stream.sparkSession, [], stream.schema), BEFORE_FIRST_BATCH)
     return sink.table.read()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A stream copies the session's settings when it starts, so the choice of store need not outlast that."""
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        return writer.start()
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)

@@ -262,3 +262,13 @@ def is_quantile(estimate: float, values: pd.Series, share: float, slack: float)
         return np.isnan(estimate)
     below, up_to = (values < estimate).mean(), (values <= estimate).mean()
     return (values == estimate).any() and below - slack <= share <= up_to + slack
+
+
+def fade_forecasts(readouts: pd.DataFrame, limit: float) -> list[tuple]:
+    forecasts = []
+    for van, rows in readouts[readouts[TARGET].between(0, 100)].dropna(subset="readout_time").groupby(VEHICLE):
+        years = (rows.readout_time - rows.readout_time.max()) / pd.Timedelta(days=365.25)
+        slope, trend = np.polyfit(years, rows[TARGET], 1) if years.nunique() > 1 else (np.nan, np.nan)
+        left = (trend - limit) / -slope if -slope > 0.001 else None
+        forecasts.append((van, len(rows), rows.readout_time.max(), -slope, trend, left))
+    return forecasts

@@ -1,6 +1,9 @@
 """Changing a session for the length of a test."""
 
+import json
+import tempfile
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -32,3 +35,24 @@ def stopped_before_commit(version_folder: str):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Location, "create_text", stop_there)
         yield
+
+
+def shuffled_bytes(spark, work) -> int:
+    """What the jobs of ``work`` write to shuffles, according to an event log that is kept meanwhile."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        place = jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", *place, conf, context.hadoopConfiguration())
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            work()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "log").read_text().split("\n")[:-1])
+        written = (event["Task Metrics"]["Shuffle Write Metrics"] for event in events if "Task Metrics" in event)
+        return sum(metrics["Shuffle Bytes Written"] for metrics in written)

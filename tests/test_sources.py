@@ -41,7 +41,7 @@ def test_patches_write_only_their_own_keys_until_the_table_is_compacted(spark, t
     def rows(*values):
         return local_table(spark, values, "van string, n int")
 
-    monkeypatch.setattr(tables, "MAX_PATCHES", 3)
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
     table.write(rows(("kept", 1), ("changed", 1), ("changed", 2), ("gone", 1), (None, 1)))
     table.patch(rows(("changed", 3), (None, 2), (None, 3)), [VEHICLE], cleared=rows(("gone", 0)).select(VEHICLE))
     table.patch(rows(("changed", 4)).selectExpr(VEHICLE, "n + 0.5D AS n"), [VEHICLE])
@@ -54,6 +54,27 @@ def test_patches_write_only_their_own_keys_until_the_table_is_compacted(spark, t
     assert (table.note("batch_id"), len(table.unused_folders())) == (7, 4)
 
 
+def test_small_patches_are_merged_without_rewriting_a_large_table(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    table.write(spark.range(50_000).selectExpr("id", "xxhash64(id) AS n"))
+    for step in range(5):
+        changed = local_table(spark, [(step % 2, step)], "id long, n long")
+        table.patch(changed, ["id"], cleared=spark.range(10 + step, 11 + step))
+        assert len(table.latest().used) <= 3 and table.latest().folders == ["v000001"]
+    assert_rows(table.read().where("id < 2 OR id BETWEEN 10 AND 14"), [(0, 4), (1, 3)])
+    assert_rows(table.read(near=spark.range(1, 12, 10), keys=["id"]), [(1, 3)])
+    assert table.read().count() == 49_995
+
+
+def test_appended_folders_stay_few_and_keep_every_column(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    table.write(spark.range(1).selectExpr("id", "'first' AS note"))
+    for step in range(1, 7):
+        table.append(spark.range(step, step + 1), batch_id=step)
+        assert len(table.latest().folders) <= 3 and table.note("batch_id") == step
+    assert_rows(table.read(), [(0, "first"), *((step, None) for step in range(1, 7))])
+
+
 def test_a_stopped_write_leaves_the_old_rows(spark, table):
     table.write(spark.range(1))
     with stopped_before_commit("v000002"):

@@ -5,6 +5,7 @@ import pandas as pd
 
 from cellfade.queries import streams
 from cellfade.schema import READOUT_ID, TARGET, VEHICLE
+from cellfade.streaming.readouts import forecast_fade
 from tests.support import plain
 from tests.support.compare import assert_rows, rows_of
 from tests.support.fits import assert_fits
@@ -79,3 +80,8 @@ def test_fits_of_arriving_readouts(spark, folder):
     keep = ("update_id", READOUT_ID, VEHICLE)
     found = streams.stream_histogram_fit(spark, str(folder)).select(*keep, "family", "peak_bins", "pars")
     assert_fits(rows_of(found), plain.histograms(carried_readouts(folder), keep=keep))
+
+
+def test_fade_forecasts(spark, folder, tmp_path):
+    found = forecast_fade(spark, folder.path("readouts"), str(tmp_path), health_limit=90)
+    assert_rows(found, plain.fade_forecasts(folder.table("readouts"), 90), tolerance=1e-6)

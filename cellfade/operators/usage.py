@@ -7,9 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellfade.functions.sql import array_sum, counter, doubles, quote, total
+from cellfade.functions.sql import array_sum, counter, doubles, number, numbers, quote, total
 from cellfade.operators.fleet import FIELD, LAB, by_origin, label_summaries
 from cellfade.operators.histograms import histogram_rows, with_peak_bins
+from cellfade.operators.neighbours import nearest_points
+from cellfade.operators.skew import lookup_join
 from cellfade.operators.variables import melt, pack, variable_numbers
 from cellfade.schema import JOINT_COLUMNS, MAX_BINS, ORIGIN, SOC_TIME, TEMPERATURE, TEMPERATURE_TIME, VEHICLE
 from cellfade.sources.workspace import materialize
@@ -18,6 +20,12 @@ _PROFILE_FAMILIES = (SOC_TIME, TEMPERATURE_TIME)
 _PROFILE_LENGTH = sum(family.grid.n_bins for family in _PROFILE_FAMILIES)
 _CLUSTERING_ATTEMPTS = 10
 
+# The share of vehicles that must be nearest to the mean of their own cluster.
+_SETTLED_SHARE = 0.99
+
+# Centres have settled when they move less than this part of the profiles' spread.
+_TOLERANCE = 1e-4
+
 
 def lifetime_counters(readouts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per named vehicle, the highest sound reading of each counter, and 0 if there is none."""
@@ -104,21 +112,31 @@ def usage_profiles(readouts: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, n_clusters: int, seed: int = 0) -> DataFrame:
-    """Add ``cluster_no`` by k-means. Clusters are empty only if there are too few distinct profiles."""
-    vector = array_to_vector("profile").alias("features")
-    points = materialize(profiles.groupBy("profile").count().select(vector, "count"))
-    reachable = min(n_clusters, points.count())
+    """Add ``cluster_no`` by k-means. There are fewer clusters only if there are fewer distinct profiles.
+
+    Profiles are centred and scaled by one common factor, so that the search is as thorough for a fleet
+    of near twins as for any other. A result with an empty or unsettled cluster is never returned: the
+    search starts again with a finer tolerance, and raises a ``RuntimeError`` if that never helps.
+    """
+    distinct = materialize(profiles.groupBy("profile").count())
+    shares = [f"profile[{k}]" for k in range(_PROFILE_LENGTH)]
+    summary = doubles(f"avg({share})" for share in shares), f"sqrt({total(f'var_pop({share})' for share in shares)})"
+    n_distinct, centre, spread = distinct.selectExpr("count(*)", *summary).first()
+    reachable = min(n_clusters, n_distinct)
     if reachable < 2:
         return profiles.withColumn("cluster_no", F.lit(0))
+    scaled = F.expr(f"zip_with(profile, {numbers(centre)}, (share, mean) -> (share - mean) / {number(spread)})")
+    vector = array_to_vector(scaled).alias("features")
     for attempt in range(_CLUSTERING_ATTEMPTS):
         # The default start may find too few centres; a random one takes distinct profiles.
-        start = "random" if attempt else "k-means||"
-        model = KMeans(
-            k=reachable, initMode=start, seed=seed + attempt, maxIter=300, weightCol="count", predictionCol="cluster_no"
-        ).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == reachable:
-            break
-    return model.transform(profiles.select("*", vector)).drop("features")
+        start = {"initMode": "random" if attempt % 2 else "k-means||", "seed": seed + attempt}
+        limits = {"tol": _TOLERANCE / 30**attempt, "maxIter": 300}
+        search = KMeans(k=reachable, weightCol="count", predictionCol="cluster_no", **start, **limits)
+        model = search.fit(distinct.select(vector, "count"))
+        clustered = model.transform(profiles.select("*", vector)).drop("features")
+        if _is_settled(clustered, reachable):
+            return clustered
+    raise RuntimeError(f"k-means found no {reachable} settled clusters in {_CLUSTERING_ATTEMPTS} attempts")
 
 
 def cluster_means(clustered: DataFrame) -> DataFrame:
@@ -129,5 +147,31 @@ def cluster_means(clustered: DataFrame) -> DataFrame:
 
 def with_distances(clustered: DataFrame, means: DataFrame) -> DataFrame:
     """Add each profile's Euclidean ``distance`` from its cluster's mean; ``means`` has a row per cluster."""
-    distance = f"sqrt({array_sum('zip_with(profile, mean_profile, (a, b) -> pow(a - b, 2))')})"
-    return clustered.join(F.broadcast(means), "cluster_no").selectExpr(*clustered.columns, f"{distance} AS distance")
+    distance = f"{_distance('mean_profile')} AS distance"
+    return clustered.join(F.broadcast(means), "cluster_no").selectExpr(*clustered.columns, distance)
+
+
+def nearest_packs(field: DataFrame, lab: DataFrame, slack: float = 1.05) -> DataFrame:
+    """For each vehicle, ``lab_van``: a pack whose profile is at most ``slack`` times as far as the nearest.
+
+    The result also has that pack's first ``test_protocol`` and the exact ``distance`` between the two.
+    """
+    packs = usage_profiles(lab).groupBy("profile").agg(F.min(VEHICLE).alias("name"))
+    matches = nearest_points(usage_profiles(field).toDF("name", "point"), packs.toDF("point", "name"), slack)
+    protocols = lab.groupBy(F.col(VEHICLE).alias("nearest")).agg(F.min("test_protocol").alias("test_protocol"))
+    named = lookup_join(materialize(matches), protocols, ["nearest"])
+    return named.selectExpr(f"name AS {VEHICLE}", "nearest AS lab_van", "test_protocol", "distance")
+
+
+def _is_settled(clustered: DataFrame, n_clusters: int) -> bool:
+    """Whether no cluster is empty, and nearly all vehicles are nearest to the mean of their own."""
+    means = sorted(cluster_means(clustered).collect())
+    if len(means) < n_clusters:
+        return False
+    distances = doubles(_distance(numbers(row["mean_profile"])) for row in means)
+    at_home = clustered.selectExpr("cluster_no", f"{distances} AS distances")
+    return at_home.selectExpr("avg(int(distances[cluster_no] <= array_min(distances)))").first()[0] >= _SETTLED_SHARE
+
+
+def _distance(other: str) -> str:
+    return f"sqrt({array_sum(f'zip_with(profile, {other}, (a, b) -> pow(a - b, 2))')})"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellfade.operators.grouping import all_members
 from cellfade.operators.health import cross_validate
+from cellfade.operators.usage import nearest_packs
 from cellfade.plans import models
 from cellfade.queries.folder import matrices, supplied_groups
 from cellfade.schema import BIN_COLUMNS
@@ -37,3 +38,8 @@ def feature_set_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's usage profile and the nearest of five typical ones."""
     return models.cluster_usage(spark, READOUTS.path_in(data_dir), new_folder(spark))
+
+
+def nearest_lab_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lab pack that is used most like each field vehicle, with its ageing test and how unlike the two are."""
+    return nearest_packs(READOUTS.load(spark, data_dir), LAB_READOUTS.load(spark, data_dir))

@@ -3,11 +3,16 @@
 import numpy as np
 import pytest
 
+from cellfade.operators import usage
+from cellfade.operators.batches import local_table
+from cellfade.operators.neighbours import nearest_points
+from cellfade.operators.skew import GROUP_ROWS_SETTING
 from cellfade.queries import models
 from cellfade.schema import READOUT_ID, TARGET, VEHICLE
 from tests.support import plain
 from tests.support.compare import assert_rows, frame_of
 from tests.support.plain import BINS
+from tests.support.sessions import settings
 
 ESTIMATORS = [(models.soh_estimation, "readouts"), (models.soh_from_shapes, "shape_readouts")]
 
@@ -68,12 +73,15 @@ def test_cross_validation(spark, folder):
     assert_rows(models.feature_set_benchmark(spark, str(folder)), expected)
 
 
-def test_usage_clusters(spark, folder):
-    readouts = folder.table("readouts")
+def profiles_of(readouts):
     lifetime = readouts[BINS].clip(lower=0).fillna(0).groupby(readouts[VEHICLE]).max()
     times = [lifetime[BINS[:10]], lifetime[BINS[70:76]]]
     soc, temperature = (part.div(part.sum(axis=1), axis=0) for part in times)
-    profiles = soc.join(temperature).dropna()
+    return soc.join(temperature).dropna()
+
+
+def test_usage_clusters(spark, folder):
+    profiles = profiles_of(folder.table("readouts"))
     result = models.usage_clusters(spark, str(folder))
     assert_rows(result.select(VEHICLE, "profile"), zip(profiles.index, profiles.to_numpy()))
 
@@ -85,3 +93,41 @@ def test_usage_clusters(spark, folder):
         distances = np.linalg.norm(points[:, None] - means, axis=2)
         assert np.allclose(found.distance, distances[np.arange(len(found)), found.cluster_no])
         assert (distances.argmin(axis=1) == found.cluster_no).mean() >= 0.99
+
+
+@pytest.mark.parametrize("n_outliers", [0, 1])
+def test_clusters_of_thousands_of_near_twins_are_settled(spark, n_outliers):
+    points = np.random.default_rng(0).normal(0.125, 0.00002, (3000, 16))
+    points[:n_outliers] = 1
+    found = frame_of(usage.cluster_profiles(local_table(spark, zip(points), "profile array<double>").coalesce(1), 5))
+    points = np.stack(found.profile)
+    means = np.array([points[found.cluster_no == k].mean(axis=0) for k in range(5)])
+    assert (np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == found.cluster_no).mean() >= 0.99
+
+
+def test_clusters_that_never_settle_raise_an_error(spark, monkeypatch):
+    monkeypatch.setattr(usage, "_CLUSTERING_ATTEMPTS", 1)
+    monkeypatch.setattr(usage, "_SETTLED_SHARE", 2)
+    with pytest.raises(RuntimeError, match="no 5 settled clusters"):
+        usage.cluster_profiles(local_table(spark, zip(np.eye(16)), "profile array<double>"), 5)
+
+
+def test_nearest_lab_packs(spark, folder):
+    field, lab = profiles_of(folder.table("readouts")), profiles_of(folder.table("lab_readouts"))
+    found = frame_of(models.nearest_lab_pack(spark, str(folder))).set_index(VEHICLE).sort_index()
+    assert list(found.index) == list(field.index)
+    distances = np.linalg.norm(field.to_numpy()[:, None] - lab.to_numpy(), axis=2)
+    assert np.allclose(found.distance, distances[np.arange(len(field)), lab.index.get_indexer(found.lab_van)], 0, 1e-12)
+    assert (found.distance <= 1.05 * distances.min(axis=1) + 1e-12).all()
+    protocols = folder.table("lab_readouts").dropna(subset="test_protocol").groupby(VEHICLE).test_protocol.min()
+    assert list(found.test_protocol) == [protocols.get(van) for van in found.lab_van]
+
+
+def test_without_slack_the_search_is_exact_even_in_crowded_cells(spark):
+    random = np.random.default_rng(0)
+    candidates, queries = random.random((900, 3)), np.vstack([random.random((400, 3)) * 2, np.full((200, 3), 0.5)])
+    sides = (((str(k), point) for k, point in enumerate(points)) for points in (queries, candidates))
+    distances = np.linalg.norm(queries[:, None] - candidates, axis=2)
+    with settings(spark, {GROUP_ROWS_SETTING: 20}):
+        found = nearest_points(*(local_table(spark, side, "name string, point array<double>") for side in sides))
+        assert_rows(found, [(str(k), str(row.argmin()), row.min()) for k, row in enumerate(distances)])

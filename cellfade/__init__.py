@@ -17,7 +17,7 @@ from cellfade.operators.correlation import (
     vehicle_correlations,
 )
 from cellfade.operators.grouping import FeatureGroup, Selection, collect_groups, group_features, relevant_variables
-from cellfade.operators.pca import pooled_pca_scores, vehicle_pca_scores
+from cellfade.operators.pca import pooled_group_scores, pooled_pca_scores, vehicle_pca_scores
 from cellfade.operators.peak_fit import fit_readouts
 from cellfade.operators.pls import pls_scores
 from cellfade.operators.shapes import unpack_parameters
@@ -40,6 +40,7 @@ __all__ = [
     "numeric_columns",
     "pls_scores",
     "pooled_correlation",
+    "pooled_group_scores",
     "pooled_pca_scores",
     "read_table",
     "relevant_variables",

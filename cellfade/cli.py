@@ -43,15 +43,18 @@ def list_unused_folders(spark: SparkSession, table: str) -> None:
 COMMANDS: dict[str, Callable] = {
     "validate": intake.validate_readouts,
     "integrate": intake.integrate_readouts,
+    "repair-counters": intake.repair_counter_resets,
     "field-matrix": matrices.build_field_matrix,
     "lab-matrix": matrices.build_lab_matrix,
     "shape-matrix": matrices.build_shape_matrix,
+    "masked-matrix": matrices.build_masked_matrix,
     "sampled-matrix": matrices.estimate_field_matrix,
     "histogram-features": features.build_histogram_features,
     "shape-features": features.build_shape_features,
     "feature-matrix": features.build_feature_correlation,
     "feature-datasets": features.build_feature_datasets,
     "pca-features": features.build_pca_features,
+    "global-pca-features": features.build_global_pca_features,
     "pls-models": features.build_pls_models,
     "extract-histograms": end_to_end.extract_histogram_features,
     "extract-shapes": end_to_end.extract_shape_features,
@@ -68,6 +71,7 @@ COMMANDS: dict[str, Callable] = {
     "usage-clusters": models.cluster_usage,
     "stream-intake": readouts.take_in_readouts,
     "stream-health": readouts.track_vehicle_health,
+    "stream-forecasts": readouts.forecast_fade,
     "stream-correlations": readouts.track_vehicle_correlations,
     "stream-weekly": readouts.monitor_weekly_health,
     "stream-changes": feed.follow_changes,
@@ -126,9 +130,12 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         if dataclasses.is_dataclass(parameter.annotation):
             _add_options(parser, parameter.annotation)
             continue
-        required = parameter.default is inspect.Parameter.empty
+        option, required = f"--{parameter.name.replace('_', '-')}", parameter.default is inspect.Parameter.empty
+        if parameter.annotation is bool:
+            parser.add_argument(option, action="store_true")
+            continue
         parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            option,
             type=next(iter(typing.get_args(parameter.annotation)), parameter.annotation),
             nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None,
             required=required,

@@ -1,8 +1,8 @@
 """What happens between consecutive readouts of a vehicle, free of the trend that all counters share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cellfade.errors import require_numeric
@@ -16,40 +16,44 @@ from cellfade.sources.workspace import materialize
 CHANGE_DECIMALS = 6
 
 
-def intervals(readouts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per pair of consecutive snapshots of a vehicle, with the arrays ``before`` and ``after``.
+def intervals(
+    readouts: DataFrame, snapshots: Callable[[GroupedData], DataFrame], series: Sequence[str] = (VEHICLE,)
+) -> DataFrame:
+    """One row per pair of consecutive snapshots of a series: its later time, and the arrays ``before`` and ``after``.
 
-    Rows that share vehicle and time form one snapshot, which holds each column's largest value.
+    ``snapshots`` reduces the rows that share vehicle and time to one row per series, with the array ``after``.
     """
-    require_numeric(readouts, columns)
     dated = readouts.where(f"{VEHICLE} IS NOT NULL AND readout_time IS NOT NULL")
     ordinary, large = HeavyKeys.find(dated, [VEHICLE]).split(dated)
-    largest = F.expr(f"{doubles(f'max({finite(quote(name))})' for name in columns)} AS after")
-    result = _with_previous(ordinary.repartition(VEHICLE).groupBy(VEHICLE, "readout_time").agg(largest), [VEHICLE])
+    result = _with_previous(snapshots(ordinary.repartition(VEHICLE).groupBy(VEHICLE, "readout_time")), series)
     if large is None:
         return result
 
     # A long history is cut into stretches of time. Most intervals lie within one; the others run from
     # the last snapshot of a stretch to the first of the next.
-    snapshots = large.groupBy(VEHICLE, "readout_time").agg(largest).repartitionByRange(VEHICLE, "readout_time")
-    stretches = materialize(snapshots.withColumn("stretch", F.spark_partition_id()))
-    ends = stretches.groupBy(VEHICLE, "stretch").agg(
+    ranged = snapshots(large.groupBy(VEHICLE, "readout_time")).repartitionByRange(*series, "readout_time")
+    stretches = materialize(ranged.withColumn("stretch", F.spark_partition_id()))
+    ends = stretches.groupBy(*series, "stretch").agg(
         F.expr("min_by(after, readout_time) AS after"),
         F.expr("max_by(after, readout_time) AS last"),
         F.expr("min(readout_time) AS readout_time"),
     )
-    return result.union(_with_previous(stretches, [VEHICLE, "stretch"])).union(_with_previous(ends, [VEHICLE], "last"))
+    within = _with_previous(stretches, [*series, "stretch"]).drop("stretch")
+    return result.union(within).union(_with_previous(ends, series, "last"))
 
 
 def increment_correlations(readouts: DataFrame, counters: Sequence[str], target: str = TARGET) -> DataFrame:
     """Per counter, Pearson's ``r`` between its growth and the target's change over all intervals.
 
-    An interval in which the counter falls was a reset; it is counted in ``n_resets`` and left out.
+    Rows that share vehicle and time form one snapshot, which holds each column's largest value. An
+    interval in which the counter falls was a reset; it is counted in ``n_resets`` and left out.
     """
+    require_numeric(readouts, [*counters, target])
+    largest = F.expr(f"{doubles(f'max({finite(quote(name))})' for name in [*counters, target])} AS after")
     usable = "growth >= 0 AND health_change IS NOT NULL"
     last = len(counters)
     changes = (
-        intervals(readouts, [*counters, target])
+        intervals(readouts, lambda rows: rows.agg(largest))
         .selectExpr("before", f"after[{last}] - before[{last}] AS health_change", f"slice(after, 1, {last}) AS after")
         .selectExpr("before", "health_change", "posexplode_outer(after) AS (variable_no, value)")
         .selectExpr("variable_no", "health_change", "value - before[variable_no] AS growth")
@@ -67,4 +71,4 @@ def increment_correlations(readouts: DataFrame, counters: Sequence[str], target:
 
 def _with_previous(snapshots: DataFrame, within: Sequence[str], previous: str = "after") -> DataFrame:
     before = F.lag(previous).over(Window.partitionBy(*within).orderBy("readout_time"))
-    return snapshots.select(VEHICLE, before.alias("before"), "after").where("before IS NOT NULL")
+    return snapshots.select(*within, "readout_time", before.alias("before"), "after").where("before IS NOT NULL")

@@ -9,7 +9,7 @@ from cellfade.functions.sql import quoted
 
 
 def with_positions(
-    df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str], weight: str = "1"
+    df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str], weight: str = "1L"
 ) -> DataFrame:
     """Add ``position``: the summed ``weight`` of the key's rows up to and including this one.
 
@@ -18,7 +18,7 @@ def with_positions(
     the buckets' totals supply the rest.
     """
     keys = quoted(keys)
-    rows = df.selectExpr("*", f"{bucket} AS _bucket", f"bigint({weight}) AS _weight")
+    rows = df.selectExpr("*", f"{bucket} AS _bucket", f"{weight} AS _weight")
     earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         rows.groupBy(*keys, "_bucket")

@@ -58,14 +58,32 @@ def pooled_pca_scores(
     """
     columns = list(dict.fromkeys(column for block in blocks.values() for column in block))
     moments = table_moments(df, columns)
-    scores = []
-    for name, block in blocks.items():
-        direction = leading_direction(moments.select([columns.index(column) for column in block]).scatter)
-        terms = (f"{number(weight)} * {quote(column)}" for weight, column in zip(direction, block))
-        scores.append(f"{total(terms)} AS {quote(name)}")
-    # A missing value makes its block's score missing. The generator keeps the filter behind the sums.
-    rows = df.selectExpr(*quoted(keep), f"inline(array(struct({', '.join(scores)})))")
-    return rows.where(" AND ".join(is_finite(name) for name in quoted(blocks)))
+    own = {name: moments.select([columns.index(column) for column in block]) for name, block in blocks.items()}
+    return _projected(df, blocks, own, keep)
+
+
+def pooled_group_scores(
+    df: DataFrame, groups: Sequence[FeatureGroup], keep: Sequence[str] = (READOUT_ID,)
+) -> DataFrame:
+    """Like ``pooled_pca_scores`` with a score ``pca_n{size}_{seed}`` per feature group.
+
+    Each group is fitted on the rows that are complete in it and in all earlier groups, in one pass for all.
+    """
+    if not groups:
+        return df.select(*quoted(keep))
+    variables = Variables.of(df, all_members(groups))
+    blocks = {group.score_name("pca"): sorted(group.members) for group in groups}
+    subsets = {
+        name: variables.positions([*members, *all_members(groups[:place])])
+        for place, (name, members) in enumerate(blocks.items())
+    }
+    # One row, whose size is set by the groups.
+    found = pooled_moments(variables.pack(df), subsets).first()
+    own = {
+        name: Moments.from_row(found[name]).select(range(len(members))) if found else Moments.empty(len(members))
+        for name, members in blocks.items()
+    }
+    return _projected(df, blocks, own, keep)
 
 
 def explained_variance(df: DataFrame, groups: Sequence[FeatureGroup]) -> DataFrame:
@@ -98,3 +116,17 @@ def explained_variance(df: DataFrame, groups: Sequence[FeatureGroup]) -> DataFra
         .join(over_vehicles, "seed", "left")
         .fillna(0, ["n_vehicles"])
     )
+
+
+def _projected(
+    df: DataFrame, blocks: Mapping[str, Sequence[str]], moments: Mapping[str, Moments], keep: Sequence[str]
+) -> DataFrame:
+    """The rows that are complete in all blocks, with each block projected on its leading direction."""
+    scores = []
+    for name, block in blocks.items():
+        direction = leading_direction(moments[name].scatter)
+        terms = (f"{number(weight)} * {quote(column)}" for weight, column in zip(direction, block))
+        scores.append(f"{total(terms)} AS {quote(name)}")
+    # A missing value makes its block's score missing. The generator keeps the filter behind the sums.
+    rows = df.selectExpr(*quoted(keep), f"inline(array(struct({', '.join(scores)})))")
+    return rows.where(" AND ".join(is_finite(name) for name in quoted(blocks)))

@@ -16,7 +16,7 @@ from cellfade.operators.grouping import (
     collect_groups,
     group_features,
 )
-from cellfade.operators.pca import vehicle_pca_scores
+from cellfade.operators.pca import pooled_group_scores, vehicle_pca_scores
 from cellfade.operators.pls import pls_models, pls_scores
 from cellfade.operators.shapes import unpack_parameters
 from cellfade.plans.concurrency import side_by_side
@@ -97,16 +97,16 @@ def build_feature_datasets(
     readouts: str,
     field_matrix: str,
     lab_matrix: str,
+    shape_readouts: str,
     field_shape_matrix: str,
     lab_shape_matrix: str,
     output: str,
-    shape_readouts: str | None = None,
     selection: Selection = DEFAULT_SELECTION,
 ) -> DataFrame:
     """Bring both feature tables and their matrices up to date, and list the four tables.
 
     A table is kept if it was finished from the same input files and limits, so a restart builds only
-    what is missing. Without ``shape_readouts``, the readouts themselves must hold the fitted arrays.
+    what is missing. If the readouts hold the fitted arrays too, give them as ``shape_readouts`` as well.
     """
 
     def chain(name: str, compute: Callable[..., DataFrame], *inputs: str) -> list[tuple]:
@@ -120,11 +120,10 @@ def build_feature_datasets(
             (f"{name}_correlation", name, matrix.count(), matrix.columns),
         ]
 
-    shapes = shape_readouts or readouts
     of_histograms, of_shapes = side_by_side(
         spark,
         partial(chain, HISTOGRAM_FEATURES, _histogram_features, readouts, field_matrix, lab_matrix),
-        partial(chain, SHAPE_FEATURES, _shape_features, shapes, field_shape_matrix, lab_shape_matrix),
+        partial(chain, SHAPE_FEATURES, _shape_features, shape_readouts, field_shape_matrix, lab_shape_matrix),
     )
     columns = "dataset string, reads string, n_rows bigint, column_names array<string>"
     return local_table(spark, of_histograms + of_shapes, columns)
@@ -144,6 +143,20 @@ def build_pca_features(
     return Table(spark, output, "pca_features").write(vehicle_pca_scores(field, groups, selection.target))
 
 
+def build_global_pca_features(
+    spark: SparkSession,
+    readouts: str,
+    field_matrix: str,
+    lab_matrix: str,
+    output: str,
+    selection: Selection = DEFAULT_SELECTION,
+) -> DataFrame:
+    """Write ``global_pca_features``: each complete readout's id and the fleet-wide first component of each group."""
+    groups = read_groups(spark, field_matrix, lab_matrix, selection)
+    field = READOUTS.read(spark, readouts, needs=all_members(groups))
+    return Table(spark, output, "global_pca_features").write(pooled_group_scores(field, groups))
+
+
 def build_pls_models(
     spark: SparkSession,
     readouts: str,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellfade.operators.fleet import by_origin
 from cellfade.operators.quality import repeated_ids, with_faults
+from cellfade.operators.resets import repair_counters
 from cellfade.operators.variables import missing_as_null
 from cellfade.plans.concurrency import side_by_side
 from cellfade.schema import BIN_COLUMNS, ORIGIN, TARGET
@@ -28,10 +29,19 @@ def validate_readouts(
 ) -> tuple[DataFrame, DataFrame]:
     """Write sound rows to ``valid_readouts`` and the others, with ``reasons``, to ``quarantined_readouts``."""
     field = READOUTS.read(spark, readouts, needs=[target, *BIN_COLUMNS])
-    checked = with_faults(field, materialize(repeated_ids(field)), target)
+    checked = materialize(with_faults(field, repeated_ids(field), target))
     valid, quarantined = side_by_side(
         spark,
         partial(Table(spark, output, "valid_readouts").write, checked.where("size(reasons) = 0").drop("reasons")),
         partial(Table(spark, output, "quarantined_readouts").write, checked.where("size(reasons) > 0")),
     )
     return valid, quarantined
+
+
+def repair_counter_resets(spark: SparkSession, readouts: str, output: str) -> DataFrame:
+    """Write ``repaired_readouts``, in which counters that were cleared in mid-life count on from where they were.
+
+    All other columns are kept and ``n_resets`` is added, so every job can read the table as readouts.
+    """
+    field = READOUTS.read(spark, readouts, needs=["readout_time", *BIN_COLUMNS])
+    return Table(spark, output, "repaired_readouts").write(repair_counters(field))

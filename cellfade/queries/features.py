@@ -39,8 +39,9 @@ def shape_features_correlation_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def feature_datasets_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feature tables and their matrices from one resumable run, listed with their sizes and columns."""
-    inputs = (READOUTS.path_in(data_dir), *matrices(data_dir), *shape_matrices(data_dir))
-    return features.build_feature_datasets(spark, *inputs, new_folder(spark), SHAPE_READOUTS.path_in(data_dir))
+    of_histograms = (READOUTS.path_in(data_dir), *matrices(data_dir))
+    of_shapes = (SHAPE_READOUTS.path_in(data_dir), *shape_matrices(data_dir))
+    return features.build_feature_datasets(spark, *of_histograms, *of_shapes, new_folder(spark))
 
 
 def lab_field_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +85,12 @@ def pca_global_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return pca.pooled_pca_scores(READOUTS.load(spark, data_dir), blocks)
 
 
+def pca_global_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete readout's first principal component for every feature group, fitted on the fleet."""
+    inputs = (READOUTS.path_in(data_dir), *matrices(data_dir))
+    return long_scores(features.build_global_pca_features(spark, *inputs, new_folder(spark)))
+
+
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each group's variance one component keeps, over the fleet and per vehicle."""
     return pca.explained_variance(READOUTS.load(spark, data_dir), supplied_groups(spark, data_dir))

@@ -32,6 +32,13 @@ def readout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def counter_reset_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every readout's bins with the counts restored that its vehicle's cleared counters had lost."""
+    repaired = intake.repair_counter_resets(spark, READOUTS.path_in(data_dir), new_folder(spark))
+    listed = pack(repaired, BIN_COLUMNS, [READOUT_ID, VEHICLE, "readout_time", "n_resets"])
+    return listed.withColumnRenamed("values", "bin_values")
+
+
 def readout_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readouts after new readouts, corrections and withdrawals were merged in."""
     feeds = [READOUT_UPDATES.path_in(data_dir)]

@@ -145,3 +145,16 @@ def test_collinearity_before_and_after_compression(spark, folder):
     before = plain.vehicle_matrices(raw, [TARGET, *plain.supplied_groups(folder)], "spearman")
     (r_scores, counts), (r_raw, _) = plain.mean_and_count(after + 0 * before), plain.mean_and_count(before + 0 * after)
     assert_rows(features.masked_score_correlation(spark, str(folder)), plain.cells(variables, r_scores, r_raw, counts))
+
+
+def test_global_components_of_the_feature_groups(spark, folder):
+    rows, directions = folder.table("readouts"), {}
+    for seed, members in plain.supplied_groups(folder).items():
+        rows, members = rows.dropna(subset=members), sorted(members)
+        directions[f"pca_n{len(members)}_{seed}"] = members, plain.principal_direction(rows[members].to_numpy())
+    expected = [
+        (readout_id, name, score)
+        for name, (members, direction) in directions.items()
+        for readout_id, score in zip(rows[READOUT_ID], rows[members] @ direction)
+    ]
+    assert_rows(features.pca_global_features_job(spark, str(folder)), expected, tolerance=1e-6)

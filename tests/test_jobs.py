@@ -1,5 +1,7 @@
 """What whole jobs write, and how they behave when they are rerun, stopped or given other inputs."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,6 +9,7 @@ import pytest
 
 from cellfade import InputError, Selection
 from cellfade.operators.changes import change_listing
+from cellfade.operators.scores import long_scores
 from cellfade.plans import end_to_end, features, fits, intake, matrices, models, refresh
 from cellfade.schema import READOUT_ID, SHAPE_PARAMETERS, TARGET, VEHICLE
 from cellfade.sources.tables import Table
@@ -15,6 +18,7 @@ from tests.support.compare import assert_rows, frame_of, rows_of
 from tests.support.sessions import stopped_before_commit
 
 HISTOGRAM_INPUTS = ("readouts", "field_corr", "lab_corr")
+SHAPE_INPUTS = ("shape_readouts", "field_corr_pvfit", "lab_corr_pvfit")
 
 
 def paths(folder, *names):
@@ -79,10 +83,10 @@ def test_a_matrix_without_the_target_stops_the_job_before_it_writes(spark, tiny,
 def test_the_four_tables_resume_and_follow_their_own_inputs(spark, tiny, output, tmp_path):
     readouts = tmp_path / "readouts.parquet"
     pq.write_table(tiny.arrow("readouts"), readouts)
-    inputs = [str(readouts), *paths(tiny, "field_corr", "lab_corr", "field_corr_pvfit", "lab_corr_pvfit")]
+    inputs = [str(readouts), *paths(tiny, "field_corr", "lab_corr", *SHAPE_INPUTS)]
 
     def build(**limits):
-        features.build_feature_datasets(spark, *inputs, str(output), tiny.path("shape_readouts"), Selection(**limits))
+        features.build_feature_datasets(spark, *inputs, str(output), Selection(**limits))
         return [count for _, count in sorted(commits(output).items())]
 
     with stopped_before_commit("histogram_features_correlation/v000001"):
@@ -108,13 +112,20 @@ def test_new_limits_reuse_the_matrices_of_an_earlier_run(spark, tiny, output):
 
 
 def test_a_stopped_backfill_fits_only_the_open_months(spark, tiny, output, tmp_path):
-    lab = tiny.path("lab_readouts")
-    with stopped_before_commit("v000002"):
-        fits.backfill_fits(spark, lab, str(output), rows_per_commit=25)
-    finished = Table(spark, str(output), "monthly_fits").note("months")
-    resumed = fits.backfill_fits(spark, lab, str(output), rows_per_commit=25)
-    later = {folder.name.partition("=")[2] for folder in output.glob("monthly_fits/v000003/readout_month=*")}
-    assert finished and later and later.isdisjoint(finished)
+    lab = str(tmp_path / "lab.parquet")
+    pq.write_table(tiny.arrow("lab_readouts")[:16], lab)
+
+    def months_in(folders):
+        return [path.name[-7:] for name in folders for path in output.glob(f"monthly_fits/{name}/readout_month=*")]
+
+    with stopped_before_commit("monthly_fits/v000004"):
+        fits.backfill_fits(spark, lab, str(output))
+    stopped = Table(spark, str(output), "monthly_fits").latest()
+    assert len(stopped.folders) == 3 and months_in(stopped.folders) == stopped.notes["months"]
+    resumed = fits.backfill_fits(spark, lab, str(output))
+    ended = Table(spark, str(output), "monthly_fits").latest()
+    assert ended.folders[:3] == stopped.folders and months_in(ended.folders) == sorted(set(ended.notes["months"]))
+    assert commits(output) == {"monthly_readouts": 1, "monthly_fits": len(ended.folders)}
     assert_rows(resumed.drop("peak_bins"), fits.backfill_fits(spark, lab, str(tmp_path / "unbroken")).drop("peak_bins"))
 
 
@@ -174,6 +185,52 @@ def test_scores_refreshed_feed_by_feed_equal_a_fresh_computation(spark, tiny_dam
     assert commits(output)["histogram_features"] == 3
 
 
+def test_a_run_with_only_the_new_feed_keeps_the_earlier_one_without_reading_it(spark, tiny_damaged, feeds, output):
+    readouts, *matrix_paths = paths(tiny_damaged, *HISTOGRAM_INPUTS)
+    for feed in feeds:
+        merged = refresh.upsert_readouts(spark, readouts, [feed], str(output))
+        scores = refresh.refresh_scores(spark, readouts, *matrix_paths, [feed], str(output))
+        means = refresh.refresh_correlations(spark, readouts, [feed], str(output))
+        Path(feed).write_text("made unreadable by the test")
+    current = plain.upserted(tiny_damaged.table("readouts"), tiny_damaged.table("readout_updates"))
+    assert_rows(change_listing(merged), plain.upsert_listing(tiny_damaged))
+    assert_rows(scores.drop("refreshed"), plain.feature_table(current, plain.supplied_groups(tiny_damaged)))
+    expected = [(name, r.mean(), r.count()) for name, r in plain.with_health(current).items()]
+    assert_rows(means.select("variable", "r_after", "n_after"), expected)
+
+
+def test_a_refresh_that_was_stopped_is_made_up_with_the_next_feed(spark, tiny_damaged, feeds, output):
+    inputs = paths(tiny_damaged, *HISTOGRAM_INPUTS)
+    with stopped_before_commit("histogram_features/v000002"):
+        refresh.refresh_scores(spark, *inputs, feeds[1:], str(output))
+    current = plain.upserted(tiny_damaged.table("readouts"), tiny_damaged.table("readout_updates"))
+    expected = plain.feature_table(current, plain.supplied_groups(tiny_damaged))
+    assert_rows(refresh.refresh_scores(spark, *inputs, feeds[:1], str(output)).drop("refreshed"), expected)
+
+
+def test_merged_feeds_are_dropped_only_on_request(spark, tiny, tiny_damaged, feeds, output):
+    refresh.upsert_readouts(spark, tiny_damaged.path("readouts"), feeds, str(output))
+    other = (tiny.path("readouts"), [tiny.path("readout_updates")], str(output))
+    with pytest.raises(InputError, match="rebuild"):
+        refresh.upsert_readouts(spark, *other)
+    assert_rows(change_listing(refresh.upsert_readouts(spark, *other, rebuild=True)), plain.upsert_listing(tiny))
+
+
+def test_repaired_readouts_keep_their_other_columns_and_feed_the_other_jobs(spark, tiny, output):
+    repaired = frame_of(intake.repair_counter_resets(spark, tiny.path("readouts"), str(output)))
+    assert list(repaired) == [*tiny.table("readouts"), "n_resets"]
+    table = str(output / "repaired_readouts")
+    assert_rows(matrices.build_field_matrix(spark, table, str(output)).cells, plain.fleet_cells(repaired))
+    scores = features.build_histogram_features(spark, table, *paths(tiny, "field_corr", "lab_corr"), str(output))
+    assert_rows(scores, plain.feature_table(repaired, plain.supplied_groups(tiny)))
+
+
+def test_global_components_of_no_groups_are_no_columns(spark, tiny, output):
+    inputs = paths(tiny, *HISTOGRAM_INPUTS)
+    table = features.build_global_pca_features(spark, *inputs, str(output), Selection(corr_lim=1))
+    assert table.columns == [READOUT_ID] and long_scores(table).count() == 0
+
+
 def test_refreshing_correlations_twice_changes_nothing(spark, tiny, output):
     inputs = (tiny.path("readouts"), [tiny.path("readout_updates")], str(output))
     first, before = rows_of(refresh.refresh_correlations(spark, *inputs)), commits(output)

@@ -2,10 +2,11 @@
 
 import itertools
 
+import numpy as np
 import pandas as pd
 
 from cellfade.queries import readouts as queries
-from cellfade.schema import READOUT_ID, TARGET, VEHICLE
+from cellfade.schema import BLOCKS, READOUT_ID, TARGET, VEHICLE
 from tests.support import plain
 from tests.support.compare import assert_rows, frame_of
 from tests.support.plain import BINS, HEALTH_AND_BINS
@@ -73,3 +74,19 @@ def test_usual_ranges(spark, folder):
         assert abs(row.n_vehicles - users) <= max(2, 0.05 * users)
         for column, share in (("p05", 0.05), ("p50", 0.5), ("p95", 0.95)):
             assert plain.is_quantile(row[column], values, share, slack=0.005)
+
+
+def test_cleared_counters_count_on(spark, folder):
+    readouts = folder.table("readouts")
+    bins = readouts[BINS].where(readouts[BINS] >= 0)
+    repaired, n_resets = bins.copy(), np.zeros(len(readouts), dtype=int)
+    for columns in map(list, BLOCKS.values()):
+        snapshots = bins[columns].dropna().groupby([readouts[VEHICLE], readouts.readout_time]).max()
+        before = snapshots.groupby(level=0).shift()
+        for (van, time), lost in before[(snapshots < before).any(axis=1)].iterrows():
+            later = (readouts[VEHICLE] == van) & (readouts.readout_time >= time)
+            repaired.loc[later, columns] += lost
+            n_resets[later] += 1
+    expected = zip(readouts[READOUT_ID], readouts[VEHICLE], readouts.readout_time, n_resets, repaired.to_numpy())
+    assert n_resets.any()
+    assert_rows(queries.counter_reset_repair_job(spark, str(folder)), expected)

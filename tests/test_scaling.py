@@ -2,17 +2,26 @@
 
 import re
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cellfade import FeatureGroup, mean_correlation, pls_scores
+from cellfade.operators.correlation.large_groups.ranking import describe_ranked_blocks
 from cellfade.operators.histograms import histogram_rows, peak_rows, start_errors
 from cellfade.operators.peak_fit import arranged_for_fitting
 from cellfade.operators.skew import GROUP_ROWS_SETTING, HeavyKeys, lookup_join, spread
+from cellfade.plans import intake, matrices
+from cellfade.queries.selection import feature_groups_by_pack_type
 from cellfade.schema import READOUT_ID, SOC_TIME, TARGET, VEHICLE
 from cellfade.sources.inputs import READOUTS
+from cellfade.streaming import feed, readouts
 from tests.support.compare import assert_rows
-from tests.support.sessions import settings
+from tests.support.rows import to_spark
+from tests.support.sessions import settings, shuffled_bytes
 
 N_ROWS = 30_000
 
@@ -41,6 +50,18 @@ def skewed(spark):
         yield rows.selectExpr(f"string(id) AS {READOUT_ID}", "nullif(string(id % 1000), '0') AS van", *counters)
 
 
+@pytest.fixture
+def shuffled(spark):
+    """Measures shuffles without the automatic broadcasts that only small tables get."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield lambda work: shuffled_bytes(spark, work)
+
+
+@pytest.fixture
+def one_wide_shuffle(spark, large, shuffled):
+    return shuffled(READOUTS.load(spark, str(large)).repartition(VEHICLE).write.format("noop").mode("append").save)
+
+
 def operators(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) \w*{name}", plan, re.MULTILINE))
 
@@ -90,3 +111,62 @@ def test_a_lookup_splits_the_hot_key_and_loses_no_row(skewed):
     joined = lookup_join(skewed, lookup, [VEHICLE], "inner")
     assert largest_task_share(joined) < 0.2
     assert_rows(joined.selectExpr("count(*)", "count_if(label = coalesce(van, 'none'))"), [(N_ROWS, N_ROWS)])
+
+
+def test_a_patchy_heavy_vehicle_does_not_multiply_the_shuffle_of_another(spark, shuffled):
+    random, names = np.random.default_rng(0), [f"x{k}" for k in range(30)]
+    car = pd.DataFrame(random.random((6000, 30)), columns=names).assign(van="endurance")
+    patchy = car[names][:600].mask(random.random((600, 30)) < 0.03).assign(van=None)
+
+    def cost(*vehicles):
+        rows = to_spark(spark, pd.concat([car[:1].assign(van="small"), *vehicles]))
+        return shuffled(lambda: mean_correlation(rows, names, "spearman").cells.collect())
+
+    with settings(spark, {GROUP_ROWS_SETTING: 500}):
+        assert cost(car, patchy) < 1.1 * (cost(car) + cost(patchy))
+
+
+@pytest.mark.parametrize("n_rows", [2_000, 20_000])
+def test_blocks_of_a_ranked_group_do_not_grow_with_it_though_a_third_are_copies(spark, n_rows):
+    values = "array(double(IF(id % 3 = 0, 0, id))) AS values"
+    rows = spark.range(n_rows).selectExpr(values, f"{n_rows}L AS group_rows", "array(0) AS alike")
+    with settings(spark, {GROUP_ROWS_SETTING: 500}):
+        sizes = describe_ranked_blocks(rows, [], "1", lambda block: [{"n": [block.values.size]}], "n bigint")
+        assert_rows(sizes.selectExpr("sum(n)", "max(n) < 250"), [(n_rows, True)])
+
+
+def test_validation_moves_the_wide_rows_once(spark, large, tmp_path, shuffled, one_wide_shuffle):
+    moved = shuffled(lambda: intake.validate_readouts(spark, large.path("readouts"), str(tmp_path)))
+    assert moved < 1.5 * one_wide_shuffle
+
+
+def test_groups_per_battery_type_move_the_wide_rows_once(spark, large, shuffled, one_wide_shuffle):
+    assert shuffled(lambda: feature_groups_by_pack_type(spark, str(large)).collect()) < 1.7 * one_wide_shuffle
+
+
+def test_a_sample_is_drawn_before_any_wide_shuffle(spark, large, tmp_path, shuffled, one_wide_shuffle):
+    moved = shuffled(lambda: matrices.estimate_field_matrix(spark, large.path("readouts"), str(tmp_path), at_least=1))
+    assert moved < 0.4 * one_wide_shuffle
+
+
+@pytest.mark.parametrize("follows_changes", [False, True])
+def test_a_small_batch_shuffles_as_little_against_a_larger_table(spark, large, tmp_path, shuffled, follows_changes):
+    rows = large.arrow("readouts")
+    changes = rows.append_column("update_id", [np.arange(len(rows))])
+    changes = changes.append_column("change_type", pa.repeat("upsert", len(rows)))
+
+    def cost(n_stored):
+        arrivals, output = tmp_path / f"arrivals_{n_stored}", str(tmp_path / f"output_{n_stored}")
+        arrivals.mkdir()
+
+        def deliver(start, end):
+            pq.write_table(changes[start:end], arrivals / f"{end}.parquet")
+            if follows_changes:
+                return feed.follow_changes(spark, large.path("lab_readouts"), str(arrivals), output)
+            return readouts.take_in_readouts(spark, str(arrivals), output)
+
+        deliver(0, n_stored)
+        deliver(5, 15)
+        return shuffled(lambda: deliver(10, 20))
+
+    assert cost(12_000) < 1.2 * cost(1_200) < 200_000

@@ -15,6 +15,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Tags by their part in HTML: running text, containers, and elements without an end tag.
@@ -28,9 +29,10 @@ _OUTER_TAGS = frozenset(["html", "head", "body"])
 _ASIDE_BLOCK_TAGS = frozenset("nav aside footer form fieldset dialog menu".split())
 _ASIDE_TAGS = _ASIDE_BLOCK_TAGS | frozenset("button select label svg canvas audio video object".split())
 _ASIDE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog footer login masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo promotion recommended related replies reply share sidebar signup
+    social sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
 # A class that starts so describes the layout around an element, as in "has-sidebar".
 _LAYOUT_WORDS = frozenset(["has", "with", "no", "without", "tag", "category"])
@@ -76,7 +78,7 @@ class Page:
         self._end_block()
 
     def _add_text(self, raw: str) -> None:
-        self._pieces.append(unescape(raw))
+        self._pieces.append(unescape(_ENDLESS_NUMBER.sub("\ufffd", raw)) if "&" in raw else raw)
         if self._in_link:
             self.elements[self._open[-1]].link_chars += len(self._pieces[-1].strip())
 

@@ -27,7 +27,10 @@ from cellfade.sources.workspace import materialize
 _ATTENUATION = 0.9
 
 # A child with this share of an element's important text is the better candidate for the article.
-_DOMINANT_SHARE = 2 / 3
+_DOMINANT_SHARE = 0.6
+
+# A headline belongs to the nearest container with this share of the page's longest run of prose besides it.
+_BODY_SHARE = 0.25
 
 # The number of styles, the presentation importance and the content importance of a node that only one page has.
 _UNIQUE = (1, 1.0, 1.0)
@@ -35,6 +38,8 @@ _UNIQUE = (1, 1.0, 1.0)
 # An element with such a child is the article or part of it. Rows and cells may be mere layout.
 _PROSE_TAGS = TEXT_TAGS - {"tr", "td"} | {"ul", "ol", "dl"}
 
+_ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
+
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _OBSERVATIONS = "array<struct<node: bigint, is_content: boolean, variant: bigint>>"
 
@@ -157,16 +162,21 @@ def _main_text(page: Page, host: str, tree: Importances, threshold: float) -> st
 def _asides(elements: list[Element]) -> list[bool]:
     """Which elements lie in a part that the markup sets apart. A wrapper around the page's body is no such part."""
     chars = [sum(map(len, element.texts)) for element in elements]
-    has_headline = [element.tag in ("h1", "main") for element in elements]
+    headlines = [element.tag in ("h1", "main") for element in elements]
     for number in range(len(elements) - 1, 0, -1):
         chars[elements[number].parent] += chars[number]
-        has_headline[elements[number].parent] |= has_headline[number]
+        headlines[elements[number].parent] += headlines[number]
     aside, in_article = [False], [False]
     for number, element in enumerate(elements[1:], start=1):
-        in_article.append(in_article[element.parent] or element.tag in ("article", "main"))
-        is_banner = element.tag == "header" and not in_article[number]
-        is_wrapper = has_headline[number] and 2 * chars[number] > chars[0]
-        aside.append(aside[element.parent] or is_banner or (element.is_aside and not is_wrapper))
+        words = element.label.split()
+        in_article.append(in_article[element.parent] or element.tag == "main" or not _ARTICLE_WORDS.isdisjoint(words))
+        is_banner = "header" in words and not in_article[number]
+        if headlines[number]:
+            is_wrapper = element.tag in ("article", "main") or (not is_banner and chars[number] > 0.5 * chars[0])
+        else:
+            is_layout = element.tag == "div" and len(element.children) > 1
+            is_wrapper = is_layout and not headlines[0] and chars[number] > 0.9 * chars[0]
+        aside.append(aside[element.parent] or ((element.is_aside or is_banner) and not is_wrapper))
     return aside
 
 
@@ -192,21 +202,44 @@ def _weigh(elements: list[Element], aside: list[bool], importances: list[tuple])
 
 
 def _find_article(elements: list[Element], weights: list, chars: list, important: list[bool]) -> int:
-    """The innermost container that holds most of the page's important text, together with its headline."""
-    titled = set()
-    for number in range(len(elements) - 1, 0, -1):
-        if chars[number] and (elements[number].tag == "h1" or number in titled):
-            titled.add(elements[number].parent)
-    marked = [number for number in titled if elements[number].tag == "article"]
-    marked = marked or [number for number, element in enumerate(elements) if element.tag == "main" and chars[number]]
-    current = max(sorted(marked), key=weights.__getitem__, default=0)
+    """The innermost container that holds most of the important text at the page's headline."""
+    current = _around_headline(elements, weights, chars, important)
     while elements[current].tag != "article":
         children = [child for child in elements[current].children if important[child] and chars[child]]
         best = max(children, key=weights.__getitem__, default=None)
         if best is None or weights[best] < _DOMINANT_SHARE * weights[current] or not elements[best].children:
             break
         has_prose = any(elements[child].tag in _PROSE_TAGS for child in children)
-        if elements[best].tag != "article" and has_prose:
+        has_title = any(_holds_headline(elements, child) for child in children if child < best)
+        if elements[best].tag != "article" and (has_prose or has_title):
             break
         current = best
     return current
+
+
+def _around_headline(elements: list[Element], weights: list, chars: list, important: list[bool]) -> int:
+    """The heaviest container in which a headline meets its text; else what the markup calls main, or the body."""
+
+    def prose(number: int) -> float:
+        wrappers = (k for k in elements[number].children if elements[k].children and elements[k].tag not in _PROSE_TAGS)
+        return weights[number] - sum(weights[child] for child in wrappers)
+
+    needed = _BODY_SHARE * max(map(prose, range(len(elements))))
+    in_headlines = [weight * (element.tag == "h1") for element, weight in zip(elements, weights)]
+    for number in range(len(elements) - 1, 0, -1):
+        in_headlines[elements[number].parent] += in_headlines[number]
+    homes, found = [0], set()
+    for number, element in enumerate(elements[1:], start=1):
+        home = homes[element.parent]
+        is_marked = elements[home].tag == "article"
+        if element.tag == "h1" and chars[number] and (is_marked or important[number]):
+            found.add(home)
+        has_text = element.tag == "article" or weights[number] - in_headlines[number] >= needed
+        homes.append(number if has_text and not is_marked else home)
+    for tag in ("main", "article"):
+        found = found or {k for k, element in enumerate(elements) if element.tag == tag and weights[k] >= needed > 0}
+    return max(sorted(found), key=weights.__getitem__, default=0)
+
+
+def _holds_headline(elements: list[Element], number: int) -> bool:
+    return any(elements[child].tag == "h1" for child in elements[number].children)

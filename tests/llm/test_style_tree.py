@@ -47,6 +47,8 @@ SINGLE_PAGES = [
     ),
     (f"<form><div id=menu>Home</div><div><h1>Title</h1><p>{prose(1, 50)}</p></div></form>", f"Title {prose(1, 50)}"),
     ("<div>" * 20_000 + "deep" + "</span>" * 20_000 + "<a " + "b='c " * 20_000, "deep"),
+    ("<div><h1>x" * 20_000, " ".join("x" * 20_000)),
+    (f"&#{'9' * 5000};", "\ufffd"),
     (f"<article><p>{prose(2, 100_000)}", prose(2, 100_000)),
 ]
 
@@ -74,6 +76,16 @@ def test_the_tree_alone_removes_what_a_host_repeats(spark, broadcast_bytes):
         assert pages.count() == len(rows) and corpus.keeps_clashing_columns(pages)
 
 
+def test_unlabelled_comments_that_differ_on_every_page_are_left_out(spark):
+    rows = []
+    for k in range(6):
+        remarks = "".join(f"<div><div>{prose(k + n, 2)}</div><p>{prose(-k - n, 70)}</p></div>" for n in range(k))
+        article = f"<div><h1>{prose(k, 5)}</h1></div><div><p>{prose(k + 20, 40)}</p><p>{prose(k + 40, 3)}</p></div>"
+        source = f"<div class=site-header>{prose(k, 9)}</div><div>{article}</div><div>{remarks}</div><p>{prose(k, 8)}"
+        rows.append(("//example.org", source, f"{prose(k, 5)} {prose(k + 20, 40)} {prose(k + 40, 3)}"))
+    assert_expected(extract_main_text(table(spark, rows, PAGES)))
+
+
 def test_a_host_learns_nothing_from_another(spark):
     rows = [(f"https://host{k}.example.org/", *unlabelled_page(k)[1:]) for k in range(5)]
     assert all(prose(-1, 150) in row.text for row in extract_main_text(table(spark, rows, PAGES)).collect())

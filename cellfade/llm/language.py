@@ -21,6 +21,7 @@ MAX_LANGUAGES = 1000
 # An n-gram of up to three code points is one number, with 21 bits for each.
 _BITS = 21
 _BLANK = ord(" ")
+_CHARACTERS_AT_ONCE = 1 << 18
 _PREDICTION = "lang_pred string, score double"
 
 
@@ -93,27 +94,36 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            grams, counts = np.concatenate([_grams(_characters(texts[rows])[0]) for rows in slices(texts)], axis=1)
-            distinct, numbers = np.unique(grams, return_inverse=True)
-            totals = np.bincount(numbers, counts).astype(np.int64)
-            yield pa.record_batch({"lang": pa.repeat(lang, len(distinct)), "gram": distinct, "n": totals})
+            grams, counts = _summed([_grams(_characters(texts[rows])[0]) for rows in slices(texts)])
+            yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
 
 def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The lower-cased code points of padded texts, with a blank for all but letters and marks, and their bounds."""
-    padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.int64)
+    padded = [f" {text}  " for text in pc.utf8_lower(texts).to_pylist()]
+    codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<i4")
     present = np.flatnonzero(np.bincount(codes))
     in_words = pc.match_substring_regex(pa.array(map(chr, present)), r"[\pL\pM]").to_numpy(zero_copy_only=False)
-    table = np.full(present[-1] + 1, _BLANK)
+    table = np.full(present[-1] + 1, _BLANK, np.int32)
     table[present[in_words]] = present[in_words]
     return table[codes], bounds_of([len(text) for text in padded])
 
 
 def _grams(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in ascending order, and their counts."""
-    in_word = characters != _BLANK
-    pairs = characters[:-1] << _BITS | characters[1:]
-    triples = pairs[:-1] << _BITS | characters[2:]
-    every = np.concatenate([characters[in_word], pairs[in_word[:-1] | in_word[1:]], triples[in_word[1:-1]]])
-    return np.unique(every, return_counts=True)
+    parts = []
+    for start in range(0, len(characters) - 2, _CHARACTERS_AT_ONCE):
+        piece = characters[start : start + _CHARACTERS_AT_ONCE + 2].astype(np.int64)
+        before, middle, after = piece[:-2], piece[1:-1], piece[2:]
+        in_word, pairs = middle != _BLANK, before << _BITS | middle
+        every = middle[in_word], pairs[in_word | (before != _BLANK)], (pairs << _BITS | after)[in_word]
+        parts.append(np.unique(np.concatenate(every), return_counts=True))
+    return _summed(parts)
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    if len(parts) == 1:
+        return parts[0]
+    grams, counts = np.concatenate(parts, axis=1)
+    distinct, numbers = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(numbers, counts).astype(np.int64)

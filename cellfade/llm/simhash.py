@@ -19,6 +19,7 @@ from cellfade.operators.batches import run_bounds, uncut
 from cellfade.sources.workspace import materialize
 
 _SEED = 42
+_HASHES_AT_ONCE = 1 << 14
 
 
 def simhash(text: Column, shingle: int = 3) -> Column:
@@ -97,9 +98,11 @@ def _fingerprints(texts: pa.Array, shingle: int) -> pa.Array:
     n_shingles = np.where(words.counts > 0, words.counts - sizes + 1, 0)
     shingles = words.phrases(ranges(words.bounds[:-1], n_shingles), np.repeat(sizes, n_shingles))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8", n_shingles.sum())
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    bounds = bounds_of(n_shingles)
-    votes = np.array([bits[start:end].sum(axis=0, dtype=np.int32) for start, end in zip(bounds, bounds[1:])])
+    votes, bounds = np.zeros((len(texts), 64), np.int64), bounds_of(n_shingles).tolist()
+    for row, (start, end) in enumerate(zip(bounds, bounds[1:])):
+        for first in range(start, end, _HASHES_AT_ONCE):
+            bits = np.unpackbits(hashes[first : min(first + _HASHES_AT_ONCE, end)].view(np.uint8))
+            votes[row] += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return pa.array(np.packbits(votes > n_shingles[:, None] // 2).view("<i8"))
 
 

@@ -133,7 +133,7 @@ class Words:
         content, kept = np.frombuffer(self.data, np.uint8).copy(), self.inside.copy()
         content[self.ends], kept[self.ends] = ord(" "), True
         joined, at = content[kept].tobytes(), bounds_of(self.ends - self.starts + 1)
-        return (joined[start:end] for start, end in zip(at[firsts].tolist(), (at[firsts + sizes] - 1).tolist()))
+        return (joined[start:end] for start, end in zip(at[firsts].data, (at[firsts + sizes] - 1).data))
 
     def covered_runs(self, firsts: np.ndarray, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """Merge windows that overlap or touch inside a text. Gives each run's first word and the word after it."""

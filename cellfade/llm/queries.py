@@ -4,7 +4,7 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 (item_id, text) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellfade.llm.decontamination import find_contamination
@@ -15,6 +15,7 @@ from cellfade.llm.simhash import near_duplicate_groups
 from cellfade.llm.style_tree import extract_main_text
 from cellfade.llm.substrings import remove_repeats
 from cellfade.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from cellfade.operators.ordering import with_positions
 from cellfade.sources.files import join
 from cellfade.sources.workspace import materialize
 
@@ -87,9 +88,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_mix(sized: DataFrame) -> DataFrame:
     """Mix documents that have a ``size``. In order of their names, the sources take ``SOURCE_WEIGHTS`` in turn."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit(list(SOURCE_WEIGHTS))[place % len(SOURCE_WEIGHTS)]
-    sources = materialize(source_sizes(sized).withColumn("weight", weight))
+    ordered = source_sizes(sized).orderBy(F.asc_nulls_last("source"))
+    ordered = materialize(ordered.withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
+    weight = F.lit(list(SOURCE_WEIGHTS))[(F.col("position") - 1) % len(SOURCE_WEIGHTS)]
+    sources = materialize(with_positions(ordered, [], "part", ["row"]).withColumn("weight", weight))
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     return mix_sources(sized, share_budget(sources, MIX_SHARE * total, MAX_EPOCHS))
 

@@ -75,7 +75,8 @@ def format_conversations(
     multiple of ``turns_per_part``, and after that many turns in between. Sorting by ``part`` restores the sequence.
 
     Turns follow ``order`` with nulls last, and ties follow role and text. Repeated rows are repeated turns. A null role
-    or text is empty, a null id is one conversation, and other columns are ignored.
+    or text is empty, a null id is one conversation, and other columns are ignored. Texts are never shortened, and no
+    rows give no rows.
     """
     keys = [f"order_{place}" for place in range(len(order))]
     rows = turns.select(

@@ -95,7 +95,8 @@ def canonical_turns(records: DataFrame, *, record: str = "record", layouts: Sequ
     ``record`` is JSON text or a struct. The first layout whose paths it has applies, and further fields and their order
     make no difference. A null role or text is empty, and a text given as a list of parts is their concatenation. If no
     layout applies, ``layout`` and ``turns`` are null, and counting such rows by fingerprint shows which layouts are
-    missing. Null, and anything but a JSON object, has no fingerprint either. Each row is treated by itself.
+    missing. Null, and anything but a JSON object, has no fingerprint either. Each row is treated by itself. No rows
+    give no rows. Other columns are kept, unless they have the name of an added one.
     """
     result_type = to_arrow_type(StructType.fromDDL(_RESULT))
 

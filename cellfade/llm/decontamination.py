@@ -50,7 +50,8 @@ def find_contamination(
     Adds ``n_words``, ``n_hit`` (the marked words), ``item_ids`` (sorted as strings) and ``spans``. A span is a longest
     marked run, as code points ``start`` to ``end`` of the original text and as word numbers; both count from 0 and
     exclude the end. A null text has no words, on either side. An item with a null id marks words but is not listed,
-    repeated items count once, and without items nothing is marked.
+    repeated items count once, and without items nothing is marked. Texts of any length are scanned whole. No rows give
+    no rows. Other columns are kept, unless they have the name of an added one.
 
     The documents are scanned once and not shuffled. A benchmark of more than ``automaton_words`` words is dealt over
     several automata of about that size, with one scan each and the same result.

@@ -24,7 +24,8 @@ def fingerprint_documents(
     """Add the ``sketch`` of each whole text and ``n_shingles``, its estimated number of distinct shingles.
 
     Null and empty texts have the empty sketch and no shingles. Each row is treated by itself, without a shuffle, so
-    equal texts and repeated rows get equal results.
+    equal texts and repeated rows get equal results. No rows give no rows. Other columns are kept, unless they have the
+    name of an added one.
     """
 
     def summary(own: Column) -> Column:

@@ -69,7 +69,8 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, *, text: str
 
     The score is 1 minus the distance as a share of the greatest possible. Of equally near languages the first by name
     wins. A text that is null or has no letter is ``und`` with score 0, and so is every text if no language was learned.
-    Each row is treated by itself, without a shuffle.
+    Each row is treated by itself, without a shuffle. No rows give no rows. Other columns are kept, unless they have the
+    name of an added one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     predict = text_function(lambda texts: _predict(texts, shared.value, size), _PREDICTION)

@@ -37,7 +37,8 @@ def scan_licenses(
     first by name is better.
 
     A text without a match, be it null or empty, has no ``licenses``, a null ``license`` and a ``dice`` of 0. Each row
-    is treated by itself, without a shuffle.
+    is treated by itself, without a shuffle. No rows give no rows. Other columns are kept, unless they have the name of
+    an added one.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

@@ -61,7 +61,8 @@ def mix_sources(
     the ids and ``seed``, but not on order or partitioning.
 
     Null is a source like any other, and a null or negative size counts as 0. A source without tokens or without a
-    target is not taken. Rows of a source with the same id, null included, are taken together, as one document.
+    target is not taken. Rows of a source with the same id, null included, are taken together, as one document. No rows
+    give no rows. Other columns are kept, unless they have the name of an added one.
     """
     position = F.shiftrightunsigned(F.xxhash64(F.lit(seed), named(doc_id)), 64 - _HASH_BITS)
     rows = materialize(docs.select(named(source).alias("source"), position.alias("hash"), _tokens(size).alias("size")))

@@ -79,7 +79,7 @@ def extract_main_text(pages: DataFrame, *, url: str = "url", html: str = "html",
 
     Null or empty html gives an empty text, and broken markup is read as far as it goes. A page without a host in its
     url is judged by itself, and repeated rows get equal texts. The pages are read twice. They are shuffled only if the
-    tree is too large to broadcast.
+    tree is too large to broadcast. No rows give no rows. Other columns are kept, unless one is named ``text``.
     """
     tree = materialize(site_style_tree(pages, url=url, html=html).drop("n_pages"))
     source, host = _inputs(html, url)

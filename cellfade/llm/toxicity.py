@@ -88,7 +88,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text",
     """Add ``score``, from 0 to 1 for the whole text, and ``predicted``: 1 if it reaches ``threshold``, else 0.
 
     Only the text matters. Null and empty texts get the score of a text without known terms. Each row is treated by
-    itself, without a shuffle.
+    itself, without a shuffle. No rows give no rows. Other columns are kept, unless they have the name of an added one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = text_function(lambda texts: shared.value.scores(texts), "double")(_valid(text))

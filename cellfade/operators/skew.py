@@ -9,17 +9,17 @@ from pyspark.sql.types import MapType
 
 from cellfade.functions.sql import quote, quoted
 from cellfade.operators.batches import local_table
+from cellfade.sources.workspace import materialize
 
 GROUP_ROWS_SETTING = "spark.cellfade.maxGroupRows"
 DEFAULT_GROUP_ROWS = 20_000
 
-# Bounds the broadcast list of heavy keys. A key that is not among the heaviest 10,000 holds under a
-# ten-thousandth of the rows.
+# Bounds the broadcast list of heavy keys. If there are more, every unlisted key is split like the last listed.
 MAX_HEAVY_KEYS = 10_000
-MAX_SALTS = 65_536
 
 # Pieces are hashed to tasks, and smaller ones fill the tasks more evenly.
 PIECES_PER_LIMIT = 4
+_PIECES_PER_PARTITION = 16
 
 SALT = "_salt"
 
@@ -77,7 +77,7 @@ class HeavyKeys:
         return self.join_heavy(df, sizes, "inner")
 
     def salted(self, df: DataFrame) -> DataFrame:
-        """Add ``SALT``, which is 0 for ordinary keys and cuts a heavy key into pieces well below ``limit`` rows.
+        """Add ``SALT``, which is 0 for ordinary keys and cuts a heavy key into small pieces.
 
         The salt depends on the row's first columns and its input partition but not on the order of rows,
         so a task that is run again sends every row to the same place, and copies of a row still spread.
@@ -86,8 +86,7 @@ class HeavyKeys:
             return df.withColumn(SALT, F.lit(0))
         content = quoted(field.name for field in df.schema if not isinstance(field.dataType, MapType))
         spot = f"xxhash64({', '.join(content[:_SALT_COLUMNS])}, spark_partition_id())"
-        salt = f"IF(_key_rows IS NULL, 0, int(pmod({spot}, {self._pieces})))"
-        return self._counted(df).withColumn(SALT, F.expr(salt)).drop("_key_rows")
+        return self._counted(df).withColumn(SALT, F.expr(f"int(pmod({spot}, {self._pieces}))")).drop("_key_rows")
 
     def clustered(self, df: DataFrame) -> DataFrame:
         """Bring the rows of each ordinary key, and of each piece of a heavy key, into one partition."""
@@ -99,9 +98,14 @@ class HeavyKeys:
         """Join ``df`` to a table with few rows per key, which are repeated for each piece of a heavy key."""
         if not self:
             return null_safe_join(df, lookup, self.keys, how)
-        salts = F.expr(f"explode(sequence(0, IF(_key_rows IS NULL, 0, {self._pieces} - 1)))")
-        repeated = self._counted(lookup).withColumn(SALT, salts).drop("_key_rows")
-        return null_safe_join(self.salted(df), repeated, [*self.keys, SALT], how).drop(SALT)
+        if self.are_few:
+            salted, salts = self.salted(df), F.expr(f"explode(sequence(0, {self._pieces} - 1))")
+            repeated = self._counted(lookup).withColumn(SALT, salts).drop("_key_rows")
+        else:
+            # Every key is split now, so its rows are repeated only for the pieces that exist.
+            salted = materialize(self.salted(df))
+            repeated = null_safe_join(salted.select(*quoted(self.keys), SALT).distinct(), lookup, self.keys, "inner")
+        return null_safe_join(salted, repeated, [*self.keys, SALT], how).drop(SALT)
 
     def join_heavy(self, df: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         """Like ``join`` for a table with one row per heavy key, which is broadcast if these are few."""
@@ -117,7 +121,10 @@ class HeavyKeys:
 
     @property
     def _pieces(self) -> str:
-        return f"int(least(ceil(_key_rows * {PIECES_PER_LIMIT} / {self.limit}), {MAX_SALTS}))"
+        """The number of pieces of a key. More than some for each partition would spread it no further."""
+        most = _PIECES_PER_PARTITION * int(self.heaviest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = f"coalesce(_key_rows, {0 if self.are_few else self.row_counts[-1]}L)"
+        return f"int(greatest(least(ceil({rows} * {PIECES_PER_LIMIT} / {self.limit}), {most}), 1))"
 
     def _counted(self, df: DataFrame) -> DataFrame:
         return null_safe_join(df, self.heaviest, self.keys, "left", broadcast=True)

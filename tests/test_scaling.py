@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellfade import FeatureGroup, mean_correlation, pls_scores
+from cellfade.operators import skew
 from cellfade.operators.correlation.large_groups.ranking import describe_ranked_blocks
 from cellfade.operators.histograms import histogram_rows, peak_rows, start_errors
 from cellfade.operators.peak_fit import arranged_for_fitting
@@ -113,6 +114,14 @@ def test_a_lookup_splits_the_hot_key_and_loses_no_row(skewed):
     assert_rows(joined.selectExpr("count(*)", "count_if(label = coalesce(van, 'none'))"), [(N_ROWS, N_ROWS)])
 
 
+def test_a_hot_key_is_split_even_if_others_fill_the_list_of_heavy_keys(skewed, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 1)
+    rows = skewed.withColumn(VEHICLE, F.expr(f"IF(int({READOUT_ID}) % 3 = 1, 'second', van)"))
+    joined = lookup_join(rows, rows.select(VEHICLE).distinct().withColumn("label", F.col(VEHICLE)), [VEHICLE], "inner")
+    assert largest_task_share(joined) < 0.25
+    assert_rows(joined.selectExpr("count(*)", "count_if(label <=> van)"), [(N_ROWS, N_ROWS)])
+
+
 def test_a_patchy_heavy_vehicle_does_not_multiply_the_shuffle_of_another(spark, shuffled):
     random, names = np.random.default_rng(0), [f"x{k}" for k in range(30)]
     car = pd.DataFrame(random.random((6000, 30)), columns=names).assign(van="endurance")

@@ -46,16 +46,16 @@ def upsert_readouts(
     Changes without an id go to ``quarantined_changes``. Returns the rows that are not withdrawn.
     """
     table, rejected = Table(spark, output, "stored_readouts"), Table(spark, output, "quarantined_changes")
-    made_from, given = fingerprint(spark, [readouts]), _stamped(spark, feeds)
-    starts_over = _starts_over(table, made_from, rebuild)
+    started_from, given = fingerprint(spark, [readouts]), _stamped(spark, feeds)
+    starts_over = _starts_over(table, started_from, rebuild)
 
     def merge() -> None:
         if starts_over:
-            table.write(before_changes(READOUTS.read(spark, readouts)), made_from=made_from, feeds=[])
+            table.write(before_changes(READOUTS.read(spark, readouts)), started_from=started_from, feeds=[])
         if new := _not_in(table, given):
             winners = materialize(winning_changes(_read_feeds(spark, new.values()).drop(_FEED)))
             changed = newer_changes(table.read(winners, [READOUT_ID]), winners)
-            table.patch(changed, [READOUT_ID], made_from=made_from, feeds=[*table.note("feeds"), *new])
+            table.patch(changed, [READOUT_ID], started_from=started_from, feeds=[*table.note("feeds"), *new])
 
     def quarantine() -> None:
         if starts_over or rejected.latest() is None:
@@ -84,10 +84,10 @@ def refresh_scores(
     """
     groups = read_groups(spark, field_matrix, lab_matrix, selection)
     table = Table(spark, output, HISTOGRAM_FEATURES)
-    made_from = fingerprint(spark, [readouts, field_matrix, lab_matrix], selection)
+    started_from = fingerprint(spark, [readouts, field_matrix, lab_matrix], selection)
     compute = partial(pls_scores, groups=groups, target=selection.target)
     columns = [selection.target, *all_members(groups)]
-    touched = _refresh_vehicles(table, made_from, rebuild, readouts, feeds, columns, compute)
+    touched = _refresh_vehicles(table, started_from, rebuild, readouts, feeds, columns, compute)
     marked = lookup_join(table.read(), touched.withColumn("refreshed", F.lit(True)), [VEHICLE])
     return marked.fillna(False, ["refreshed"])
 
@@ -119,7 +119,7 @@ def refresh_correlations(
 
 def _refresh_vehicles(
     table: Table,
-    made_from: str,
+    started_from: str,
     rebuild: bool,
     readouts: str,
     feeds: Sequence[str],
@@ -137,9 +137,9 @@ def _refresh_vehicles(
     changes, touched = Table(spark, f"{table.path}_changes"), Table(spark, f"{table.path}_refreshed_vehicles")
     wanted = quoted([READOUT_ID, VEHICLE, *columns])
     original = READOUTS.read(spark, readouts, needs=columns).selectExpr(*wanted)
-    if _starts_over(table, made_from, rebuild):
-        table.write(compute(original), made_from=made_from, feeds=[], build=uuid.uuid4().hex)
-    notes = {"made_from": made_from, "build": table.note("build")}
+    if _starts_over(table, started_from, rebuild):
+        table.write(compute(original), started_from=started_from, feeds=[], build=uuid.uuid4().hex)
+    notes = {"started_from": started_from, "build": table.note("build")}
     if changes.note("build") != notes["build"]:
         changes.write(before_changes(original).limit(0), feeds=[], **notes)
 
@@ -182,9 +182,9 @@ def _not_in(table: Table, feeds: dict[str, str]) -> dict[str, str]:
     return {stamp: feed for stamp, feed in feeds.items() if stamp not in applied}
 
 
-def _starts_over(table: Table, made_from: str, rebuild: bool) -> bool:
+def _starts_over(table: Table, started_from: str, rebuild: bool) -> bool:
     """Whether the table must be built from the readouts. That never drops a feed unless it was asked for."""
-    differs = table.note("made_from") != made_from
+    differs = table.note("started_from") != started_from
     if differs and table.note("feeds") and not rebuild:
         raise InputError(
             f"{table.path} holds feeds but was built from other inputs or limits; rebuild it with all feeds"

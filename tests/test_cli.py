@@ -21,6 +21,7 @@ def test_options_take_the_types_of_the_parameters():
     stream = parse("stream-fits --feed in --output out --poll-seconds 30 --conf a=b=c".split())
     assert (stream.poll_seconds, stream.files_per_batch, stream.conf) == (30, 1_000, [("a", "b=c")])
     assert parse("upsert --readouts in --feeds jan feb --output out".split()).feeds == ["jan", "feb"]
+    assert parse("upsert --readouts in --feeds jan --output out --rebuild".split()).rebuild is True
 
 
 def test_a_job_runs_with_the_given_limits(spark, tiny, tmp_path):

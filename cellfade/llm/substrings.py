@@ -1,18 +1,19 @@
 """Removing passages that an earlier document already holds, behind a count-min prefilter.
 
 A sketch that can tell repeats apart must grow with the corpus, so it is cut into shards by hash and is never
-broadcast. Documents are dealt into blocks of a few megabytes, and all passes over the text share that one shuffle.
+broadcast. Documents are dealt into blocks of some megabytes, and all passes over the text share that one shuffle.
 
 1. Each block sketches its windows. Its sketch is sparse, four bytes a window, and is sent as one list per shard.
-2. Each shard adds the blocks' sketches up and tells each block which of its windows are estimated to occur twice.
+2. Each shard adds the blocks' sketches up and answers for each window whether it is estimated to occur twice.
    Counters only overestimate, so no repeat is lost.
 3. Only those windows get a 128-bit digest of their words and are grouped by it, first inside their block and then
-   across blocks, to find the first document of each.
+   across blocks. The answer for each is whether an earlier document has it.
 4. Each block cuts the windows that came too late out of its texts.
 
 However often a passage occurs, a block sends a shard at most two entries for each of its windows.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,21 +35,22 @@ _CELLS_PER_ENTRY = 4
 # What a row counts for in the size of a block, besides its text.
 _ROW_BYTES = 64
 
+_MAX_BLOCK_BYTES = 64 << 20
+_TEXT_BYTES_PER_LIST = 4096
+
 _LAST_ID = (1 << 63) - 1
-_NOBODY = -1
+
+# One part of a digest chooses the shard, and the others are compared there.
+_DIGEST = np.dtype([("high", "<i8"), ("low", "<i4"), ("shard", "<u4")])
 
 _SKETCH = "shard bigint, codes array<int>, block bigint"
-_SUSPECTS = "block bigint, slots array<bigint>"
-_CANDIDATES = (
-    "shard bigint, high array<bigint>, low array<bigint>, ids array<bigint>, places array<int>, follows array<int>, "
-    "block bigint"
-)
-_VERDICTS = "block bigint, places array<int>, follows array<int>"
+_CANDIDATES = "shard bigint, high array<bigint>, low array<int>, ids array<bigint>, block bigint"
+_ANSWERS = "block bigint, shard bigint, is_exact boolean, flags array<boolean>"
 _ADDED = "n_words bigint, n_removed bigint, kept_text string"
 
 
 def remove_repeats(
-    docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", window: int = 13, block_bytes: int = 4 << 20
+    docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", window: int = 13, block_bytes: int | None = None
 ) -> DataFrame:
     """Remove each word inside a run of ``window`` words that also occurs in a document with a smaller integer id.
 
@@ -59,9 +61,10 @@ def remove_repeats(
     line breaks and spacing as they were. A null text has no words and stays null, and a text shorter than a window is
     kept. Rows with equal ids take nothing from each other, and a null id comes after all others. No rows give no rows.
 
-    ``block_bytes`` is the mean amount of text that a task holds at a time. It does not change the result.
+    ``block_bytes`` is the mean amount of text that a task holds at a time, and does not change the result. By default
+    it grows with the square root of the corpus, up to 64 MB, which keeps the lists between blocks and shards long.
     """
-    if window < 1 or block_bytes < 1:
+    if window < 1 or (block_bytes is not None and block_bytes < 1):
         raise ValueError("window and block_bytes must be positive")
     aliases = {name: "text" if name == text else f"other_{place}" for place, name in enumerate(docs.columns)}
     rows = docs.select(
@@ -70,18 +73,21 @@ def remove_repeats(
         *(named(name).alias(alias) for name, alias in aliases.items() if name != text),
     )
     total_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-    n_blocks = max(-(-total_bytes // block_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    block_bytes = block_bytes or min(math.isqrt(total_bytes * _TEXT_BYTES_PER_LIST) + 1, _MAX_BLOCK_BYTES)
+    n_blocks = total_bytes // block_bytes + 1
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)))
     added = StructType.fromDDL(_ADDED)
     result = StructType([*rows.schema, *added])
     passes = _BlockPasses(window, n_shards=n_blocks, result=to_arrow_schema(result))
 
-    blocks = rows.groupBy("block")
-    sketches = blocks.applyInArrow(lambda block: passes.sketch(block), _SKETCH)
-    suspects = sketches.groupBy("shard").applyInArrow(_estimate_repeats, _SUSPECTS).groupBy("block")
-    candidates = blocks.cogroup(suspects).applyInArrow(lambda block, slots: passes.digest(block, slots), _CANDIDATES)
-    verdicts = candidates.groupBy("shard").applyInArrow(_late_windows, _VERDICTS).groupBy("block")
-    cut = blocks.cogroup(verdicts).applyInArrow(lambda block, late: passes.cut(block, late), result)
+    def with_blocks(answers: DataFrame):
+        return rows.groupBy("block").cogroup(answers.groupBy("block"))
+
+    sketches = rows.groupBy("block").applyInArrow(lambda block: passes.sketch(block), _SKETCH)
+    estimated = sketches.groupBy("shard").applyInArrow(_may_repeat, _ANSWERS).repartition("block")
+    candidates = with_blocks(estimated).applyInArrow(lambda block, answers: passes.digest(block, answers), _CANDIDATES)
+    exact = candidates.groupBy("shard").applyInArrow(_came_earlier, _ANSWERS)
+    cut = with_blocks(estimated.union(exact)).applyInArrow(lambda block, answers: passes.cut(block, answers), result)
     restored = [F.col(alias).alias(name) for name, alias in aliases.items() if name.lower() not in added.names]
     return cut.select(*restored, *added.names)
 
@@ -96,53 +102,53 @@ class _BlockPasses:
 
     def sketch(self, block: pa.Table) -> pa.Table:
         """The block's counts, which stop at two, as a list of codes per shard. A code names a cell in each row."""
-        slots = np.sort(np.concatenate([self._slots(words)[1] for _, words, _ in _walk(block)]))
-        slots = np.concatenate([slots[:2], slots[2:][slots[2:] != slots[:-2]]])
-        return _signed(_listed("shard", slots >> 32, codes=slots.astype(np.int32)), block)
-
-    def digest(self, block: pa.Table, suspects: pa.Table) -> pa.Table:
-        """The first occurrence in the block of each suspect window, addressed to the shard of its digest.
-
-        The other occurrences go into a note from the block to itself, under a negative shard of its own. Those in
-        later documents are late in any case. Those in the same document follow the first occurrence.
-        """
-        block, wanted = _in_order(block), np.sort(_flat(suspects, "slots"))
-        found = []
-        for rows, words, origin in _walk(block):
-            firsts, slots = self._slots(words)
-            firsts = firsts[_among(slots, wanted)]
-            digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words.phrases(firsts, self.window))), "<i8")
-            ids = block["id"][rows].to_numpy()[words.owners[firsts]]
-            found.append(np.array([digests[::2], digests[1::2], ids, origin + firsts]))
-        high, low, ids, places = np.concatenate(found, axis=1)
-        first, places = _first_alike(high, low, ids), places.astype(np.int32)
-        leads = first == np.arange(len(first))
-        shards = high[leads] % self.n_shards
-        leaders = _listed("shard", shards, high=high[leads], low=low[leads], ids=ids[leads], places=places[leads])
-        follows = np.where(ids > ids[first], _NOBODY, places[first])[~leads]
-        own_shard = np.full(len(follows), -1 - block["block"][0].as_py())
-        note = _listed("shard", own_shard, places=places[~leads], follows=follows)
-        return _signed(pa.concat_tables([leaders, note], promote_options="default"), block)
-
-    def cut(self, block: pa.Table, verdicts: pa.Table) -> pa.Table:
+        slots = np.sort(self._windows(block)[1])
+        slots = slots[_first_two(slots)]
+        return _per_shard(block, slots >> 32, codes=slots.astype(np.int32))
+
+    def digest(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        """The digest of each window that may repeat, with the first of the block's documents that has it."""
+        _, digests, ids, leads = self._suspects(_in_order(block), answers)
+        digests, ids = digests[leads], ids[leads]
+        return _per_shard(block, digests["shard"].astype(np.int64), high=digests["high"], low=digests["low"], ids=ids)
+
+    def cut(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The block's rows with their word counts and what is left of their texts."""
-        block, places, follows = _in_order(block), _flat(verdicts, "places"), _flat(verdicts, "follows")
-        late = np.sort(places[(follows == _NOBODY) | np.isin(follows, places[follows == _NOBODY])])
+        block = _in_order(block)
+        places, _, ids, leads = self._suspects(block, answers)
+        group = np.cumsum(leads) - 1
+        late = np.sort(places[_flags(answers, is_exact=True)[group] | (ids > ids[leads][group])])
         n_words, n_removed, kept = [], [], []
         for rows, words, origin in _walk(block):
-            here = slice(*np.searchsorted(late, [origin, origin + len(words.starts)]))
-            firsts, ends = words.covered_runs(late[here] - origin, self.window)
+            firsts, ends = words.covered_runs(_within(late, words, origin), self.window)
             n_words.append(words.counts)
             n_removed.append(np.diff(bounds_of(ends - firsts)[np.searchsorted(firsts, words.bounds)]))
             kept.append(_without_runs(block["text"][rows], words, firsts, ends))
         columns = [*block.columns, np.concatenate(n_words), np.concatenate(n_removed), pa.concat_arrays(kept)]
         return pa.table(columns, self.result.names).cast(self.result)
 
-    def _slots(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of each window, and its shard and 32-bit code as one number."""
-        firsts, hashes = words.window_hashes(self.window)
+    def _windows(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each window, and its shard and 32-bit code as one number."""
+        found = [(origin, *words.window_hashes(self.window)) for _, words, origin in _walk(block)]
+        hashes = np.concatenate([own for _, _, own in found])
         shards = (hashes >> 32) * np.uint64(self.n_shards) >> 32
-        return firsts, (shards << 32 | hashes & 0xFFFFFFFF).astype(np.int64)
+        places = np.concatenate([origin + firsts for origin, firsts, _ in found])
+        return places, (shards << 32 | hashes & 0xFFFFFFFF).view(np.int64)
+
+    def _suspects(self, block: pa.Table, answers: pa.Table) -> tuple[np.ndarray, ...]:
+        """The place, digest and id of each window that may repeat, in order of digest, and which lead their digest."""
+        places, slots = self._windows(block)
+        order, repeated = np.argsort(slots), np.ones(len(slots), bool)
+        repeated[order[_first_two(slots[order])]] = _flags(answers, is_exact=False)
+        places, digests, ids = places[repeated], bytearray(), []
+        for rows, words, origin in _walk(block):
+            firsts = _within(places, words, origin)
+            digests += b"".join(map(xxhash.xxh3_128_digest, words.phrases(firsts, self.window)))
+            ids.append(block["id"][rows].to_numpy()[words.owners[firsts]])
+        digests, ids = np.frombuffer(digests, _DIGEST), np.concatenate(ids)
+        digests["shard"] %= self.n_shards
+        order, leads = _grouped(ids, digests["shard"], digests["high"], digests["low"])
+        return places[order], digests[order], ids[order], leads
 
 
 def count_min(codes: np.ndarray, width: int, depth: int = _SKETCH_DEPTH) -> np.ndarray:
@@ -156,32 +162,34 @@ def count_min(codes: np.ndarray, width: int, depth: int = _SKETCH_DEPTH) -> np.n
     return estimates
 
 
-def _estimate_repeats(sketches: pa.Table) -> pa.Table:
-    """Merge one shard of all blocks' sketches, and list for each block its windows that may occur twice."""
+def _may_repeat(sketches: pa.Table) -> pa.Table:
+    """Merge one shard of all blocks' sketches, and answer which of their windows are estimated to occur twice."""
     codes = _flat(sketches, "codes").view(np.uint32)
-    repeated = count_min(codes, _CELLS_PER_ENTRY * len(codes)) > 1
-    slots = sketches["shard"][0].as_py() << 32 | codes[repeated].astype(np.int64)
-    return _listed("block", _senders(sketches, "codes")[repeated], slots=slots)
+    return _answer(sketches, "codes", count_min(codes, _CELLS_PER_ENTRY * len(codes)) > 1, is_exact=False)
 
 
-def _late_windows(candidates: pa.Table) -> pa.Table:
-    """Group one shard's windows exactly, and list for each block those that an earlier document has too."""
-    if candidates["shard"][0].as_py() < 0:
-        return candidates.select(["block", "places", "follows"])
-    high, low, ids, places = (_flat(candidates, name) for name in ("high", "low", "ids", "places"))
-    late = ids > ids[_first_alike(high, low, ids)]
-    follows = np.full(late.sum(), _NOBODY, np.int32)
-    return _listed("block", _senders(candidates, "ids")[late], places=places[late], follows=follows)
+def _came_earlier(candidates: pa.Table) -> pa.Table:
+    """Group one shard's windows by digest, and answer which of them a document with a smaller id has too."""
+    ids = _flat(candidates, "ids")
+    order, leads = _grouped(ids, _flat(candidates, "high"), _flat(candidates, "low"))
+    first_ids = np.empty_like(ids)
+    first_ids[order] = ids[order[leads]][np.cumsum(leads) - 1]
+    return _answer(candidates, "ids", ids > first_ids, is_exact=True)
 
 
-def _first_alike(high: np.ndarray, low: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each entry, the one with the smallest id among those with its digest."""
-    order = np.lexsort((ids, low, high))
-    opens = np.ones(len(order), bool)
-    opens[1:] = (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)
-    first = np.empty_like(order)
-    first[order] = order[opens][np.cumsum(opens) - 1]
-    return first
+def _grouped(ids: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of entries by their keys and then their id, and which in that order are the first with their keys."""
+    order = np.lexsort((ids, *reversed(keys)))
+    leads = np.ones(len(order), bool)
+    leads[1:] = np.any([np.diff(key[order]) != 0 for key in keys], axis=0)
+    return order, leads
+
+
+def _first_two(ascending: np.ndarray) -> np.ndarray:
+    """Which sorted values are the first or second of their kind."""
+    chosen = np.ones(len(ascending), bool)
+    chosen[2:] = ascending[2:] != ascending[:-2]
+    return chosen
 
 
 def _without_runs(texts: pa.ChunkedArray, words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -216,31 +224,30 @@ def _walk(block: pa.Table) -> Iterator[tuple[slice, Words, int]]:
         origin += len(words.starts)
 
 
-def _among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
-    """Which values occur in a sorted array."""
-    if not len(ascending):
-        return np.zeros(len(values), bool)
-    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
+def _within(places: np.ndarray, words: Words, origin: int) -> np.ndarray:
+    """Those of the block's sorted places that lie in a slice, as numbers of its own words."""
+    return places[slice(*np.searchsorted(places, [origin, origin + len(words.starts)]))] - origin
+
 
+def _per_shard(block: pa.Table, shards: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """From entries in order of their shards, one row for each shard with its entries as lists."""
+    distinct, counts = np.unique(shards, return_counts=True)
+    listed = {name: lists(np.ascontiguousarray(values), bounds_of(counts)) for name, values in columns.items()}
+    return pa.table({"shard": distinct, **listed, "block": pa.repeat(block["block"][0], len(distinct))})
 
-def _listed(key: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row for each key, with its entries as lists."""
-    order = np.argsort(keys, kind="stable")
-    distinct, counts = np.unique(keys, return_counts=True)
-    listed = {name: lists(values[order], bounds_of(counts)) for name, values in columns.items()}
-    return pa.table({key: distinct} | listed)
 
+def _answer(questions: pa.Table, name: str, flags: np.ndarray, is_exact: bool) -> pa.Table:
+    """For each row of questions, a flag for each entry of its list."""
+    listed = lists(flags, bounds_of(pc.list_value_length(questions[name]).to_numpy()))
+    columns = [questions["block"], questions["shard"], pa.repeat(is_exact, len(questions)), listed]
+    return pa.table(columns, ["block", "shard", "is_exact", "flags"])
 
-def _signed(table: pa.Table, block: pa.Table) -> pa.Table:
-    """Add the number of the block that sends these rows."""
-    return table.append_column("block", pa.repeat(block["block"][0], table.num_rows))
+
+def _flags(answers: pa.Table, is_exact: bool) -> np.ndarray:
+    """The answers of one kind, in the order in which the block asked."""
+    return _flat(answers.filter(pc.equal(answers["is_exact"], is_exact)).sort_by("shard"), "flags")
 
 
 def _flat(table: pa.Table, name: str) -> np.ndarray:
     """The entries of all lists in a column."""
     return pc.list_flatten(table[name]).to_numpy()
-
-
-def _senders(table: pa.Table, name: str) -> np.ndarray:
-    """The block of each entry in a column of lists."""
-    return np.repeat(table["block"].to_numpy(), pc.list_value_length(table[name]).to_numpy())

@@ -64,21 +64,21 @@ def mix_sources(
     target is not taken. Rows of a source with the same id, null included, are taken together, as one document. No rows
     give no rows. Other columns are kept, unless they have the name of an added one.
     """
-    position = F.shiftrightunsigned(F.xxhash64(F.lit(seed), named(doc_id)), 64 - _HASH_BITS)
+    position = document_hash(named(doc_id), seed)
     rows = materialize(docs.select(named(source).alias("source"), position.alias("hash"), _tokens(size).alias("size")))
     asked = targets.groupBy(F.col("source").alias("key")).agg(F.sum("target").cast("double").alias("asked"))
     plan = source_sizes(rows).join(asked, F.col("source").eqNullSafe(F.col("key")), "left")
     plan = plan.select("source", "source_size", F.greatest("asked", F.lit(0.0)).alias("target"))
     plan = materialize(plan.withColumn("rest", F.coalesce(F.try_mod("target", "source_size"), F.lit(0.0))))
-    is_small = fits_broadcast(plan, "source")
 
-    thresholds = _thresholds(rows, plan.where("rest > 0"), is_small)
+    thresholds = budget_thresholds(rows, plan.where("rest > 0").selectExpr("source", "rest AS budget"))
+    thresholds = thresholds.selectExpr("source AS key", "threshold")
     epochs = F.coalesce(F.round(F.try_divide(F.col("target") - F.col("rest"), "source_size")), F.lit(0)).cast("long")
     rule = F.struct("source_size", "target", epochs.alias("epochs"), F.coalesce("threshold", F.lit(0)).alias("below"))
     rules = plan.join(thresholds, F.col("source").eqNullSafe(F.col("key")), "left")
     rules = rules.select(F.col("source").alias("key"), rule.alias("value"))
 
-    holder = unused_name(docs, "_rule")
+    holder, is_small = unused_name(docs, "_rule"), fits_broadcast(plan, "source")
     ruled, own = with_lookup(docs, holder, named(source), rules, position, is_small), F.col(holder)
     copies = own.epochs + (position < own.below).cast("long")
     return with_fields(ruled, own.dropFields("epochs", "below").withField("copies", copies)).drop(holder)
@@ -90,22 +90,37 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies")
 
 
-def _thresholds(rows: DataFrame, budgets: DataFrame, is_small: bool) -> DataFrame:
-    """For each source, as ``key``, the ``threshold`` under which its rows hold most nearly its ``rest`` of tokens."""
-    boundaries = budgets.selectExpr("source AS key", "struct(0L AS bucket, rest) AS value")
-    rows, settled = rows.where("size > 0"), []
+def document_hash(doc_id: Column, seed: int = 0) -> Column:
+    """The number that is compared with a threshold."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 64 - _HASH_BITS)
+
+
+def budget_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
+    """For each ``source`` and ``budget``, the ``threshold`` under which its rows hold most nearly that many tokens.
+
+    ``rows`` have ``source``, ``size`` and their ``document_hash`` as ``hash``. A source may have several budgets, as
+    for a ladder of ever larger training sets; they share all passes. A budget that takes the whole source gets no row.
+    """
+    is_small = fits_broadcast(budgets, "source")
+    boundaries = budgets.selectExpr("source", "budget", "0L AS bucket", "double(budget) AS rest").distinct()
+    rows, settled = rows.select("source", "hash", "size").where("size > 0"), []
     for shift in range(_HASH_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
-        rows = with_lookup(rows.drop("boundary"), "boundary", F.col("source"), boundaries, F.col("hash"), is_small)
-        rows = rows.where(F.shiftright("hash", shift + _BUCKET_BITS) == F.col("boundary.bucket"))
+        listed = F.collect_list(F.struct("budget", "bucket", "rest")).alias("value")
+        by_source = boundaries.groupBy(F.col("source").alias("key")).agg(listed)
+        rows = with_lookup(rows.drop("open"), "open", F.col("source"), by_source, F.col("hash"), is_small)
+        inside = F.expr(f"filter(open, boundary -> boundary.bucket = shiftright(hash, {shift + _BUCKET_BITS}))")
+        rows = rows.withColumn("open", inside).where("size(open) > 0")
         rows = materialize(rows) if settled else rows
-        histogram = rows.groupBy("source", "boundary.rest", F.shiftright("hash", shift).alias("bucket")).agg(
-            F.sum("size").alias("tokens"), F.min("hash").alias("lowest"), F.max("hash").alias("highest")
+        histogram = (
+            rows.withColumn("boundary", F.explode("open"))
+            .groupBy("source", "boundary.budget", "boundary.rest", F.shiftright("hash", shift).alias("bucket"))
+            .agg(F.sum("size").alias("tokens"), F.min("hash").alias("lowest"), F.max("hash").alias("highest"))
         )
-        before = F.sum("tokens").over(Window.partitionBy("source").orderBy("bucket")) - F.col("tokens")
+        before = F.sum("tokens").over(Window.partitionBy("source", "budget").orderBy("bucket")) - F.col("tokens")
         found = materialize(histogram.withColumn("rest", F.col("rest") - before).where("rest >= 0 AND rest < tokens"))
-        single = found.where("lowest = highest")
-        settled.append(single.selectExpr("source AS key", "lowest + IF(2 * rest >= tokens, 1, 0) AS threshold"))
-        boundaries = found.where("lowest < highest").selectExpr("source AS key", "struct(bucket, rest) AS value")
+        threshold = "lowest + IF(2 * rest >= tokens, 1, 0) AS threshold"
+        settled.append(found.where("lowest = highest").selectExpr("source", "budget", threshold))
+        boundaries = found.where("lowest < highest")
         if boundaries.count() == 0:
             break
     return reduce(DataFrame.union, settled)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellfade.llm import mixing
 from cellfade.llm.joins import BROADCAST_SETTING
-from cellfade.llm.mixing import mix_sources, repeat_copies, share_budget, word_count
+from cellfade.llm.mixing import budget_thresholds, document_hash, mix_sources, repeat_copies, share_budget, word_count
 from cellfade.llm.queries import source_mix, weighted_mix
 from tests.llm import corpus
 from tests.llm.corpus import table
@@ -55,6 +55,14 @@ def test_refined_thresholds_equal_a_sort_and_are_nested(spark, monkeypatch, broa
     assert (taken[0] <= taken[1]).all()
 
 
+def test_a_ladder_of_budgets_is_met_in_the_same_passes(spark):
+    rows = spark.range(50_000).selectExpr("id", "'a' AS source", "1 AS size").withColumn("hash", document_hash("id"))
+    ladder = [0, 1, 2, 700, 49_999]
+    budgets = table(spark, [("a", n) for n in (*ladder, 700, 50_000)], "source string, budget int")
+    found, hashes = sorted(budget_thresholds(rows, budgets).collect()), frame_of(rows)["hash"]
+    assert [row.budget for row in found] == [(hashes < row.threshold).sum() for row in found] == ladder
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(1, "empty", 0), (2, "unasked", 5), (3, "twice", None), (4, "twice", 4), *[(None, "same", 10)] * 2]
     docs = corpus.with_clashing_columns(table(spark, rows, SIZED), "copies", "target")

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,9 +43,9 @@ _LAST_ID = (1 << 63) - 1
 # One part of a digest chooses the shard, and the others are compared there.
 _DIGEST = np.dtype([("high", "<i8"), ("low", "<i4"), ("shard", "<u4")])
 
-_SKETCH = "shard bigint, codes array<int>, block bigint"
-_CANDIDATES = "shard bigint, high array<bigint>, low array<int>, ids array<bigint>, block bigint"
-_ANSWERS = "block bigint, shard bigint, is_exact boolean, flags array<boolean>"
+_SKETCH = "shard int, codes array<int>, block int"
+_CANDIDATES = "shard int, high array<bigint>, low array<int>, ids array<bigint>, block int"
+_ANSWERS = "block int, shard int, is_exact boolean, flags array<boolean>"
 _ADDED = "n_words bigint, n_removed bigint, kept_text string"
 
 
@@ -60,6 +60,7 @@ def remove_repeats(
     Adds ``n_words``, ``n_removed`` and ``kept_text``, which is the text without the removed words and with its other
     line breaks and spacing as they were. A null text has no words and stays null, and a text shorter than a window is
     kept. Rows with equal ids take nothing from each other, and a null id comes after all others. No rows give no rows.
+    Other columns are kept, unless they have the name of an added one.
 
     ``block_bytes`` is the mean amount of text that a task holds at a time, and does not change the result. By default
     it grows with the square root of the corpus, up to 64 MB, which keeps the lists between blocks and shards long.
@@ -75,19 +76,22 @@ def remove_repeats(
     total_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
     block_bytes = block_bytes or min(math.isqrt(total_bytes * _TEXT_BYTES_PER_LIST) + 1, _MAX_BLOCK_BYTES)
     n_blocks = total_bytes // block_bytes + 1
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)).cast("int"))
     added = StructType.fromDDL(_ADDED)
     result = StructType([*rows.schema, *added])
     passes = _BlockPasses(window, n_shards=n_blocks, result=to_arrow_schema(result))
-
-    def with_blocks(answers: DataFrame):
-        return rows.groupBy("block").cogroup(answers.groupBy("block"))
-
-    sketches = rows.groupBy("block").applyInArrow(lambda block: passes.sketch(block), _SKETCH)
-    estimated = sketches.groupBy("shard").applyInArrow(_may_repeat, _ANSWERS).repartition("block")
-    candidates = with_blocks(estimated).applyInArrow(lambda block, answers: passes.digest(block, answers), _CANDIDATES)
-    exact = candidates.groupBy("shard").applyInArrow(_came_earlier, _ANSWERS)
-    cut = with_blocks(estimated.union(exact)).applyInArrow(lambda block, answers: passes.cut(block, answers), result)
+    n_tasks = min(n_blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def by(key: str, df: DataFrame) -> GroupedData:
+        """Blocks and shards are dealt to the tasks in turn. Hashing would give some tasks twice their share."""
+        return df.repartitionById(n_tasks, key).groupBy(key)
+
+    blocks = by("block", rows)
+    sketches = blocks.applyInArrow(lambda block: passes.sketch(block), _SKETCH)
+    estimated = by("shard", sketches).applyInArrow(_may_repeat, _ANSWERS).repartitionById(n_tasks, "block")
+    candidates = blocks.cogroup(estimated.groupBy("block")).applyInArrow(lambda a, b: passes.digest(a, b), _CANDIDATES)
+    exact = by("shard", candidates).applyInArrow(_came_earlier, _ANSWERS)
+    cut = blocks.cogroup(by("block", estimated.union(exact))).applyInArrow(lambda a, b: passes.cut(a, b), result)
     restored = [F.col(alias).alias(name) for name, alias in aliases.items() if name.lower() not in added.names]
     return cut.select(*restored, *added.names)
 
@@ -110,7 +114,7 @@ class _BlockPasses:
         """The digest of each window that may repeat, with the first of the block's documents that has it."""
         _, digests, ids, leads = self._suspects(_in_order(block), answers)
         digests, ids = digests[leads], ids[leads]
-        return _per_shard(block, digests["shard"].astype(np.int64), high=digests["high"], low=digests["low"], ids=ids)
+        return _per_shard(block, digests["shard"], high=digests["high"], low=digests["low"], ids=ids)
 
     def cut(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The block's rows with their word counts and what is left of their texts."""
@@ -233,7 +237,8 @@ def _per_shard(block: pa.Table, shards: np.ndarray, **columns: np.ndarray) -> pa
     """From entries in order of their shards, one row for each shard with its entries as lists."""
     distinct, counts = np.unique(shards, return_counts=True)
     listed = {name: lists(np.ascontiguousarray(values), bounds_of(counts)) for name, values in columns.items()}
-    return pa.table({"shard": distinct, **listed, "block": pa.repeat(block["block"][0], len(distinct))})
+    sender = pa.repeat(block["block"][0], len(distinct))
+    return pa.table({"shard": distinct.astype(np.int32), **listed, "block": sender})
 
 
 def _answer(questions: pa.Table, name: str, flags: np.ndarray, is_exact: bool) -> pa.Table:

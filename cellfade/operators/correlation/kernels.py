@@ -1,5 +1,7 @@
 """Correlations of the vehicles that fit in a task, many at a time."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
 from cellfade.operators.correlation.pairs import WORK_SIZE, Pairs, Sides, missing_patterns, pair_sums
@@ -29,13 +31,16 @@ class MatrixTotals:
     """Sums and counts of the defined correlations of many vehicles.
 
     Variables without gaps need no matrix per vehicle: with each vehicle's series scaled to unit
-    length and laid end to end, one matrix product sums the correlations of all vehicles.
+    length and laid end to end, one matrix product sums the correlations of all vehicles. The pairs whose
+    numbers are ``masked`` count only for some vehicles, and are summed vehicle by vehicle instead.
     """
 
-    def __init__(self, method: str, width: int):
+    def __init__(self, method: str, width: int, masked: Sequence[int] = ()):
         self._method = method
         self._sums, self._counts = np.zeros((width, width)), np.zeros((width, width))
         self._waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self._masked = Pairs.upper(width)[np.array(masked, dtype=int)]
+        self._masked_totals = np.zeros((2, len(masked)))
 
     def add(self, stack: np.ndarray) -> None:
         """Take in stacked vehicles."""
@@ -48,10 +53,16 @@ class MatrixTotals:
         for vehicle in np.flatnonzero((varies & has_gaps).any(axis=1)):
             self._add_patchy(stack[vehicle], np.flatnonzero(varies[vehicle]), has_gaps[vehicle])
 
+    def add_masked(self, stack: np.ndarray, valid: np.ndarray) -> None:
+        """Take in the masked pairs of stacked vehicles, each where ``valid`` says that it counts."""
+        r = np.where(valid, correlate(self._method, stack, self._masked), np.nan)
+        self._masked_totals += np.nansum(r, axis=0), (~np.isnan(r)).sum(axis=0)
+
     def upper(self) -> tuple[np.ndarray, np.ndarray]:
         """The sums and the counts, in the order of ``Pairs.upper``."""
         self._multiply()
-        cells = np.triu_indices(len(self._sums))
+        masked, cells = (self._masked.left, self._masked.right), np.triu_indices(len(self._sums))
+        self._sums[masked], self._counts[masked] = self._masked_totals
         return self._sums[cells], self._counts[cells].astype(np.int64)
 
     def _add_whole(self, stack: np.ndarray, chosen: np.ndarray) -> None:

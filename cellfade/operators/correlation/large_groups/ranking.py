@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +34,9 @@ from cellfade.sources.workspace import materialize
 
 _NUMBERS_PER_BLOCK = 1 << 22
 
+# Blocks are not made smaller than this just to keep more cores busy.
+_LEAST_ROWS = 1000
+
 Columns = dict[str, np.ndarray | pa.Array]
 
 
@@ -68,19 +71,26 @@ def describe_ranked_blocks(
     missing in the same rows of the group, or nothing if ranks are wanted among all rows only. Blocks are
     sized by ``numbers_per_row``, an expression for what a row takes up while it is described.
     """
-    most_rows = -(-group_row_limit(rows.sparkSession) // PIECES_PER_LIMIT)
-    n_blocks = f"ceil(group_rows / least({most_rows}, ceil({_NUMBERS_PER_BLOCK} / ({numbers_per_row}))))"
-    dealt = rows.selectExpr("*", f"pmod(xxhash64(monotonically_increasing_id()), {n_blocks}) AS block_no")
+    spark = rows.sparkSession
+    partitions, cores = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    most_rows = f"least({group_row_limit(spark)} / {PIECES_PER_LIMIT}, {_NUMBERS_PER_BLOCK} / ({numbers_per_row}))"
+    for_all_cores = f"greatest(group_rows / {2 * cores}, {_LEAST_ROWS})"
+    n_blocks = f"ceil(group_rows / least({most_rows}, {for_all_cores}))"
+    dealt = materialize(rows.selectExpr("*", f"pmod(xxhash64(monotonically_increasing_id()), {n_blocks}) AS block_no"))
+    # Spark would size the tasks by their bytes, which understate the work on every single value.
+    n_tasks = min(dealt.count() // _LEAST_ROWS + cores, partitions)
     block = [*keys, "block_no"]
-    blocks = materialize(dealt).groupBy(*quoted(block))
+
+    def by_block(df: DataFrame) -> GroupedData:
+        return df.repartition(n_tasks, *quoted(block)).groupBy(*quoted(block))
 
     def of_block(own_rows: pa.Table, ranked: pa.Table) -> Iterable[Columns]:
         return describe(_assemble(own_rows, ranked)) if ranked.num_rows else []
 
     tally = "variable_no int, value double, counts array<int>"
-    tallies = blocks.applyInArrow(*grouped_function(dealt, block, _tally, tally))
-    ranks = _ranks(tallies, [*keys, "variable_no"]).groupBy(*quoted(block))
-    return blocks.cogroup(ranks).applyInArrow(*grouped_function(dealt, keys, of_block, columns, n_tables=2))
+    tallies = by_block(dealt).applyInArrow(*grouped_function(dealt, block, _tally, tally))
+    both = by_block(dealt).cogroup(by_block(_ranks(tallies, [*keys, "variable_no"], n_tasks)))
+    return both.applyInArrow(*grouped_function(dealt, keys, of_block, columns, n_tables=2))
 
 
 def grouped_function(
@@ -124,9 +134,11 @@ def _tally(rows: pa.Table) -> Iterable[Columns]:
             yield {"variable_no": np.full(len(starts), variable), "value": distinct, "counts": to_lists(counts)}
 
 
-def _ranks(tallies: DataFrame, series: Sequence[str]) -> DataFrame:
+def _ranks(tallies: DataFrame, series: Sequence[str], n_tasks: int) -> DataFrame:
     """Replace each tally's value and counts by its ``ranks``, and by ``ties``, the rows that share the value."""
-    ordered = materialize(tallies.orderBy(*quoted(series), "value").withColumn("part", F.spark_partition_id()))
+    order = quoted([*series, "value"])
+    ordered = tallies.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    ordered = materialize(ordered.withColumn("part", F.spark_partition_id()))
     offsets = ordered.sparkSession.sparkContext.broadcast(_partition_offsets(ordered, series))
 
     def accumulate(batches: Batches) -> Batches:

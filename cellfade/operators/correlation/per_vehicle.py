@@ -112,31 +112,7 @@ def mean_correlation(
     ``join`` matches the keys with a table of vehicles, to choose some or to add the ``by`` columns. It is
     applied where the rows are partitioned by vehicle anyway, and so does not move them again.
     """
-    variables = Variables.of(df, variables)
-    width, vehicle = len(variables.names), keys if join else [*by, *keys]
-
-    def add_up(batches: Batches) -> Batches:
-        for _, parts in itertools.groupby(runs(uncut(sliced(batches), vehicle), by), lambda part: key_of(part, by)):
-            totals = MatrixTotals(method, width)
-            for part in parts:
-                for _, stack in stacks(to_matrix(part["values"]), run_bounds(part, vehicle)):
-                    totals.add(stack)
-            sums, counts = (to_lists(cells[None]) for cells in totals.upper())
-            yield keyed_batch(part, by, np.array([0]), sums=sums, counts=counts)
-
-    ordinary, large = _by_size(df, variables, vehicle, method, Pairs.upper(width))
-    ordinary = ordinary.repartition(*quoted(vehicle))
-    if join:
-        ordinary, large = join(ordinary), None if large is None else join(large)
-    totals = (
-        ordinary.sortWithinPartitions(*quoted([*by, *keys]))
-        .mapInArrow(add_up, keyed_schema(ordinary, by, "sums array<double>, counts array<bigint>"))
-        .selectExpr(*quoted(by), "posexplode(arrays_zip(sums, counts)) AS (pair_no, cell)")
-        .selectExpr(*quoted(by), "pair_no", "cell.sums AS r", "cell.counts AS n_vehicles")
-    )
-    if large is not None:
-        totals = totals.union(large.selectExpr(*quoted(by), "pair_no", "r", "bigint(r IS NOT NULL)"))
-    return mean_matrix(totals, variables.names, by)
+    return _mean_of_vehicles(df, Variables.of(df, variables), method, keys, by, join, masked=[])
 
 
 def mean_matrix(totals: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> CorrelationMatrix:
@@ -171,28 +147,62 @@ def masked_mean_correlation(
     """The mean matrix over the vehicles and pairs for which a second data set also has a correlation.
 
     This makes the two data sets' means comparable. Only vehicles found in both count. A pair in
-    which a variable has no partner among the mask's columns is not masked, and such pairs are summed
-    inside the tasks. Only the others are listed vehicle by vehicle.
+    which a variable has no partner among the mask's columns is not masked.
     """
     partners, pairs = mask_partners(variables, mask), upper_pairs(variables)
     df, mask = (side.where(f"{VEHICLE} IS NOT NULL") for side in (df, mask))
     masked = {pair_no: pair for pair_no, pair in enumerate(pairs) if set(pair) <= set(partners)}
-    masks = correlation_arrays(mask, [(partners[a], partners[b]) for a, b in masked.values()], method)
+    if masked:
+        masks = correlation_arrays(mask, [(partners[a], partners[b]) for a, b in masked.values()], method)
+        masks = masks.selectExpr(VEHICLE, "transform(r, value -> value IS NOT NULL) AS valid")
+    else:
+        masks = mask.select(VEHICLE).distinct()
+
+    def with_masks(rows: DataFrame) -> DataFrame:
+        return rows.join(masks, VEHICLE)
+
+    return _mean_of_vehicles(df, Variables.of(df, variables), method, [VEHICLE], [], with_masks, list(masked))
+
+
+def _mean_of_vehicles(
+    df: DataFrame,
+    variables: Variables,
+    method: str,
+    keys: Sequence[str],
+    by: Sequence[str],
+    join: Join | None,
+    masked: list[int],
+) -> CorrelationMatrix:
+    """If pairs are ``masked``, the join adds ``valid``, which says for each of them whether the vehicle counts."""
+    width, vehicle = len(variables.names), keys if join else [*by, *keys]
+
+    def add_up(batches: Batches) -> Batches:
+        for _, parts in itertools.groupby(runs(uncut(sliced(batches), vehicle), by), lambda part: key_of(part, by)):
+            totals = MatrixTotals(method, width, masked)
+            for part in parts:
+                bounds = run_bounds(part, vehicle)
+                for chosen, stack in stacks(to_matrix(part["values"]), bounds, WORK_SIZE // max(len(masked), 1)):
+                    totals.add(stack)
+                    if masked:
+                        totals.add_masked(stack, to_matrix(part["valid"].take(bounds[chosen])))
+            sums, counts = (to_lists(cells[None]) for cells in totals.upper())
+            yield keyed_batch(part, by, np.array([0]), sums=sums, counts=counts)
+
+    ordinary, large = _by_size(df, variables, vehicle, method, Pairs.upper(width))
+    ordinary = ordinary.repartition(*quoted(vehicle))
+    if join:
+        ordinary, large = join(ordinary), None if large is None else join(large)
     totals = (
-        correlation_arrays(df, list(masked.values()), method)
-        .join(masks.selectExpr(VEHICLE, "r AS mask_r"), VEHICLE)
-        .selectExpr("mask_r", "posexplode_outer(r) AS (place, r)")
-        .where("r IS NOT NULL AND mask_r[place] IS NOT NULL")
-        .selectExpr(f"{integers(masked)}[place] AS pair_no", "r", "1L AS n_vehicles")
+        ordinary.sortWithinPartitions(*quoted([*by, *keys]))
+        .mapInArrow(add_up, keyed_schema(ordinary, by, "sums array<double>, counts array<bigint>"))
+        .selectExpr(*quoted(by), "posexplode(arrays_zip(sums, counts)) AS (pair_no, cell)")
+        .selectExpr(*quoted(by), "pair_no", "cell.sums AS r", "cell.counts AS n_vehicles")
     )
-    matrix = mean_matrix(totals, variables)
-    if len(masked) == len(pairs):
-        return matrix
-    listed = mask.select(VEHICLE).distinct()
-    others = mean_correlation(df, variables, method, join=lambda rows: rows.join(listed, VEHICLE))
-    partnered = integers(place for place, name in enumerate(variables) if name in partners)
-    is_masked = F.expr(f"array_contains({partnered}, i) AND array_contains({partnered}, j)")
-    return CorrelationMatrix(matrix.entries.where(is_masked).union(others.entries.where(~is_masked)), tuple(variables))
+    if large is not None:
+        if masked:
+            large = large.where(f"get(valid, int(array_position({integers(masked)}, pair_no)) - 1) IS NOT FALSE")
+        totals = totals.union(large.selectExpr(*quoted(by), "pair_no", "r", "bigint(r IS NOT NULL)"))
+    return mean_matrix(totals, variables.names, by)
 
 
 def _by_size(

@@ -8,7 +8,7 @@ from cellfade import FeatureGroup, InputError, pls_scores, pooled_pca_scores, ve
 from cellfade.operators import skew
 from cellfade.operators.comparison import compare_collinearity, compare_methods
 from cellfade.operators.pca import explained_variance
-from cellfade.operators.pls import pls_models, pls_outcomes, score_with_models
+from cellfade.operators.pls import model_terms, pls_models, pls_outcomes, score_with_models
 from cellfade.schema import READOUT_ID, VEHICLE
 from tests.support import plain
 from tests.support.compare import assert_rows
@@ -52,7 +52,8 @@ def test_each_fallback_is_reported_with_its_reason(readouts):
 
 
 def test_stored_models_reproduce_the_fitted_scores(readouts):
-    scored = score_with_models(readouts.drop(HEALTH), pls_models(readouts, GROUPS, HEALTH), GROUPS, [READOUT_ID])
+    terms = model_terms(pls_models(readouts, GROUPS, HEALTH))
+    scored = score_with_models(readouts.drop(HEALTH), terms, GROUPS, [READOUT_ID])
     fitted = {van: scores for van, (_, scores, status) in PLS_CASES.items() if status == "fitted"}
     expected = [(f"{van}{k}", score) for van, scores in fitted.items() for k, score in enumerate(scores)]
     assert_rows(scored.where("used_model").select(READOUT_ID, "score"), expected)

@@ -5,6 +5,7 @@ threshold comes from a histogram of tokens by the first bits of the hash. Only t
 is counted again, by the next bits. Budgets are nested: a smaller one takes a subset of what a larger one takes.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,7 +48,7 @@ def share_budget(sources: DataFrame, budget: float, max_epochs: float) -> DataFr
 
 def mix_sources(
     docs: DataFrame,
-    targets: DataFrame,
+    targets: DataFrame | Callable[[DataFrame], DataFrame],
     *,
     doc_id: str = "doc_id",
     source: str = "source",
@@ -56,9 +57,10 @@ def mix_sources(
 ) -> DataFrame:
     """Add ``copies``, how often the mix takes each document, and its source's ``source_size`` and ``target``.
 
-    ``targets`` has a ``target`` number of tokens for each ``source``; repeated sources add up. A source's documents
-    differ by at most one copy, and its taken tokens miss the target by at most half a document. The result depends on
-    the ids and ``seed``, but not on order or partitioning.
+    ``targets`` has a ``target`` number of tokens for each ``source``; repeated sources add up. It may also be a
+    function that makes this table from the ``source_sizes``, which spares counting twice. A source's documents differ
+    by at most one copy, and its taken tokens miss the target by at most half a document. The result depends on the ids
+    and ``seed``, but not on order or partitioning.
 
     Null is a source like any other, and a null or negative size counts as 0. A source without tokens or without a
     target is not taken. Rows of a source with the same id, null included, are taken together, as one document. No rows
@@ -66,8 +68,10 @@ def mix_sources(
     """
     position = document_hash(named(doc_id), seed)
     rows = materialize(docs.select(named(source).alias("source"), position.alias("hash"), _tokens(size).alias("size")))
+    sizes = source_sizes(rows)
+    targets = targets(sizes) if callable(targets) else targets
     asked = targets.groupBy(F.col("source").alias("key")).agg(F.sum("target").cast("double").alias("asked"))
-    plan = source_sizes(rows).join(asked, F.col("source").eqNullSafe(F.col("key")), "left")
+    plan = sizes.join(asked, F.col("source").eqNullSafe(F.col("key")), "left")
     plan = plan.select("source", "source_size", F.greatest("asked", F.lit(0.0)).alias("target"))
     plan = materialize(plan.withColumn("rest", F.coalesce(F.try_mod("target", "source_size"), F.lit(0.0))))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellfade.llm.decontamination import find_contamination
 from cellfade.llm.language import identify_language, learn_profiles
 from cellfade.llm.licenses import scan_licenses
-from cellfade.llm.mixing import mix_sources, share_budget, source_sizes, word_count
+from cellfade.llm.mixing import mix_sources, share_budget, word_count
 from cellfade.llm.simhash import near_duplicate_groups
 from cellfade.llm.style_tree import extract_main_text
 from cellfade.llm.substrings import remove_repeats
@@ -88,12 +88,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_mix(sized: DataFrame) -> DataFrame:
     """Mix documents that have a ``size``. In order of their names, the sources take ``SOURCE_WEIGHTS`` in turn."""
-    ordered = source_sizes(sized).orderBy(F.asc_nulls_last("source"))
-    ordered = materialize(ordered.withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
-    weight = F.lit(list(SOURCE_WEIGHTS))[(F.col("position") - 1) % len(SOURCE_WEIGHTS)]
-    sources = materialize(with_positions(ordered, [], "part", ["row"]).withColumn("weight", weight))
-    total = sources.agg(F.sum("source_size")).first()[0] or 0
-    return mix_sources(sized, share_budget(sources, MIX_SHARE * total, MAX_EPOCHS))
+    return mix_sources(sized, _targets)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +98,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def _targets(sizes: DataFrame) -> DataFrame:
+    places = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    ordered = materialize(sizes.orderBy(F.asc_nulls_last("source")).withColumns(places))
+    weight = F.lit(list(SOURCE_WEIGHTS))[(F.col("position") - 1) % len(SOURCE_WEIGHTS)]
+    sources = materialize(with_positions(ordered, [], "part", ["row"]).withColumn("weight", weight))
+    total = sources.agg(F.sum("source_size")).first()[0] or 0
+    return share_budget(sources, MIX_SHARE * total, MAX_EPOCHS)
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds

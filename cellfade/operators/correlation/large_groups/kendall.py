@@ -66,7 +66,7 @@ def _members(block: RankedBlock, pairs: Pairs, least_rows: int) -> Iterator[Colu
     alone in its range has nothing to count there, so its rows may be cut into pieces.
     """
     range_rows = _range_rows(block.group_rows, least_rows)
-    ranks = np.where(np.isnan(block.values), np.nan, block.ranks[block.entry, 0])
+    ranks = np.where(np.isnan(block.values), np.nan, block.ranks[block.entry, 0] + block.group_rows)
     ranges = np.floor(ranks / (2 * range_rows))
     for variable in np.flatnonzero(~np.isnan(ranks).all(axis=1)):
         rows = np.flatnonzero(~np.isnan(ranks[variable]))

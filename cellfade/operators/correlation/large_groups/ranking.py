@@ -4,7 +4,7 @@ Rows are dealt into blocks of bounded size, and each block lists its distinct va
 so a value that fills most of a column weighs no more than one row per block. Spark sorts these lists,
 running totals turn the counts into ranks, and the ranks go back to their blocks.
 
-A rank is given as (values below) + (values up to it), which is whole even when ties share their average.
+A rank is centred and doubled, (values below) - (values above), which is whole even when ties share their average.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -124,14 +124,22 @@ def _read(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _tally(rows: pa.Table) -> Iterable[Columns]:
-    """Each distinct value of each variable, with the number of its rows in which each pattern is present."""
+    """Each distinct value of each variable, with twice the number of its rows in which each pattern is present.
+
+    Before them, at minus infinity, stands minus the number of all these rows. So running totals are centred.
+    """
     values, _, present = _read(rows)
+    found = []
     for variable, series in enumerate(values):
         order = np.argsort(series)[: np.count_nonzero(~np.isnan(series))]
         if len(order):
             distinct, starts = np.unique(series[order], return_index=True)
             counts = np.add.reduceat(present.T[order], starts, dtype=np.int32)
-            yield {"variable_no": np.full(len(starts), variable), "value": distinct, "counts": to_lists(counts)}
+            steps = np.vstack([-counts.sum(axis=0, dtype=np.int32), 2 * counts])
+            found.append((np.full(len(steps), variable), np.append(-np.inf, distinct), steps))
+    if found:
+        variables, distinct, steps = map(np.concatenate, zip(*found))
+        yield {"variable_no": variables, "value": distinct, "counts": to_lists(steps)}
 
 
 def _ranks(tallies: DataFrame, series: Sequence[str], n_tasks: int) -> DataFrame:
@@ -148,11 +156,11 @@ def _ranks(tallies: DataFrame, series: Sequence[str], n_tasks: int) -> DataFrame
                 seen = 0 if current else offsets.value.get(run["part"][0].as_py(), 0)
                 current = key_of(run, series)
             bounds = run_bounds(run, ["value"])
-            tied = np.add.reduceat(_integers(run["counts"]), bounds[:-1], dtype=np.int64)
-            up_to = seen + tied.cumsum(axis=0)
-            ranks, ties = (each.repeat(np.diff(bounds), axis=0) for each in (2 * up_to - tied, tied.max(axis=1)))
-            seen = up_to[-1]
-            yield with_columns(run, [*series, "block_no"], {"ranks": to_lists(ranks), "ties": ties})
+            steps = np.add.reduceat(_integers(run["counts"]), bounds[:-1], dtype=np.int64)
+            totals, tied = seen + steps.cumsum(axis=0), steps // 2
+            ranks, ties = (each.repeat(np.diff(bounds), axis=0) for each in (totals - tied, tied.max(axis=1)))
+            seen = totals[-1]
+            yield with_columns(run, [*series, "block_no"], {"ranks": to_lists(ranks), "ties": ties}).filter(ties > 0)
 
     schema = keyed_schema(ordered, [*series, "block_no"], "ranks array<bigint>, ties bigint")
     return ordered.mapInArrow(accumulate, schema)
@@ -169,10 +177,10 @@ def _partition_offsets(ordered: DataFrame, series: Sequence[str]) -> dict[int, n
 
 
 def _assemble(rows: pa.Table, ranked: pa.Table) -> RankedBlock:
-    """Match ranks to values by their order: the highest of a value's ranks rises strictly with the value."""
+    """Match ranks to values by their order: the sum of a value's ranks rises strictly with the value."""
     values, pattern, present = _read(rows)
     ranks, variables = _integers(ranked["ranks"].combine_chunks()), ranked["variable_no"].to_numpy()
-    order = np.lexsort((ranks.max(axis=1), variables))
+    order = np.lexsort((ranks.sum(axis=1), variables))
     starts = np.searchsorted(variables[order], np.arange(len(values)))
     entry = np.array([start + np.unique(series, return_inverse=True)[1] for start, series in zip(starts, values)])
     entry[np.isnan(values)] = 0

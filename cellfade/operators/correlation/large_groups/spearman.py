@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellfade.functions.sql import is_complete, is_finite, quoted
-from cellfade.operators.correlation.large_groups.pearson import sums_of_moments
 from cellfade.operators.correlation.large_groups.ranking import Columns, RankedBlock, describe_ranked_blocks
 from cellfade.operators.correlation.pairs import WORK_SIZE, Pairs, pair_sums, sides_in_parts
-from cellfade.operators.moments import MOMENTS_TYPE, Moments, centre
 
 
 def gap_patterns(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
@@ -39,19 +37,16 @@ def gap_patterns(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
 
 
 def spearman_sums(rows: DataFrame, keys: Sequence[str], width: int, pairs: Pairs) -> DataFrame:
-    """The centred sums of rank products per group and pair, from rows as ``describe_ranked_blocks`` takes them."""
+    """Each block's share of the sums of rank products, from rows as ``describe_ranked_blocks`` takes them."""
 
-    def moments(block: RankedBlock) -> Iterator[Columns]:
+    def shares(block: RankedBlock) -> Iterator[Columns]:
         has_value = ~np.isnan(block.values)
         for pair_no, sides in sides_in_parts(pairs, block.pattern, WORK_SIZE // has_value.shape[1]):
             keep = has_value[sides.variable] & block.present[sides.partner_pattern]
             ranks = block.ranks[block.entry[sides.variable], sides.partner_pattern[:, None]]
-            mean, deviations = centre(ranks.astype(float), keep)
-            xy, xx, yy = pair_sums(deviations, sides.pairs)
-            n, means = keep.sum(axis=1)[sides.pairs.left], mean[np.column_stack([sides.pairs.left, sides.pairs.right])]
-            found = Moments(n, keep.shape[1] - n, means, np.column_stack([xx, xy, xy, yy]))
-            yield {"pair_no": pair_no, "moments": found.to_arrow()}
+            xy, xx, yy = pair_sums(np.where(keep, ranks, 0.0), sides.pairs)
+            yield {"pair_no": pair_no, "xy": xy, "xx": xx, "yy": yy, "n_rows": keep.sum(axis=1)[sides.pairs.left]}
 
     ranks_per_row = f"{width} * greatest(size(array_distinct(alike)), 1)"
-    columns = f"pair_no bigint, moments {MOMENTS_TYPE}"
-    return sums_of_moments(describe_ranked_blocks(rows, keys, ranks_per_row, moments, columns), keys)
+    columns = "pair_no bigint, xy double, xx double, yy double, n_rows bigint"
+    return describe_ranked_blocks(rows, keys, ranks_per_row, shares, columns)

@@ -3,9 +3,13 @@
 For sets of sizes a and b, the coefficient is at most 2 min(a, b) / (a + b). So a passage is compared only with the
 templates whose size allows the threshold. The same bound is applied once more with the number of the passage's bigrams
 that occur in any template, which rules out all templates at once for ordinary prose.
+
+Such known bigrams also show where to look inside a passage that matches nothing as a whole: the stretches in which they
+follow each other closely are compared by themselves.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +29,10 @@ _MATCHES = "array<struct<minus_dice: double, minus_shared: int, license: string>
 # Absorbs rounding in the size bounds, which must never exclude a template that reaches the threshold.
 _SLACK = 1e-9
 
+# How far apart the known bigrams of a stretch may lie. The first step bridges two changed words in a row; the second
+# bridges nothing, and so tells adjoining notices apart.
+_STEPS = (4, 1)
+
 
 def scan_licenses(
     docs: DataFrame, *, text: str = "text", templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
@@ -32,9 +40,12 @@ def scan_licenses(
     """Compare every line, every paragraph and the whole of each text with the (licence, wording) ``templates``.
 
     Case, punctuation, spacing, web addresses and the spelling "licence" make no difference. A passage states the
-    licence of its best template, if that reaches ``threshold``. Adds ``licenses``, each stated licence with its best
-    ``dice``, best first; and the first one's ``license`` and ``dice``. Of equally good matches, the longer and then the
-    first by name is better.
+    licence of its best template, if that reaches ``threshold``. If not, its stretches of licence wording are compared,
+    which finds a notice amid a long line and a licence of several paragraphs amid a long text. A stretch counts as at
+    least as long as the template, so an opening like "This work is licensed under the" states nothing.
+
+    Adds ``licenses``, each stated licence with its best ``dice``, best first; and the first one's ``license`` and
+    ``dice``. Of equally good matches, the longer and then the first by name is better.
 
     A text without a match, be it null or empty, has no ``licenses``, a null ``license`` and a ``dice`` of 0. Each row
     is treated by itself, without a shuffle. No rows give no rows. Other columns are kept, unless they have the name of
@@ -47,20 +58,20 @@ def scan_licenses(
     prepared = _prepare(docs.sparkSession, templates)
 
     def of_passage(passage: Column) -> Column:
-        return let(bigrams(passage), lambda own: F.slice(F.sort_array(_matches(own, prepared, threshold)), 1, 1))
+        return let(bigrams(passage), _Matcher(prepared, threshold).in_passage)
 
     matches = F.flatten(F.transform(_passages(text_of(text)), of_passage)) if prepared else F.array().cast(_MATCHES)
     return with_fields(docs, let(_best_per_license(matches), _summary))
 
 
 def bigrams(text: Column) -> Column:
-    """The hashes of the distinct pairs of consecutive words in the normalised text."""
+    """The hashes of the pairs of consecutive words in the normalised text, in order."""
 
     def pairs(words: Column) -> Column:
         return F.transform(F.slice(words, 2, F.size(words)), lambda word, before: F.xxhash64(words[before], word))
 
     spelt = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.array_distinct(let(F.array_remove(F.split(F.concat(F.lit(" "), spelt), _ADDRESS_OR_GAP), ""), pairs))
+    return let(F.array_remove(F.split(F.concat(F.lit(" "), spelt), _ADDRESS_OR_GAP), ""), pairs)
 
 
 def _passages(text: Column) -> Column:
@@ -70,33 +81,80 @@ def _passages(text: Column) -> Column:
 
 
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[tuple[str, list[int]]]:
-    """The licence and bigrams of each template that has any."""
+    """The licence and distinct bigrams of each template that has any."""
     wordings = F.expr(sql.texts(wording for _, wording in templates))
-    hashed = spark.range(1).select(F.transform(wordings, lambda wording: bigrams(wording))).first()[0]
+    hashed = spark.range(1).select(F.transform(wordings, lambda wording: F.array_distinct(bigrams(wording)))).first()[0]
     return [(name, pairs) for (name, _), pairs in zip(templates, hashed) if pairs]
 
 
-def _matches(own: Column, templates: list[tuple[str, list[int]]], threshold: float) -> Column:
-    """The templates that a passage with these bigrams resembles enough."""
-    rows = (f"struct({sql.text(name)} AS license, {_longs(pairs)} AS bigrams)" for name, pairs in templates)
-    table = F.expr(f"array({', '.join(rows)})")
-    known = sorted({pair for _, pairs in templates for pair in pairs})
+@dataclass(frozen=True)
+class _Matcher:
+    """Expressions that compare bigrams with the templates. ``places`` are where the known ones stand in a passage."""
+
+    templates: list[tuple[str, list[int]]]
+    threshold: float
+
+    def in_passage(self, pairs: Column) -> Column:
+        """The best match of the passage with these bigrams, or else those of its stretches."""
+        known = sorted({pair for _, own in self.templates for pair in own})
+
+        def search(places: Column) -> Column:
+            found = _or_else(self._best(pairs, places, is_stretch=False), self._in_stretches(pairs, places, _STEPS))
+            return F.when(F.size(places) > 0, found).otherwise(F.array())
+
+        marked = F.transform(pairs, lambda pair, place: F.when(pair.isin(known), place))
+        return let(F.filter(marked, lambda place: place.isNotNull()), search)
+
+    def _in_stretches(self, pairs: Column, places: Column, steps: Sequence[int]) -> Column:
+        """The best match of each stretch. One without a match is cut again by the next of ``steps``."""
+        fewest = self.threshold * min(len(own) for _, own in self.templates) - _SLACK
+
+        def search(own: Column) -> Column:
+            stretch = F.slice(pairs, own[0] + 1, F.element_at(own, -1) - own[0] + 1)
+            best = self._best(stretch, own, is_stretch=True)
+            return _or_else(best, self._in_stretches(pairs, own, steps[1:])) if steps[1:] else best
+
+        return F.flatten(F.transform(F.filter(_runs(places, steps[0]), lambda run: F.size(run) >= fewest), search))
+
+    def _best(self, pairs: Column, places: Column, is_stretch: bool) -> Column:
+        """A list of the best template that these bigrams resemble enough, or an empty one."""
+        rows = (f"struct({sql.text(name)} AS license, {_longs(own)} AS bigrams)" for name, own in self.templates)
+        table = F.expr(f"array({', '.join(rows)})")
+
+        def given(own: Column) -> Column:
+            def both_sizes(of_template: Column) -> Column:
+                return (F.greatest(F.size(own), of_template) if is_stretch else F.size(own)) + of_template
+
+            def allows(of_template: Column) -> Column:
+                most_shared = F.least(F.size(places), F.size(own), of_template)
+                return 2 * most_shared + _SLACK >= self.threshold * both_sizes(of_template)
+
+            def compare(template: Column) -> Column:
+                n_shared = F.size(F.array_intersect(own, template.bigrams))
+                return F.struct(-2 * n_shared / both_sizes(F.size(template.bigrams)), -n_shared, template.license)
+
+            compared = F.transform(F.filter(table, lambda each: allows(F.size(each.bigrams))), compare).cast(_MATCHES)
+            ranked = F.sort_array(F.filter(compared, lambda match: -match.minus_dice >= self.threshold))
+            return F.when(allows(F.least(F.size(places), F.size(own))), F.slice(ranked, 1, 1)).otherwise(F.array())
+
+        return let(F.array_distinct(pairs), given)
+
+
+def _runs(places: Column, step: int) -> Column:
+    """Cut ascending numbers into lists wherever two neighbours lie more than ``step`` apart."""
+
+    def is_cut(at: Column) -> Column:
+        return F.coalesce(F.get(places, at) - F.get(places, at - 1) > step, F.lit(True))
 
-    def allows(n_shared: Column, template_size: Column) -> Column:
-        return 2 * n_shared + _SLACK >= threshold * (F.size(own) + template_size)
+    def between(cuts: Column) -> Column:
+        return F.transform(F.slice(cuts, 2, F.size(cuts)), lambda end, n: F.slice(places, cuts[n] + 1, end - cuts[n]))
 
-    def compare(template: Column) -> Column:
-        n_shared = F.size(F.array_intersect(own, template.bigrams))
-        dice = 2 * n_shared / (F.size(own) + F.size(template.bigrams))
-        return F.struct(-dice, -n_shared, template.license)
+    return let(F.filter(F.sequence(F.lit(0), F.size(places)), is_cut), between)
 
-    def given(n_known: Column) -> Column:
-        candidates = F.filter(table, lambda each: allows(F.least(n_known, F.size(each.bigrams)), F.size(each.bigrams)))
-        compared = F.transform(candidates, compare).cast(_MATCHES)
-        matches = F.filter(compared, lambda match: -match.minus_dice >= threshold)
-        return F.when((n_known > 0) & allows(n_known, n_known), matches).otherwise(F.array())
 
-    return let(F.size(F.filter(own, lambda pair: pair.isin(known))), given)
+def _or_else(matches: Column, fallback: Column) -> Column:
+    """The matches, or if there are none, the fallback, which is computed only then."""
+    return let(matches, lambda found: F.when(F.size(found) > 0, found).otherwise(fallback))
 
 
 def _best_per_license(matches: Column) -> Column:

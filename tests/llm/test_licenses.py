@@ -22,10 +22,26 @@ KEYWORDS = {
 }
 
 
-def dice(one, other):
-    words = (re.findall(r"[^\W_]+", text.lower()) for text in (one, other))
-    a, b = (set(zip(each, each[1:])) for each in words)
-    return 2 * len(a & b) / (len(a) + len(b))
+def pairs_of(text):
+    words = re.findall(r"[^\W_]+", text.lower())
+    return list(zip(words, words[1:]))
+
+
+WORDINGS = [(name, set(pairs_of(wording))) for name, wording in TEMPLATES]
+KNOWN = set().union(*(pairs for _, pairs in WORDINGS))
+
+
+def matches(pairs, threshold, steps=(4, 1), is_stretch=False):
+    """The (-dice, -shared, licence) of the best of all templates, or else those of the stretches."""
+    own, scores = set(pairs), []
+    for name, other in WORDINGS:
+        size = max(len(own), len(other)) if is_stretch else len(own)
+        scores.append((-2 * len(own & other) / (size + len(other)), -len(own & other), name))
+    if -min(scores)[0] >= threshold:
+        return [min(scores)]
+    marks = "".join("k" if pair in KNOWN else "-" for pair in pairs)
+    runs = re.finditer(f"k(?:-{{0,{steps[0] - 1}}}k)*", marks) if steps else ()
+    return [found for run in runs for found in matches(pairs[slice(*run.span())], threshold, steps[1:], True)]
 
 
 def test_every_notice_of_the_sample_is_found_and_nothing_else(spark, sample, documents):
@@ -41,13 +57,27 @@ def test_pruning_by_size_loses_no_match(spark, threshold):
     for _, wording in TEMPLATES:
         words = [word for word in wording.split() if rng.random() > 0.04]
         texts.append(" ".join([*words[rng.randrange(len(words) // 3 + 1) :], prose(1, rng.choice([0, 0, 2, 12]))]))
+    texts += [f" {prose(k, k % 5)} ".join([prose(k, 40), *rng.sample(texts, 3)]) for k in range(60)]
     for row in scan_licenses(table(spark, enumerate(texts)), threshold=threshold).collect():
-        scores = [(dice(row.text, wording), name) for name, wording in TEMPLATES]
-        best = max(scores)[0]
-        if best >= threshold:
-            assert row.dice == best and (best, row.license) in scores and row.licenses == [(row.license, best)]
-        else:
-            assert (row.license, row.dice, row.licenses) == (None, 0, [])
+        best = {}
+        for minus_dice, _, name in sorted(matches(pairs_of(row.text), threshold)):
+            best.setdefault(name, -minus_dice)
+        assert row.licenses == list(best.items())
+        assert (row.license, row.dice) == next(iter(best.items()), (None, 0))
+
+
+def test_wording_amid_other_text(spark):
+    wordings = {
+        "Released under the MIT License.": ["MIT"],
+        "All rights reserved. Released under the MIT License.": ["MIT", "All-Rights-Reserved"],
+        TEMPLATES[0][1].replace("any person", "every soul").replace("publish", "print"): ["MIT"],
+        re.sub(r"\s(?=[123]\. |THIS SOFTWARE IS)", "\n\n", TEMPLATES[5][1]): ["BSD-3-Clause"],
+        "This work is licensed under the Homespun License.": [],
+        "We compared the MIT License with the GNU General Public License.": [],
+    }
+    texts = [f"{prose(1, 3000)} {wording} {prose(2, 3000)}" for wording in wordings]
+    rows = scan_licenses(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [[each.license for each in row.licenses] for row in rows] == list(wordings.values())
 
 
 def test_a_wrapped_header_and_a_respelt_line_inside_long_texts(spark):

@@ -59,8 +59,8 @@ def remove_repeats(
 
     Adds ``n_words``, ``n_removed`` and ``kept_text``, which is the text without the removed words and with its other
     line breaks and spacing as they were. A null text has no words and stays null, and a text shorter than a window is
-    kept. Rows with equal ids take nothing from each other, and a null id comes after all others. No rows give no rows.
-    Other columns are kept, unless they have the name of an added one.
+    kept. Rows with equal ids take nothing from each other, repeated rows stay repeated, and a null id comes after all
+    others. No rows give no rows. Other columns are kept, unless they have the name of an added one.
 
     ``block_bytes`` is the mean amount of text that a task holds at a time, and does not change the result. By default
     it grows with the square root of the corpus, up to 64 MB, which keeps the lists between blocks and shards long.
@@ -73,10 +73,7 @@ def remove_repeats(
         named(text).cast("string").alias("text"),
         *(named(name).alias(alias) for name, alias in aliases.items() if name != text),
     )
-    total_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-    block_bytes = block_bytes or min(math.isqrt(total_bytes * _TEXT_BYTES_PER_LIST) + 1, _MAX_BLOCK_BYTES)
-    n_blocks = total_bytes // block_bytes + 1
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)).cast("int"))
+    rows, n_blocks = _in_blocks(rows, block_bytes)
     added = StructType.fromDDL(_ADDED)
     result = StructType([*rows.schema, *added])
     passes = _BlockPasses(window, n_shards=n_blocks, result=to_arrow_schema(result))
@@ -93,9 +90,31 @@ def remove_repeats(
     exact = by("shard", candidates).applyInArrow(_came_earlier, _ANSWERS)
     cut = blocks.cogroup(by("block", estimated.union(exact))).applyInArrow(lambda a, b: passes.cut(a, b), result)
     restored = [F.col(alias).alias(name) for name, alias in aliases.items() if name.lower() not in added.names]
+    if "copies" in rows.columns:
+        cut = cut.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
     return cut.select(*restored, *added.names)
 
 
+def _in_blocks(rows: DataFrame, block_bytes: int | None) -> tuple[DataFrame, int]:
+    """The rows with their ``block``, and the number of blocks. Only content decides, so a retried task deals alike.
+
+    No hash can part equal rows. If some would fill a block by themselves, equal rows are counted before the shuffle,
+    and travel as single rows that each stand for at most a block's worth of ``copies``.
+    """
+    size, content = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES, F.xxhash64("id", "text")
+    alike = rows.groupBy(content).agg(F.sum(size).alias("bytes"), F.max(size).alias("once"))
+    total_bytes, repeated_bytes = (value or 0 for value in alike.selectExpr("sum(bytes)", "max(bytes - once)").first())
+    block_bytes = block_bytes or min(math.isqrt(total_bytes * _TEXT_BYTES_PER_LIST) + 1, _MAX_BLOCK_BYTES)
+    n_blocks = total_bytes // block_bytes + 1
+    if repeated_bytes > block_bytes:
+        content = F.xxhash64(*(F.col(name).cast("string") for name in rows.columns)) % n_blocks + F.col("piece")
+        per_piece, count = F.ceil(block_bytes / size), F.col("count")
+        pieces = F.explode(F.sequence(F.lit(0), F.ceil(count / per_piece) - 1))
+        rows = rows.groupBy(*rows.columns).count().withColumn("piece", pieces)
+        rows = rows.withColumn("copies", F.least(per_piece, count - F.col("piece") * per_piece))
+    return rows.withColumn("block", F.pmod(content, F.lit(n_blocks)).cast("int")).drop("count", "piece"), n_blocks
+
+
 @dataclass(frozen=True)
 class _BlockPasses:
     """The three passes over a block. A window's place is the number of its first word in the sorted block."""

@@ -51,6 +51,16 @@ def test_many_small_blocks_of_texts_that_repeat_themselves_and_each_other(spark,
     assert_exact(remove_repeats(table(spark, rows), window=6, block_bytes=500), rows, window=6)
 
 
+@pytest.mark.parametrize("doc_id, other", [(500, "map('a', 1)"), (None, "monotonically_increasing_id()")])
+def test_a_row_that_makes_up_most_of_the_table_is_spread_over_the_tasks(spark, doc_id, other):
+    rows = [(0, PASSAGE), *((k, prose(k, 30)) for k in range(2, 99)), *[(doc_id, f"{prose(-100, 15)} {PASSAGE}")] * 403]
+    rows.append((900, prose(-100, 15)))
+    cut = remove_repeats(table(spark, rows).selectExpr("*", f"{other} AS other"), block_bytes=8000)
+    assert_exact(cut, rows)
+    per_task = cut.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert per_task.groupBy().max("count").first()[0] < len(rows) / 4
+
+
 def test_the_layout_around_a_cut_stays(spark):
     rows = [(1, f" {PASSAGE}\n"), (2, f"Title\n\nIntro {PASSAGE}\nNext  line\n{PASSAGE}"), (3, PASSAGE), (4, None)]
     expected = [rows[0], (2, "Title\n\nIntro\nNext  line"), (3, ""), (4, None)]

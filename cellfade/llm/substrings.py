@@ -3,14 +3,15 @@
 A sketch that can tell repeats apart must grow with the corpus, so it is cut into shards by hash and is never
 broadcast. Documents are dealt into blocks of some megabytes, and all passes over the text share that one shuffle.
 
-1. Each block sketches its windows. Its sketch is sparse, four bytes a window, and is sent as one list per shard.
-2. Each shard adds the blocks' sketches up and answers for each window whether it is estimated to occur twice.
-   Counters only overestimate, so no repeat is lost.
+1. Each block sketches its distinct windows. Its sketch is sparse, four bytes a window, and goes as one list per shard.
+2. Each shard adds the blocks' sketches up and answers for each window whether it is estimated to occur in two blocks.
+   Counters only overestimate, and a block sees for itself what its own documents share, so no repeat is lost.
 3. Only those windows get a 128-bit digest of their words and are grouped by it, first inside their block and then
    across blocks. The answer for each is whether an earlier document has it.
 4. Each block cuts the windows that came too late out of its texts.
 
-However often a passage occurs, a block sends a shard at most two entries for each of its windows.
+However often a passage occurs, a block sends a shard one entry for each of its windows. An answer is one bit for each
+entry, and is not sent if all are zero.
 """
 
 import math
@@ -21,13 +22,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellfade.llm.columns import named
-from cellfade.llm.words import Words, bounds_of, lists, scramble, slices
+from cellfade.llm.words import Words, bounds_of, lists, ranges, scramble, slices
 
 _SKETCH_DEPTH = 3
 _CELLS_PER_ENTRY = 4
@@ -42,10 +44,10 @@ _LAST_ID = (1 << 63) - 1
 
 # One part of a digest chooses the shard, and the others are compared there.
 _DIGEST = np.dtype([("high", "<i8"), ("low", "<i4"), ("shard", "<u4")])
+_CANDIDATE = np.dtype([("high", "<i8"), ("low", "<i4"), ("id", "<i8")])
 
-_SKETCH = "shard int, codes array<int>, block int"
-_CANDIDATES = "shard int, high array<bigint>, low array<int>, ids array<bigint>, block int"
-_ANSWERS = "block int, shard int, is_exact boolean, flags array<boolean>"
+_QUESTIONS = "shard int, block int, entries binary"
+_ANSWERS = "block int, shard int, is_exact boolean, entries binary"
 _ADDED = "n_words bigint, n_removed bigint, kept_text string"
 
 
@@ -84,9 +86,9 @@ def remove_repeats(
         return df.repartitionById(n_tasks, key).groupBy(key)
 
     blocks = by("block", rows)
-    sketches = blocks.applyInArrow(lambda block: passes.sketch(block), _SKETCH)
+    sketches = blocks.applyInArrow(lambda block: passes.sketch(block), _QUESTIONS)
     estimated = by("shard", sketches).applyInArrow(_may_repeat, _ANSWERS).repartitionById(n_tasks, "block")
-    candidates = blocks.cogroup(estimated.groupBy("block")).applyInArrow(lambda a, b: passes.digest(a, b), _CANDIDATES)
+    candidates = blocks.cogroup(estimated.groupBy("block")).applyInArrow(lambda a, b: passes.digest(a, b), _QUESTIONS)
     exact = by("shard", candidates).applyInArrow(_came_earlier, _ANSWERS)
     cut = blocks.cogroup(by("block", estimated.union(exact))).applyInArrow(lambda a, b: passes.cut(a, b), result)
     restored = [F.col(alias).alias(name) for name, alias in aliases.items() if name.lower() not in added.names]
@@ -124,23 +126,24 @@ class _BlockPasses:
     result: pa.Schema
 
     def sketch(self, block: pa.Table) -> pa.Table:
-        """The block's counts, which stop at two, as a list of codes per shard. A code names a cell in each row."""
+        """The block's distinct windows, as a list of codes per shard. A code names a cell in each row of the sketch."""
         slots = np.sort(self._windows(block)[1])
-        slots = slots[_first_two(slots)]
-        return _per_shard(block, slots >> 32, codes=slots.astype(np.int32))
+        slots = slots[_leads(slots)]
+        return _per_shard(block, slots >> 32, slots.astype("<u4"))
 
     def digest(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The digest of each window that may repeat, with the first of the block's documents that has it."""
         _, digests, ids, leads = self._suspects(_in_order(block), answers)
-        digests, ids = digests[leads], ids[leads]
-        return _per_shard(block, digests["shard"], high=digests["high"], low=digests["low"], ids=ids)
+        digests = digests[leads]
+        candidates = np.rec.fromarrays([digests["high"], digests["low"], ids[leads]], _CANDIDATE)
+        return _per_shard(block, digests["shard"], candidates)
 
     def cut(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The block's rows with their word counts and what is left of their texts."""
         block = _in_order(block)
-        places, _, ids, leads = self._suspects(block, answers)
-        group = np.cumsum(leads) - 1
-        late = np.sort(places[_flags(answers, is_exact=True)[group] | (ids > ids[leads][group])])
+        places, digests, ids, leads = self._suspects(block, answers)
+        group, elsewhere = np.cumsum(leads) - 1, _flags(answers, digests["shard"][leads], is_exact=True)
+        late = np.sort(places[elsewhere[group] | (ids > ids[leads][group])])
         n_words, n_removed, kept = [], [], []
         for rows, words, origin in _walk(block):
             firsts, ends = words.covered_runs(_within(late, words, origin), self.window)
@@ -150,25 +153,25 @@ class _BlockPasses:
         columns = [*block.columns, np.concatenate(n_words), np.concatenate(n_removed), pa.concat_arrays(kept)]
         return pa.table(columns, self.result.names).cast(self.result)
 
-    def _windows(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each window, and its shard and 32-bit code as one number."""
-        found = [(origin, *words.window_hashes(self.window)) for _, words, origin in _walk(block)]
-        hashes = np.concatenate([own for _, _, own in found])
-        shards = (hashes >> 32) * np.uint64(self.n_shards) >> 32
-        places = np.concatenate([origin + firsts for origin, firsts, _ in found])
-        return places, (shards << 32 | hashes & 0xFFFFFFFF).view(np.int64)
+    def _windows(self, block: pa.Table) -> tuple[np.ndarray, ...]:
+        """The place of each window, its shard and 32-bit code as one number, and its document's id."""
+        places, slots, ids = [], [], []
+        for rows, words, origin in _walk(block):
+            firsts, hashes = words.window_hashes(self.window)
+            shards = (hashes >> 32) * np.uint64(self.n_shards) >> 32
+            places.append(origin + firsts)
+            slots.append((shards << 32 | hashes & 0xFFFFFFFF).view(np.int64))
+            ids.append(block["id"][rows].to_numpy()[words.owners[firsts]])
+        return np.concatenate(places), np.concatenate(slots), np.concatenate(ids)
 
     def _suspects(self, block: pa.Table, answers: pa.Table) -> tuple[np.ndarray, ...]:
         """The place, digest and id of each window that may repeat, in order of digest, and which lead their digest."""
-        places, slots = self._windows(block)
-        order, repeated = np.argsort(slots), np.ones(len(slots), bool)
-        repeated[order[_first_two(slots[order])]] = _flags(answers, is_exact=False)
-        places, digests, ids = places[repeated], bytearray(), []
-        for rows, words, origin in _walk(block):
-            firsts = _within(places, words, origin)
-            digests += b"".join(map(xxhash.xxh3_128_digest, words.phrases(firsts, self.window)))
-            ids.append(block["id"][rows].to_numpy()[words.owners[firsts]])
-        digests, ids = np.frombuffer(digests, _DIGEST), np.concatenate(ids)
+        places, slots, ids = self._windows(block)
+        shared = _may_be_shared(slots, ids, answers)
+        places, ids, digests = places[shared], ids[shared], bytearray()
+        for _, words, origin in _walk(block):
+            digests += b"".join(map(xxhash.xxh3_128_digest, words.phrases(_within(places, words, origin), self.window)))
+        digests = np.frombuffer(digests, _DIGEST)
         digests["shard"] %= self.n_shards
         order, leads = _grouped(ids, digests["shard"], digests["high"], digests["low"])
         return places[order], digests[order], ids[order], leads
@@ -187,32 +190,42 @@ def count_min(codes: np.ndarray, width: int, depth: int = _SKETCH_DEPTH) -> np.n
 
 def _may_repeat(sketches: pa.Table) -> pa.Table:
     """Merge one shard of all blocks' sketches, and answer which of their windows are estimated to occur twice."""
-    codes = _flat(sketches, "codes").view(np.uint32)
-    return _answer(sketches, "codes", count_min(codes, _CELLS_PER_ENTRY * len(codes)) > 1, is_exact=False)
+    codes = _entries(sketches, "<u4")
+    return _answer(sketches, codes, count_min(codes, _CELLS_PER_ENTRY * len(codes)) > 1, is_exact=False)
+
 
+def _may_be_shared(slots: np.ndarray, ids: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """Which of a block's windows may occur in another block, or in another document of this one."""
+    order = np.argsort(slots)
+    starts, ids = np.flatnonzero(_leads(slots[order])), ids[order]
+    of_slot = _flags(answers, slots[order[starts]] >> 32, is_exact=False)
+    of_slot |= np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
+    shared = np.empty(len(slots), bool)
+    shared[order] = np.repeat(of_slot, np.diff(starts, append=len(slots)))
+    return shared
 
-def _came_earlier(candidates: pa.Table) -> pa.Table:
+
+def _came_earlier(questions: pa.Table) -> pa.Table:
     """Group one shard's windows by digest, and answer which of them a document with a smaller id has too."""
-    ids = _flat(candidates, "ids")
-    order, leads = _grouped(ids, _flat(candidates, "high"), _flat(candidates, "low"))
-    first_ids = np.empty_like(ids)
+    candidates = _entries(questions, _CANDIDATE)
+    ids = candidates["id"]
+    order, leads = _grouped(ids, candidates["high"], candidates["low"])
+    first_ids = np.empty(len(ids), np.int64)
     first_ids[order] = ids[order[leads]][np.cumsum(leads) - 1]
-    return _answer(candidates, "ids", ids > first_ids, is_exact=True)
+    return _answer(questions, candidates, ids > first_ids, is_exact=True)
 
 
 def _grouped(ids: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of entries by their keys and then their id, and which in that order are the first with their keys."""
     order = np.lexsort((ids, *reversed(keys)))
-    leads = np.ones(len(order), bool)
-    leads[1:] = np.any([np.diff(key[order]) != 0 for key in keys], axis=0)
-    return order, leads
+    return order, np.any([_leads(key[order]) for key in keys], axis=0)
 
 
-def _first_two(ascending: np.ndarray) -> np.ndarray:
-    """Which sorted values are the first or second of their kind."""
-    chosen = np.ones(len(ascending), bool)
-    chosen[2:] = ascending[2:] != ascending[:-2]
-    return chosen
+def _leads(values: np.ndarray) -> np.ndarray:
+    """Which values begin a run of equal ones."""
+    leads = np.ones(len(values), bool)
+    leads[1:] = values[1:] != values[:-1]
+    return leads
 
 
 def _without_runs(texts: pa.ChunkedArray, words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -252,26 +265,48 @@ def _within(places: np.ndarray, words: Words, origin: int) -> np.ndarray:
     return places[slice(*np.searchsorted(places, [origin, origin + len(words.starts)]))] - origin
 
 
-def _per_shard(block: pa.Table, shards: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """From entries in order of their shards, one row for each shard with its entries as lists."""
-    distinct, counts = np.unique(shards, return_counts=True)
-    listed = {name: lists(np.ascontiguousarray(values), bounds_of(counts)) for name, values in columns.items()}
-    sender = pa.repeat(block["block"][0], len(distinct))
-    return pa.table({"shard": distinct.astype(np.int32), **listed, "block": sender})
+def _per_shard(block: pa.Table, shards: np.ndarray, entries: np.ndarray) -> pa.Table:
+    """From entries in order of their shards, one row for each shard with the bytes of its entries."""
+    starts = np.flatnonzero(_leads(shards))
+    listed = _packed(entries, np.append(starts, len(shards)))
+    sender = pa.repeat(block["block"][0], len(starts))
+    return pa.table({"shard": shards[starts].astype(np.int32), "block": sender, "entries": listed})
+
+
+def _answer(questions: pa.Table, entries: np.ndarray, flags: np.ndarray, is_exact: bool) -> pa.Table:
+    """For each row of questions that has a flagged entry, a bit for each of its entries."""
+    counts = _lengths(questions) // entries.itemsize
+    bounds = bounds_of((counts + 7) // 8)
+    bits = np.zeros(8 * bounds[-1], bool)
+    bits[ranges(8 * bounds[:-1], counts)] = flags
+    octets = np.packbits(bits)
+    columns = [questions["block"], questions["shard"], pa.repeat(is_exact, len(counts)), _packed(octets, bounds)]
+    answers = pa.table(columns, ["block", "shard", "is_exact", "entries"])
+    return answers.filter(np.maximum.reduceat(octets, bounds[:-1]) > 0)
+
+
+def _flags(answers: pa.Table, shards: np.ndarray, is_exact: bool) -> np.ndarray:
+    """The answers of one kind to the entries that a block sent to these ascending shards."""
+    answers = answers.filter(pc.equal(answers["is_exact"], is_exact))
+    bits, bounds = np.flatnonzero(np.unpackbits(_entries(answers, np.uint8))), 8 * bounds_of(_lengths(answers))
+    shifts = np.searchsorted(shards, answers["shard"].to_numpy()) - bounds[:-1]
+    flags = np.zeros(len(shards), bool)
+    flags[bits + shifts[np.searchsorted(bounds, bits, "right") - 1]] = True
+    return flags
 
 
-def _answer(questions: pa.Table, name: str, flags: np.ndarray, is_exact: bool) -> pa.Table:
-    """For each row of questions, a flag for each entry of its list."""
-    listed = lists(flags, bounds_of(pc.list_value_length(questions[name]).to_numpy()))
-    columns = [questions["block"], questions["shard"], pa.repeat(is_exact, len(questions)), listed]
-    return pa.table(columns, ["block", "shard", "is_exact", "flags"])
+def _packed(entries: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Cut entries into byte strings, which cost less to shuffle than arrays when they are short."""
+    offsets = pa.array(bounds * entries.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(entries.tobytes())])
 
 
-def _flags(answers: pa.Table, is_exact: bool) -> np.ndarray:
-    """The answers of one kind, in the order in which the block asked."""
-    return _flat(answers.filter(pc.equal(answers["is_exact"], is_exact)).sort_by("shard"), "flags")
+def _entries(table: pa.Table, kind: DTypeLike) -> np.ndarray:
+    """The entries of all rows."""
+    whole = lists(table["entries"].cast(pa.binary()).combine_chunks(), np.array([0, len(table)]))
+    return np.frombuffer(pc.binary_join(whole, b"")[0].as_py(), kind)
 
 
-def _flat(table: pa.Table, name: str) -> np.ndarray:
-    """The entries of all lists in a column."""
-    return pc.list_flatten(table[name]).to_numpy()
+def _lengths(table: pa.Table) -> np.ndarray:
+    """The bytes of each row's entries."""
+    return pc.binary_length(table["entries"]).to_numpy()

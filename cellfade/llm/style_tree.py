@@ -3,15 +3,16 @@
 The pages of a host are merged into one tree, whose nodes are the places that elements take in the host's layout. What
 the host's template supplies looks and reads alike on every page, while an article differs from page to page. So a
 node's importance is the entropy, over the host's pages, of its presentation (its sequence of children) and of its
-content (its own text). Branches of low importance are removed from each page.
+content (the wording of its own text). Branches of low importance are removed from each page.
 
 Entropy cannot condemn what changes with every page, such as adverts and comments, nor anything on a host's only page.
 There the page's own markup decides: what it labels as such an aside is removed too, and link text has no importance.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -20,12 +21,15 @@ from pyspark.sql import functions as F
 from cellfade.llm.columns import text_of, unused_name
 from cellfade.llm.dom import LIST_TAGS, TEXT_TAGS, Element, Page
 from cellfade.llm.joins import fits_broadcast, with_lookup
-from cellfade.llm.words import text_function
+from cellfade.llm.words import Words, bounds_of, scramble, text_function
 from cellfade.sources.workspace import materialize
 
 # With each further style of a node, its own variety counts for more against the importance of its children.
 _ATTENUATION = 0.9
 
+# So many min-hashes of its pairs of words stand for a node's whole text, however long that is.
+_FEATURES = 4
+
 # A child with this share of an element's important text is the better candidate for the article.
 _DOMINANT_SHARE = 0.6
 
@@ -50,22 +54,24 @@ def site_style_tree(pages: DataFrame, *, url: str = "url", html: str = "html") -
     """One row for each ``node`` that several pages of a host share, named by a hash of its host and path.
 
     It has ``n_pages``, ``n_styles``, and the importances ``presentation`` and ``content``, which run from 0 (alike on
-    all pages) to 1 (different on each). Digits in texts are ignored, so that a date does not make a footer important.
+    all pages) to 1 (different on each). That of the content is the mean entropy of a few min-hashes of its word pairs,
+    without digits. So a footer stays unimportant even if each page fills in its own date, title or author.
+
     Only hashes are shuffled, and they are counted in each task first, so a large host needs no special care.
     """
     observed = pages.select(F.inline(text_function(_observe, _OBSERVATIONS)(*_inputs(html, url))))
     variants = observed.groupBy("node", "is_content", "variant").agg(F.count("*").alias("n"))
 
-    def entropy(chosen: Column) -> Column:
+    def entropy(chosen: Column, per_page: int = 1) -> Column:
         n = F.when(chosen, F.col("n"))
-        return F.coalesce(1 - F.try_divide(F.sum(n * F.log(n)), F.sum(n) * F.log(F.sum(n))), F.lit(1.0))
+        return F.coalesce(1 - F.try_divide(F.sum(n * F.log(n)), F.sum(n) * F.log(F.sum(n) / per_page)), F.lit(1.0))
 
     is_content = F.col("is_content")
     nodes = variants.groupBy("node").agg(
         F.sum(F.when(~is_content, F.col("n"))).alias("n_pages"),
         F.count_if(~is_content).alias("n_styles"),
         F.round(entropy(~is_content), 6).alias("presentation"),
-        F.round(entropy(is_content), 6).alias("content"),
+        F.round(entropy(is_content, _FEATURES), 6).alias("content"),
     )
     return nodes.where("n_pages > 1")
 
@@ -125,20 +131,28 @@ def _nodes(elements: list[Element], host: str) -> list[int]:
 
 
 def _observe(sources: pa.Array, hosts: pa.Array) -> pa.Array:
-    """For each page, the style that it shows at each of its nodes, and its text there if it has any."""
-    pages = []
-    for source, host in zip(sources.to_pylist(), hosts.to_pylist()):
-        elements, variants = Page(source).elements if host else [], {}
+    """For each page, the style that it shows at each of its nodes, and the features of its text there if it has any."""
+    pages, texts = [], defaultdict(list)
+    for row, (source, host) in enumerate(zip(sources.to_pylist(), hosts.to_pylist())):
+        elements, styles = Page(source).elements if host else [], {}
         for node, element in zip(_nodes(elements, host), elements):
-            style = "/".join(elements[child].label for child in element.children)
-            variants[node, False] = _hash(style, variants.get((node, False), 0))
-            for text in element.texts:
-                without_digits = text.encode().translate(None, b"0123456789")
-                variants[node, True] = _hash(without_digits, variants.get((node, True), 0))
-        pages.append([(*place, variant) for place, variant in variants.items()])
+            styles[node] = _hash("/".join(elements[child].label for child in element.children), styles.get(node, 0))
+            if element.texts:
+                texts[row, node] += element.texts
+        pages.append([(node, False, style) for node, style in styles.items()])
+    for (row, node), features in zip(texts, _features([" ".join(own) for own in texts.values()])):
+        pages[row] += [(node, True, feature) for feature in features]
     return pa.array(pages, pa.list_(pa.struct({"node": pa.int64(), "is_content": pa.bool_(), "variant": pa.int64()})))
 
 
+def _features(texts: list[str]) -> list[list[int]]:
+    """The min-hashes of each text. Its two ends count as words, so that even the shortest has a pair."""
+    words = Words.of(pa.array([f"^ {text} $".encode().translate(None, b"0123456789") for text in texts], pa.binary()))
+    pairs, starts = words.window_hashes(2)[1], bounds_of(words.counts - 1)[:-1]
+    least = [np.minimum.reduceat(scramble(pairs, seed), starts) for seed in range(_FEATURES)]
+    return np.column_stack(least).view(np.int64).tolist()
+
+
 def _clean(sources: pa.Array, hosts: pa.Array, trees: list[Importances], threshold: float) -> pa.Array:
     rows = zip(sources.to_pylist(), hosts.to_pylist(), trees)
     return pa.array([_main_text(Page(source), host, tree, threshold) for source, host, tree in rows], pa.string())

@@ -86,6 +86,23 @@ def test_unlabelled_comments_that_differ_on_every_page_are_left_out(spark):
     assert_expected(extract_main_text(table(spark, rows, PAGES)))
 
 
+def test_a_template_that_each_page_fills_in_is_removed(spark):
+    rows = []
+    for k in range(20):
+        title, blocks = prose(k, 3), [prose(100 + 10 * k + n, 12) for n in range(2 + k % 3)]
+        article = f"<h2>{title}</h2>" + "".join(f"<p>{block}</p>" for block in blocks)
+        above, below = (f"<div>{prose(seed, 40)} {title} {prose(seed + 1, 40)}</div>" for seed in (1000, 2000))
+        rows.append(("//example.org", f"{above}<div>{article}</div>{below}", " ".join([title, *blocks])))
+    assert_expected(extract_main_text(table(spark, rows, PAGES)))
+
+
+def test_a_host_with_only_near_copies_keeps_its_articles(spark):
+    endings = [f"{prose(1, 300)} {prose(k, 1)}" for k in range(4)]
+    source = "<nav>Home</nav><div><h1>Title</h1><div class=lead>{}</div><p>{}</p></div>"
+    rows = [("//example.org", source.format(prose(2, 30), end), f"Title {prose(2, 30)} {end}") for end in endings]
+    assert_expected(extract_main_text(table(spark, rows, PAGES)))
+
+
 def test_a_host_learns_nothing_from_another(spark):
     rows = [(f"https://host{k}.example.org/", *unlabelled_page(k)[1:]) for k in range(5)]
     assert all(prose(-1, 150) in row.text for row in extract_main_text(table(spark, rows, PAGES)).collect())

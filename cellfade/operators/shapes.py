@@ -44,6 +44,9 @@ _QUANTILE_ACCURACY = 1_000
 _EVERY_BIN = range(1, MAX_BINS + 1)
 _FIT_OUTCOMES = ("broken", "failed", "undefined", "fitted")
 
+# The checks of more single parameters than this would outgrow the code that Spark compiles for one stage.
+_MAX_SINGLE_CHECKS = 90
+
 
 def shape_variables(df: DataFrame, target: str = TARGET) -> Variables:
     """The target and every parameter as variables, straight from the arrays and without scalar columns."""
@@ -62,11 +65,14 @@ def unpack_parameters(df: DataFrame, keep: Sequence[str], names: Sequence[str] =
     if unknown := [name for name in names if name not in place]:
         raise InputError(f"the shape readouts have no parameters named {', '.join(unknown)}")
     families = dict.fromkeys(place[name][0] for name in names)
-    return (
-        df.selectExpr(*quoted(keep), *(f"{_whole(family)} AS {family.name}" for family in families))
-        .selectExpr(*quoted(keep), *(f"{finite_elements(family.name)} AS {family.name}" for family in families))
-        .selectExpr(*quoted(keep), *(f"get({place[name][0].name}, {place[name][1]}) AS {name}" for name in names))
-    )
+    arrays = df.selectExpr(*quoted(keep), *(f"{_whole(family)} AS {family.name}" for family in families))
+    values = [f"get({place[name][0].name}, {place[name][1]})" for name in names]
+    if len(names) <= _MAX_SINGLE_CHECKS:
+        values = [finite(value) for value in values]
+    else:
+        checked = (f"{finite_elements(family.name)} AS {family.name}" for family in families)
+        arrays = arrays.selectExpr(*quoted(keep), *checked)
+    return arrays.selectExpr(*quoted(keep), *(f"{value} AS {name}" for value, name in zip(values, names)))
 
 
 def parameter_rows(df: DataFrame, keep: Sequence[str] = (READOUT_ID, VEHICLE)) -> DataFrame:

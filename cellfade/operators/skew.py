@@ -3,9 +3,9 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import MapType, StringType
 
 from cellfade.functions.sql import quote, quoted
 from cellfade.operators.batches import local_table
@@ -17,6 +17,9 @@ DEFAULT_GROUP_ROWS = 20_000
 # Bounds the broadcast list of heavy keys. If there are more, every unlisted key is split like the last listed.
 MAX_HEAVY_KEYS = 10_000
 
+# Fewer heavy keys than this are also named in a filter, by which a scan skips the files that hold none.
+_MAX_NAMED_KEYS = 100
+
 # Pieces are hashed to tasks, and smaller ones fill the tasks more evenly.
 PIECES_PER_LIMIT = 4
 _PIECES_PER_PARTITION = 16
@@ -40,7 +43,8 @@ class HeavyKeys:
     """The keys of a table that hold more rows than ``group_row_limit``. Null is a key like any other.
 
     ``heaviest`` holds at most ``MAX_HEAVY_KEYS`` of them and is safe to broadcast; ``row_counts`` are
-    its counts in descending order. ``every`` holds them all, however many there are.
+    its counts in descending order. ``every`` holds them all, however many there are. ``may_be_heavy``
+    is true for all their rows, and perhaps for others.
     """
 
     keys: tuple[str, ...]
@@ -48,6 +52,7 @@ class HeavyKeys:
     row_counts: list[int]
     heaviest: DataFrame
     every: DataFrame
+    may_be_heavy: Column
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str]) -> "HeavyKeys":
@@ -56,7 +61,7 @@ class HeavyKeys:
         every = df.groupBy(*quoted(keys)).agg(F.expr("count(*) AS _key_rows")).where(f"_key_rows > {limit}")
         top = every.orderBy(F.desc("_key_rows")).take(MAX_HEAVY_KEYS)
         heaviest = local_table(df.sparkSession, top, every.schema) if top else every.limit(0)
-        return cls(tuple(keys), limit, [row["_key_rows"] for row in top], heaviest, every)
+        return cls(tuple(keys), limit, [row["_key_rows"] for row in top], heaviest, every, _among(df, keys, top))
 
     def __bool__(self) -> bool:
         return bool(self.row_counts)
@@ -117,7 +122,8 @@ class HeavyKeys:
         """The rows of ordinary keys, and those of heavy keys or None if there are no such keys."""
         if not self:
             return df, None
-        return self.join_heavy(df, self.listed, "left_anti"), self.join_heavy(df, self.listed, "left_semi")
+        candidates = df.where(self.may_be_heavy)
+        return self.join_heavy(df, self.listed, "left_anti"), self.join_heavy(candidates, self.listed, "left_semi")
 
     @property
     def _pieces(self) -> str:
@@ -130,6 +136,18 @@ class HeavyKeys:
         return null_safe_join(df, self.heaviest, self.keys, "left", broadcast=True)
 
 
+def _among(df: DataFrame, keys: Sequence[str], rows: Sequence[Row]) -> Column:
+    """A condition that all rows with the keys of ``rows`` meet. Only strings are sure to come back unchanged."""
+    condition = F.lit(True)
+    if 0 < len(rows) < min(_MAX_NAMED_KEYS, MAX_HEAVY_KEYS):
+        for position, field in enumerate(df.select(*quoted(keys)).schema):
+            if field.dataType == StringType():
+                column, values = F.col(quote(field.name)), {row[position] for row in rows}
+                named = column.isin(sorted(values - {None}))
+                condition &= (named | column.isNull()) if None in values else named
+    return condition
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, broadcast: bool = False
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from cellfade.errors import InputError
 from cellfade.functions.sql import quoted
@@ -123,7 +123,7 @@ class Table:
     def store(self, df: DataFrame, partition_by: Sequence[str] = (), folder: str | None = None) -> str:
         """Write rows to one of the ``next_folders`` and return its name. They count once they are published."""
         folder = folder or self.next_folders(1)[0]
-        df.write.partitionBy(*partition_by).parquet(join(self.path, folder))
+        df.write.options(**_plain_arrays(df.schema)).partitionBy(*partition_by).parquet(join(self.path, folder))
         return folder
 
     def next_folders(self, count: int) -> list[str]:
@@ -203,6 +203,13 @@ def _newest_only(rows: DataFrame, patches: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(patched, is_replaced, "left_anti").drop("_patch_no")
 
 
+def _plain_arrays(schema: StructType) -> dict[str, bool]:
+    """Writer options that store arrays of doubles without a dictionary, which is slow to build and saves no space."""
+    arrays = (field for field in schema if isinstance(field.dataType, ArrayType))
+    names = (field.name for field in arrays if field.dataType.elementType == DoubleType())
+    return {f"parquet.enable.dictionary#{name}.list.element": False for name in names}
+
+
 def _version(folder: str) -> int:
     return int(folder[1:])
 

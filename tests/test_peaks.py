@@ -68,6 +68,16 @@ def test_stored_parameters_rebuild_the_curve_whose_error_they_report(readouts):
     assert all(curves[name] is None and errors[name] is None for name in UNUSABLE)
 
 
+def test_a_few_parameters_come_out_as_they_do_among_all(spark):
+    size, names = len(SOC_TIME.parameters), SOC_TIME.parameters[:5]
+    arrays = [("odd", [1.5, None, NAN, INF, -INF] + [0.0] * (size - 5)), ("short", [1.5]), ("absent", None)]
+    shapes = spark.createDataFrame(arrays, "van string, pars array<double>")
+    shapes = shapes.selectExpr(VEHICLE, *(f"pars AS {family.name}" for family in FAMILIES))
+    expected = [("odd", 1.5, *[None] * 4), ("short", *[None] * 5), ("absent", *[None] * 5)]
+    assert_rows(unpack_parameters(shapes, [VEHICLE], names), expected)
+    assert_rows(unpack_parameters(shapes, [VEHICLE]).select(VEHICLE, *names), expected)
+
+
 def test_absent_bins_and_parameters_are_named_in_the_error(readouts):
     with pytest.raises(InputError, match="dauer_soc_3_s is absent"):
         fit_readouts(readouts.drop("dauer_soc_3_s"))

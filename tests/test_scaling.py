@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cellfade import FeatureGroup, mean_correlation, pls_scores
+from cellfade import FeatureGroup, mean_correlation, pls_scores, unpack_parameters
 from cellfade.operators import skew
 from cellfade.operators.correlation.large_groups.ranking import describe_ranked_blocks
 from cellfade.operators.histograms import histogram_rows, peak_rows, start_errors
@@ -18,7 +18,8 @@ from cellfade.operators.skew import GROUP_ROWS_SETTING, HeavyKeys, lookup_join,
 from cellfade.plans import intake, matrices
 from cellfade.queries.selection import feature_groups_by_pack_type
 from cellfade.schema import READOUT_ID, SOC_TIME, TARGET, VEHICLE
-from cellfade.sources.inputs import READOUTS
+from cellfade.sources.inputs import READOUTS, SHAPE_READOUTS
+from cellfade.sources.tables import Table
 from cellfade.streaming import feed, readouts
 from tests.support.compare import assert_rows
 from tests.support.rows import to_spark
@@ -90,6 +91,34 @@ def test_peaks_need_neither_a_shuffle_nor_python(spark, tiny, plan_of, operator)
     assert not any(operators(plan, name) for name in ("Exchange", "Python", "Arrow"))
 
 
+def test_a_few_parameters_are_unpacked_in_compiled_code(spark, tiny, plan_of):
+    plan = plan_of(unpack_parameters(SHAPE_READOUTS.load(spark, str(tiny)), [VEHICLE], SOC_TIME.parameters[:3]))
+    assert plan.count("Project [codegen id") == operators(plan, "Project") > 0
+
+
+def test_arrays_of_doubles_are_stored_without_a_dictionary(spark, tmp_path):
+    rows = spark.range(1000, numPartitions=1).selectExpr("'car' AS van", "array(0.5D, NULL, id % 2) AS pars")
+    assert_rows(Table(spark, str(tmp_path)).write(rows), [("car", (0.5, None, k % 2.0)) for k in range(1000)])
+    stored = pq.read_metadata(next(tmp_path.rglob("*.parquet"))).row_group(0)
+    assert [stored.column(k).has_dictionary_page for k in range(2)] == [True, False]
+
+
+def test_the_scan_for_heavy_vehicles_can_skip_the_others(spark, skewed, tmp_path, plan_of):
+    rows = skewed.withColumn(VEHICLE, F.expr(f"IF(int({READOUT_ID}) % 3 = 1, 'second', van)"))
+    stored = Table(spark, str(tmp_path)).write(rows)
+    ordinary, large = HeavyKeys.find(stored, [VEHICLE]).split(stored)
+    assert "PushedFilters: [Or(EqualTo(van,second),IsNull(van))]" in plan_of(large)
+    n_heavy = rows.where("van = 'second' OR van IS NULL").count()
+    assert (ordinary.count(), large.count()) == (N_ROWS - n_heavy, n_heavy)
+
+
+@pytest.mark.parametrize("limit", ["MAX_HEAVY_KEYS", "_MAX_NAMED_KEYS"])
+def test_a_split_loses_no_row_if_the_heavy_keys_are_too_many_to_name(skewed, monkeypatch, limit):
+    monkeypatch.setattr(skew, limit, 1)
+    rows = skewed.withColumn(VEHICLE, F.expr(f"IF(int({READOUT_ID}) % 3 = 1, 'second', van)"))
+    assert sum(part.count() for part in HeavyKeys.find(rows, [VEHICLE]).split(rows)) == N_ROWS
+
+
 def test_only_a_small_input_is_spread_over_the_cores(spark, tiny, plan_of):
     assert operators(plan_of(spread(READOUTS.load(spark, str(tiny)))), "Exchange") == 1
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 256}):

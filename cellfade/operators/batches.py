Rank for pooled Spearman without shuffling the wide rows

Symptom: global_spearman_matrix wrote 153 MB and read 188 MB of shuffle for 0.03 GB of readouts.
Evidence: Bringing rows and ranks together caused most of it: the 103-value rows were shuffled twice (34 MB each) and read three times, and 4.8 million ranks came back as one row each (51 MB). The sort itself needs 33 MB.
Fix: Cut blocks where the rows are read, and send only each value's place in its block to meet the ranks, which now return as lists of rises per block. A split vehicle is gathered once instead of twice.
Effect: at 1 GB of input CPU 816 -> 568 s, shuffle 1.60 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 136 -> 68 MB; at 6 GB of input CPU 2892 -> 2158 s, shuffle 9.77 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 439 -> 201 MB; with hot keys, at 1 GB of input CPU 597 -> 563 s, shuffle 1.60 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 136 -> 68 MB.

@@ -84,6 +84,21 @@ def sliced(batches: Batches) -> Batches:
             yield batch.slice(start, n_rows)
 
 
+def joined(batches: Batches, n_bytes: int) -> Batches:
+    """Join consecutive batches until they hold ``n_bytes``. Empty ones are left out."""
+    held, size = [], 0
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        held.append(batch)
+        size += batch.nbytes
+        if size >= n_bytes:
+            whole, held, size = pa.concat_batches(held), [], 0
+            yield whole
+    if held:
+        yield pa.concat_batches(held)
+
+
 def uncut(batches: Batches, keys: Sequence[str]) -> Batches:
     """Move the borders of sorted batches so that none falls inside a run of equal keys."""
     held: list[pa.RecordBatch] = []

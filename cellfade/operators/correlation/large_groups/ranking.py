@@ -2,7 +2,8 @@
 
 Rows are dealt into blocks of bounded size, and each block lists its distinct values with their counts,
 so a value that fills most of a column weighs no more than one row per block. Spark sorts these lists,
-running totals turn the counts into ranks, and the ranks go back to their blocks.
+running totals turn the counts into ranks, and the ranks go back to their blocks as lists. The rows do not
+travel to meet them: it is enough to know each value's place among the distinct ones of its block.
 
 A rank is centred and doubled, (values below) - (values above), which is whole even when ties share their average.
 """
@@ -20,10 +21,14 @@ from pyspark.sql.types import StructType
 from cellfade.functions.sql import quoted
 from cellfade.operators.batches import (
     Batches,
+    joined,
     key_of,
+    keyed_batch,
     keyed_schema,
+    ragged,
     run_bounds,
     runs,
+    sliced,
     to_lists,
     to_matrix,
     uncut,
@@ -37,6 +42,15 @@ _NUMBERS_PER_BLOCK = 1 << 22
 # Blocks are not made smaller than this just to keep more cores busy.
 _LEAST_ROWS = 1000
 
+# A place within a block is a smallint. Half its range leaves room for blocks that are dealt unevenly.
+_MOST_ROWS = 1 << 14
+
+# A task collects this much of its ranks before it lists them by block.
+_LISTED_BYTES = 1 << 23
+
+_TALLY = "variable_no int, value double, counts array<int>"
+_PLACES = "variable_no int, group_rows bigint, alike array<int>, places array<smallint>"
+
 Columns = dict[str, np.ndarray | pa.Array]
 
 
@@ -44,6 +58,7 @@ Columns = dict[str, np.ndarray | pa.Array]
 class RankedBlock:
     """Some rows of a group, with ``values`` laid out as (variable, row).
 
+    A value is given as its place among the block's distinct values of that variable, or NaN if it is missing.
     ``entry`` has the same layout and points to each value's row of ``ranks`` and of ``ties``. That row
     has its rank for every pattern of gaps: among the group's rows in which the pattern is present.
     """
@@ -55,7 +70,7 @@ class RankedBlock:
     present: np.ndarray
     entry: np.ndarray
     ranks: np.ndarray
-    ties: np.ndarray
+    ties: np.ndarray | None
 
 
 def describe_ranked_blocks(
@@ -64,32 +79,40 @@ def describe_ranked_blocks(
     numbers_per_row: str,
     describe: Callable[[RankedBlock], Iterable[Columns]],
     columns: str,
+    with_ties: bool = True,
 ) -> DataFrame:
     """The keys, and the ``columns`` that ``describe`` gives for each block that has any value.
 
     ``rows`` have the keys, ``values``, ``group_rows`` and ``alike``: for each variable, the first that is
     missing in the same rows of the group, or nothing if ranks are wanted among all rows only. Blocks are
     sized by ``numbers_per_row``, an expression for what a row takes up while it is described.
+    Their ``ties`` are left out unless ``with_ties`` is set.
     """
     spark = rows.sparkSession
     partitions, cores = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     most_rows = f"least({group_row_limit(spark)} / {PIECES_PER_LIMIT}, {_NUMBERS_PER_BLOCK} / ({numbers_per_row}))"
     for_all_cores = f"greatest(group_rows / {2 * cores}, {_LEAST_ROWS})"
-    n_blocks = f"ceil(group_rows / least({most_rows}, {for_all_cores}))"
-    dealt = materialize(rows.selectExpr("*", f"pmod(xxhash64(monotonically_increasing_id()), {n_blocks}) AS block_no"))
+    block_rows = f"least({most_rows}, {for_all_cores}, {_MOST_ROWS})"
+    # A whole table is cut into blocks where it lies. A key may have few rows in each task, so its blocks are gathered.
+    in_place = f"monotonically_increasing_id() div ceil({block_rows})"
+    scattered = f"pmod(xxhash64(monotonically_increasing_id()), ceil(group_rows / {block_rows}))"
+    dealt = materialize(rows.selectExpr("*", f"{scattered if keys else in_place} AS block_no"))
     # Spark would size the tasks by their bytes, which understate the work on every single value.
     n_tasks = min(dealt.count() // _LEAST_ROWS + cores, partitions)
     block = [*keys, "block_no"]
+    if keys:
+        dealt = materialize(dealt.repartition(n_tasks, *quoted(block)).sortWithinPartitions(*quoted(block)))
 
     def by_block(df: DataFrame) -> GroupedData:
         return df.repartition(n_tasks, *quoted(block)).groupBy(*quoted(block))
 
-    def of_block(own_rows: pa.Table, ranked: pa.Table) -> Iterable[Columns]:
-        return describe(_assemble(own_rows, ranked)) if ranked.num_rows else []
+    def of_block(placed: pa.Table, ranked: pa.Table) -> Iterable[Columns]:
+        return describe(_assemble(placed, ranked)) if ranked.num_rows else []
 
-    tally = "variable_no int, value double, counts array<int>"
-    tallies = by_block(dealt).applyInArrow(*grouped_function(dealt, block, _tally, tally))
-    both = by_block(dealt).cogroup(by_block(_ranks(tallies, [*keys, "variable_no"], n_tasks)))
+    tallies = _map_blocks(dealt, block, _tally, _TALLY)
+    ranks = _ranks(tallies, [*keys, "variable_no"], n_tasks)
+    places = _map_blocks(dealt, block, _places, _PLACES)
+    both = by_block(places).cogroup(by_block(ranks if with_ties else ranks.drop("ties")))
     return both.applyInArrow(*grouped_function(dealt, keys, of_block, columns, n_tables=2))
 
 
@@ -113,14 +136,43 @@ def grouped_function(
     return (lambda group: run(group)) if n_tables == 1 else (lambda group, other: run(group, other)), schema
 
 
+def _map_blocks(
+    dealt: DataFrame, block: Sequence[str], work: Callable[[pa.Table], Iterable[Columns]], columns: str
+) -> DataFrame:
+    """The ``columns`` that ``work`` gives for each block, without a shuffle. A block's rows must be consecutive."""
+    of_block, schema = grouped_function(dealt, block, work, columns)
+
+    def of_task(batches: Batches) -> Batches:
+        for rows in runs(uncut(sliced(batches), block), block):
+            yield from of_block(pa.Table.from_batches([rows])).to_batches()
+
+    return dealt.mapInArrow(of_task, schema)
+
+
 def _read(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's values, each variable's pattern, and the rows in which each pattern is present."""
     # Adding zero turns -0.0 into 0.0.
     values = to_matrix(rows["values"].combine_chunks()).T + 0.0
-    examples, pattern = np.unique(rows["alike"][0].values, return_inverse=True)
+    return values, *_patterns(values, rows["alike"][0].values)
+
+
+def _patterns(values: np.ndarray, alike: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    examples, pattern = np.unique(alike, return_inverse=True)
     if not len(examples):
-        return values, np.zeros(len(values), dtype=int), np.ones((1, rows.num_rows), dtype=bool)
-    return values, pattern, ~np.isnan(values[examples])
+        return np.zeros(len(values), dtype=int), np.ones((1, values.shape[1]), dtype=bool)
+    return pattern, ~np.isnan(values[examples])
+
+
+def _places(rows: pa.Table) -> Iterable[Columns]:
+    """For each variable, the place of every row's value among the distinct ones, or null if it is missing."""
+    values, _, _ = _read(rows)
+    places = np.array([np.unique(series, return_inverse=True)[1] for series in values])
+    yield {
+        "variable_no": np.arange(len(values)),
+        "group_rows": pa.repeat(rows["group_rows"][0], len(values)),
+        "alike": pa.repeat(rows["alike"][0], len(values)),
+        "places": to_lists(np.where(np.isnan(values), np.nan, places)),
+    }
 
 
 def _tally(rows: pa.Table) -> Iterable[Columns]:
@@ -143,7 +195,7 @@ def _tally(rows: pa.Table) -> Iterable[Columns]:
 
 
 def _ranks(tallies: DataFrame, series: Sequence[str], n_tasks: int) -> DataFrame:
-    """Replace each tally's value and counts by its ``ranks``, and by ``ties``, the rows that share the value."""
+    """Lists by series and block: the tallies' ranks as ``rises``, and ``ties``, the rows that share each value."""
     order = quoted([*series, "value"])
     ordered = tallies.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
     ordered = materialize(ordered.withColumn("part", F.spark_partition_id()))
@@ -162,8 +214,32 @@ def _ranks(tallies: DataFrame, series: Sequence[str], n_tasks: int) -> DataFrame
             seen = totals[-1]
             yield with_columns(run, [*series, "block_no"], {"ranks": to_lists(ranks), "ties": ties}).filter(ties > 0)
 
-    schema = keyed_schema(ordered, [*series, "block_no"], "ranks array<bigint>, ties bigint")
-    return ordered.mapInArrow(accumulate, schema)
+    schema = keyed_schema(ordered, [*series, "block_no"], "rises array<bigint>, ties array<bigint>")
+    return ordered.mapInArrow(lambda batches: _listed(accumulate(batches), series), schema)
+
+
+def _listed(ranked: Batches, series: Sequence[str]) -> Batches:
+    """Put the ranks that are bound for the same block into one row, since a row costs more than a rank.
+
+    Each is given as its rise over the one before it in the list, which is small and much the same for all patterns.
+    """
+    for run in runs(joined(ranked, _LISTED_BYTES), series):
+        run = run.sort_by("block_no")
+        bounds, ranks = run_bounds(run, ["block_no"]), _integers(run["ranks"])
+        firsts, rises = bounds[:-1], np.diff(ranks, axis=0, prepend=0)
+        rises[firsts] = ranks[firsts]
+        lists = {"rises": ragged(rises, bounds * ranks.shape[1]), "ties": ragged(run["ties"].to_numpy(), bounds)}
+        yield keyed_batch(run, [*series, "block_no"], firsts, **lists)
+
+
+def _unlisted(ranked: pa.Table, n_patterns: int) -> tuple[np.ndarray, np.ndarray]:
+    """The variable of each value that the lists stand for, and its rank for every pattern."""
+    lists = ranked["rises"].combine_chunks()
+    rises, lengths = lists.flatten().to_numpy().reshape(-1, n_patterns), lists.value_lengths().to_numpy() // n_patterns
+    ranks, firsts = rises.cumsum(axis=0), lengths.cumsum() - lengths
+    for totals, own in zip(ranks.T, rises.T):
+        totals -= (totals[firsts] - own[firsts]).repeat(lengths)
+    return ranked["variable_no"].to_numpy().repeat(lengths), ranks
 
 
 def _partition_offsets(ordered: DataFrame, series: Sequence[str]) -> dict[int, np.ndarray]:
@@ -176,16 +252,17 @@ def _partition_offsets(ordered: DataFrame, series: Sequence[str]) -> dict[int, n
     return {part: np.array(offsets) for part, offsets in per_part.collect()}
 
 
-def _assemble(rows: pa.Table, ranked: pa.Table) -> RankedBlock:
+def _assemble(placed: pa.Table, ranked: pa.Table) -> RankedBlock:
     """Match ranks to values by their order: the sum of a value's ranks rises strictly with the value."""
-    values, pattern, present = _read(rows)
-    ranks, variables = _integers(ranked["ranks"].combine_chunks()), ranked["variable_no"].to_numpy()
+    places = to_matrix(placed.sort_by("variable_no")["places"].combine_chunks())
+    pattern, present = _patterns(places, placed["alike"][0].values)
+    variables, ranks = _unlisted(ranked, len(present))
     order = np.lexsort((ranks.sum(axis=1), variables))
-    starts = np.searchsorted(variables[order], np.arange(len(values)))
-    entry = np.array([start + np.unique(series, return_inverse=True)[1] for start, series in zip(starts, values)])
-    entry[np.isnan(values)] = 0
-    (number, group_rows), ties = key_of(rows, ["block_no", "group_rows"]), ranked["ties"].to_numpy()
-    return RankedBlock(number, group_rows, values, pattern, present, entry, ranks[order], ties[order])
+    starts = np.searchsorted(variables[order], np.arange(len(places)))
+    entry = np.nan_to_num(starts[:, None] + places).astype(np.int64)
+    ties = ranked["ties"].combine_chunks().flatten().to_numpy()[order] if "ties" in ranked.column_names else None
+    number, group_rows = key_of(placed, ["block_no", "group_rows"])
+    return RankedBlock(number, group_rows, places, pattern, present, entry, ranks[order], ties)
 
 
 def _integers(lists: pa.ListArray) -> np.ndarray:

@@ -49,4 +49,4 @@ def spearman_sums(rows: DataFrame, keys: Sequence[str], width: int, pairs: Pairs
 
     ranks_per_row = f"{width} * greatest(size(array_distinct(alike)), 1)"
     columns = "pair_no bigint, xy double, xx double, yy double, n_rows bigint"
-    return describe_ranked_blocks(rows, keys, ranks_per_row, shares, columns)
+    return describe_ranked_blocks(rows, keys, ranks_per_row, shares, columns, with_ties=False)

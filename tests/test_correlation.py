@@ -1,11 +1,13 @@
 """The rules of correlation, on rows small enough to check by hand, and on vehicles split over tasks."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cellfade import InputError, masked_mean_correlation, mean_correlation, pooled_correlation, vehicle_correlations
 from cellfade.operators import resampling, skew
 from cellfade.operators.correlation import METHODS, CorrelationMatrix, mask_partners, upper_pairs
+from cellfade.operators.correlation.large_groups import ranking
 from cellfade.operators.resampling import bootstrap_bounds, rows_of_sample, sample_vehicles
 from cellfade.operators.skew import GROUP_ROWS_SETTING
 from tests.support import plain
@@ -53,6 +55,31 @@ def test_a_pooled_matrix_drops_incomplete_rows_and_keeps_its_diagonal(spark, met
     assert matrix.without_empty_variables().variables == ("x", "y")
 
 
+def test_pooled_spearman_is_exact_with_repeated_rows_gaps_and_empty_tasks(spark, monkeypatch):
+    frame = patchy_fleet({"a": 200, None: 100}).drop(columns="absent")
+    frame["rare"] *= np.where(frame.index % 2, 1, -1)
+    frame.loc[frame.index % 50 == 0, "whole"] = -INF
+    frame, variables = pd.concat([frame, frame[:80]]), list(frame.select_dtypes("float"))
+    complete = frame[variables].replace(-INF, NAN).dropna()
+    r = np.where(np.eye(len(variables)), 1, plain.matrix(complete, "spearman"))
+    monkeypatch.setattr(ranking, "_LISTED_BYTES", 1000)
+    with settings(spark, {GROUP_ROWS_SETTING: 100, "spark.sql.execution.arrow.maxRecordsPerBatch": 9}):
+        matrix = pooled_correlation(to_spark(spark, frame).repartition(5, "van"), variables, "spearman")
+        assert_rows(matrix.cells, plain.cells(variables, r, np.full(r.shape, len(complete))))
+
+
+def test_pooled_spearman_without_a_complete_row_has_only_its_diagonal(spark):
+    matrix = pooled_correlation(fleet(spark, ["x", "y"], {None: [(1, None), (NAN, 2)]}), ["x", "y"], "spearman")
+    assert_rows(matrix.cells, [("x", "x", 1, 0), ("x", "y", None, 0), ("y", "x", None, 0), ("y", "y", 1, 0)])
+
+
+def test_pooled_spearman_is_exact_when_a_task_may_take_any_number_of_rows(spark):
+    n_rows = 80_000 * spark.sparkContext.defaultParallelism
+    rows = spark.range(n_rows, numPartitions=2).selectExpr("id AS x", "-id AS y")
+    with settings(spark, {GROUP_ROWS_SETTING: 10**9}):
+        assert_rows(off_diagonal(pooled_correlation(rows, ["x", "y"], "spearman")), [("x", "y", -1, n_rows)])
+
+
 def test_a_matrix_of_only_empty_variables_has_no_cells(spark):
     matrix = mean_correlation(fleet(spark, ["x", "y"], {"a": [(1, 7), (2, 7)]}), ["x", "y"]).without_empty_variables()
     assert (matrix.cells.count(), matrix.to_square().count(), matrix.to_square().columns) == (0, 0, ["col_names"])

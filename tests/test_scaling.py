@@ -16,6 +16,7 @@ from cellfade.operators.histograms import histogram_rows, peak_rows, start_error
 from cellfade.operators.peak_fit import arranged_for_fitting
 from cellfade.operators.skew import GROUP_ROWS_SETTING, HeavyKeys, lookup_join, spread
 from cellfade.plans import intake, matrices
+from cellfade.queries.correlations import global_spearman_matrix
 from cellfade.queries.selection import feature_groups_by_pack_type
 from cellfade.schema import READOUT_ID, SOC_TIME, TARGET, VEHICLE
 from cellfade.sources.inputs import READOUTS, SHAPE_READOUTS
@@ -173,6 +174,17 @@ def test_blocks_of_a_ranked_group_do_not_grow_with_it_though_a_third_are_copies(
         assert_rows(sizes.selectExpr("sum(n)", "max(n) < 250"), [(n_rows, True)])
 
 
+def test_pooled_spearman_moves_neither_the_wide_rows_nor_a_row_per_rank(spark, large, shuffled, one_wide_shuffle):
+    assert shuffled(lambda: global_spearman_matrix(spark, str(large)).collect()) < 2 * one_wide_shuffle
+
+
+def test_a_key_with_few_rows_in_each_task_is_still_ranked_in_full_blocks(spark):
+    columns = ("'car' AS van", "array(double(id)) AS values", "900L AS group_rows", "array(0) AS alike")
+    rows = spark.range(900, numPartitions=30).selectExpr(*columns)
+    sizes = describe_ranked_blocks(rows, [VEHICLE], "1", lambda block: [{"n": [block.values.size]}], "n bigint")
+    assert_rows(sizes, [("car", 900)])
+
+
 def test_validation_moves_the_wide_rows_once(spark, large, tmp_path, shuffled, one_wide_shuffle):
     moved = shuffled(lambda: intake.validate_readouts(spark, large.path("readouts"), str(tmp_path)))
     assert moved < 1.5 * one_wide_shuffle

Gather each vehicle's readouts before updating running correlations

Symptom: stream_vehicle_correlation wrote and read 162 MB of shuffle for 0.03 GB of readouts.
Evidence: Files come in order of arrival, so each reading task sees a few rows of most vehicles and sent 102 sets of moments for every one: 3,960,048 rows for 816,816 results.
Fix: Shuffle the packed readouts by vehicle first, heavy vehicles in pieces, when the waiting files show that this moves less. Thin batches and polling streams keep their plan, and the stream's state is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 576 -> 485 s, shuffle 2.43 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.46 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 872 -> 103 MB; at 6 GB of input CPU 2184 -> 1699 s, shuffle 15.18 -> 5.89 GB, spill 7.12 -> 0.00 GB, read 2.58 -> 2.72 GB, longest task 46 -> 11 s, peak JVM execution memory of a task 1611 -> 226 MB; with hot keys, at 1 GB of input CPU 532 -> 542 s, shuffle 2.24 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.46 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 839 -> 103 MB.

@@ -18,6 +18,7 @@ from cellfade.schema import BIN_COLUMNS, READOUT_ID, TARGET, VEHICLE
 from cellfade.sources.inputs import READOUTS, STRING, VEHICLES
 from cellfade.sources.tables import Table
 from cellfade.streaming.arrivals import DEFAULT_PACE, Arrivals, Pace
+from cellfade.streaming.backlog import gather_vehicles
 from cellfade.streaming.sinks import Sink, run_stream
 
 _WITH_OR_WITHOUT_IDS = replace(READOUTS, required={VEHICLE: STRING}, optional={READOUT_ID: STRING} | READOUTS.optional)
@@ -33,6 +34,9 @@ _ORIGIN_MICROS = 19_358 * MICROS_PER_DAY
 # Percentage points a year. A slower fade gives no forecast.
 _LEAST_FADE = 0.001
 
+# Spark keeps a count, four numbers for the covariance, and for each side three for the deviation and two extremes.
+_NUMBERS_PER_CORRELATION = 15
+
 
 def take_in_readouts(
     spark: SparkSession, readouts: str, output: str, pace: Pace = DEFAULT_PACE, target: str = TARGET
@@ -117,9 +121,11 @@ def track_vehicle_correlations(
     The state is a fixed set of moments per vehicle and column, however many readouts it has seen.
     """
     arrivals = Arrivals(spark, READOUTS, readouts, [target, *BIN_COLUMNS], pace)
-    series = melt_against(pack(arrivals.rows, BIN_COLUMNS, [VEHICLE, target]), target).groupBy(VEHICLE, "variable_no")
-    state = series.agg(F.expr("count(x) AS n_rows"), F.expr(f"{pearson('x', 'y')} AS r"))
     sink = Sink(Table(spark, output, "running_correlations"), [VEHICLE, "variable"])
+    rows = pack(arrivals.rows, BIN_COLUMNS, [VEHICLE, target])
+    rows = gather_vehicles(rows, readouts, sink.table, pace, _NUMBERS_PER_CORRELATION)
+    series = melt_against(rows, target).groupBy(VEHICLE, "variable_no")
+    state = series.agg(F.expr("count(x) AS n_rows"), F.expr(f"{pearson('x', 'y')} AS r"))
     return run_stream(arrivals, named(state, BIN_COLUMNS), sink, output_mode="update")
 
 

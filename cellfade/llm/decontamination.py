Spare the decontamination automaton the words that cannot match

Symptom: op1 (contamination_report) took 194 CPU seconds per GB, 178 of them in Python.
Evidence: In a profile the automaton's walk took 12.6 of 14.9 s. Nearly every word sends it back to its start state, which tries all 3,102 first words of the benchmark in turn.
Fix: Give the automaton only words whose chain of benchmark neighbours is long enough to hold a window, and discard matches that skip a word. Windows share their lists of item ids to make room for the neighbours.
Effect: at 0.6 GB of input CPU 339 -> 150 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 25 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1854 -> 496 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 42 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 164 -> 117 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,14 +2,18 @@
 
 The automaton's letters are whole normalised words, so it has at most one state for each word of a window, and the
 position of a match is a word number that leads straight back to the original text.
+
+A step from its start state is costly, because it tries the first words of all windows in turn. So it is not given the
+words that cannot be part of any match.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -25,7 +29,7 @@ _PIECE_WINDOWS = 200
 
 # Words are spelt as the code points beyond the basic plane, of which there are a million.
 _FIRST_LETTER = 0x10000
-_OTHER_WORD = ord(" ")
+_N_LETTERS = 0x100000
 _MAX_AUTOMATON_WORDS = 800_000
 
 _SPANS = "array<struct<start: bigint, end: bigint, first_word: bigint, end_word: bigint>>"
@@ -111,18 +115,31 @@ def _combine(one: Column, other: Column) -> Column:
 
 
 class _Matcher:
-    """An automaton over all windows of some items, with the vocabulary that spells words as its letters."""
+    """An automaton over all windows of some items, with the vocabulary that spells words as its letters.
+
+    Words are numbered by the vocabulary, and one further number stands for all others. ``neighbours`` are the pairs of
+    words that follow each other in an item, and ``shortest`` is the size of each word's shortest window.
+    """
 
     def __init__(self, pieces: Iterable[tuple[str | None, list[str]]], window: int):
         letters: dict[bytes, str] = {}
         owners: dict[str, set] = defaultdict(set)
+        neighbours: set[int] = set()
+        shortest: dict[str, int] = {}
         for item, words in pieces:
             spelt = "".join(letters.setdefault(w.encode().lower(), chr(_FIRST_LETTER + len(letters))) for w in words)
             for start in range(max(len(spelt) - window, 0) + 1):
                 owners[spelt[start : start + window]].add(item)
+            neighbours.update(_pairs(np.array([ord(letter) - _FIRST_LETTER for letter in spelt], np.int64)).tolist())
+            for letter in spelt:
+                shortest[letter] = min(shortest.get(letter, window), len(spelt))
         self.vocabulary = pa.array(list(letters), pa.large_binary())
+        self.neighbours = pd.Index(list(neighbours), np.int64)
+        self.shortest = np.array([*(shortest[letter] for letter in letters.values()), np.iinfo(np.int64).max])
         self.sizes = np.array([len(pattern) for pattern in owners], np.int64)
-        self.items = [tuple(items - {None}) for items in owners.values()]
+        # The windows of an item share one tuple of ids.
+        listed = cache(tuple)
+        self.items = [listed(frozenset(items - {None})) for items in owners.values()]
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, pattern in enumerate(owners):
             self.automaton.add_word(pattern, number)
@@ -140,13 +157,27 @@ class _Matcher:
         return pa.StructArray.from_arrays([pa.array(words.counts), item_ids, spans], ["n_words", "item_ids", "spans"])
 
     def _matches(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, last word and pattern of each match. A foreign letter after each text keeps matches inside it."""
-        known = pc.add(pc.index_in(words.to_arrow(), self.vocabulary), _FIRST_LETTER).fill_null(_OTHER_WORD)
-        spelt = np.insert(known.to_numpy(), words.bounds[1:], _OTHER_WORD).astype("<u4").tobytes().decode("utf-32-le")
+        """The text, last word and pattern of each match that neither skips a word nor starts in an earlier text."""
+        numbers = pc.index_in(words.to_arrow(), self.vocabulary).fill_null(len(self.vocabulary)).to_numpy()
+        given = self._possible_words(numbers)
+        spelt = (numbers[given] + _FIRST_LETTER).astype("<u4").tobytes().decode("utf-32-le")
         found = list(self.automaton.iter(spelt)) if self.items else []
         places, patterns = np.array(found, np.int64).reshape(-1, 2).T
-        owners = np.searchsorted(words.bounds + np.arange(len(words.bounds)), places, "right") - 1
-        return owners, places - owners, patterns
+        firsts, lasts = given[places + 1 - self.sizes[patterns]], given[places]
+        owners = np.searchsorted(words.bounds, lasts, "right") - 1
+        whole = (lasts + 1 - firsts == self.sizes[patterns]) & (firsts >= words.bounds[owners])
+        return owners[whole], lasts[whole], patterns[whole]
+
+    def _possible_words(self, numbers: np.ndarray) -> np.ndarray:
+        """The positions of the words that stand in a chain of neighbours at least as long as their shortest window."""
+        breaks = np.flatnonzero(self.neighbours.get_indexer(_pairs(numbers)) < 0) + 1
+        chains = np.diff(breaks, prepend=0, append=len(numbers))
+        return np.flatnonzero(chains.repeat(chains) >= self.shortest[numbers])
+
+
+def _pairs(numbers: np.ndarray) -> np.ndarray:
+    """A number of its own for each word together with the next."""
+    return numbers[:-1].astype(np.int64) * _N_LETTERS + numbers[1:]
 
 
 def _spans(words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.ListArray:

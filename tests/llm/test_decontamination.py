@@ -1,10 +1,13 @@
 """Benchmark passages are found exactly, and their spans point into the original text."""
 
 import hashlib
+import random
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
-from cellfade.llm.decontamination import find_contamination
+from cellfade.llm.decontamination import _Matcher, find_contamination
 from cellfade.llm.queries import contamination_report
 from tests.llm import corpus
 from tests.llm.corpus import prose, table
@@ -54,6 +57,33 @@ def test_questions_and_answers_are_separate_texts(spark):
     assert_rows(found.select("doc_id", "n_hit"), [(1, 2), (2, 0)])
 
 
+def test_the_automaton_reads_little_of_a_text_that_has_the_benchmarks_words_in_another_order():
+    words = LONG_ITEM.split()
+    matcher = _Matcher([("long", words), ("short", ["yes"]), ("pair", words[:2])], 10)
+    matcher.automaton = Mock(wraps=matcher.automaton)
+    text = " ".join([*random.Random(0).choices(words, k=5000), "other", *words[100:112], "other", "yes"])
+    assert matcher.scan(pa.array([text]))[0]["item_ids"].as_py() == ["long", "short"]
+    assert 13 <= len(matcher.automaton.iter.call_args.args[0]) < 50
+
+
+@pytest.mark.parametrize("window", [1, 2, 3, 5])
+def test_a_match_neither_skips_words_nor_joins_texts(window):
+    # Made-up texts of so few different words that near misses are common.
+    rng = random.Random(window)
+    for _ in range(40):
+        items = [(number, " ".join(rng.choices("abcde", k=rng.randint(1, 8)))) for number in range(rng.randint(1, 3))]
+        texts = [None, *(" ".join(rng.choices("abcdef", k=rng.randint(0, 12))) for _ in range(60))] * 2
+        matcher = _Matcher([(str(number), text.split()) for number, text in items], window)
+        for text, found in zip(texts, matcher.scan(pa.array(texts)).to_pylist()):
+            hit = [place for span in found["spans"] for place in range(span["first_word"], span["end_word"])]
+            assert (found["n_words"], hit, found["item_ids"]) == corpus.contamination(text, items, window)
+
+
+def test_documents_without_any_word(spark):
+    found = find_contamination(table(spark, [(1, None), (1, ""), (None, "?!")]), table(spark, BENCHMARK, ITEMS))
+    assert_rows(found.drop("text"), [(doc_id, 0, [], [], 0) for doc_id in (1, 1, None)])
+
+
 def test_empty_tables(spark):
     assert_rows(find_contamination(table(spark, []), table(spark, BENCHMARK, ITEMS)), [])
     assert_rows(find_contamination(table(spark, [(1, "a b")]), table(spark, [], ITEMS)), [(1, "a b", 2, [], [], 0)])
